@@ -1,0 +1,169 @@
+"""Read a folder of CSV files of any size, each by its own header.
+
+Given such a folder, Spark's CSV reader applies one file's header to all of them by position and
+cuts off overlong records, both silently. So each file is first streamed through once to find its
+header and whether it is plain, standard CSV. Plain files then go to Spark's reader, without a
+shuffle and in parallel splits unless a field holds a line break. The others are cut into parts and
+read, or refused, like any other payload.
+"""
+
+from __future__ import annotations
+
+import codecs
+import re
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import chain
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from rostermill.operators.conform import LAYOUT, pick_fields
+from rostermill.operators.dedup import latest
+from rostermill.operators.lookup import lookup, lookup_stored
+from rostermill.schema import RecordSchema
+from rostermill.sources.csv_text import FIELD, NULL_WORDS, QUOTED_FIELD, null_if_word
+from rostermill.sources.files import OpenedFiles, ReadOptions, open_files
+from rostermill.sources.folders import file_system, list_files
+from rostermill.sources.formats import CSV
+from rostermill.storage.outputs import STANDARD_CSV
+from rostermill.storage.paths import Folder
+
+PART_BYTES = 8 * 1024 * 1024
+
+# A record that has not ended after this many bytes is taken to have an unclosed quote.
+_MAX_RECORD_BYTES = 256 * 1024 * 1024
+
+_RECORD = rf'(?:[^"\r\n]*+|{FIELD}(?:,{FIELD})*+)'
+_WHOLE_RECORDS = re.compile(rf"(?:{_RECORD}(?:\r\n|\n|\r(?!\Z)))*+".encode())
+_HEADER = re.compile(rf"(?:[ \t]*+[\r\n])*+{_RECORD}(\r\n|\n|\r|\Z)|()".encode())
+
+# Spark would read other names as glob patterns or as compressed files.
+_PLAIN_NAME = re.compile(r"[\w ./=-]+\.(?i:csv|txt)")
+
+_INSPECTED = pa.schema([("path", pa.string()), ("payload", pa.binary()), ("line_end", pa.string())])
+_PARTS = pa.schema([("path", pa.string()), ("payload", pa.binary()), ("part_no", pa.int32())])
+
+
+class FolderRows(NamedTuple):
+    """The ``path``, fields and ``extras`` of every data row, and the files that were refused."""
+
+    rows: DataFrame
+    failures: DataFrame
+
+
+def read_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    schema: RecordSchema,
+    null_words: Sequence[str] = NULL_WORDS,
+    part_bytes: int = PART_BYTES,
+) -> FolderRows:
+    """Read the UTF-8 CSV files below a folder, except hidden ones such as ``_SUCCESS``."""
+    uri = Folder(spark, folder).uri
+    options = ReadOptions(null_words=tuple(null_words), formats=(CSV,))
+
+    def open_stored(texts: DataFrame, keys: Sequence[str]) -> OpenedFiles:
+        named = texts.withColumn("file_name", F.lit(".csv"))
+        return open_files(named, keys, options).requiring(schema).stored()
+
+    visible = list_files(spark, folder).where(~F.col("path").rlike("(^|/)[._]"))
+    inspected = visible.mapInArrow(partial(_inspect, uri, part_bytes), from_arrow_schema(_INSPECTED))
+    headers = open_stored(inspected, ["path", "line_end"])
+    plain = headers.table.where("line_end IS NOT NULL AND failure IS NULL")
+    rows = pick_fields(_scan_plain(plain, uri, null_words), schema)
+    failures = headers.failures.where("line_end IS NOT NULL").drop("line_end")
+
+    unusual = headers.table.where("line_end IS NULL").select("path")
+    if unusual.isEmpty():
+        return FolderRows(rows, failures)
+    cut = unusual.mapInArrow(partial(_cut, uri, part_bytes), from_arrow_schema(_PARTS))
+    parts = open_stored(cut.hint("rebalance", "path", "part_no"), ["path", "part_no"])
+    # A parse failure in any part outranks the missing columns that every part reports.
+    refused = latest(parts.failures, ["path"], ["stage", "part_no"]).drop("part_no")
+    accepted = lookup(parts.fields(schema), refused, ["path"], F.col("part_no"), "left_anti")
+    return FolderRows(
+        rows.unionByName(accepted.drop("part_no", "row_no")), failures.unionByName(refused)
+    )
+
+
+def _scan_plain(files: DataFrame, uri: str, null_words: Sequence[str]) -> DataFrame:
+    """Positional ``cells`` with their file's layout. Files of equal width share one scan."""
+    spark = files.sparkSession
+    # Spark's reader takes its paths as a list; only they, not rows or headers, are gathered.
+    groups = files.groupBy(F.size("headers"), "line_end").agg(F.collect_list("path")).collect()
+    scans = [spark.range(0).selectExpr("'' AS location", "array('') AS cells")]
+    for width, line_end, paths in groups:
+        names = [f"c{position}" for position in range(width)]
+        settings = STANDARD_CSV | {"multiLine": bool(line_end), "lineSep": line_end or None}
+        scan = spark.read.schema(", ".join(f"{name} string" for name in names))
+        scan = scan.options(**{name: value for name, value in settings.items() if value is not None})
+        escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+        scans.append(
+            scan.csv([f"{uri}/{path}" for path in paths]).select(
+                _without_scheme(F.url_decode(escaped)).alias("location"),
+                F.array(*(null_if_word(F.col(name), null_words) for name in names)).alias("cells"),
+            )
+        )
+    location = _without_scheme(F.concat(F.lit(f"{uri}/"), "path")).alias("location")
+    layouts = files.select(location, "path", *LAYOUT)
+    cells = reduce(lambda left, right: left.union(right), scans)
+    return lookup_stored(cells, layouts, ["location"], F.col("cells")).drop("location")
+
+
+def _without_scheme(uri: Column) -> Column:
+    return F.regexp_replace(uri, "^[^/]*/+", "")
+
+
+def _headed_parts(uri: str, path: str, part_bytes: int) -> Iterator[bytes]:
+    """Stream a file as parts that end with a record and start with the file's header."""
+    files, root = file_system(uri)
+    with files.open_input_file(f"{root}/{path}") as content:
+        header, pending = b"", content.read(3).removeprefix(codecs.BOM_UTF8)
+        while len(pending) <= _MAX_RECORD_BYTES and (chunk := content.read(part_bytes)):
+            end = _WHOLE_RECORDS.match(pending).end()
+            if pending[:end].strip(b" \t\r\n"):
+                yield header + pending[:end]
+                header, pending = header or _HEADER.match(pending)[0], pending[end:]
+            pending += chunk
+        yield header + (b'"' if len(pending) > _MAX_RECORD_BYTES else pending)
+
+
+def _plain_line_end(parts: Iterator[bytes], header: re.Match[bytes]) -> str | None:
+    """How Spark's reader can read a file exactly, or None if it cannot or the file is faulty.
+
+    That is the file's line end if a field holds a line break, and otherwise empty text.
+    """
+    line_end = (header[1] or b"\n").decode()
+    commas = re.sub(QUOTED_FIELD.encode(), b"", header[0]).count(b",")
+    field = rf'(?:{QUOTED_FIELD}|(?!")[^,\r\n]*+)'
+    record = rf"(?![^\r\n!-\xff]*+(?:[\r\n]|\Z)){field}(?:,{field}){{0,{commas}}}+"
+    standard = re.compile(rf"(?:{record}(?:(?:{line_end})++|\Z))++".encode())
+    line_breaks = False
+    for part in parts:
+        if not standard.fullmatch(part) or part.decode(errors="ignore").encode() != part:
+            return None
+        line_breaks = line_breaks or bool(re.search(rb'"(?<![^,\r\n]")(?:[^"\r\n]++|"")*+[\r\n]', part))
+    return line_end if line_breaks else ""
+
+
+def _inspect(uri: str, part_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        files = []
+        for path in batch["path"].to_pylist():
+            parts = _headed_parts(uri, path, part_bytes)
+            first = next(parts)
+            header = _HEADER.match(first)
+            named_plainly = _PLAIN_NAME.fullmatch(path)
+            line_end = _plain_line_end(chain([first], parts), header) if named_plainly else None
+            files.append({"path": path, "payload": header[0], "line_end": line_end})
+        yield pa.RecordBatch.from_pylist(files, _INSPECTED)
+
+
+def _cut(uri: str, part_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        for part_no, part in enumerate(_headed_parts(uri, path, part_bytes)):
+            yield pa.record_batch([[path], [part], [part_no]], _PARTS)

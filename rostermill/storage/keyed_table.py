@@ -1,0 +1,101 @@
+"""A Parquet table that takes merges without being rewritten whole or ever being half-written."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rostermill.storage.paths import Folder
+
+DEFAULT_SHARDS = 8
+
+_INDEX = "_shards.json"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Rows in ``<path>/version=V/shard=S``, where the shard is a hash of ``shard_by``.
+
+    A merge writes the shards that it touches into a new version, and then an index of the current
+    version of every shard. Readers follow the newest index, so a merge that stops changes nothing.
+    Superseded shards are left in place. One job at a time may write.
+    """
+
+    spark: SparkSession
+    path: str
+    shard_by: str = "source_id"
+
+    def create(self, rows: DataFrame, shards: int = DEFAULT_SHARDS) -> None:
+        """Start the table with these rows, unless it exists. Aim at a few gigabytes per shard."""
+        self._create(rows, rows.schema, shards)
+
+    def create_empty(self, schema: StructType, shards: int = DEFAULT_SHARDS) -> None:
+        """Start the table without rows, unless it exists."""
+        self._create(None, schema, shards)
+
+    def read(self) -> DataFrame:
+        """The rows as of the last finished merge."""
+        index = self._existing_index()
+        return self._scan(index, index["versions"])
+
+    def update(self, keys: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the shards that hold the ``shard_by`` values of ``keys`` by ``merge(their rows)``."""
+        index = self._existing_index()
+        shards = keys.select(self._shard(index)).distinct()
+        touched = {str(row.shard) for row in shards.collect()}
+        if touched:
+            kept = {s: version for s, version in index["versions"].items() if s not in touched}
+            self._commit(merge(self._scan(index, touched)), index | {"versions": kept})
+
+    def current_folders(self) -> list[str]:
+        """The shard folders in use. All others are superseded and may be archived."""
+        index = self._existing_index()
+        return self._folders(index, index["versions"])
+
+    def _create(self, rows: DataFrame | None, schema: StructType, shards: int) -> None:
+        if self._index() is None:
+            self._commit(rows, {"schema": schema.jsonValue(), "shards": shards, "versions": {}})
+
+    def _shard(self, index: dict) -> Column:
+        digest = F.xxhash64(F.col(self.shard_by).cast("string"))
+        return F.pmod(digest, F.lit(index["shards"])).alias("shard")
+
+    def _index(self) -> dict | None:
+        folder = Folder(self.spark, self.path)
+        for version in reversed(folder.numbers("version=")):
+            if folder.has(f"version={version}/{_INDEX}"):
+                return json.loads(folder.read_text(f"version={version}/{_INDEX}"))
+        return None
+
+    def _existing_index(self) -> dict:
+        index = self._index()
+        if index is None:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        return index
+
+    def _folders(self, index: dict, shards: Collection[str]) -> list[str]:
+        return [
+            f"{self.path}/version={version}/shard={shard}"
+            for shard, version in index["versions"].items()
+            if shard in shards
+        ]
+
+    def _scan(self, index: dict, shards: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(index["schema"]))
+        return reader.parquet(*self._folders(index, shards))
+
+    def _commit(self, rows: DataFrame | None, index: dict) -> None:
+        version = max(Folder(self.spark, self.path).numbers("version="), default=0) + 1
+        path = f"{self.path}/version={version}"
+        if rows is not None:
+            # Rebalancing gathers small shards in one task and splits a large one over many.
+            sharded = rows.select("*", self._shard(index)).hint("rebalance", "shard")
+            sharded.write.partitionBy("shard").parquet(path)
+        folder = Folder(self.spark, path)
+        versions = index["versions"] | {str(shard): version for shard in folder.numbers("shard=")}
+        folder.publish_text(_INDEX, json.dumps(index | {"versions": versions}))
