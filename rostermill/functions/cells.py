@@ -72,11 +72,16 @@ def _float_text(number: Column) -> Column:
 
 def _shortest_fraction(number: Column) -> Column:
     """The number with the fewest decimal places that still read back as the same double."""
+    size = F.abs(number)
 
     def first_exact(found: Column, places: Column) -> Column:
-        text = F.printf(F.format_string("%%.%df", places), number)
-        return F.coalesce(found, F.when(text.cast("double") == number, text))
+        nearest = F.printf(F.format_string("%%.%df", places), size)
+        # Doubles lie twice as far apart above a power of two, so there rounding up may fit too.
+        raised = F.substring_index(nearest, ".", -1).try_cast("bigint") + 1
+        above = F.concat(F.lit("0."), F.lpad(raised.cast("string"), places.cast("int"), F.lit("0")))
+        return F.coalesce(found, *(F.when(t.cast("double") == size, t) for t in (nearest, above)))
 
-    fewest = F.greatest(F.lit(1), F.floor(-F.log10(F.abs(number))))
+    fewest = F.greatest(F.lit(1), F.floor(-F.log10(size)))
     choices = F.sequence(fewest, fewest + _SIGNIFICANT_DIGITS + 1)
-    return F.aggregate(choices, F.lit(None).cast("string"), first_exact)
+    digits = F.aggregate(choices, F.lit(None).cast("string"), first_exact)
+    return F.concat(F.when(number < 0, "-").otherwise(""), digits)

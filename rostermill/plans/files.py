@@ -11,6 +11,7 @@ from rostermill.employees import EMPLOYEES
 from rostermill.operators.validation import COUNTERS, Validation, validate_picked
 from rostermill.plans.tables import CleanRun, write_cleaned
 from rostermill.schema import RecordSchema
+from rostermill.sources.csv_folder import read_csv_folder
 from rostermill.sources.files import OpenedFiles, ReadOptions, open_files
 from rostermill.sources.folders import load_files
 
@@ -72,3 +73,12 @@ def clean_folder(
 ) -> CleanRun:
     """:func:`clean_together` for every file below a folder, in the order of their paths."""
     return clean_together(load_files(spark, folder), ["path"], output, schema, options, fail_fast)
+
+
+def clean_csv_folder(
+    spark: SparkSession, folder: str, output: str, schema: RecordSchema = EMPLOYEES
+) -> CleanRun:
+    """Like :func:`clean_folder`, for CSV files too large to load whole. Rows are not numbered."""
+    rows, failures = read_csv_folder(spark, folder, schema)
+    validation = validate_picked(rows, schema, order=["path"])
+    return write_cleaned(validation.with_copies(), output, failures=failures)

@@ -29,10 +29,11 @@ class CleanRun:
     summary: DataFrame
     failures: DataFrame | None = None
 
-    def totals(self) -> dict[str, int]:
-        """The total, valid, invalid and duplicate counts of the whole job."""
-        sums = self.summary.agg(*(F.sum(name) for name in COUNTERS)).first()
-        return {name: total or 0 for name, total in zip(COUNTERS, sums)}
+
+def totals(summary: DataFrame) -> dict[str, int]:
+    """The total, valid, invalid and duplicate counts of a whole job, from those of its runs."""
+    sums = summary.agg(*(F.sum(name) for name in COUNTERS)).first()
+    return {name: total or 0 for name, total in zip(COUNTERS, sums)}
 
 
 def validate_batches(staged: DataFrame, schema: RecordSchema = EMPLOYEES) -> Validation:

@@ -130,7 +130,7 @@ def open_files(
     """Detect, decode and check every file. A ``failure`` that a file already has is kept."""
     detected = detect_formats(files)
     if set(options.formats) != set(FORMATS):
-        detected = detected.where(F.col("file_format").isin(*options.formats))
+        detected = detected.where(F.isnull("file_format") | F.col("file_format").isin(*options.formats))
     content = _content(options.encoding, only_csv=set(options.formats) == {CSV})
     decoded = compute_once(detected, "content", content)
     headed = compute_once(decoded, "headers", _headers())
@@ -161,9 +161,8 @@ def _content(encoding: str, only_csv: bool) -> Column:
         )
     else:
         decoded = content(F.decode(payload, encoding))
-    if only_csv:
-        return decoded
-    return F.when(file_format == CSV, decoded).otherwise(first_tab_as_csv(file_format, payload))
+    unpacked = None if only_csv else first_tab_as_csv(file_format, payload)
+    return F.when(file_format == CSV, decoded).otherwise(unpacked)
 
 
 @cache

@@ -77,7 +77,7 @@ class RecordedReplies:
         ends = follow_links(links, MAX_REDIRECTS, ["attempt"]).withColumnRenamed("origin", "url")
         error = (
             F.when(F.isnull("target"), f"more than {MAX_REDIRECTS} redirects")
-            .when(F.isnull("from_attempt"), "no reply after a redirect")
+            .when(F.isnull("from_attempt"), "no reply")
             .otherwise(F.col("last_error"))
         )
         redirected = lookup_stored(ends, final, ["attempt", "target"], F.col("url"), "left")

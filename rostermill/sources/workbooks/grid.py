@@ -20,8 +20,11 @@ _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(5
 # Quoted text, colours, locales and escaped characters, which say nothing about a format's kind.
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[(?![hms]+\])[^\]]*\]|[\\_*].|general')
 
-# A stray cell in a far corner makes a grid whose commas alone exceed what one Spark value holds.
-_MAX_GRID_CELLS = 1 << 29
+# The size of an Excel sheet.
+_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
+
+# At four bytes each, the characters that fit into the 2 GiB of one Spark value.
+_MAX_CHARACTERS = 1 << 29
 
 
 def is_date_format(format_id: int, code: str | None) -> bool:
@@ -45,18 +48,24 @@ def number_text(number: float, as_date: bool, from_1904: bool) -> str | None:
 
 
 def grid_as_csv(cells: Iterable[Cell]) -> str:
-    """The rectangle from A1 to the last filled row and column, as CSV text."""
+    """The rectangle from A1 to the last filled row and column, as CSV text.
+
+    Only the header is padded to the full width, so a stray cell in a far corner costs little.
+    """
     rows: dict[int, dict[int, str | None]] = defaultdict(dict)
     for row, column, text in cells:
+        if not (0 <= row < _MAX_ROWS and 0 <= column < _MAX_COLUMNS):
+            raise ValueError("a cell lies outside the sheet")
         if text != "":
             rows[row][column] = text
-    height = max(rows, default=-1) + 1
     width = max(map(max, rows.values()), default=-1) + 1
-    if height * width > _MAX_GRID_CELLS:
-        raise ValueError(f"a grid of {height} rows and {width} columns is too large")
     output = io.StringIO()
-    # With one column, a blank cell needs quotes to differ from a blank line.
-    writer = csv.writer(output, quoting=csv.QUOTE_ALL if width == 1 else csv.QUOTE_MINIMAL)
-    for row in range(height):
-        writer.writerow(map(rows.pop(row, {}).get, range(width)))
+    # A record of one blank field needs quotes to differ from a blank line.
+    plain, quoting = csv.writer(output), csv.writer(output, quoting=csv.QUOTE_ALL)
+    for row in range(max(rows, default=-1) + 1):
+        filled = rows.pop(row, {})
+        length = max(filled, default=0) + 1 if row else width
+        (quoting if length == 1 else plain).writerow(map(filled.get, range(length)))
+        if output.tell() > _MAX_CHARACTERS:
+            raise ValueError("the sheet holds more text than one Spark value can")
     return output.getvalue()
