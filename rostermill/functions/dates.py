@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 DATE_FORMS = ("Y-M-D", "M/D/Y", "D/M/Y", "Y/M/D", "D-M-Y", "M-D-Y")
 
 _ISO_FORM = "Y-M-D"
-_PARTS = {
-    "Y": "(?<Y>(?!0000)[0-9]{4})",
-    "M": "(?<M>1[0-2]|0?[1-9])",
-    "D": "(?<D>3[01]|[12][0-9]|0?[1-9])",
-}
+_PARTS = {"Y": r"(?!0000)\d{4}", "M": "(?:1[0-2]|0?[1-9])", "D": r"(?:3[01]|[12]\d|0?[1-9])"}
 
 
-def _pattern(form: str) -> str:
-    return r"\A" + "".join(_PARTS.get(symbol, symbol) for symbol in form) + r"\z"
+def _fits(text: Column, form: str) -> Column:
+    pattern = "".join(_PARTS.get(symbol, symbol) for symbol in form)
+    return text.contains(form[1]) & text.rlike(rf"\A{pattern}\z")
 
 
 def _as_iso(text: Column, form: str) -> Column:
-    return text if form == _ISO_FORM else F.regexp_replace(text, _pattern(form), "${Y}-${M}-${D}")
+    if form == _ISO_FORM:
+        return text
+    mark = form[1]
+    up_to_part = (F.substring_index(text, mark, form.split(mark).index(part) + 1) for part in "YMD")
+    return F.concat_ws("-", *(F.substring_index(start, mark, -1) for start in up_to_part))
 
 
 def parse_date(text: Column) -> Column:
@@ -31,14 +32,14 @@ def parse_date(text: Column) -> Column:
     so no later form could read it as a month. That leaves one calendar check per value, instead
     of a failed parse for every form tried, and keeps time zones out of it.
     """
-    readings = [F.when(text.rlike(_pattern(form)), _as_iso(text, form)) for form in DATE_FORMS]
+    readings = [F.when(_fits(text, form), _as_iso(text, form)) for form in DATE_FORMS]
     return F.coalesce(*readings).try_cast("date")
 
 
 def date_form(text: Column) -> Column:
     """The number, from 1, of the form in which :func:`parse_date` tries to read the text."""
     return F.coalesce(
-        *(F.when(text.rlike(_pattern(form)), number) for number, form in enumerate(DATE_FORMS, 1))
+        *(F.when(_fits(text, form), number) for number, form in enumerate(DATE_FORMS, 1))
     )
 
 

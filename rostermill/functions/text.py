@@ -18,7 +18,11 @@ WHITESPACE = "".join(map(chr, _WHITESPACE_CODES))
 
 def strip(text: Column | str) -> Column:
     """The text without white space at either end. A blank cell becomes empty text, not null."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming by a set of characters is slow, and most cells begin and end in visible ASCII.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def empty_to_null(text: Column | str) -> Column:

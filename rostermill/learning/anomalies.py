@@ -7,14 +7,15 @@ sampling noise of a batch that small. Medians keep odd batches from shifting the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.employees import BATCH
 from rostermill.operators.checks import ERRORS
 from rostermill.operators.columns import melt
 from rostermill.operators.dedup import COPIES
-from rostermill.operators.validation import Validation
+from rostermill.operators.validation import Validation, counters
+from rostermill.plans.gate import decide
 from rostermill.storage.outputs import write_table
 from rostermill.storage.scratch import materialize
 
@@ -34,13 +35,13 @@ _SHARES = {
     "slashed_date_share": "contains(hire_date, '/')",
 }
 
-# Numbers per surviving row. Each gives a trait: its mean over a batch.
+# Numbers per surviving row, in units of a large change. Each gives a trait: its mean over a batch.
 _MEANS = {
     "name_length_gap": "length(last_name) - length(first_name)",
     "log_email_length": "ln(length(email))",
     "log_title_length": "ln(length(job_title))",
     "log_id_length": "ln(length(employee_id))",
-    "hire_year": "year(_parsed_hire_date)",
+    "hire_decade": "year(_parsed_hire_date) / 10",
 }
 
 # Columns that normally differ from row to row. Each gives a trait: its share of distinct values.
@@ -49,6 +50,11 @@ _VARIED = ("employee_id", "email", "hire_date")
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
+# Keeps a tiny shift in a very large, very steady batch from being called unusual.
+_LEAST_SPREAD = 0.02
+
+_SIZED_BATCH = (*BATCH, "valid_rows", "invalid_rows")
+
 
 def learn_and_score(batches: Validation, baseline_path: str) -> DataFrame:
     """Learn every source's baselines from its batches, store them, and score those batches."""
@@ -59,24 +65,33 @@ def learn_and_score(batches: Validation, baseline_path: str) -> DataFrame:
 def batch_traits(batches: Validation) -> DataFrame:
     """One row per batch and ``trait``, with its ``value`` and the sampling variance, ``noise``."""
 
-    def share(hits: str) -> tuple[str, str]:
+    def trait(value: str, noise: str) -> Column:
+        return F.expr(f"struct({value} AS value, {noise} AS noise)")
+
+    def share(hits: str) -> Column:
         smoothed = f"({hits} + 2) / (count(*) + 4)"
-        return f"{hits} / count(*)", f"{smoothed} * (1 - {smoothed}) / count(*)"
+        return trait(f"{hits} / count(*)", f"{smoothed} * (1 - {smoothed}) / count(*)")
+
+    def mean(name: str) -> Column:
+        return trait(f"avg({name})", f"try_divide(var_pop({name}) + 1, count({name}))")
+
+    def distinct_share(name: str) -> Column:
+        return share(f"least(hll_sketch_estimate(hll_sketch_agg({name})), count(*))")
 
     traits = {
-        "log_rows": ("ln(count(*))", "1 / count(*)"),
+        "log_rows": trait("ln(count(*))", "1 / count(*)"),
         **{name: share(f"count_if({name})") for name in _SHARES},
-        **{name: (f"avg({name})", f"try_divide(var_pop({name}) + 1, count({name}))") for name in _MEANS},
-        **{
-            f"distinct_{name}_share": share(f"least(hll_sketch_estimate(hll_sketch_agg({name})), count(*))")
-            for name in _VARIED
-        },
+        **{name: mean(name) for name in _MEANS},
+        **{f"distinct_{name}_share": distinct_share(name) for name in _VARIED},
     }
     per_row = [f"{expression} AS {name}" for name, expression in (_SHARES | _MEANS).items()]
-    measured = batches.rows.selectExpr(*BATCH, *_VARIED, *per_row).groupBy(*BATCH).agg(
-        *(F.expr(f"struct({value} AS value, {noise} AS noise) AS {name}") for name, (value, noise) in traits.items())
+    measured = (
+        batches.rows.selectExpr("*", *per_row)
+        .groupBy(*BATCH)
+        .agg(*counters(), *(value.alias(name) for name, value in traits.items()))
     )
-    return melt(measured, BATCH, list(traits), "trait").select(*BATCH, "trait", "value.*").dropna()
+    melted = melt(measured, _SIZED_BATCH, list(traits), "trait")
+    return melted.select(*_SIZED_BATCH, "trait", "value.*").dropna()
 
 
 def learn_baselines(traits: DataFrame) -> DataFrame:
@@ -98,22 +113,23 @@ def learn_baselines(traits: DataFrame) -> DataFrame:
 def score_batches(traits: DataFrame, baselines: DataFrame, limit: float = UNUSUAL_SCORE) -> DataFrame:
     """Each batch's ``anomaly_score``, its largest deviation, and the ``trait`` that shows it.
 
-    A source without enough history scores 0 and has no trait.
+    A source without enough history scores 0 and has no trait. An unusual batch that
+    ``passes_gate`` is one that the fixed limits of the quality gate would let through.
     """
     known = baselines.where(F.col("batches") >= MIN_BATCHES)
-    # The floor keeps a tiny shift in a very large, very steady batch from being called unusual.
-    deviation = "abs(value - usual) / sqrt(spread * spread + noise + 0.0004)"
+    deviation = f"abs(value - usual) / sqrt(pow(spread, 2) + noise + pow({_LEAST_SPREAD}, 2))"
     finding = f"struct(round({deviation}, 6) AS score, trait, value, usual)"
-    return (
+    scored = (
         traits.join(known, ["source_id", "trait"], "left")
-        .groupBy(*BATCH)
+        .groupBy(*_SIZED_BATCH)
         .agg(F.expr(f"max({finding}) FILTER (WHERE usual IS NOT NULL) AS worst"))
-        .selectExpr(
-            *BATCH,
-            "coalesce(worst.score, 0) AS anomaly_score",
-            f"coalesce(worst.score, 0) >= {limit} AS is_unusual",
-            "worst.trait",
-            "round(worst.value, 6) AS trait_value",
-            "round(worst.usual, 6) AS usual_value",
-        )
+    )
+    return decide(scored).selectExpr(
+        *BATCH,
+        "coalesce(worst.score, 0) AS anomaly_score",
+        f"coalesce(worst.score, 0) >= {limit} AS is_unusual",
+        "decision = 'released' AS passes_gate",
+        "worst.trait",
+        "round(worst.value, 6) AS trait_value",
+        "round(worst.usual, 6) AS usual_value",
     )

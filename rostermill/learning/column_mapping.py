@@ -115,8 +115,7 @@ def _traits() -> dict[str, Column]:
     return {
         "outline": outline,
         "length": F.expr("least(length(value), 30)"),
-        "short ending": F.expr("lower(right(value, 2))"),
-        "long ending": F.expr("lower(right(value, 4))"),
+        "ending": F.expr("lower(right(value, 2))"),
         "decade": F.regexp_extract("value", decade, 1),
-        "kinds": F.expr("struct(contains(value, '@'), contains(value, ' '), value RLIKE '[0-9]', value RLIKE '[a-z]')"),
+        "marks": F.expr("struct(contains(value, '@'), contains(value, ' '), value < 'A')"),
     }

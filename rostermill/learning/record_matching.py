@@ -34,6 +34,7 @@ _EVIDENCE = (
     "l.source_id = r.source_id AND l.id_number = r.id_number",
     "l.source_id = r.source_id AND l.hire_date != r.hire_date",
     "l.source_id != r.source_id AND l.phone = r.phone",
+    "l.source_id != r.source_id AND l.first_name = r.first_name AND l.last_name = r.last_name",
 )
 
 

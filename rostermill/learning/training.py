@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 from typing import NamedTuple
 
@@ -11,8 +10,6 @@ from pyspark.sql import DataFrame
 
 from rostermill.storage.outputs import run_together, write_table
 
-_log = logging.getLogger(__name__)
-
 
 class Trained(NamedTuple):
     """A model's ``predictions``, and one row on its ``quality`` against held-out labels."""
@@ -25,5 +22,4 @@ def save_trained(model: MLWritable, predictions: DataFrame, quality: DataFrame,
     """Write ``model`` and ``quality`` below a folder that does not hold a model yet."""
     writes = [partial(model.save, f"{output}/model"), partial(write_table, quality, f"{output}/quality")]
     _, stored_quality = run_together(predictions.sparkSession, writes)
-    _log.info("Saved the model and its held-out quality in %s", output)
     return Trained(predictions, stored_quality)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostermill.operators.lookup import id_range, lookup, lookup_stored
+from rostermill.session import partition_count
 from rostermill.storage.scratch import materialize
 
 CROWD_SIZE = 100
@@ -22,20 +23,27 @@ class Candidates(NamedTuple):
     crowded: DataFrame | None
 
 
+def spread(items: DataFrame) -> DataFrame:
+    """Share items out by ``id`` before each becomes many entries, which their size does not show."""
+    return items.repartition(partition_count(items.sparkSession), "id")
+
+
 def bucket_members(entries: DataFrame, most: int) -> DataFrame:
     """Each ``bucket`` that entries share, with them as ``members``; null if more than ``most``.
 
     The rank filter only finds out whether a bucket is too large. Spark applies it inside every
     task before the shuffle, so a bucket that holds a large share of all entries is never gathered.
     """
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
+    in_bucket = Window.partitionBy("bucket")
     member = F.struct(*(name for name in entries.columns if name != "bucket"))
     return (
-        entries.withColumn("_rank", rank)
+        entries.withColumn("_rank", F.row_number().over(in_bucket.orderBy("id")))
         .where(f"_rank <= {most + 1}")
+        # Most buckets hold one entry, and counting it is cheaper than collecting it.
+        .withColumn("_size", F.count("*").over(in_bucket))
+        .where("_size > 1")
         .groupBy("bucket")
         .agg(F.collect_list(member).alias("members"))
-        .where("size(members) > 1")
         .selectExpr("bucket", f"if(size(members) <= {most}, members, NULL) AS members")
     )
 

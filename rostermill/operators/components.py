@@ -29,8 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     for seed in count():
-        rooted = edges.selectExpr("bigint(left_id)", "bigint(right_id)").mapInArrow(
-            partial(_contract, seed), "node bigint, root bigint"
+        # Sorted input makes a task that is rerun choose the same roots again.
+        rooted = (
+            edges.selectExpr("bigint(left_id) AS one", "bigint(right_id) AS other")
+            .sortWithinPartitions("one", "other")
+            .mapInArrow(partial(_contract, seed), "node bigint, root bigint")
         )
         roots = materialize(rooted.groupBy("node").agg(F.collect_set("root").alias("roots")))
         levels.append(roots.selectExpr("node", "array_min(roots) AS component"))

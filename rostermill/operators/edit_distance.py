@@ -10,20 +10,25 @@ brings together only texts that are nearly equal.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rostermill.operators.buckets import CROWD_SIZE, candidate_pairs
+from rostermill.operators.buckets import CROWD_SIZE, candidate_pairs, spread
 
 
-def close_pairs(texts: DataFrame, max_edits: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def close_pairs(texts: DataFrame, max_edits: int, crowd_size: int | None = None) -> DataFrame:
     """All pairs within a ``block`` whose ``text`` is at most ``max_edits`` code points apart.
 
     ``texts`` should be stored and has one row, with a unique ``id``, per block and text. The
     result has ``left_id``, ``right_id``, ``block`` and ``distance``.
     """
-    candidates = candidate_pairs(_segments(texts, max_edits), crowd_size)
+    blocks = texts.groupBy("block").agg(F.expr("min(id) AS id"), F.expr("count(*) AS size"))
+    in_company = texts.join(blocks.where("size = 1"), "id", "left_anti")
+    # Deletions multiply with every edit, so direct comparison pays off in larger buckets.
+    crowd_size = crowd_size or CROWD_SIZE * min(max_edits, 3) ** 2
+    candidates = candidate_pairs(_segments(spread(in_company), max_edits), crowd_size)
     pairs = candidates.pairs
     if candidates.crowded is not None:
-        variants = _deletions(candidates.crowded.drop("bucket").distinct(), max_edits)
+        variants = _deletions(spread(candidates.crowded.drop("bucket")).distinct(), max_edits)
         left, right = (
             variants.selectExpr("bucket", f"struct(id, block, text) AS {side}").hint("merge")
             for side in ("left", "right")

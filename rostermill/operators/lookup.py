@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rostermill.operators.columns import column
+from rostermill.session import broadcast_limit
 from rostermill.storage.scratch import materialize
 
-# The session setting that limits, in bytes, the size of a table that is sent to every executor.
-BROADCAST_LIMIT = "spark.rostermill.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-
 _MAX_SALTS = 1 << 16
 _NEIGHBOUR_BITS = 10
 
@@ -34,12 +31,12 @@ def lookup_stored(
 ) -> DataFrame:
     """:func:`lookup` for a table that is stored already. ``how`` is inner or any left join.
 
-    A table that measures below the broadcast limit is broadcast, and ``rows`` are not shuffled.
+    A table that measures below Spark's broadcast threshold is broadcast, and ``rows`` stay put.
     Otherwise each key's rows are split by the hash of ``salt``, any expression that varies among
     them, and the table's rows are copied only to the splits that occur. That reads ``rows`` twice.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
-    if _measure_bytes(table) <= limit:
+    limit = broadcast_limit(table.sparkSession)
+    if limit >= 0 and _measure_bytes(table) <= limit:
         return rows.join(F.broadcast(table), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(_MAX_SALTS)))
     copies = salted.select(*on, "_salt").distinct().join(table.hint("merge"), list(on))

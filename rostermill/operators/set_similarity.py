@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostermill.operators.buckets import CROWD_SIZE, candidate_pairs
+from rostermill.operators.buckets import CROWD_SIZE, candidate_pairs, spread
 from rostermill.operators.columns import compute_once
 from rostermill.operators.hashing import scramble
 from rostermill.operators.lookup import lookup, lookup_stored
@@ -38,7 +38,8 @@ def similar_texts(texts: DataFrame, threshold: float, crowd_size: int = CROWD_SI
     rows = max(1, round(math.log(_BAND_CHANCE, threshold)))
     bands = math.ceil(math.log(_MISS_CHANCE, 1 - threshold**rows))
     band_keys = F.arrow_udf(_band_hasher(bands, rows), "array<bigint>")
-    entries = texts.where("length(text) >= 3").select(F.explode(band_keys("text")).alias("bucket"), "id")
+    hashable = spread(texts.where("length(text) >= 3"))
+    entries = hashable.select(F.explode(band_keys("text")).alias("bucket"), "id")
     candidates = candidate_pairs(entries, crowd_size)
     pairs = candidates.pairs.selectExpr("left.id AS left_id", "right.id AS right_id")
     if candidates.crowded is not None:

@@ -24,7 +24,7 @@ class GateLimits:
 
 
 def decide(summary: DataFrame, limits: GateLimits = GateLimits()) -> DataFrame:
-    """From each batch's counters: ``too_many_invalid``, ``shrunk`` or ``released``."""
+    """Add ``previous_rows`` and a ``decision``: ``too_many_invalid``, ``shrunk`` or ``released``."""
     # Whole numbers are compared, so that a limit such as one fifth is not blurred by rounding.
     invalid, kept = (
         Fraction(share).limit_denominator(10_000)
@@ -37,8 +37,7 @@ def decide(summary: DataFrame, limits: GateLimits = GateLimits()) -> DataFrame:
         .when(size * kept.denominator < F.col("previous_rows") * kept.numerator, "shrunk")
         .otherwise("released")
     )
-    sized = summary.select(*BATCH, "valid_rows", "invalid_rows", previous.alias("previous_rows"))
-    return sized.withColumn("decision", decision)
+    return summary.withColumn("previous_rows", previous).withColumn("decision", decision)
 
 
 def gate_batches(staged: DataFrame, output: str, limits: GateLimits = GateLimits()) -> DataFrame:
@@ -47,7 +46,7 @@ def gate_batches(staged: DataFrame, output: str, limits: GateLimits = GateLimits
     Returns every batch's decision, with the ``released_rows`` that the written release holds.
     """
     with validate_batches(staged).cached() as verdicts:
-        decisions = materialize(decide(verdicts.summary, limits))
+        decisions = materialize(decide(verdicts.summary.drop("total_rows", "duplicate_rows"), limits))
         held = decisions.where("decision != 'released'")
         passing = lookup_stored(
             verdicts.records, held.select(*BATCH), BATCH, id_range("row_id"), "left_anti"

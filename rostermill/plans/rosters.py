@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rostermill.employees import BATCH, FIELDS
 from rostermill.operators.lookup import id_range, lookup_stored
 from rostermill.plans.tables import validate_batches
-from rostermill.storage.outputs import clustered
+from rostermill.storage.outputs import batched_listing, clustered
 from rostermill.storage.paths import Folder
 from rostermill.storage.scratch import materialize
 
@@ -58,4 +58,5 @@ class PublishedRosters:
 
     def _stored(self) -> DataFrame:
         paths = [] if Folder(self.spark, self.path).is_empty() else [self.path]
-        return self.spark.read.schema(_STORED).parquet(*paths)
+        with batched_listing(self.spark):
+            return self.spark.read.schema(_STORED).parquet(*paths)

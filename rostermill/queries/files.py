@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.employees import EMPLOYEES
+from rostermill.operators.dedup import COPIES
+from rostermill.plans.files import clean_together
 from rostermill.plans.ledger import FileLoader
 from rostermill.queries.tables import earlier_half, read_spread, read_table
 from rostermill.reports.deliveries import repeated_deliveries
@@ -64,6 +66,13 @@ def legacy_workbook_errors(spark: SparkSession, folder: str) -> DataFrame:
     return _open(spark, folder, table="legacy_workbooks").requiring(EMPLOYEES).failures
 
 
+def clean_legacy_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid records of the legacy archive, with repeats removed across its workbooks."""
+    archive = read_spread(spark, folder, "legacy_workbooks")
+    run = clean_together(archive, ["file_id"], scratch_folder(spark, "archive"))
+    return run.records.withColumnRenamed(COPIES, "copies")
+
+
 def identical_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that were delivered before, byte for byte, each with its original."""
     return repeated_deliveries(read_table(spark, folder, "feed_files"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostermill.learning import anomalies, column_mapping, record_matching
 from rostermill.queries.tables import read_spread, read_table, staged_batches
+from rostermill.reports import layouts
 from rostermill.storage.scratch import scratch_folder
 
 
@@ -19,6 +20,12 @@ def learn_column_mapping(spark: SparkSession, folder: str) -> DataFrame:
     ).predictions
 
 
+def suggest_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """New aliases that would unblock refused sheets, judged from what their columns hold."""
+    sheets = read_table(spark, folder, "sheet_headers")
+    return layouts.suggest_aliases(sheets, learn_column_mapping(spark, folder))
+
+
 def learn_record_matching(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each labelled or still undecided pair of rows is to describe one person."""
     trained = record_matching.train_and_score(

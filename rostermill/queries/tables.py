@@ -45,7 +45,7 @@ SCHEMAS = {
 }
 
 # A single file of this size is likely to hold too few row groups to keep all cores busy.
-_LONE_FILE_BYTES = range(1 << 20, 128 << 20)
+_LONE_FILE_BYTES = range(200 << 10, 128 << 20)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostermill.employees import EMPLOYEES
@@ -50,3 +50,27 @@ def unmapped_headers(
             F.expr("sum(if(refused, coalesce(count, 0), 0)) AS refused_rows"),
         )
     )
+
+
+def suggest_aliases(
+    sheets: DataFrame, predictions: DataFrame, schema: RecordSchema = EMPLOYEES
+) -> DataFrame:
+    """Unmapped headers whose columns seem to hold a field that their sheets lack.
+
+    ``predictions`` has a ``predicted_field`` per ``sheet_id`` and ``col_no``. A header is proposed
+    for a field if that holds in most of the refused sheets in which its column has values.
+    """
+    extras = (
+        with_layout(sheets, schema)
+        .where("size(missing) > 0")
+        .selectExpr("sheet_id", "missing", "inline(extra_columns) AS (header_name, col_no)")
+    )
+    wanted = F.expr("if(array_contains(missing, predicted_field), predicted_field, NULL)")
+    agreement = F.col("sheets") / F.sum("sheets").over(Window.partitionBy("header_name"))
+    return (
+        extras.join(predictions.where("predicted_field IS NOT NULL"), ["sheet_id", "col_no"])
+        .groupBy("header_name", wanted.alias("field_name"))
+        .agg(F.count("*").alias("sheets"))
+        .withColumn("agreement", agreement)
+        .where("field_name IS NOT NULL AND agreement > 0.5")
+    )

@@ -73,9 +73,8 @@ def rejected_value_shapes(staged: DataFrame, places: int = 10) -> DataFrame:
 def audit_sample(batches: Validation, per_group: int = 5) -> DataFrame:
     """A repeatable sample of each source's valid and of its invalid records, with the group's size."""
     group = ["source_id", "is_valid"]
-    rows = batches.rows.select(
-        "row_id", "source_id", is_valid().alias("is_valid"), error_text().alias("errors")
-    )
+    verdict = [is_valid().alias("is_valid"), error_text().alias("errors")]
+    rows = materialize(batches.rows.select("row_id", "source_id", *verdict))
     # Spark applies the limit on this rank inside every task, before the shuffle.
     by_digest = Window.partitionBy(*group).orderBy(F.sha2(F.col("row_id").cast("string"), 256))
     drawn = rows.withColumn("draw", F.row_number().over(by_digest)).where(F.col("draw") <= per_group)

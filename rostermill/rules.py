@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 
 from rostermill.functions.text import WHITESPACE
 
-# ASCII letters, and the four other characters that equal one of them when case is ignored.
-_LETTERS = r"A-Za-z\x{130}\x{131}\x{17F}\x{212A}"
+# The four characters outside ASCII that equal an ASCII letter when case is ignored.
+_CASE_VARIANTS = r"\x{130}\x{131}\x{17F}\x{212A}"
 
 # Decimal digits of any script. Tangsa, Kawi and Nag Mundari are newer than Java 17's tables.
-_DIGITS = r"\p{Nd}\x{16AC0}-\x{16AC9}\x{11F50}-\x{11F59}\x{1E4F0}-\x{1E4F9}"
+_ALL_DIGITS = r"\p{Nd}\x{16AC0}-\x{16AC9}\x{11F50}-\x{11F59}\x{1E4F0}-\x{1E4F9}"
 
 
 @dataclass(frozen=True)
@@ -30,12 +31,22 @@ def matches(pattern: str, name: str = "pattern", complaint: str = "is invalid")
     return Rule(name, lambda text: text.rlike(rf"\A(?:{pattern})\z"), complaint)
 
 
+def _email(letters: str) -> str:
+    return rf"[{letters}{digits}._%+-]+@[{letters}{digits}.-]+\.[{letters}]{{2,}}"
+
+
+def _phone(digits_and_spaces: str) -> str:
+    return rf"\+?[{digits_and_spaces}.()-]{{7,20}}"
+
+
 # Checked as text, so identifiers of any length pass and keep their spelling.
 POSITIVE_INT = matches(
     r"\+?(?=[0_]*+[1-9])[0-9]++(?:_[0-9]++)*+", "positive_int", "must be a positive integer, got"
 )
-EMAIL = matches(rf"[{_LETTERS}0-9._%+-]++@[{_LETTERS}0-9.-]+\.[{_LETTERS}]{{2,}}+", "email")
-PHONE = matches(rf"\+?[-0-9.(){WHITESPACE}{_DIGITS}]{{7,20}}", "phone")
+
+# Java matches a class of spelled-out ASCII characters several times faster, so that comes first.
+EMAIL = matches(f"{_email(ascii_letters)}|{_email(ascii_letters + _CASE_VARIANTS)}", "email")
+PHONE = matches(f"{_phone(digits + ' ')}|{_phone(_ALL_DIGITS + WHITESPACE)}", "phone")
 
 BUILT_IN_RULES = {rule.name: rule for rule in (POSITIVE_INT, EMAIL, PHONE)}
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,5 +29,31 @@ def build_session(
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work that is slow per row, where sizing by bytes gives too few."""
+    """One task per core, for work that is slow per row, where sizing by bytes gives too few."""
     return spark.sparkContext.defaultParallelism
+
+
+def partition_count(spark: SparkSession, per_core: int = 1) -> int:
+    """The session's number of shuffle partitions, but at least so many for each core."""
+    return max(per_core * task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which a table may be sent to every executor; negative for none."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch("(-?[0-9]+)([kmgtp]?)b?", threshold).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for the duration of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -25,7 +25,7 @@ from rostermill.operators.conform import LAYOUT, pick_fields
 from rostermill.operators.dedup import latest
 from rostermill.operators.lookup import lookup, lookup_stored
 from rostermill.schema import RecordSchema
-from rostermill.sources.csv_text import FIELD, NULL_WORDS, QUOTED_FIELD, null_if_word
+from rostermill.sources.csv_text import NULL_WORDS, QUOTED_FIELD, RECORD, null_if_word
 from rostermill.sources.files import OpenedFiles, ReadOptions, open_files
 from rostermill.sources.folders import file_system, list_files
 from rostermill.sources.formats import CSV
@@ -37,9 +37,8 @@ PART_BYTES = 8 * 1024 * 1024
 # A record that has not ended after this many bytes is taken to have an unclosed quote.
 _MAX_RECORD_BYTES = 256 * 1024 * 1024
 
-_RECORD = rf'(?:[^"\r\n]*+|{FIELD}(?:,{FIELD})*+)'
-_WHOLE_RECORDS = re.compile(rf"(?:{_RECORD}(?:\r\n|\n|\r(?!\Z)))*+".encode())
-_HEADER = re.compile(rf"(?:[ \t]*+[\r\n])*+{_RECORD}(\r\n|\n|\r|\Z)|()".encode())
+_WHOLE_RECORDS = re.compile(rf"(?:{RECORD}(?:\r\n|\n|\r(?!\Z)))*+".encode())
+_HEADER = re.compile(rf"(?:[ \t]*+[\r\n])*+{RECORD}(\r\n|\n|\r|\Z)|()".encode())
 
 # Spark would read other names as glob patterns or as compressed files.
 _PLAIN_NAME = re.compile(r"[\w ./=-]+\.(?i:csv|txt)")
@@ -95,7 +94,7 @@ def _scan_plain(files: DataFrame, uri: str, null_words: Sequence[str]) -> DataFr
     spark = files.sparkSession
     # Spark's reader takes its paths as a list; only they, not rows or headers, are gathered.
     groups = files.groupBy(F.size("headers"), "line_end").agg(F.collect_list("path")).collect()
-    scans = [spark.range(0).selectExpr("'' AS location", "array('') AS cells")]
+    scans = [spark.range(0).selectExpr("'' AS location", "id AS split", "array('') AS cells")]
     for width, line_end, paths in groups:
         names = [f"c{position}" for position in range(width)]
         settings = STANDARD_CSV | {"multiLine": bool(line_end), "lineSep": line_end or None}
@@ -105,13 +104,14 @@ def _scan_plain(files: DataFrame, uri: str, null_words: Sequence[str]) -> DataFr
         scans.append(
             scan.csv([f"{uri}/{path}" for path in paths]).select(
                 _without_scheme(F.url_decode(escaped)).alias("location"),
+                F.col("_metadata.file_block_start").alias("split"),
                 F.array(*(null_if_word(F.col(name), null_words) for name in names)).alias("cells"),
             )
         )
     location = _without_scheme(F.concat(F.lit(f"{uri}/"), "path")).alias("location")
     layouts = files.select(location, "path", *LAYOUT)
     cells = reduce(lambda left, right: left.union(right), scans)
-    return lookup_stored(cells, layouts, ["location"], F.col("cells")).drop("location")
+    return lookup_stored(cells, layouts, ["location"], F.col("split")).drop("location", "split")
 
 
 def _without_scheme(uri: Column) -> Column:

@@ -37,44 +37,51 @@ NULL_WORDS = (
 
 RECORDS_PER_BLOCK = 1000
 
+# Shorter text is one block, whatever its number of records.
+_ONE_BLOCK_BYTES = 256 * 1024
+
 # Every repetition is possessive, so matching takes linear time and no stack on files of any size.
 _IN_QUOTES = '(?:[^"]++|"")*+'
 QUOTED_FIELD = f'"{_IN_QUOTES}"'
-FIELD = rf'(?:{QUOTED_FIELD}|(?!"))[^,\r\n]*+'
-_BLANK_LINES = r"(?:[ \t]*+[\r\n])*+(?![ \t]*+\z)"
+_FIELD = rf'(?:{QUOTED_FIELD}|(?!"))[^,\r\n]*+'
+
+# To find a record's end only quotes matter: one at a field's start opens it, others are literal.
+RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n]){QUOTED_FIELD}|(?<=[^,\r\n])")*+'
 
 
-def _record(more_fields: str = "*") -> str:
-    return rf"{_BLANK_LINES}({FIELD}(?:,{FIELD}){more_fields}+)(?:[\r\n]|\z)"
+def _line(record: str = RECORD) -> str:
+    return rf"(?:[ \t]*+[\r\n])*+(?![ \t]*+\z)({record})(?:[\r\n]|\z)"
 
 
-def _only_records(more_fields: str = "*") -> str:
-    return rf"\A(?:{_record(more_fields)})*+[ \t\r\n]*+\z"
+def _only_lines(record: str = RECORD) -> str:
+    return rf"\A(?:{_line(record)})*+[ \t\r\n]*+\z"
 
 
 def first_record(text: Column) -> Column:
     """The text of the first record; empty if there is none."""
-    return F.regexp_extract(text, rf"\A{_record()}", 1)
+    return F.regexp_extract(text, rf"\A{_line()}", 1)
 
 
 def quotes_close(text: Column) -> Column:
     """Whether every quoted field of the text is closed."""
-    return text.rlike(_only_records())
+    return text.rlike(_only_lines())
 
 
 def fits_width(text: Column, width: Column) -> Column:
     """Whether the quotes close and no record has more than ``width`` fields."""
-    return F.rlike(text, F.format_string(_only_records("{0,%d}"), F.greatest(width - 1, F.lit(0))))
+    pattern = _only_lines(f"{_FIELD}(?:,{_FIELD}){{0,%d}}+")
+    return F.rlike(text, F.format_string(pattern, F.greatest(width - 1, F.lit(0))))
 
 
 def blocks(text: Column) -> Column:
     """The text cut after every ``RECORDS_PER_BLOCK`` records, for many tasks to split further."""
-    return F.regexp_extract_all(text, F.lit(rf"\G(?:{_record()}){{1,{RECORDS_PER_BLOCK}}}+"), 0)
+    cut = F.regexp_extract_all(text, F.lit(rf"\G(?:{_line()}){{1,{RECORDS_PER_BLOCK}}}+"), 0)
+    return F.when(F.octet_length(text) < _ONE_BLOCK_BYTES, F.array(text)).otherwise(cut)
 
 
 def records(text: Column) -> Column:
     """The texts of all records."""
-    return F.regexp_extract_all(text, F.lit(rf"\G{_record()}"), 1)
+    return F.regexp_extract_all(text, F.lit(rf"\G{_line()}"), 1)
 
 
 def fields(record: Column) -> Column:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from rostermill.session import task_count
+from rostermill.session import partition_count, setting, task_count
 from rostermill.storage.paths import Folder
 
 # Standard CSV. Left alone, Spark escapes with backslashes and trims the values that it writes.
@@ -70,7 +71,8 @@ def write_csv_per_key(table: DataFrame, path: str, key: str, order: Sequence[str
         return table.limit(0)
     writer = _csv_writer(clustered(table, key, *order), path, len(table.columns) - 1)
     writer.partitionBy(key).csv(path)
-    return read_written_csv(table.sparkSession, path, table.schema).select(*table.columns)
+    with batched_listing(table.sparkSession):
+        return read_written_csv(table.sparkSession, path, table.schema).select(*table.columns)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -84,11 +86,15 @@ def clustered(table: DataFrame, *columns: str) -> DataFrame:
 
     Sorted ranges give a small partition one file and split a large one over many tasks.
     """
-    spark = table.sparkSession
-    tasks = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = partition_count(table.sparkSession, per_core=3)
     return table.repartitionByRange(tasks, *columns).sortWithinPartitions(*columns)
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, list a table's subfolders with a task per core, not one for each folder."""
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
+
+
 def _csv_writer(table: DataFrame, path: str, width: int) -> DataFrameWriter:
     # A record of one empty field needs quotes, or it would be a blank line that readers skip.
     nothing = '""' if width == 1 else ""

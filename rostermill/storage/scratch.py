@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostermill.session import setting
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -39,9 +41,11 @@ def materialize(table: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Cache a table for the actions inside the block. Lost partitions are computed again."""
-    table.persist()
-    try:
-        yield table
-    finally:
-        table.unpersist()
+    """Compute a table now for the actions inside the block. Lost partitions are computed again."""
+    # The cache is read a few times only, which does not repay compressing its text.
+    with setting(table.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", False):
+        try:
+            table.persist().select().write.format("noop").mode("append").save()
+            yield table
+        finally:
+            table.unpersist()

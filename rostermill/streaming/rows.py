@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from rostermill.operators.records import typed_fields
 from rostermill.plans.register import StaffRegister
 from rostermill.plans.tables import STAGING_TIMES, judge_rows
 from rostermill.storage.keyed_table import KeyedTable
-from rostermill.storage.outputs import write_tables
+from rostermill.storage.outputs import run_together, write_table
 from rostermill.storage.scratch import cached
 from rostermill.streaming.job import StreamJob
 
@@ -134,8 +135,9 @@ class RegisterUpdater(StreamJob):
     def apply(self, rows: DataFrame, portion_no: int) -> None:
         """Handle one portion. Doing so again changes no record."""
         with judge_rows(rows).cached() as verdicts:
-            write_tables(self.folder, f"portion={portion_no}", quarantine=verdicts.quarantine)
-            self.register.merge(verdicts.records)
+            path = f"{self.folder}/quarantine/portion={portion_no}"
+            set_aside = partial(write_table, verdicts.quarantine, path)
+            run_together(self.spark, [partial(self.register.merge, verdicts.records), set_aside])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.apply)

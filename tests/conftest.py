@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 
 from rostermill import build_session
-from rostermill.operators.lookup import BROADCAST_LIMIT
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.compare import Tables
 
@@ -39,7 +38,6 @@ def awkward_tables(tmp_path_factory):
 def at_scale(spark):
     """Make small data take the paths of large data: nothing is broadcast or fits one task."""
     settings = {
-        BROADCAST_LIMIT: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -158,6 +158,16 @@ def read_file(name, payload, encoding="utf-8-sig"):
     return File(file_format, True, headers, [row + [None] * (len(headers) - len(row)) for row in cells])
 
 
+def cleaned_together(files):
+    """The valid records of a dict of read files, taken as one data set."""
+    rows = [((key, n), row) for key, file in files.items() for n, row in enumerate(file.rows)]
+    return [(*kept.key, kept.copies, *kept.record) for kept in survivors(rows) if not kept.errors]
+
+
+def read_all(tables, name="feed_files"):
+    return {f["file_id"]: read_file(f["file_name"], f["payload"]) for f in tables.rows(name)}
+
+
 def _grid(file_format, payload):
     reader = {"xlsx": xlsx_cells, "xls": xls_cells}[file_format]
     cells = {(row, column): text for row, column, text in reader(payload) if text != ""}

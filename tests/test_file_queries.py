@@ -8,10 +8,7 @@ from rostermill.employees import FIELDS
 from rostermill.queries import feeds, files
 from tests.support import plain
 from tests.support.compare import assert_rows
-
-
-def read_all(tables, name="feed_files"):
-    return {f["file_id"]: plain.read_file(f["file_name"], f["payload"]) for f in tables.rows(name)}
+from tests.support.plain import read_all
 
 
 def cells_of(read, file_format):
@@ -93,6 +90,11 @@ def test_resume_file_ingest(spark, tables):
     assert_rows(files.resume_file_ingest(spark, tables.folder), expected)
 
 
+def test_clean_legacy_workbooks(spark, tables):
+    expected = plain.cleaned_together(read_all(tables, "legacy_workbooks"))
+    assert_rows(files.clean_legacy_workbooks(spark, tables.folder), expected)
+
+
 def read_feeds(tables):
     bodies = [reply["payload"] or b"" for reply in tables.rows("http_replies")]
     by_digest = {sha256(body).hexdigest(): body for body in bodies}

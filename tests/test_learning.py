@@ -6,10 +6,11 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from rostermill.employees import FIELDS
+from rostermill.employees import EMPLOYEES, FIELDS
 from rostermill.learning import anomalies, column_mapping, record_matching
 from rostermill.plans.tables import validate_batches
 from rostermill.queries import learning
+from rostermill.queries.sheets import FURTHER_ALIASES
 from rostermill.queries.tables import TEXT_COLUMNS, read_table
 from tests.support.compare import assert_rows, tuples
 
@@ -56,6 +57,14 @@ def test_without_labels_every_column_is_other(table, tmp_path):
     assert {row.predicted_field for row in trained.predictions.collect()} == {"other", None}
 
 
+def test_suggested_aliases_agree_with_those_chosen_by_hand(spark, sample_tables):
+    suggested = {row[0]: row[1] for row in learning.suggest_aliases(spark, sample_tables.folder).collect()}
+    by_hand = EMPLOYEES.with_aliases(FURTHER_ALIASES).alias_targets
+    shared = suggested.keys() & by_hand.keys()
+    assert len(shared) >= 3 and all(suggested[header] == by_hand[header] for header in shared)
+    assert not {"sex", "notes", "dept"} & suggested.keys()
+
+
 def test_pairs_are_matched_by_their_evidence(spark, sample_tables):
     rows = learning.learn_record_matching(spark, sample_tables.folder).collect()
     labels = sample_tables.run(
