@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.employees import BATCH
-from rostermill.operators.checks import ERRORS
+from rostermill.operators.checks import ERRORS, parsed_name
 from rostermill.operators.columns import melt
 from rostermill.operators.dedup import COPIES
 from rostermill.operators.validation import Validation, counters
@@ -41,7 +41,7 @@ _MEANS = {
     "log_email_length": "ln(length(email))",
     "log_title_length": "ln(length(job_title))",
     "log_id_length": "ln(length(employee_id))",
-    "hire_decade": "year(_parsed_hire_date) / 10",
+    "hire_decade": f"year({parsed_name('hire_date')}) / 10",
 }
 
 # Columns that normally differ from row to row. Each gives a trait: its share of distinct values.

@@ -43,7 +43,8 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     # Every cell also gives one null trait, under which the column's cells are counted.
     hashed = [F.pmod(F.hash(F.lit(name), t), F.lit(_TRAIT_BUCKETS)) for name, t in _traits().items()]
     counted = (
-        values.select(*COLUMN, _small_number().alias("number"), F.explode(F.array(F.lit(None), *hashed)).alias("trait"))
+        values.select(*COLUMN, "value", _small_number().alias("number"))
+        .withColumn("trait", F.explode(F.array(F.lit(None), *hashed)))
         .groupBy(*COLUMN, "trait")
         .agg(F.expr("count(*) AS cells"), F.expr("min(number) AS low"), F.expr("max(number) AS high"))
         .groupBy(*COLUMN)

@@ -40,16 +40,16 @@ def strip_cells(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def parsed_name(field: Field) -> str:
+def parsed_name(field_name: str) -> str:
     """The column in which :func:`with_parsed_dates` leaves the value of a date field."""
-    return f"_parsed_{field.name}"
+    return f"_parsed_{field_name}"
 
 
 def with_parsed_dates(stripped: DataFrame, schema: RecordSchema) -> DataFrame:
     """Parse each date field once, for both the rules and the typed record."""
     return stripped.withColumns(
         {
-            parsed_name(field): _parsed(field.name, stripped.schema[field.name].dataType)
+            parsed_name(field.name): _parsed(field.name, stripped.schema[field.name].dataType)
             for field in schema.fields
             if field.kind is Kind.DATE
         }
@@ -137,7 +137,7 @@ def _value_checks(field: Field, data_type: DataType) -> tuple[Check, ...]:
     text = cells.canonical_text(cell, data_type)
     tests = [(rule.name, rule.accepts(text), rule.complaint) for rule in field.rules]
     if field.kind is Kind.DATE:
-        tests.append(("date", column(parsed_name(field)).isNotNull(), "is not a valid date"))
+        tests.append(("date", column(parsed_name(field.name)).isNotNull(), "is not a valid date"))
     return tuple(
         Check(
             field.name,

@@ -69,7 +69,7 @@ def _fault(field: Field, data_type: DataType) -> Column:
         return F.when(missing & field.required, f"'{field.name}' is missing or empty in row.")
     written = cells.shown(F.col(_AS_WRITTEN)[field.name], data_type)
     return F.when(
-        column(parsed_name(field)).isNull() & (~missing | field.required),
+        column(parsed_name(field.name)).isNull() & (~missing | field.required),
         F.concat(F.lit("Cannot parse date from value: "), F.coalesce(written, F.lit("None"))),
     )
 
@@ -77,7 +77,7 @@ def _fault(field: Field, data_type: DataType) -> Column:
 @cache
 def _typed(field: Field, data_type: DataType) -> Column:
     if field.kind is Kind.DATE:
-        return column(parsed_name(field)).alias(field.name)
+        return column(parsed_name(field.name)).alias(field.name)
     if field.kind is Kind.TEXT:
         return cells.canonical_text(column(field.name), data_type).alias(field.name)
     return column(field.name)

@@ -71,7 +71,7 @@ class Validation:
             yield replace(self, rows=rows)
 
     def _as_delivered(self, condition: Column) -> DataFrame:
-        return self.rows.where(condition).drop(*map(parsed_name, self.schema.fields))
+        return self.rows.where(condition).drop(*map(parsed_name, self.schema.names))
 
 
 def counters() -> list[Column]:

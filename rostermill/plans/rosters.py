@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rostermill.employees import BATCH, FIELDS
 from rostermill.operators.lookup import id_range, lookup_stored
 from rostermill.plans.tables import validate_batches
-from rostermill.storage.outputs import batched_listing, clustered
+from rostermill.storage.outputs import batched_listing, clustered, replacing
 from rostermill.storage.paths import Folder
 from rostermill.storage.scratch import materialize
 
@@ -49,8 +49,7 @@ class PublishedRosters:
         rows = lookup_stored(staged, due, BATCH, id_range("row_id"), "left_semi")
         rosters = validate_batches(rows).records.select(*_COLUMNS)
         marked = clustered(rosters.unionByName(due, allowMissingColumns=True), "source_id", "row_id")
-        writer = marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("source_id").parquet(self.path)
+        replacing(marked, self.path, partitions="dynamic").partitionBy("source_id").parquet(self.path)
 
     def read(self) -> DataFrame:
         """The current records of all sources."""

@@ -1,4 +1,4 @@
-"""Queries over stored files."""
+"""Queries over stored files. Those that read files also write a table of the ones they refuse."""
 
 from __future__ import annotations
 
@@ -25,23 +25,24 @@ def detect_formats(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of all readable CSV files, as text."""
-    return _open(spark, folder, (CSV,)).cells()
+    return _open(spark, folder, (CSV,)).reported_to(_refusals(spark)).cells()
 
 
 def read_xlsx(spark: SparkSession, folder: str) -> DataFrame:
     """The cells on the first tab of all readable XLSX workbooks, as text."""
-    return _open(spark, folder, (XLSX,)).cells()
+    return _open(spark, folder, (XLSX,)).reported_to(_refusals(spark)).cells()
 
 
 def read_xls(spark: SparkSession, folder: str) -> DataFrame:
     """The cells on the first tab of all readable workbooks of the legacy archive, as text."""
-    return _open(spark, folder, (XLS,), "legacy_workbooks").cells()
+    return _open(spark, folder, (XLS,), "legacy_workbooks").reported_to(_refusals(spark)).cells()
 
 
 def read_latin1_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of the CSV files that are refused as UTF-8 but can be read as Latin-1."""
     refused = legacy_encoded(read_table(spark, folder, "feed_files"))
-    return open_files(refused, ["file_id"], ReadOptions(encoding=LATIN_1, formats=(CSV,))).cells()
+    opened = open_files(refused, ["file_id"], ReadOptions(encoding=LATIN_1, formats=(CSV,)))
+    return opened.reported_to(_refusals(spark)).cells()
 
 
 def ragged_csv_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +52,7 @@ def ragged_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     """The raw employee rows of all usable files, with their other columns as ``name=value`` text."""
-    rows = _open(spark, folder).requiring(EMPLOYEES).fields(EMPLOYEES)
+    rows = _open(spark, folder).requiring(EMPLOYEES).reported_to(_refusals(spark)).fields(EMPLOYEES)
     extras = "array_join(transform(extras, extra -> extra.name || '=' || extra.value), '|')"
     return rows.withColumn("extras", F.expr(extras))
 
@@ -92,3 +93,7 @@ def _open(
     spark: SparkSession, folder: str, formats: tuple[str, ...] = FORMATS, table: str = "feed_files"
 ) -> OpenedFiles:
     return open_files(read_spread(spark, folder, table), ["file_id"], ReadOptions(formats=formats))
+
+
+def _refusals(spark: SparkSession) -> str:
+    return scratch_folder(spark, "refused-files")

@@ -43,7 +43,8 @@ def missing_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The sheets that validation must refuse, and the fields that each lacks."""
     return (
         _layouts(spark, folder)
-        .selectExpr("sheet_id", "source_id", "array_join(missing, ',') AS missing", "size(missing) AS missing_count")
+        .withColumns({"missing": F.array_join("missing", ","), "missing_count": F.size("missing")})
+        .select("sheet_id", "source_id", "missing", "missing_count")
         .where("missing_count > 0")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rostermill.employees import BATCH, DETAILS, EMPLOYEE, EMPLOYEES
 from rostermill.functions.dates import calendar_month
 from rostermill.functions.text import shape
-from rostermill.operators.checks import annotate, error_text, is_valid, strip_cells, violations
+from rostermill.operators.checks import annotate, error_text, is_valid, parsed_name, strip_cells, violations
 from rostermill.operators.dedup import drop_repeats
 from rostermill.operators.lookup import id_range, lookup
 from rostermill.operators.records import typed_fields
@@ -145,7 +145,7 @@ def ambiguous_dates(batches: Validation) -> DataFrame:
             separator.alias("separator"),
             first.try_cast("int").alias("a"),
             second.try_cast("int").alias("b"),
-            F.col("_parsed_hire_date").alias("parsed_date"),
+            F.col(parsed_name("hire_date")).alias("parsed_date"),
         )
     )
     habit = [*BATCH, "separator"]
@@ -177,6 +177,7 @@ def quarantine_resolution(batches: Validation) -> DataFrame:
         .orderBy(F.desc("batch_no"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    correction = F.when(F.isnotnull("row_id"), F.struct("batch_no", "row_id", "day"))
     # The window sees one row per employee and batch, however many rows carry the ID.
     fixes = (
         rows.groupBy(*sighting)
@@ -185,7 +186,7 @@ def quarantine_resolution(batches: Validation) -> DataFrame:
             F.expr("min_by(day, row_id) FILTER (WHERE ok) AS day"),
             F.expr("bool_and(ok) AS all_ok"),
         )
-        .withColumn("fix", F.expr("min(nvl2(row_id, struct(batch_no, row_id, day), NULL))").over(later_batches))
+        .withColumn("fix", F.min(correction).over(later_batches))
         .where("NOT all_ok AND fix IS NOT NULL")
         .select(*sighting, "fix")
     )

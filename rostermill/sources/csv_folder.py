@@ -12,12 +12,12 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -39,9 +39,10 @@ _MAX_RECORD_BYTES = 256 * 1024 * 1024
 
 _WHOLE_RECORDS = re.compile(rf"(?:{RECORD}(?:\r\n|\n|\r(?!\Z)))*+".encode())
 _HEADER = re.compile(rf"(?:[ \t]*+[\r\n])*+{RECORD}(\r\n|\n|\r|\Z)|()".encode())
+_QUOTED_LINE_BREAK = re.compile(rb'"(?<![^,\r\n]")(?:[^"\r\n]++|"")*+[\r\n]')
 
 # Spark would read other names as glob patterns or as compressed files.
-_PLAIN_NAME = re.compile(r"[\w ./=-]+\.(?i:csv|txt)")
+_PLAIN_NAME = re.compile(r"[\w ./=-]+\.(?i:csv|txt)", re.ASCII)
 
 _INSPECTED = pa.schema([("path", pa.string()), ("payload", pa.binary()), ("line_end", pa.string())])
 _PARTS = pa.schema([("path", pa.string()), ("payload", pa.binary()), ("part_no", pa.int32())])
@@ -62,7 +63,7 @@ def read_csv_folder(
     part_bytes: int = PART_BYTES,
 ) -> FolderRows:
     """Read the UTF-8 CSV files below a folder, except hidden ones such as ``_SUCCESS``."""
-    uri = Folder(spark, folder).uri
+    root = Folder(spark, folder)
     options = ReadOptions(null_words=tuple(null_words), formats=(CSV,))
 
     def open_stored(texts: DataFrame, keys: Sequence[str]) -> OpenedFiles:
@@ -70,16 +71,16 @@ def read_csv_folder(
         return open_files(named, keys, options).requiring(schema).stored()
 
     visible = list_files(spark, folder).where(~F.col("path").rlike("(^|/)[._]"))
-    inspected = visible.mapInArrow(partial(_inspect, uri, part_bytes), from_arrow_schema(_INSPECTED))
+    inspected = visible.mapInArrow(partial(_inspect, root.uri, part_bytes), from_arrow_schema(_INSPECTED))
     headers = open_stored(inspected, ["path", "line_end"])
     plain = headers.table.where("line_end IS NOT NULL AND failure IS NULL")
-    rows = pick_fields(_scan_plain(plain, uri, null_words), schema)
+    rows = pick_fields(_scan_plain(plain, root, null_words), schema)
     failures = headers.failures.where("line_end IS NOT NULL").drop("line_end")
 
     unusual = headers.table.where("line_end IS NULL").select("path")
     if unusual.isEmpty():
         return FolderRows(rows, failures)
-    cut = unusual.mapInArrow(partial(_cut, uri, part_bytes), from_arrow_schema(_PARTS))
+    cut = unusual.mapInArrow(partial(_cut, root.uri, part_bytes), from_arrow_schema(_PARTS))
     parts = open_stored(cut.hint("rebalance", "path", "part_no"), ["path", "part_no"])
     # A parse failure in any part outranks the missing columns that every part reports.
     refused = latest(parts.failures, ["path"], ["stage", "part_no"]).drop("part_no")
@@ -89,33 +90,27 @@ def read_csv_folder(
     )
 
 
-def _scan_plain(files: DataFrame, uri: str, null_words: Sequence[str]) -> DataFrame:
+def _scan_plain(files: DataFrame, root: Folder, null_words: Sequence[str]) -> DataFrame:
     """Positional ``cells`` with their file's layout. Files of equal width share one scan."""
-    spark = files.sparkSession
+    spark, uri = files.sparkSession, root.uri
     # Spark's reader takes its paths as a list; only they, not rows or headers, are gathered.
     groups = files.groupBy(F.size("headers"), "line_end").agg(F.collect_list("path")).collect()
-    scans = [spark.range(0).selectExpr("'' AS location", "id AS split", "array('') AS cells")]
+    cells = spark.range(0).selectExpr("'' AS file_path", "id AS file_block_start", "array('') AS cells")
     for width, line_end, paths in groups:
         names = [f"c{position}" for position in range(width)]
-        settings = STANDARD_CSV | {"multiLine": bool(line_end), "lineSep": line_end or None}
-        scan = spark.read.schema(", ".join(f"{name} string" for name in names))
-        scan = scan.options(**{name: value for name, value in settings.items() if value is not None})
-        escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-        scans.append(
-            scan.csv([f"{uri}/{path}" for path in paths]).select(
-                _without_scheme(F.url_decode(escaped)).alias("location"),
-                F.col("_metadata.file_block_start").alias("split"),
-                F.array(*(null_if_word(F.col(name), null_words) for name in names)).alias("cells"),
-            )
-        )
-    location = _without_scheme(F.concat(F.lit(f"{uri}/"), "path")).alias("location")
-    layouts = files.select(location, "path", *LAYOUT)
-    cells = reduce(lambda left, right: left.union(right), scans)
-    return lookup_stored(cells, layouts, ["location"], F.col("split")).drop("location", "split")
-
-
-def _without_scheme(uri: Column) -> Column:
-    return F.regexp_replace(uri, "^[^/]*/+", "")
+        reader = spark.read.schema(", ".join(f"{name} string" for name in names)).options(**STANDARD_CSV)
+        scan = reader.csv([f"{uri}/{p}" for p in paths], multiLine=bool(line_end), lineSep=line_end or None)
+        values = F.transform(F.array(*names), lambda value: null_if_word(value, null_words))
+        cells = cells.union(scan.select("_metadata.file_path", "_metadata.file_block_start", values))
+    file_path = F.concat(F.lit(f"{root.escaped_uri}/"), F.replace("path", F.lit(" "), F.lit("%20")))
+    layouts = files.select(file_path.alias("file_path"), "path", *LAYOUT)
+    # Should a file system spell a path differently, its rows must not silently go missing.
+    positions = F.expr("coalesce(field_positions, raise_error('No header was found for ' || file_path))")
+    return (
+        lookup_stored(cells, layouts, ["file_path"], F.col("file_block_start"), "left")
+        .withColumn("field_positions", positions)
+        .drop("file_path", "file_block_start")
+    )
 
 
 def _headed_parts(uri: str, path: str, part_bytes: int) -> Iterator[bytes]:
@@ -139,6 +134,8 @@ def _plain_line_end(parts: Iterator[bytes], header: re.Match[bytes]) -> str | No
     """
     line_end = (header[1] or b"\n").decode()
     commas = re.sub(QUOTED_FIELD.encode(), b"", header[0]).count(b",")
+    # Plain means: nothing follows a closing quote, no line holds only blanks or control characters,
+    # no record is longer than the header, and all records end alike.
     field = rf'(?:{QUOTED_FIELD}|(?!")[^,\r\n]*+)'
     record = rf"(?![^\r\n!-\xff]*+(?:[\r\n]|\Z)){field}(?:,{field}){{0,{commas}}}+"
     standard = re.compile(rf"(?:{record}(?:(?:{line_end})++|\Z))++".encode())
@@ -146,7 +143,7 @@ def _plain_line_end(parts: Iterator[bytes], header: re.Match[bytes]) -> str | No
     for part in parts:
         if not standard.fullmatch(part) or part.decode(errors="ignore").encode() != part:
             return None
-        line_breaks = line_breaks or bool(re.search(rb'"(?<![^,\r\n]")(?:[^"\r\n]++|"")*+[\r\n]', part))
+        line_breaks = line_breaks or bool(_QUOTED_LINE_BREAK.search(part))
     return line_end if line_breaks else ""
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.functions.web import attachment_name, is_fetchable, scheme_error
-from rostermill.operators.lookup import id_range, lookup
 
 
 @dataclass(frozen=True)
@@ -32,10 +31,11 @@ class RetryPolicy:
 class Transport(Protocol):
     """Where replies come from."""
 
-    def download(self, urls: DataFrame, policy: RetryPolicy) -> DataFrame:
-        """For each distinct ``url``, the ``attempts`` made and how the last one ended.
+    def download(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
+        """Fetch each distinct ``url`` once, and keep the payloads in the shared scratch area.
 
-        That is a ``payload`` and ``content_disposition``, or else a non-null ``last_error``.
+        Adds to each ``request_id`` the ``attempts`` made, and how the last one ended: with a
+        ``payload`` and ``content_disposition``, or else with a non-null ``last_error``.
         """
 
 
@@ -51,19 +51,14 @@ def fetch(manifest: DataFrame, transport: Transport, policy: RetryPolicy = Retry
     Adds ``attempts`` and either ``payload`` and ``file_name``, or ``error``. The payloads are kept
     in the shared scratch area, so neither later steps nor lost executors cause new requests.
     """
-    screened = screen_urls(manifest)
-    downloads = transport.download(screened.where("fetchable").select("url").distinct(), policy)
-    gave_up = F.format_string(
-        "Failed to download file from '%s' after %d attempt(s). Last error: %s",
-        "url",
-        "attempts",
-        "last_error",
-    )
-    fetched = F.col("fetchable") & F.isnull("last_error")
-    return lookup(screened, downloads, ["url"], id_range("request_id"), "left").select(
+    url, fetched = F.col("url"), F.isnull("last_error")
+    gave_up = "Failed to download file from '%s' after %d attempt(s). Last error: %s"
+    tried = transport.download(manifest.where(is_fetchable(url)), policy).select(
         *manifest.columns,
-        F.coalesce("attempts", F.lit(0)).alias("attempts"),
+        "attempts",
         F.when(fetched, F.coalesce("payload", F.lit(b""))).alias("payload"),
         F.when(fetched, attachment_name("content_disposition")).alias("file_name"),
-        F.when(~fetched, F.coalesce("error", gave_up)).alias("error"),
+        F.when(~fetched, F.format_string(gave_up, url, "attempts", "last_error")).alias("error"),
     )
+    refused = screen_urls(manifest).where("NOT fetchable").drop("fetchable").withColumn("attempts", F.lit(0))
+    return tried.unionByName(refused, allowMissingColumns=True)

@@ -19,6 +19,7 @@ from rostermill.schema import RecordSchema
 from rostermill.sources import csv_text
 from rostermill.sources.formats import CSV, FORMATS, detect_format, has_zero_byte, is_utf8
 from rostermill.sources.workbooks import first_tab_as_csv
+from rostermill.storage.outputs import write_table
 from rostermill.storage.scratch import materialize
 
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
@@ -70,6 +71,12 @@ class OpenedFiles:
         """Decode the files now and keep the result, for use by more than one view."""
         return replace(self, table=materialize(self.table))
 
+    def reported_to(self, path: str) -> OpenedFiles:
+        """Like :meth:`stored`, and write the ``failures`` as a table, so that none goes unnoticed."""
+        files = self.stored()
+        write_table(files.failures.hint("rebalance"), path)
+        return files
+
     def cells(self) -> DataFrame:
         """One row per data cell of the usable files: ``row_no``, ``col_no``, ``header``, ``cell``."""
         return (

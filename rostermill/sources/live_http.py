@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rostermill.functions.web import MAX_REDIRECTS
+from rostermill.operators.lookup import id_range, lookup
 from rostermill.session import task_count
 from rostermill.sources.download import RetryPolicy
 
@@ -43,7 +44,7 @@ class LiveHttp:
     threads: int = 8
     handlers: Callable[[], Sequence[request.BaseHandler]] = tuple
 
-    def download(self, urls: DataFrame, policy: RetryPolicy) -> DataFrame:
+    def download(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         get = partial(download_one, policy=policy, handlers=self.handlers)
         threads = self.threads
 
@@ -55,8 +56,10 @@ class LiveHttp:
                     for result in pool.map(get, some):
                         yield pa.RecordBatch.from_pylist([result], _RESULT)
 
-        spread = urls.repartition(self.tasks or task_count(urls.sparkSession), "url")
-        return spread.mapInArrow(download_batches, from_arrow_schema(_RESULT))
+        tasks = self.tasks or task_count(requests.sparkSession)
+        urls = requests.select("url").distinct().repartition(tasks, "url")
+        replies = urls.mapInArrow(download_batches, from_arrow_schema(_RESULT))
+        return lookup(requests, replies, ["url"], id_range("request_id"))
 
 
 class _WebRedirects(request.HTTPRedirectHandler):

@@ -25,23 +25,29 @@ class RecordedReplies:
 
     replies: DataFrame
 
-    def download(self, urls: DataFrame, policy: RetryPolicy) -> DataFrame:
-        """Play all attempts of all URLs side by side, and read payloads only for the winners."""
+    def download(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
+        """Play all attempts of all URLs side by side, and keep only the payloads that are reached."""
         attempt = F.explode(F.sequence(F.lit(1), F.lit(policy.attempts))).alias("attempt")
         tries = (
-            urls.select("url", attempt)
+            requests.select("url")
+            .distinct()
+            .select("url", attempt)
             .join(self._outcomes(policy), ["url", "attempt"], "left")
             .withColumn("last_error", F.expr("nvl2(recorded, last_error, 'no reply')"))
             # The first success ends the download; without one, the last failure does.
             .withColumn("succeeded", F.isnull("last_error"))
             .withColumn("rank", F.expr("if(succeeded, -attempt, attempt)"))
         )
-        bodies = self.replies.selectExpr(
-            "url AS target", "from_attempt", "payload", "content_disposition"
-        ).dropDuplicates(["target", "from_attempt"])
-        decisive = latest(tries, ["url"], ["succeeded", "rank"])
-        return lookup(decisive, bodies, ["target", "from_attempt"], F.col("url"), "left").selectExpr(
-            "url", "attempt AS attempts", "payload", "content_disposition", "last_error"
+        reply = ["target", "from_attempt"]
+        decisive = materialize(latest(tries, ["url"], ["succeeded", "rank"]))
+        bodies = (
+            self.replies.selectExpr("url AS target", "from_attempt", "payload", "content_disposition")
+            .join(decisive.where("succeeded").select(*reply).distinct(), reply, "left_semi")
+            .dropDuplicates(reply)
+        )
+        ended = lookup_stored(requests, decisive, ["url"], id_range("request_id"))
+        return lookup(ended, bodies, reply, id_range("request_id"), "left").selectExpr(
+            *requests.columns, "attempt AS attempts", "payload", "content_disposition", "last_error"
         )
 
     def resolve_redirects(self, manifest: DataFrame) -> DataFrame:

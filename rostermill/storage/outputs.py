@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from functools import partial
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -20,7 +21,6 @@ STANDARD_CSV = {
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -30,7 +30,7 @@ STANDARD_CSV = {
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as read back."""
-    _replacing(table, path).parquet(path)
+    replacing(table, path).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -41,7 +41,7 @@ def write_tables(folder: str, part: str = "", /, **tables: DataFrame) -> dict[st
     return dict(zip(tables, run_together(spark, writes)))
 
 
-def run_together(spark: SparkSession, writes: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
+def run_together(spark: SparkSession, writes: Sequence[Callable[[], Any]]) -> list[Any]:
     """Run independent writes as concurrent jobs, so small ones fill the slots a large one leaves.
 
     Waits for all of them; the failure of any is raised.
@@ -78,7 +78,7 @@ def write_csv_per_key(table: DataFrame, path: str, key: str, order: Sequence[str
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the output of :func:`write_csv`. Only an empty field is null; ``NA`` is a word."""
     reader = spark.read.schema(schema).options(**STANDARD_CSV, multiLine=True, mode="FAILFAST")
-    return reader.csv(path)
+    return reader.csv(path, lineSep="\n")
 
 
 def clustered(table: DataFrame, *columns: str) -> DataFrame:
@@ -95,15 +95,22 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
 
 
+def replacing(table: DataFrame, path: str, partitions: str = "static") -> DataFrameWriter:
+    """A writer that replaces this library's earlier output, or its ``dynamic`` partitions only.
+
+    A path is claimed by a hidden marker beside it before its first write. One that already holds
+    anything and has no marker, such as an input table named by mistake, is refused.
+    """
+    target = Folder(table.sparkSession, path)
+    marker = f".{target.name}.output"
+    if not target.parent.has(marker):
+        if not target.is_empty():
+            raise FileExistsError(f"{path} holds something other than earlier output.")
+        target.parent.touch(marker)
+    return table.write.mode("overwrite").option("partitionOverwriteMode", partitions)
+
+
 def _csv_writer(table: DataFrame, path: str, width: int) -> DataFrameWriter:
     # A record of one empty field needs quotes, or it would be a blank line that readers skip.
     nothing = '""' if width == 1 else ""
-    return _replacing(table, path).options(**STANDARD_CSV, emptyValue=nothing, nullValue=nothing)
-
-
-def _replacing(table: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier job output, and refuses a path that holds anything else."""
-    target = Folder(table.sparkSession, path)
-    if not (target.is_empty() or target.has("{_SUCCESS,_temporary,part-*}")):
-        raise FileExistsError(f"{path} holds something other than earlier output.")
-    return table.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return replacing(table, path).options(**STANDARD_CSV, lineSep="\n", emptyValue=nothing, nullValue=nothing)

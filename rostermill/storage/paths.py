@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -9,18 +11,32 @@ class Folder:
     """A folder, seen through the session's Hadoop file system and credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(self._new_path(path))
 
     @property
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
-        return self._files.makeQualified(self._path).toString()
+        return self._path.toString()
+
+    @property
+    def escaped_uri(self) -> str:
+        """The same with special characters escaped, as Spark's file metadata spells it."""
+        return self._new_path(self.uri).toUri().toString()
 
-    def has(self, pattern: str) -> bool:
-        """Whether the folder holds a relative path that matches the glob pattern."""
-        return bool(self._files.globStatus(self._child(pattern)))
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @cached_property
+    def parent(self) -> Folder:
+        return Folder(self._spark, self._path.getParent().toString())
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this relative path."""
+        return self._files.exists(self._child(name))
 
     def is_empty(self) -> bool:
         """True if the folder holds nothing or does not exist."""
@@ -45,6 +61,10 @@ class Folder:
         finally:
             stream.close()
 
+    def touch(self, name: str) -> None:
+        """Create an empty file, and the folder if need be."""
+        self._files.createNewFile(self._child(name))
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = self._child(f"{name}.draft")

@@ -42,8 +42,12 @@ def materialize(table: DataFrame) -> DataFrame:
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Compute a table now for the actions inside the block. Lost partitions are computed again."""
-    # The cache is read a few times only, which does not repay compressing its text.
-    with setting(table.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", False):
+    # The cache is read a few times only, which does not repay compressing its text. Its partitions
+    # become output files, so small ones may be merged.
+    with (
+        setting(table.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", False),
+        setting(table.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True),
+    ):
         try:
             table.persist().select().write.format("noop").mode("append").save()
             yield table

@@ -50,14 +50,14 @@ def write_awkward_tables(model_folder, folder):
     files = _files(dice)
     tables = {
         "employee_rows": _employee_rows(dice),
-        "feed_sources": [(1, "One", "XA", None), (2, "Two", None, None), (3, "Three", "XA", "x"), (9, "Nine", "XB", "x")],
+        "feed_sources": [(1, "A", "XA", None), (2, "B", None, None), (3, "C", "XA", "x"), (9, "D", "", "x")],
         "feed_files": files,
         "legacy_workbooks": files,
         "typed_rows": _typed_rows(dice),
         "staff_register": _register(dice),
         "orders": [
-            (key, dice.choice([None, -1, 0, 5]), "O", dice.choice([None, NAN, 1.5]), dice.choice([None, _moment(dice)]), priority)
-            for key, priority in enumerate([None, "", " 1-HIGH\n", "1-high", "4-NOT SET", "6-X"] * 3, -2)
+            (key, *map(dice.choice, ([None, -1, 0, 5], "O", [None, NAN, 1.5], [None, _moment(dice)])), text)
+            for key, text in enumerate([None, "", " 1-HIGH\n", "1-high", "4-NOT SET", "6-X"] * 3, -2)
         ],
         **_downloads(dice, files),
         **_sheets(dice),
@@ -142,7 +142,8 @@ def _files(dice):
         grid = [headers, *_grid(dice, headers)]
         text = io.StringIO()
         csv.writer(text, lineterminator=dice.choice(["\n", "\r\n", "\r"])).writerows(grid)
-        payloads.append((dice.choice([None, "staff.csv"]), dice.choice([text.getvalue().encode()] * 2 + [xlsx(grid), xls(grid)])))
+        encoded = [text.getvalue().encode()] * 2 + [xlsx(grid), xls(grid)]
+        payloads.append((dice.choice([None, "staff.csv"]), dice.choice(encoded)))
     payloads += dice.choices(payloads, k=15)
     return [
         (file_id, dice.choice(_SOURCES), name, payload, _moment(dice))
@@ -158,14 +159,16 @@ def _downloads(dice, files):
     chain = [f"https://chain.example/{step}" for step in range(34)]
     web = [f"http://{dice.choice(['a.example', 'A.example:80'])}?{number}" for number in range(50)]
     replies = [reply(url, 1, 302, target) for url, target in zip(chain, chain[1:])]
-    replies += [reply(chain[-1], 1, 200), reply(chain[1], 3, 200), reply("http://loop", 1, 308, "http://loop")]
+    replies += [reply(chain[-1], 1, 200), reply(chain[1], 3, 200)]
+    replies.append(reply("http://loop", 1, 308, "http://loop"))
     for url in web:
         for attempt in dice.sample([0, 1, 1, 2, 4, 5], 3):
             status = dice.choice([200, 200, 200, 204, 301, 304, 307, 404, 599, 600, None])
             target, wait = dice.choice([None, "ftp://gone", *web[:9]]), dice.choice([None, 5, 15_000, 15_001])
             replies.append(reply(url, attempt, status, target, wait))
     replies = list({row[:2]: row for row in replies}.values())
-    listed = [None, "", " http://a", "HTTP://a", "http://", "http://loop", *chain[:6], chain[-2], *web, *web[:5]]
+    odd = [None, "", " http://a", "HTTP://a", "http://", "http://loop"]
+    listed = [*odd, *chain[:6], chain[-2], *web, *web[:5]]
     return {
         "http_replies": replies + replies[::5],
         "feed_urls": [(n, 1, url, _moment(dice)) for n, url in zip(_ids(dice, len(listed)), listed)],

@@ -132,7 +132,9 @@ def xls(rows, from_1904=False, part_bytes=64):
             return _record(0x205, place + bytes([code, is_error]))
         if not formula and abs(value) < 1e6 and value * 4 == int(value * 4):
             hundredths = struct.pack("<i", int(value * 100) << 2 | 3)
-            return _record(0xBD, place + hundredths + place[2:4]) if row % 2 else _record(0x27E, place + hundredths)
+            if row % 2:
+                return _record(0xBD, place + hundredths + place[2:4])
+            return _record(0x27E, place + hundredths)
         return _record(0x06 if formula else 0x203, place + struct.pack("<d", value) + bytes(8 * formula))
 
     cells = b"".join(cell(r, c, value) for r, row in enumerate(rows) for c, value in enumerate(row))
@@ -202,7 +204,7 @@ def _compound_file(stream):
     directory = store((root + entry("Workbook", 0, len(stream))).ljust(512, b"\0"))
     link_sectors = list(range(len(links), len(links) + -(-len(links) // 128)))
     store(packed(links))
-    header = bytes.fromhex("D0CF11E0A1B11AE1") + struct.pack(
-        "<16x5H10x8I", 0x3E, 3, 0xFFFE, 9, 6, len(link_sectors), directory, 0, 4096, small_links, small, end, 0
-    )
+    version = struct.pack("<16x5H10x", 0x3E, 3, 0xFFFE, 9, 6)
+    places = packed([len(link_sectors), directory, 0, 4096, small_links, small, end, 0])
+    header = bytes.fromhex("D0CF11E0A1B11AE1") + version + places
     return header + packed((link_sectors + [free] * 109)[:109]) + bytes(body)

@@ -50,10 +50,12 @@ def test_cleaning_feeds_with_a_timeout_setting(run, spark, tmp_path):
 
 def test_cleaning_sheets(run, spark, tmp_path):
     header, *records = (text.split(",") for text in CONTENT.decode().splitlines())
-    spark.createDataFrame([(1, header), (2, ["id"])], ["sheet_id", "headers"]).write.parquet(f"{tmp_path}/headers")
+    sheets = spark.createDataFrame([(1, header), (2, ["id"])], ["sheet_id", "headers"])
+    sheets.write.parquet(f"{tmp_path}/headers")
     rows = [(number, 1, cells) for number, cells in enumerate(records)]
     spark.createDataFrame(rows, ["row_id", "sheet_id", "cells"]).write.parquet(f"{tmp_path}/cells")
-    assert run("clean-sheets --headers @headers --input @cells --output @out") == COUNTS | {"failed_inputs": 1}
+    counts = run("clean-sheets --headers @headers --input @cells --output @out")
+    assert counts == COUNTS | {"failed_inputs": 1}
 
 
 def test_loading_files(run, spark, tmp_path):
@@ -68,7 +70,8 @@ def test_delivering_downstream(run, spark, tmp_path):
     run("publish --input @staged --output @rosters")
     run("upsert --input @staged --output @register")
     run("stream register --input @staged --output @stream")
-    for written in ("export/source_id=1", "rosters/source_id=1", "register/version=2", "stream/register/version=2"):
+    versions = ("register/version=2", "stream/register/version=2")
+    for written in ("export/source_id=1", "rosters/source_id=1", *versions):
         assert any((tmp_path / written).rglob("part-*"))
 
 

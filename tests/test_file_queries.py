@@ -99,7 +99,9 @@ def read_feeds(tables):
     bodies = [reply["payload"] or b"" for reply in tables.rows("http_replies")]
     by_digest = {sha256(body).hexdigest(): body for body in bodies}
     return {
-        run["request_id"]: run["fetched"] and plain.read_file(run["file_name"], by_digest[run["payload_sha256"]])
+        run["request_id"]: (
+            plain.read_file(run["file_name"], by_digest[run["payload_sha256"]]) if run["fetched"] else None
+        )
         for run in tables.stated("fetch_files")
     }
 

@@ -37,9 +37,21 @@ def test_strip_removes_exactly_what_python_does(apply):
 @pytest.mark.parametrize(
     ("rule", "passing", "failing"),
     [
-        (POSITIVE_INT, ["+5", "007", "1_000", "9" * 20, "1_" * 50_000 + "1"], ["0", "0_0", "-3", "1.0", "1e3", "1__0", "_1", "1\n", "٣"]),
-        (EMAIL, ["A.B+x@EX.COM", "a..b@-x..com", "İıſ\N{KELVIN SIGN}@x.ſſ"], ["a@b.c", "a@b", "a b@c.com", "o'n@x.com", "é@x.com"]),
-        (PHONE, ["(800) 555-0100", ".......", "+" + "1" * 20, "٠١٢\x1c٣٤٥", "𝟙" * 20], ["123456", "1" * 21, "555-0100x12", "1+8005550100", "555–0100"]),
+        (
+            POSITIVE_INT,
+            ["+5", "007", "1_000", "9" * 20, "1_" * 50_000 + "1"],
+            ["0", "0_0", "-3", "1.0", "1e3", "1__0", "_1", "1\n", "٣"],
+        ),
+        (
+            EMAIL,
+            ["A.B+x@EX.COM", "a..b@-x..com", "İıſ\N{KELVIN SIGN}@x.ſſ"],
+            ["a@b.c", "a@b", "a b@c.com", "o'n@x.com", "é@x.com"],
+        ),
+        (
+            PHONE,
+            ["(800) 555-0100", ".......", "+" + "1" * 20, "٠١٢\x1c٣٤٥", "𝟙" * 20],
+            ["123456", "1" * 21, "555-0100x12", "1+8005550100", "555–0100"],
+        ),
     ],
 )
 def test_rules(apply, rule, passing, failing):
@@ -51,7 +63,7 @@ def test_slashes_are_month_first_and_dashes_day_first(apply):
 
 
 def test_dates_in_every_arrangement(apply):
-    parts = ["0", "00", "1", "02", "12", "13", "29", "31", "32", "001", "0000", "0001", "1900", "2000", "+1", " 1"]
+    parts = "0,00,1,02,12,13,29,31,32,001,0000,0001,1900,2000,+1, 1".split(",")
     texts = [mark.join(three) for three in itertools.product(parts, repeat=3) for mark in "-/"]
     texts += ["2020-01/15", "20200115", "2020-01-15 00:00:00", "2020-01-15\n", "1582-10-10", "2011-12-30", ""]
     assert apply(parse_date, texts) == [plain.parse_date(text) for text in texts]
@@ -105,7 +117,7 @@ def test_header_mapping(headers, names):
 
 def test_header_lists_in_a_column_are_mapped_like_column_names(spark):
     dice = random.Random(4)
-    words = [None, "", "a", "A", "a_1", "a.2", "a_1_1", "unnamed_1", "id", "Index", "employee id", "ΟΔΟΣ", "İ"]
+    words = [None, *",a,A,a_1,a.2,a_1_1,unnamed_1,id,Index,employee id,ΟΔΟΣ,İ".split(",")]
     lists = [dice.choices(words, k=dice.randrange(12)) for _ in range(1500)]
     sheets = spark.createDataFrame([(headers,) for headers in lists], "headers array<string>")
     for sheet in with_layout(sheets, EMPLOYEES).collect():

@@ -31,7 +31,7 @@ def test_columns_are_recognised_by_their_values(spark, sample_tables):
     }
     assert len(rows) == sum(len(s["headers"] or []) for s in sample_tables.rows("sheet_headers"))
     assert all((field is not None) == (column in filled) for column, field in predicted.items())
-    assert all(row.confidence is None if row.predicted_field is None else 0 <= row.confidence <= 1 for row in rows)
+    assert all(0 <= row.confidence <= 1 if row.predicted_field else row.confidence is None for row in rows)
     hits = [
         predicted[label["sheet_id"], label["col_no"]] == label["field_name"]
         for label in sample_tables.run("SELECT DISTINCT * FROM column_labels WHERE held_out")
@@ -53,7 +53,8 @@ def test_saved_column_model_is_the_same_whatever_the_held_out_labels(table, tmp_
 
 def test_without_labels_every_column_is_other(table, tmp_path):
     labels = table("column_labels").where("held_out")
-    trained = column_mapping.train_and_predict(table("sheet_headers"), table("sheet_rows"), labels, str(tmp_path))
+    sheets, rows = table("sheet_headers"), table("sheet_rows")
+    trained = column_mapping.train_and_predict(sheets, rows, labels, str(tmp_path))
     assert {row.predicted_field for row in trained.predictions.collect()} == {"other", None}
 
 

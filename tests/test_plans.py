@@ -45,7 +45,8 @@ def test_validation_is_one_shuffle_in_the_jvm_with_each_rule_evaluated_once(spar
 
 
 def test_a_single_rule_reads_only_its_column(spark, sample_tables, plan):
-    assert "ReadSchema: struct<row_id:bigint,email:string>" in plan(rows.rule_email(spark, sample_tables.folder))
+    text = plan(rows.rule_email(spark, sample_tables.folder))
+    assert "ReadSchema: struct<row_id:bigint,email:string>" in text
 
 
 def test_mixed_files_are_scanned_and_unpacked_once_and_csv_needs_no_python(spark, sample_tables, plan):

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from rostermill import EMPLOYEES, Field, RecordSchema
+from rostermill import Field, RecordSchema
 from rostermill.employees import FIELDS
 from rostermill.operators.conform import map_names
 from rostermill.plans.files import BadInputError, clean_folder
@@ -46,7 +46,7 @@ def test_bytes_outrank_the_name_and_the_name_the_text(spark, name, payload, verd
 
 def test_random_text_is_split_like_a_character_by_character_reading(spark):
     dice = random.Random(1)
-    pieces = ["a", "é", "NA", ",", ",", '"', '""', '"x,\n"', "\n", "\n", "\r", "\r\n", " ", "\t", "\0", "\x85", "😀"]
+    pieces = [*'aé😀,,"\n\n\r \t\0\x85', "NA", '""', '"x,\n"', "\r\n"]
     payloads = {
         number: (dice.choice(["", "a,b,c\n"]) + "".join(dice.choices(pieces, k=dice.randint(1, 16)))).encode()
         for number in range(6000)
@@ -60,7 +60,8 @@ def test_random_text_is_split_like_a_character_by_character_reading(spark):
 def test_a_large_file_keeps_its_row_numbers_across_blocks(spark):
     records = [f'{number},"two\nlines"\n \n' for number in range(3500)]
     payload = ("n,text\n" + "".join(records) + '3500,"' + 'a""' * 300_000 + '"').encode()
-    assert grid_of(spark, payload) == [*([str(n), "two\nlines"] for n in range(3500)), ["3500", 'a"' * 300_000]]
+    expected = [[str(number), "two\nlines"] for number in range(3500)]
+    assert grid_of(spark, payload) == [*expected, ["3500", 'a"' * 300_000]]
 
 
 def test_null_words_and_encoding_are_settings(spark):
@@ -117,7 +118,8 @@ def test_workbook_grid_runs_from_the_corner_to_the_last_value(spark, build, stor
 
 @pytest.mark.parametrize("build", [xlsx, xls])
 def test_the_1904_date_system(spark, build):
-    assert grid_of(spark, build([["a"], [Styled(42383, books.SHORT_DATE)]], from_1904=True)) == [["2020-01-15"]]
+    payload = build([["a"], [Styled(42383, books.SHORT_DATE)]], from_1904=True)
+    assert grid_of(spark, payload) == [["2020-01-15"]]
 
 
 @pytest.mark.parametrize("build", [xlsx, xls])
@@ -144,7 +146,8 @@ def test_a_drop_folder_accounts_for_every_file(spark, tmp_path):
         (tmp_path / "a drop" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "a drop" / name).write_bytes(content)
     run = clean_folder(spark, f"{tmp_path}/a drop/", f"{tmp_path}/out")
-    assert_rows(run.records.select("path", "_copies"), [("_first.csv", 2), (".hidden", 1), ("deep/noted.csv.gz", 1)])
+    copies = {"_first.csv": 2, ".hidden": 1, "deep/noted.csv.gz": 1}
+    assert_rows(run.records.select("path", "_copies"), copies.items())
     assert_rows(run.failures.select("path", "stage"), [("empty.csv", "detect"), ("narrow.csv", "columns")])
     assert tuples(run.quarantine.select("path", "row_no")) == [("_first.csv", 1)]
     assert list(totals(run.summary).values()) == [5, 3, 1, 1]
@@ -165,7 +168,8 @@ def test_a_csv_folder_is_read_like_each_of_its_files_alone(spark, tmp_path, part
         values = standard + faulty * (number % 2)
         records = [",".join(dice.choices(values, k=dice.randint(1, 2))) for _ in range(dice.randrange(6))]
         text = dice.choice(["\n", "\r\n", "\r"]).join([dice.choice(headers), *records])
-        name, payload = dice.choice(["{} a.csv"] * 9 + ["[{}].gz"]).format(number), text.encode(errors="surrogateescape") * (number > 0)
+        name = dice.choice(["{} a.csv"] * 9 + ["[{}].gz"]).format(number)
+        payload = text.encode(errors="surrogateescape") if number else b""
         (folder / name).write_bytes(payload)
         file = plain.read_file(".csv", payload)
         names = map_names(file.headers, schema)

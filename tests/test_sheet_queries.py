@@ -90,7 +90,8 @@ def test_header_drift(spark, tables):
             added = "|".join(name for name in new if name not in old)
             removed = "|".join(name for name in old if name not in new)
             breaking = bool(plain.missing_fields(new)) and not plain.missing_fields(old)
-            expected.append((sheet["sheet_id"], sheet["source_id"], before["sheet_id"], added, removed, breaking))
+            ids = (sheet["sheet_id"], sheet["source_id"], before["sheet_id"])
+            expected.append((*ids, added, removed, breaking))
     assert_rows(sheets.header_drift(spark, tables.folder), expected)
 
 

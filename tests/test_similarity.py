@@ -93,7 +93,8 @@ def test_close_pairs_are_exact_however_many_buckets_are_crowded(spark, max_edits
     expected = [
         (left[0], right[0], left[1], distance)
         for left, right in combinations(rows, 2)
-        if left[1] == right[1] and (distance := plain.edits_between(left[2], right[2], max_edits)) <= max_edits
+        if left[1] == right[1]
+        if (distance := plain.edits_between(left[2], right[2], max_edits)) <= max_edits
     ]
     texts = spark.createDataFrame(rows, "id long, block int, text string")
     assert_rows(close_pairs(texts, max_edits, crowd_size), expected)

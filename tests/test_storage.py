@@ -63,10 +63,12 @@ def test_an_export_has_the_seven_columns_with_and_without_records(spark, tmp_pat
 
 def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
-    for path in (tmp_path, tmp_path / "notes.txt"):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    for path in (tmp_path, tmp_path / "notes.txt", tmp_path / "input"):
         with pytest.raises(FileExistsError):
             write_table(spark.range(1), str(path))
     assert (tmp_path / "notes.txt").read_text() == "keep"
+    assert spark.read.parquet(f"{tmp_path}/input").count() == 3
 
 
 def test_a_failed_write_fails_the_job(spark, tmp_path):
@@ -95,7 +97,8 @@ def test_a_stopped_merge_leaves_the_register_readable_and_can_be_rerun(spark, tm
     def entries():
         return sorted(tuples(register.read().select("employee_id", "batch_no", "phone_number", "action")))
 
-    start = [(1, n, "Old", "Name", "a@firm.example", "Clerk", "5550100", date(2000, 1, 1), int(n)) for n in "12"]
+    details = ("Old", "Name", "a@firm.example", "Clerk", "5550100", date(2000, 1, 1))
+    start = [(1, str(number), *details, number) for number in (1, 2)]
     register = StaffRegister(spark, str(tmp_path))
     register.start_from(spark.createDataFrame(start, SCHEMAS["staff_register"]))
     rows = staged_table(spark, *(staged(number, number, batch_no=2) for number in range(4)))
@@ -128,8 +131,12 @@ def test_a_stopped_load_is_invisible_and_its_restart_doubles_nothing(spark, tmp_
     everything = first | {3: first[1], 4: csv_bytes()}
     loader = FileLoader(spark, str(tmp_path))
     loader.load(file_table(spark, first))
-    loader.write_records(file_table(spark, everything))
-    (tmp_path / "ledger/run=2/_temporary").mkdir(parents=True)
+    stopped = loader.write_records(file_table(spark, everything))
+    failing = stopped.entries.withColumn("outcome", F.raise_error("made to fail").cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        loader.finish(stopped._replace(entries=failing))
+    # A job that is killed, instead of failing, also leaves its unfinished files behind.
+    (tmp_path / "ledger/run=2/_temporary").mkdir(parents=True, exist_ok=True)
     assert tuples(loader.read("records").select("file_id")) == [(1,)]
 
     loader.load(file_table(spark, everything | {1: csv_bytes(line(8), line(9))}))

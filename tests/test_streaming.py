@@ -33,9 +33,11 @@ def feed(spark, tmp_path):
 
 def test_every_row_is_routed_once(spark, tmp_path, feed):
     job = RowRouter(spark, f"{tmp_path}/job")
-    feed(job, staged_table(spark, staged(1, 5), staged(2, 5, email=None, sex="F")), staged_table(spark, staged(3, 5)))
+    invalid = staged(2, 5, email=None, sex="F")
+    feed(job, staged_table(spark, staged(1, 5), invalid), staged_table(spark, staged(3, 5)))
     assert_rows(job.records().select("row_id", "hire_date"), [(n, date(2020, 1, 15)) for n in (1, 3)])
-    assert_rows(job.quarantine().select("row_id", "sex", ERRORS), [(2, "F", ["'email' is required but missing or empty."])])
+    rejected = job.quarantine().select("row_id", "sex", ERRORS)
+    assert_rows(rejected, [(2, "F", ["'email' is required but missing or empty."])])
 
 
 def test_a_copy_is_dropped_however_late_it_comes(spark, tmp_path, feed):
@@ -53,7 +55,8 @@ def test_daily_counts_grow_and_keep_late_rows_apart(spark, tmp_path, feed):
     job, week = DailyQuality(spark, f"{tmp_path}/job"), timedelta(days=7)
     on_time = staged(4, 5, exported_at=NOON, received_at=NOON + week)
     late = staged(5, 0, exported_at=NOON, received_at=NOON + week + timedelta(microseconds=1))
-    feed(job, staged_table(spark, staged(1, 5), staged(2, 0), staged(3, 5, source_id=2)), staged_table(spark, on_time, late))
+    first = staged_table(spark, staged(1, 5), staged(2, 0), staged(3, 5, source_id=2))
+    feed(job, first, staged_table(spark, on_time, late))
     assert_rows(job.counts(), [(1, NOON.date(), 2, 1, 1), (2, NOON.date(), 1, 0, 0)])
 
 

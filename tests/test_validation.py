@@ -1,6 +1,6 @@
 """Validating tables, on small hand-written examples."""
 
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -13,13 +13,13 @@ from rostermill.plans.gate import GateLimits, decide
 from rostermill.plans.repair import recover
 from rostermill.plans.tables import clean_table, totals, validate_batches, write_split
 from tests.support.compare import assert_rows, tuples
-from tests.support.staff import person, staged, staged_table, text_table
+from tests.support.staff import NOON, person, staged, staged_table, text_table
 
 
 def test_rows_are_split_typed_and_counted(spark):
     table = text_table(spark, person(1, phone_number=" "), person(2, email=""), person(2, email="\t"))
     result = validate(table, EMPLOYEES)
-    assert tuples(result.records) == [("1", "Ada", "Lund", "p1@firm.example", "Clerk", None, date(2020, 1, 15))]
+    assert_rows(result.records, [person(1, hire_date=date(2020, 1, 15))])
     assert result.clean.first()[ERRORS] == []
     assert result.quarantine.first()[ERRORS] == ["'email' is required but missing or empty."]
     assert tuples(result.summary) == [(3, 1, 1, 1)]
@@ -46,7 +46,7 @@ def test_only_rows_equal_in_every_column_are_repeats(spark):
     "headers",
     [
         ["id", "first", "last", "email_address", "role", "cell", "hired", "My `Note`"],
-        ["  employee.id--  ", "first name", "last-name", "Email", "Job_Title", "phone.number", "Date of birth", "my.`note`"],
+        "  employee.id-- ,first name,last-name,Email,Job_Title,phone.number,Birth date,my.`note`".split(","),
     ],
 )
 def test_headers_are_mapped_and_extras_kept(spark, headers):
@@ -74,8 +74,9 @@ def test_an_empty_table_gives_empty_outputs_and_zero_counts(spark, tmp_path):
     [("bigint", -3, "-3"), ("double", -3.0, "'-3'"), ("double", 1.5, "1.5"), ("float", float("inf"), "inf")],
 )
 def test_typed_rows_are_quarantined_with_their_types(spark, tmp_path, data_type, value, shown):
-    columns = f"id {data_type}, first string, last string, email string, role string, cell double, hired timestamp_ntz, hours decimal(4,1)"
-    row = (value, "Ada", "Lund", "a@firm.example", "Clerk", 8005550100.0, datetime(2020, 1, 15, 9), Decimal("37.5"))
+    texts = "first string, last string, email string, role string"
+    columns = f"id {data_type}, {texts}, cell double, hired timestamp_ntz, hours decimal(4,1)"
+    row = (value, "Ada", "Lund", "a@firm.example", "Clerk", 8005550100.0, NOON, Decimal("37.5"))
     rejected = clean_table(spark.createDataFrame([row], columns), str(tmp_path)).quarantine.first()
     assert rejected[:8] == row
     assert rejected[ERRORS] == [f"'employee_id' must be a positive integer, got: {shown}."]
@@ -83,7 +84,8 @@ def test_typed_rows_are_quarantined_with_their_types(spark, tmp_path, data_type,
 
 def test_a_number_is_not_a_date(spark):
     table = text_table(spark, person(1)).selectExpr(*FIELDS[:-1], "20200115 AS hired")
-    assert validate(table, EMPLOYEES).quarantine.first()[ERRORS] == ["'hire_date' is not a valid date: 20200115."]
+    rejected = validate(table, EMPLOYEES).quarantine.first()
+    assert rejected[ERRORS] == ["'hire_date' is not a valid date: 20200115."]
 
 
 def test_records_can_be_built_without_the_value_rules(spark):
@@ -108,7 +110,8 @@ def test_a_schema_can_be_declared_as_plain_data(spark):
             {"name": "sold", "kind": "date", "required": False},
         ]
     )
-    result = validate(spark.createDataFrame([(1, "A", ""), (2, "AB", "1/2/2020")], ["Part No", "grade", "sold"]), schema)
+    table = spark.createDataFrame([(1, "A", ""), (2, "AB", "1/2/2020")], ["Part No", "grade", "sold"])
+    result = validate(table, schema)
     assert tuples(result.records) == [(1, "A", None)]
     assert result.quarantine.first()[ERRORS] == ["'grade' is no grade: 'AB'."]
 
