@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostermill.operators.lookup import id_range, lookup, lookup_stored
@@ -13,7 +13,7 @@ from rostermill.storage.scratch import materialize
 
 CROWD_SIZE = 100
 
-_PAIR_SALTS = 256
+_PAIR_SALTS = 64
 
 
 class Candidates(NamedTuple):
@@ -28,6 +28,25 @@ def spread(items: DataFrame) -> DataFrame:
     return items.repartition(partition_count(items.sparkSession), "id")
 
 
+def pair_salt(name: str) -> Column:
+    """A salt for a many-to-many join: enough to split a large group, few enough to copy it for each."""
+    return F.pmod(F.xxhash64(name), F.lit(_PAIR_SALTS))
+
+
+def distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """Each ``left_id`` and ``right_id`` once, shared out evenly for the costly comparison to come."""
+    unique = pairs.select("left_id", "right_id").distinct()
+    return unique.repartition(partition_count(pairs.sparkSession), F.xxhash64("left_id", "right_id"))
+
+
+def with_both(pairs: DataFrame, table: DataFrame, *names: str) -> DataFrame:
+    """Add columns of the table for both ids of each pair, as ``left_<name>`` and ``right_<name>``."""
+    for side in ("left", "right"):
+        values = table.selectExpr(*(f"{name} AS {side}_{name}" for name in ("id", *names)))
+        pairs = pairs.join(values, f"{side}_id")
+    return pairs
+
+
 def bucket_members(entries: DataFrame, most: int) -> DataFrame:
     """Each ``bucket`` that entries share, with them as ``members``; null if more than ``most``.
 
@@ -76,7 +95,7 @@ def member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
     lefts = group_pairs.join(members.selectExpr("id AS left_id", "row_id AS one"), "left_id")
     rights = members.selectExpr("id AS right_id", "row_id AS other")
     return (
-        lookup(lefts, rights, ["right_id"], F.pmod(F.xxhash64("one"), F.lit(_PAIR_SALTS)))
+        lookup(lefts, rights, ["right_id"], pair_salt("one"))
         .where("left_id != right_id OR one < other")
         .selectExpr("least(one, other) AS left_row_id", "greatest(one, other) AS right_row_id", *kept)
     )

@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.operators.buckets import CROWD_SIZE, candidate_pairs, spread
+from rostermill.operators.buckets import CROWD_SIZE, candidate_pairs, distinct_pairs, spread, with_both
+from rostermill.operators.columns import compute_once
+from rostermill.storage.scratch import materialize
+
+_ENTRY = ("id", "block", "text")
 
 
 def close_pairs(texts: DataFrame, max_edits: int, crowd_size: int | None = None) -> DataFrame:
@@ -26,19 +30,17 @@ def close_pairs(texts: DataFrame, max_edits: int, crowd_size: int | None = None)
     # Deletions multiply with every edit, so direct comparison pays off in larger buckets.
     crowd_size = crowd_size or CROWD_SIZE * min(max_edits, 3) ** 2
     candidates = candidate_pairs(_segments(spread(in_company), max_edits), crowd_size)
-    pairs = candidates.pairs
+    sides = ("left", "right")
+    pairs = candidates.pairs.selectExpr(*(f"{s}.{name} AS {s}_{name}" for s in sides for name in _ENTRY))
     if candidates.crowded is not None:
-        variants = _deletions(spread(candidates.crowded.drop("bucket")).distinct(), max_edits)
-        left, right = (
-            variants.selectExpr("bucket", f"struct(id, block, text) AS {side}").hint("merge")
-            for side in ("left", "right")
-        )
-        pairs = pairs.union(left.join(right, "bucket").where("left.id < right.id").drop("bucket"))
-    distance = f"levenshtein(left.text, right.text, {max_edits}) AS distance"
+        crowd = materialize(spread(candidates.crowded.drop("bucket")).distinct())
+        left, right = (_deletions(crowd, max_edits).toDF("bucket", f"{s}_id").hint("merge") for s in sides)
+        matched = distinct_pairs(left.join(right, "bucket").where("left_id < right_id"))
+        pairs = pairs.unionByName(with_both(matched, crowd, "block", "text"))
     return (
-        pairs.where("left.block <=> right.block")
-        .selectExpr("left.id AS left_id", "right.id AS right_id", "left.block", distance)
-        .where("distance >= 0")
+        compute_once(pairs, "distance", F.levenshtein("left_text", "right_text", max_edits))
+        .where("distance >= 0 AND left_block <=> right_block")
+        .selectExpr("left_id", "right_id", "left_block AS block", "distance")
         .distinct()
     )
 
@@ -57,20 +59,18 @@ def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
     start, end = f"(part * {size} div {parts})", f"((part + 1) * {size} div {parts})"
     segment = f"substring(text, {start} + shift + 1, {end} - {start})"
     return texts.selectExpr("*", f"inline(array({probes}))").selectExpr(
-        f"xxhash64(block, {size}, part, {segment}) AS bucket", "id", "block", "text"
+        f"xxhash64(block, {size}, part, {segment}) AS bucket", *_ENTRY
     )
 
 
 def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
     """Enter each text under everything that up to ``max_edits`` deletions can leave of it."""
-    variants = texts.selectExpr("*", "text AS rest", "1 AS first")
+    variants = texts.selectExpr("id", "block", "text AS rest", "1 AS first")
     for _ in range(max_edits):
         # The position after the end deletes nothing. Of equal neighbours, deleting one is enough.
         variants = (
             variants.selectExpr("*", "explode(sequence(first, length(rest) + 1)) AS cut")
             .where("cut = first OR substring(rest, cut, 1) != substring(rest, cut - 1, 1)")
-            .selectExpr(
-                *texts.columns, "left(rest, cut - 1) || substring(rest, cut + 1) AS rest", "cut AS first"
-            )
+            .selectExpr("id", "block", "overlay(rest PLACING '' FROM cut FOR 1) AS rest", "cut AS first")
         )
-    return variants.selectExpr("xxhash64(block, rest) AS bucket", *texts.columns)
+    return variants.selectExpr("xxhash64(block, rest) AS bucket", "id")

@@ -7,10 +7,17 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostermill.operators.buckets import CROWD_SIZE, candidate_pairs, spread
+from rostermill.operators.buckets import (
+    CROWD_SIZE,
+    candidate_pairs,
+    distinct_pairs,
+    pair_salt,
+    spread,
+    with_both,
+)
 from rostermill.operators.columns import compute_once
 from rostermill.operators.hashing import scramble
 from rostermill.operators.lookup import lookup, lookup_stored
@@ -23,8 +30,6 @@ _MISS_CHANCE = 0.005
 # Hashes kept per set. An overlap is then estimated with a standard error of at most 0.016.
 SKETCH_SIZE = 1000
 
-_PAIR_SALTS = 16
-
 
 def similar_texts(texts: DataFrame, threshold: float, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """Pairs of texts whose trigram sets have at least this similarity, which is reported exactly.
@@ -43,13 +48,14 @@ def similar_texts(texts: DataFrame, threshold: float, crowd_size: int = CROWD_SI
     candidates = candidate_pairs(entries, crowd_size)
     pairs = candidates.pairs.selectExpr("left.id AS left_id", "right.id AS right_id")
     if candidates.crowded is not None:
-        crowd = texts.join(candidates.crowded.select("id").distinct(), "id")
-        sets = materialize(crowd.select("id", _trigrams("text").alias("tokens")))
-        pairs = pairs.union(_share_rare_tokens(sets, threshold, together=2))
-    both = _beside(pairs.distinct(), texts, "text")
-    both = compute_once(both, "sets", F.array(_trigrams("left_text"), _trigrams("right_text")))
-    similarity = F.expr("size(array_intersect(sets[0], sets[1])) / size(array_union(sets[0], sets[1]))")
-    scored = compute_once(both, "similarity", similarity)
+        crowd = _trigram_sets(texts, candidates.crowded)
+        pairs = pairs.union(_share_rare_tokens(crowd, threshold, together=2))
+    pairs = materialize(distinct_pairs(pairs))
+    sets = _trigram_sets(texts, pairs.selectExpr("explode(array(left_id, right_id)) AS id"))
+    shared = F.size(F.array_intersect("left_tokens", "right_tokens"))
+    scored = compute_once(with_both(pairs, sets, "tokens"), "shared", shared).withColumn(
+        "similarity", F.expr("shared / (size(left_tokens) + size(right_tokens) - shared)")
+    )
     return scored.where(F.col("similarity") >= threshold).select("left_id", "right_id", "similarity")
 
 
@@ -72,7 +78,7 @@ def overlapping_sets(members: DataFrame, threshold: float) -> DataFrame:
     # The least that two sketches, taken as sets, resemble each other if the estimate qualifies.
     pairs = _share_rare_tokens(sketches, threshold / (2 - threshold), together=1)
     smallest = f"slice(sort_array(array_union(left_tokens, right_tokens)), 1, {SKETCH_SIZE})"
-    both = compute_once(_beside(pairs.distinct(), sketches, "tokens"), "either", F.expr(smallest))
+    both = compute_once(with_both(distinct_pairs(pairs), sketches, "tokens"), "either", F.expr(smallest))
     shared = "array_intersect(either, array_intersect(left_tokens, right_tokens))"
     scored = compute_once(both, "overlap", F.expr(f"size({shared}) / size(either)"))
     return scored.where(F.col("overlap") >= threshold).select("left_id", "right_id", "overlap")
@@ -87,7 +93,7 @@ def _share_rare_tokens(sets: DataFrame, threshold: float, together: int) -> Data
     tokens = sets.selectExpr("id", "explode(tokens) AS token")
     counted = lookup(tokens, tokens.groupBy("token").count(), ["token"], F.col("id"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    ordered = materialize(counted.groupBy("id").agg(rarest_first.alias("tokens")))
+    ordered = materialize(spread(counted).groupBy("id").agg(rarest_first.alias("tokens")))
 
     def signatures(side: str, shared_part: float) -> DataFrame:
         must_share = f"ceil({shared_part} * size(tokens) - 1e-9)"
@@ -106,23 +112,17 @@ def _share_rare_tokens(sets: DataFrame, threshold: float, together: int) -> Data
     larger = signatures("larger", threshold)
     smaller = signatures("smaller", 2 * threshold / (1 + threshold))
     return (
-        lookup_stored(larger, smaller, ["bucket"], F.pmod(F.xxhash64("larger"), F.lit(_PAIR_SALTS)))
+        lookup_stored(larger, smaller, ["bucket"], pair_salt("larger"))
         .where("smaller < larger")
         .selectExpr("least(smaller.id, larger.id) AS left_id", "greatest(smaller.id, larger.id) AS right_id")
     )
 
 
-def _beside(pairs: DataFrame, table: DataFrame, name: str) -> DataFrame:
-    """Add the table's column for both ids of each pair, as ``left_<name>`` and ``right_<name>``."""
-    for side in ("left", "right"):
-        values = table.selectExpr(f"id AS {side}_id", f"{name} AS {side}_{name}")
-        pairs = pairs.join(values, f"{side}_id")
-    return pairs
-
-
-def _trigrams(text: str) -> Column:
-    starts = f"sequence(1, length({text}) - 2)"
-    return F.expr(f"array_distinct(transform({starts}, at -> substring({text}, at, 3)))")
+def _trigram_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The trigrams, as 64-bit hashes in ``tokens``, of the texts whose ``id`` is wanted."""
+    hashes = "transform(sequence(1, length(text) - 2), at -> xxhash64(substring(text, at, 3)))"
+    chosen = texts.join(wanted.select("id").distinct(), "id", "left_semi")
+    return materialize(chosen.selectExpr("id", f"array_distinct({hashes}) AS tokens"))
 
 
 def _band_hasher(bands: int, rows: int) -> Callable[[pa.Array], pa.Array]:

@@ -44,8 +44,9 @@ SCHEMAS = {
     "match_labels": "left_row_id bigint, right_row_id bigint, same_person boolean, held_out boolean",
 }
 
-# A single file of this size is likely to hold too few row groups to keep all cores busy.
-_LONE_FILE_BYTES = range(200 << 10, 128 << 20)
+# Below the first size a file is not worth sharing out. The second is the least that Spark gives a task.
+_TINY_FILE_BYTES = 200 << 10
+_SPLIT_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,13 +56,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table for work that is heavy per row. A lone, modest file is first shared out among tasks.
+    """A table for work that is heavy per row, shuffled first only if few tasks could scan it.
 
-    A row group is read by one task only. Larger tables have enough of them and are not shuffled.
+    That is the case for a lone file with few row groups, each of which only one task can read.
     """
-    table = read_table(spark, folder, name)
-    if Folder(spark, folder).file_bytes(f"{name}.parquet") in _LONE_FILE_BYTES:
-        return table.repartition(task_count(spark), table.columns[0])
+    table, tasks = read_table(spark, folder, name), task_count(spark)
+    tables, file_name = Folder(spark, folder), f"{name}.parquet"
+    size = tables.file_bytes(file_name)
+    if size > _TINY_FILE_BYTES and min(tables.row_groups(file_name), size / _SPLIT_BYTES) < tasks / 2:
+        return table.repartition(tasks, table.columns[0])
     return table
 
 

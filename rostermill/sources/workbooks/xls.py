@@ -14,6 +14,9 @@ _DATE_MODE, _FORMAT, _STYLE, _TAB, _SHARED_STRINGS = 0x22, 0x41E, 0xE0, 0x85, 0x
 _SHARED_TEXT, _TEXT, _RICH_TEXT, _FORMULA_TEXT = 0xFD, 0x204, 0xD6, 0x207
 _NUMBER, _SHORT_NUMBER, _SHORT_NUMBERS, _BOOL_OR_ERROR, _FORMULA = 0x203, 0x27E, 0xBD, 0x205, 0x06
 
+# The sizes of sectors and small sectors, by the header's byte order mark and two size exponents.
+_SECTOR_SIZES = {bytes.fromhex("FEFF 0900 0600"): (512, 64), bytes.fromhex("FEFF 0C00 0600"): (4096, 64)}
+
 _BIFF8 = 0x600
 _LAST_SECTOR_ID = 0xFFFFFFFA
 
@@ -68,11 +71,15 @@ def xls_cells(payload: bytes) -> Iterator[Cell]:
 
 def _workbook_stream(payload: bytes) -> bytes:
     """The ``Workbook`` stream of the compound file, put together from its chain of sectors."""
-    size, small_size = (1 << shift for shift in unpack_from("<HH", payload, 30))
+    if payload[28:34] not in _SECTOR_SIZES:
+        raise ValueError("the file is not a compound file")
+    size, small_size = _SECTOR_SIZES[payload[28:34]]
     directory, _, small_below, small_links, _, more, more_count = unpack_from("<7I", payload, 48)
     sectors = payload[size:]
 
     def ids_in(sector: int) -> tuple[int, ...]:
+        if (sector + 1) * size > len(sectors):
+            raise ValueError("the file is cut off")
         return unpack_from(f"<{size // 4}I", sectors, sector * size)
 
     link_sectors = list(unpack_from("<109I", payload, 76))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -49,17 +50,20 @@ class Folder:
         status = self._files.getFileStatus(self._child(name))
         return status.getLen() if status.isFile() else 0
 
+    def row_groups(self, name: str) -> int:
+        """The number of row groups that the footer of a Parquet file in the folder lists."""
+        parquet_files = self._spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        with closing(parquet_files.open(self._files.getConf(), self._child(name))) as file:
+            return file.getRowGroups().size()
+
     def numbers(self, prefix: str) -> list[int]:
         """The numbers N, ascending, of the entries that are named ``<prefix>N``."""
         entries = self._files.globStatus(self._child(f"{prefix}[0-9]*")) or ()
         return sorted(int(entry.getPath().getName().removeprefix(prefix)) for entry in entries)
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._child(name))
-        try:
+        with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def touch(self, name: str) -> None:
         """Create an empty file, and the folder if need be."""
@@ -68,11 +72,8 @@ class Folder:
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = self._child(f"{name}.draft")
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"Could not publish {name} in {self._path}.")
 

@@ -12,10 +12,10 @@ from rostermill.operators.buckets import bucket_members
 from rostermill.operators.lookup import id_range, lookup
 from rostermill.operators.ordering import with_positions, with_previous
 from rostermill.plans.tables import validate_batches
-from rostermill.queries import files, rows
+from rostermill.queries import rows
 from rostermill.queries.tables import SCHEMAS, read_table
 from rostermill.session import setting
-from rostermill.sources.files import open_files
+from rostermill.sources.files import ReadOptions, open_files
 from tests.support.staff import csv_bytes, file_table, line
 
 
@@ -50,9 +50,10 @@ def test_a_single_rule_reads_only_its_column(spark, sample_tables, plan):
 
 
 def test_mixed_files_are_scanned_and_unpacked_once_and_csv_needs_no_python(spark, sample_tables, plan):
-    mixed = plan(files.ingest_files(spark, sample_tables.folder))
+    files = read_table(spark, sample_tables.folder, "feed_files")
+    mixed = plan(open_files(files, ["file_id"]).requiring(EMPLOYEES).fields(EMPLOYEES))
     assert (nodes(mixed, "Scan"), nodes(mixed, "ArrowEvalPython")) == (1, 1)
-    assert "Python" not in plan(files.read_csv(spark, sample_tables.folder))
+    assert "Python" not in plan(open_files(files, ["file_id"], ReadOptions(formats=("csv",))).cells())
 
 
 def test_a_crowded_bucket_is_cut_short_before_the_shuffle(spark, plan):
