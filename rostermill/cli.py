@@ -75,7 +75,16 @@ def _clean_feeds(spark: SparkSession, args: Arguments) -> dict:
         manifest = spark.createDataFrame(list(enumerate(args.url, 1)), "request_id long, url string")
     transport = RecordedReplies(spark.read.parquet(args.replies)) if args.replies else LiveHttp()
     policy = RetryPolicy(args.retries, args.delay, args.timeout)
-    run = clean_feeds(manifest, args.output, transport, policy, args.schema, _options(args), args.fail_fast)
+    run = clean_feeds(
+        manifest,
+        args.output,
+        transport,
+        policy,
+        args.schema,
+        _options(args),
+        fail_fast=args.fail_fast,
+        single_file=args.single_file,
+    )
     return totals(run.summary) | {"failed_inputs": run.failures.count()}
 
 
@@ -194,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     register.add_argument("--start-from", help="the staff table that a new register starts as")
     register.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="of a new register")
 
-    parser = argparse.ArgumentParser(prog="rostermill", description=__doc__)
+    parser = argparse.ArgumentParser(prog="rostermill", description="Ingest and clean employee feeds.")
     parser.add_argument("--master", help="a Spark master, if spark-submit gives none")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -208,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     listed.add_argument("--manifest", help="a table of request_id and url")
     listed.add_argument("--url", nargs="+")
     sub.add_argument("--replies", help="a table of recorded replies to use instead of the network")
+    sub.add_argument("--single-file", action="store_true", help="write one ordered CSV of only the fields")
     sub.add_argument("--retries", type=int, default=RetryPolicy.retries)
     sub.add_argument("--delay", type=float, default=RetryPolicy.delay_seconds, help="in seconds")
     sub.add_argument("--timeout", type=float, default=RetryPolicy.timeout_seconds, help="in seconds")

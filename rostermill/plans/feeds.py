@@ -16,7 +16,7 @@ from rostermill.schema import RecordSchema
 from rostermill.sources.download import RetryPolicy, Transport, fetch
 from rostermill.sources.files import OpenedFiles, ReadOptions, failure, open_files
 from rostermill.sources.live_http import LiveHttp
-from rostermill.storage.outputs import run_together, write_csv, write_table
+from rostermill.storage.outputs import in_one_part, run_together, write_csv, write_table
 
 
 def open_feeds(
@@ -42,12 +42,14 @@ def clean_feeds(
     schema: RecordSchema = EMPLOYEES,
     options: ReadOptions = ReadOptions(),
     fail_fast: bool = False,
+    single_file: bool = False,
 ) -> CleanRun:
     """Run every manifest entry on its own, and write the cleaned records of all as CSV.
 
-    Each record has its ``request_id`` and a gapless ``record_no`` in file order. The summary has
-    a row for every entry. A bad entry stops nothing, unless ``fail_fast`` is set; the job then
-    fails before it replaces any output.
+    Each record has its ``request_id`` and a gapless ``record_no`` in file order. ``single_file``
+    asks instead for one file in that order, with only the fields. The summary has a row for every
+    entry. A bad entry stops nothing, unless ``fail_fast`` is set; the job then fails before it
+    replaces any output.
     """
     files = open_feeds(manifest, transport, policy, schema, options)
     if fail_fast:
@@ -55,6 +57,8 @@ def clean_feeds(
     with validate_each_file(files, schema).cached() as verdicts:
         numbered = with_positions(verdicts.records, "row_no", record_no=["request_id"])
         export = numbered.select("request_id", "record_no", *flat_fields(schema))
+        if single_file:
+            export = in_one_part(export, "request_id", "record_no").select(*schema.names)
         writes = [
             partial(write_csv, export, f"{output}/records"),
             partial(write_table, verdicts.quarantine, f"{output}/quarantine"),

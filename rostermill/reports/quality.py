@@ -9,7 +9,7 @@ from rostermill.employees import BATCH, DETAILS, EMPLOYEE, EMPLOYEES
 from rostermill.functions.dates import calendar_month
 from rostermill.functions.text import shape
 from rostermill.operators.checks import annotate, error_text, is_valid, parsed_name, strip_cells, violations
-from rostermill.operators.dedup import drop_repeats
+from rostermill.operators.dedup import COPIES, drop_repeats
 from rostermill.operators.lookup import id_range, lookup
 from rostermill.operators.records import typed_fields
 from rostermill.operators.validation import COUNTERS, Validation
@@ -91,7 +91,7 @@ def duplicate_count(staged: DataFrame) -> DataFrame:
     spellings = strip_cells(drop_repeats(data), STAGING_LABELS)
     survivors = annotate(
         spellings.groupBy(*data.columns).agg(
-            F.sum("_copies").alias("_rows"), F.count("*").alias("_spellings")
+            F.sum(COPIES).alias("_rows"), F.count("*").alias("_spellings")
         ),
         EMPLOYEES,
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.functions.web import attachment_name, is_fetchable, scheme_error
+from rostermill.session import task_count
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,9 @@ def fetch(manifest: DataFrame, transport: Transport, policy: RetryPolicy = Retry
     """
     url, fetched = F.col("url"), F.isnull("last_error")
     gave_up = "Failed to download file from '%s' after %d attempt(s). Last error: %s"
-    tried = transport.download(manifest.where(is_fetchable(url)), policy).select(
+    # A short manifest row becomes a whole file, so its size says nothing about the tasks it needs.
+    requests = manifest.where(is_fetchable(url)).repartition(task_count(manifest.sparkSession), "request_id")
+    tried = transport.download(requests, policy).select(
         *manifest.columns,
         "attempts",
         F.when(fetched, F.coalesce("payload", F.lit(b""))).alias("payload"),

@@ -24,14 +24,18 @@ def xlsx_cells(payload: bytes) -> Iterator[Cell]:
         raise ValueError("the archive is too large when unzipped")
     book_path = _linked_parts(archive, "")["officeDocument"]
     book, parts = fromstring(archive.read(book_path)), _linked_parts(archive, book_path)
+    # Workbooks use one of two XML namespaces. Naming it is much faster than a wildcard.
+    space = book.tag.removesuffix("workbook")
     from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
-    strings = [_rich_text(item) for item in _elements(archive, parts.get("sharedStrings"), "si")]
+    has_strings = parts.get("sharedStrings") in archive.namelist()
+    items = _elements(archive, parts["sharedStrings"], space + "si") if has_strings else ()
+    strings = [_rich_text(item, space) for item in items]
     date_styles = _date_styles(archive, parts.get("styles"))
 
     def text_of(cell: Element) -> str | None:
-        kind, value = cell.get("t", "n"), cell.findtext(cell.tag[:-1] + "v")
+        kind, value = cell.get("t", "n"), cell.findtext(space + "v")
         if kind == "inlineStr":
-            return "".join(map(_rich_text, cell.iterfind("{*}is")))
+            return "".join(_rich_text(item, space) for item in cell.findall(space + "is"))
         if not value:
             return ""
         if kind == "s":
@@ -47,9 +51,9 @@ def xlsx_cells(payload: bytes) -> Iterator[Cell]:
     first_tab = book.find("{*}sheets/{*}sheet")
     (link,) = (value for name, value in first_tab.items() if name.endswith("}id"))
     row_no = 0
-    for row in _elements(archive, parts[link], "row"):
+    for row in _elements(archive, parts[link], space + "row"):
         row_no, column_no = int(row.get("r", row_no + 1)), 0
-        for cell in row.iterfind("{*}c"):
+        for cell in row.findall(space + "c"):
             column_no = _column_number(cell.get("r", "")) or column_no + 1
             yield row_no - 1, column_no - 1, text_of(cell)
 
@@ -64,13 +68,11 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _elements(archive: zipfile.ZipFile, path: str | None, name: str) -> Iterator[Element]:
-    """Stream the elements of one name, so that a large part is never held as a tree."""
-    if path is None or (name == "si" and path not in archive.namelist()):
-        return
+def _elements(archive: zipfile.ZipFile, path: str, tag: str) -> Iterator[Element]:
+    """Stream the elements with one tag, so that a large part is never held as a tree."""
     with archive.open(path) as part:
         for _, element in iterparse(part):
-            if element.tag.rpartition("}")[2] == name:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
@@ -85,10 +87,10 @@ def _date_styles(archive: zipfile.ZipFile, path: str | None) -> set[int]:
     return {at for at, number in enumerate(used) if is_date_format(number, codes.get(number))}
 
 
-def _rich_text(item: Element) -> str:
+def _rich_text(item: Element, space: str) -> str:
     """The text of a string item with its formatted runs joined, leaving out phonetic hints."""
-    runs = (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t"))
-    return _unescape("".join(run.text or "" for run in runs))
+    runs = (item, *item.findall(space + "r"))
+    return _unescape("".join(run.findtext(space + "t", "") for run in runs))
 
 
 def _unescape(text: str) -> str:

@@ -55,11 +55,10 @@ def write_csv(table: DataFrame, path: str, single_file_order: Sequence[str] = ()
     """Write a table as UTF-8 CSV with a header, even without rows, and return it as read back.
 
     Null and empty text are both an empty field; every other value is kept exactly. The output is
-    a folder of parts. ``single_file_order`` asks for one part, sorted by those columns, which a
-    single task has to write.
+    a folder of parts. ``single_file_order`` asks for one part, sorted by those columns.
     """
     if single_file_order:
-        table = table.repartition(1).sortWithinPartitions(*single_file_order)
+        table = in_one_part(table, *single_file_order)
     _csv_writer(table, path, len(table.columns)).csv(path)
     return read_written_csv(table.sparkSession, path, table.schema)
 
@@ -81,6 +80,11 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return reader.csv(path, lineSep="\n")
 
 
+def in_one_part(table: DataFrame, *order: str) -> DataFrame:
+    """Arrange rows for one ordered file. A single task writes it, so this is for small exports only."""
+    return table.repartition(1).sortWithinPartitions(*order)
+
+
 def clustered(table: DataFrame, *columns: str) -> DataFrame:
     """Arrange rows for a write that is partitioned by the first of ``columns``.
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from rostermill.session import partition_count, setting
+
 
 def read_landing(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_portion: int = 1000
@@ -30,19 +32,36 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Process new input at this interval until the returned query is stopped."""
-        return self._resumable(stream).trigger(processingTime=every).start()
+        return self._launch(stream, processingTime=every)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and stop."""
-        self._resumable(stream).trigger(availableNow=True).start().awaitTermination()
+        self._launch(stream, availableNow=True).awaitTermination()
 
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
 
-    def _resumable(self, stream: DataFrame) -> DataStreamWriter:
-        return self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
+    def _launch(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
+        return writer.trigger(**trigger).start()
 
     def _portions(self, table: str) -> DataFrame:
         """An output that has one subfolder per portion, which a replay of the portion rewrites."""
         return self.spark.read.parquet(f"{self.folder}/{table}").drop("portion")
+
+
+@dataclass(frozen=True)
+class StatefulJob(StreamJob):
+    """A job that keeps state in Spark's state store, in a number of partitions fixed at its first start.
+
+    Every partition is committed with every portion, so about one per core is best. By default there
+    are as many as the session has shuffle partitions.
+    """
+
+    state_partitions: int | None = None
+
+    def _launch(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        partitions = self.state_partitions or partition_count(self.spark)
+        with setting(self.spark, "spark.sql.shuffle.partitions", partitions):
+            return super()._launch(stream, **trigger)

@@ -20,7 +20,7 @@ from rostermill.plans.tables import STAGING_TIMES, judge_rows
 from rostermill.storage.keyed_table import KeyedTable
 from rostermill.storage.outputs import run_together, write_table
 from rostermill.storage.scratch import cached
-from rostermill.streaming.job import StreamJob
+from rostermill.streaming.job import StatefulJob, StreamJob
 
 
 class RowRouter(StreamJob):
@@ -56,7 +56,7 @@ class RowRouter(StreamJob):
         return self.spark.read.parquet(f"{self.folder}/rows")
 
 
-class RowDeduplicator(StreamJob):
+class RowDeduplicator(StatefulJob):
     """Writes each distinct stripped row of a batch when it is first seen, and never again.
 
     A copy may come at any later time, so there is no watermark: the state store keeps one 32-byte
@@ -85,7 +85,7 @@ def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 @dataclass(frozen=True)
-class DailyQuality(StreamJob):
+class DailyQuality(StatefulJob):
     """Keeps the valid, invalid and late rows of each source and export day.
 
     Lateness is a fact about a row, not about the stream: a watermark would drop such rows, and

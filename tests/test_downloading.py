@@ -100,3 +100,10 @@ def test_the_whole_job_over_live_downloads(spark, tmp_path):
     assert_rows(run.quarantine.select("request_id", "row_no"), [(1, 2)])
     assert_rows(run.failures.select("request_id", "stage"), [(0, "download")])
     assert list(totals(run.summary).values()) == [4, 2, 1, 1]
+
+
+def test_a_small_feed_can_be_exported_as_one_plain_file(spark, tmp_path):
+    transport = LiveHttp(handlers=scripted_site(tmp_path / "requests"))
+    clean_feeds(manifest(spark, "/a", "/b"), f"{tmp_path}/out", transport, single_file=True)
+    (written,) = tmp_path.glob("out/records/*.csv")
+    assert written.read_bytes() == csv_bytes(line(1), line(2), line(1), line(2))

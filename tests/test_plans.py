@@ -102,3 +102,11 @@ def empty_tables(sample_tables, tmp_path_factory):
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_empty_results(spark, empty_tables, name):
     assert QUERIES[name](spark, empty_tables).collect() == []
+
+
+def test_a_setting_is_restored_after_its_block(spark):
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"):
+        before = spark.conf.get(name)
+        with setting(spark, name, 3):
+            assert spark.conf.get(name) == "3"
+        assert spark.conf.get(name) == before
