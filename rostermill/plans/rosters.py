@@ -32,13 +32,15 @@ class PublishedRosters:
     spark: SparkSession
     path: str
 
-    def publish(self, staged: DataFrame) -> None:
+    def publish(self, staged: DataFrame, complete: DataFrame | None = None) -> None:
         """Replace the roster of every source for which ``staged`` holds a newer, whole batch.
 
-        Older batches and the other sources are neither validated nor rewritten.
+        If some batches are still arriving, ``complete`` lists those that are whole. Older batches
+        and the other sources are neither validated nor rewritten.
         """
         published = self._stored().where("row_id IS NULL").selectExpr("source_id", "batch_no AS held")
-        newest = staged.groupBy("source_id").agg(F.max("batch_no").alias("batch_no"))
+        batches = staged if complete is None else complete
+        newest = batches.groupBy("source_id").agg(F.max("batch_no").alias("batch_no"))
         due = materialize(
             newest.join(published, "source_id", "left")
             .where("held IS NULL OR batch_no > held")

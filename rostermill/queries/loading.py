@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rostermill.employees import BATCH, EMPLOYEES, FIELDS
 from rostermill.operators.checks import error_text, is_valid
-from rostermill.operators.lookup import id_range, lookup_stored
 from rostermill.plans.gate import gate_batches
 from rostermill.plans.register import StaffRegister, export_per_source
 from rostermill.plans.repair import EXPORT_ARTEFACTS, recover
@@ -55,10 +54,10 @@ def publish_latest_rosters(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's published roster, after publishing the batches in two runs as they arrived."""
     rows = read_table(spark, folder, "employee_rows")
     arrivals = materialize(rows.groupBy(*BATCH).agg(F.max("received_at").alias("received_at")))
-    early = arrivals.where(earlier_half(arrivals)).select(*BATCH)
+    early = earlier_half(arrivals)
     rosters = PublishedRosters(spark, scratch_folder(spark, "rosters"))
-    for how in ("left_semi", "left_anti"):
-        rosters.publish(lookup_stored(rows, early, BATCH, id_range("row_id"), how))
+    for arrived in (early, ~early):
+        rosters.publish(rows, complete=arrivals.where(arrived))
     return rosters.read()
 
 

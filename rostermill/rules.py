@@ -10,6 +10,11 @@ from pyspark.sql import Column
 
 from rostermill.functions.text import WHITESPACE
 
+# The patterns that a whole value must match. Integers are checked as text, so any length passes.
+_POSITIVE_INT_PATTERN = r"\+?(?=[0_]*+[1-9])[0-9]++(?:_[0-9]++)*+"
+_EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+_PHONE_PATTERN = r"\+?[\d\s.()-]{7,20}"
+
 # The four characters outside ASCII that equal an ASCII letter when case is ignored.
 _CASE_VARIANTS = r"\x{130}\x{131}\x{17F}\x{212A}"
 
@@ -31,22 +36,23 @@ def matches(pattern: str, name: str = "pattern", complaint: str = "is invalid")
     return Rule(name, lambda text: text.rlike(rf"\A(?:{pattern})\z"), complaint)
 
 
-def _email(letters: str) -> str:
-    return rf"[{letters}{digits}._%+-]+@[{letters}{digits}.-]+\.[{letters}]{{2,}}"
+def _for_unicode(pattern: str) -> str:
+    """The pattern with letters of either case, and digits and white space of any script.
 
+    Java matches classes of spelled-out ASCII characters several times faster, so those come first.
+    """
 
-def _phone(digits_and_spaces: str) -> str:
-    return rf"\+?[{digits_and_spaces}.()-]{{7,20}}"
+    def spelled_out(letters: str, any_digit: str, spaces: str) -> str:
+        ranges = pattern.replace("A-Za-z", letters).replace("0-9", digits)
+        return ranges.replace(r"\d", any_digit).replace(r"\s", spaces)
 
+    common = spelled_out(ascii_letters, digits, " ")
+    return f"{common}|{spelled_out(ascii_letters + _CASE_VARIANTS, _ALL_DIGITS, WHITESPACE)}"
 
-# Checked as text, so identifiers of any length pass and keep their spelling.
-POSITIVE_INT = matches(
-    r"\+?(?=[0_]*+[1-9])[0-9]++(?:_[0-9]++)*+", "positive_int", "must be a positive integer, got"
-)
 
-# Java matches a class of spelled-out ASCII characters several times faster, so that comes first.
-EMAIL = matches(f"{_email(ascii_letters)}|{_email(ascii_letters + _CASE_VARIANTS)}", "email")
-PHONE = matches(f"{_phone(digits + ' ')}|{_phone(_ALL_DIGITS + WHITESPACE)}", "phone")
+POSITIVE_INT = matches(_POSITIVE_INT_PATTERN, "positive_int", "must be a positive integer, got")
+EMAIL = matches(_for_unicode(_EMAIL_PATTERN), "email")
+PHONE = matches(_for_unicode(_PHONE_PATTERN), "phone")
 
 BUILT_IN_RULES = {rule.name: rule for rule in (POSITIVE_INT, EMAIL, PHONE)}
 
