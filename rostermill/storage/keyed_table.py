@@ -93,8 +93,8 @@ class KeyedTable:
         version = max(Folder(self.spark, self.path).numbers("version="), default=0) + 1
         path = f"{self.path}/version={version}"
         if rows is not None:
-            # Rebalancing gathers small shards in one task and splits a large one over many.
-            sharded = rows.select("*", self._shard(index)).hint("rebalance", "shard")
+            # Ranges keep a small shard in one file and split a large one over many tasks.
+            sharded = rows.select("*", self._shard(index)).repartitionByRange("shard", F.hash(*rows.columns))
             sharded.write.partitionBy("shard").parquet(path)
         folder = Folder(self.spark, path)
         versions = index["versions"] | {str(shard): version for shard in folder.numbers("shard=")}
