@@ -36,7 +36,7 @@ def lookup_stored(
     them, and the table's rows are copied only to the splits that occur. That reads ``rows`` twice.
     """
     limit = broadcast_limit(table.sparkSession)
-    if limit >= 0 and _measure_bytes(table) <= limit:
+    if limit >= 0 and measure_bytes(table) <= limit:
         return rows.join(F.broadcast(table), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(_MAX_SALTS)))
     copies = salted.select(*on, "_salt").distinct().join(table.hint("merge"), list(on))
@@ -48,7 +48,7 @@ def id_range(id_column: str) -> Column:
     return F.shiftright(id_column, _NEIGHBOUR_BITS)
 
 
-def _measure_bytes(table: DataFrame) -> int:
+def measure_bytes(table: DataFrame) -> int:
     """The uncompressed size of the table, counted from its values."""
     row_bytes = F.lit(16 * len(table.columns)).cast("bigint")
     for field in table.schema:
