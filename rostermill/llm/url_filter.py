@@ -47,7 +47,9 @@ def judge_urls(
     universe = parsed.select(F.explode(keys).alias("key"))
     probes = first_probes(n_rules, universe.agg(F.approx_count_distinct("key")).first()[0])
     if 2 * expected_bytes(n_rules, probes) <= max_cascade_bytes:
-        judged = compute_once(parsed, found, _first_listed(keys, listed, universe, probes))
+        # Spark cannot plan a UDF whose argument has nested lambdas, so the keys become a column first.
+        keyed = compute_once(parsed, found, keys)
+        judged = keyed.withColumn(found, _first_listed(F.col(found), listed, universe, probes))
     else:
         judged = _join_first_listed(parsed, keys, listed, found)
     verdict = F.coalesce(F.col(found)["verdict"], F.lit(default))
