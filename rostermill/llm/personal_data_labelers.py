@@ -136,7 +136,8 @@ class Labelers:
         before = match.string[max(start - _CONTEXT_CHARACTERS, 0) : start].rpartition("\n")[2]
         glued = before[-1:].isalnum() or match.string[end : end + 1].isalnum()
         monotonous = len(set(filter(str.isalnum, value))) <= 2
-        separated = not value.isalnum()
+        # Order numbers and the like also come as plain or hyphenated digits, which so prove nothing.
+        separated = not value.replace("-", "").isalnum()
         listed, impersonal = (bool(table[kind].fullmatch(value)) for table in (self._listed, self._impersonal))
         cued, other = bool(self._cues[kind].search(before)), bool(self._other_cues.search(before))
         # A name or a date has no layout of its own that would make it personal.
