@@ -116,9 +116,8 @@ def train_language_model(
         texts.mapInArrow(partial(_count_trigrams, lexicon), "shard int, keys array<bigint>, counts array<int>")
         .repartitionById(lexicon.n_shards, "shard")
         .mapInArrow(partial(_write_shard, lexicon, discount, folder), "shard int")
-        .toArrow()
     )
-    filled = np.isin(np.arange(lexicon.n_shards), written["shard"].to_numpy())
+    filled = np.isin(np.arange(lexicon.n_shards), store(written, "written-shards").toArrow()["shard"].to_numpy())
     return LanguageModel(folder, filled, lexicon, vocabulary.where(F.col("n") <= rare_up_to))
 
 
