@@ -20,9 +20,12 @@ from rostermill.llm.words import hash_spans, shingle_sets, split_words
 WINDOW, STRIDE = 32, 24
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_GRAM_BYTES = (4, 6)
+_GRAM_BYTES = (4, 6, 7)
 _EMBEDDING, _HIDDEN = 6, 12
 _TELLING_FEATURES, _COMMON_WORDS = 1 << 15, 256
+_TELLING_LOG_RATIOS, _DECISIVE_LOG_RATIO = (1, 2), 3.5
+# A word has many n-grams, so each starts with less weight.
+_EVIDENCE_SCALE = {"word": 0.5, "gram": 0.1}
 _WINDOWS_AT_ONCE = 1024
 _BATCH_TEXTS, _RATE, _EMBEDDING_RATE = 48, 0.02, 0.3
 
@@ -55,6 +58,13 @@ class Reading:
         places[places >= np.repeat(words.offsets[1:], self.n_windows)[:, None]] = len(numbers)
         self.windows = np.append(numbers, len(example)).astype(np.int32)[places]
 
+    def holders(self, chosen: np.ndarray) -> np.ndarray:
+        """For each word, how many of the chosen texts hold it."""
+        counts = np.zeros(len(self.word_keys) + 1)
+        for first, count in zip(self.first_windows[chosen], self.n_windows[chosen]):
+            counts[self.windows[first : first + count]] += 1
+        return counts[:-1]
+
 
 @dataclass(frozen=True)
 class Network:
@@ -150,28 +160,36 @@ def _initial_embeddings(reading: Reading, toxic: np.ndarray) -> tuple[dict, dict
     """The features that get an embedding, and a start from how much each favours the toxic class.
 
     They are the commonest words, as context, and the features that are more frequent in toxic texts
-    than chance explains among so many. All others would only let the network memorise its texts.
+    than chance explains among so many. All others would only let the network memorise its texts. A
+    second search leaves out the texts that are explained by then, so that rarer abuse stands out too.
     """
-    n_words = len(reading.word_keys)
-    holders = np.zeros((2, n_words + 1))
-    for first, count, label in zip(reading.first_windows, reading.n_windows, toxic):
-        holders[int(label), reading.windows[first : first + count]] += 1
-    share = (holders[1, :-1].sum() + 1) / (holders[:, :-1].sum() + 2)
+    numbered = {kind: (*pd.factorize(keys), owners) for kind, (keys, owners) in reading.features.items()}
+    evidence = {kind: np.zeros(len(distinct)) for kind, (_, distinct, _) in numbered.items()}
+    in_clean, unexplained = reading.holders(~toxic), toxic
+    for least_ratio in _TELLING_LOG_RATIOS:
+        in_toxic, decisive = reading.holders(unexplained), np.zeros(len(in_clean) + 1, bool)
+        for kind, (numbers, distinct, owners) in numbered.items():
+            counts = (np.bincount(numbers, texts[owners], len(distinct)) for texts in (in_toxic, in_clean))
+            log_ratio, surprise = _association(*counts, (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2))
+            telling = (log_ratio > least_ratio) & (surprise > np.log1p(len(distinct)))
+            evidence[kind] = np.where(telling & (evidence[kind] == 0), log_ratio, evidence[kind])
+            decisive[owners[evidence[kind][numbers] > _DECISIVE_LOG_RATIO]] = True
+        explained = np.logical_or.reduceat(decisive[reading.windows].any(axis=1), reading.first_windows)
+        unexplained = toxic & ~explained
 
     known, embeddings = {}, {}
-    for kind, (keys, owners) in reading.features.items():
-        numbers, distinct = pd.factorize(keys)
-        in_clean, in_toxic = (np.bincount(numbers, counts[owners], len(distinct)) for counts in holders)
-        total = in_clean + in_toxic
-        surprise = sum(
-            seen * np.log(np.maximum(seen, 1) / (total * expected))
-            for seen, expected in ((in_toxic, share), (in_clean, 1 - share))
-        )
-        log_ratio = np.log((in_toxic / share + 1) / (in_clean / (1 - share) + 1))
-        telling = (log_ratio > 1) & (surprise > 0.75 * np.log1p(len(distinct)))
-        chosen = np.argsort(-surprise * telling, kind="stable")[: min(telling.sum(), _TELLING_FEATURES)]
+    for kind, (_, distinct, _) in numbered.items():
+        chosen = np.argsort(-evidence[kind], kind="stable")[: min((evidence[kind] > 0).sum(), _TELLING_FEATURES)]
         if kind == "word":
-            chosen = np.union1d(chosen, np.argsort(-total, kind="stable")[:_COMMON_WORDS])
+            chosen = np.union1d(chosen, np.argsort(-in_clean, kind="stable")[:_COMMON_WORDS])
         known[kind], embeddings[kind] = distinct[chosen], np.zeros((len(chosen), _EMBEDDING), np.float32)
-        embeddings[kind][:, 0] = (log_ratio * telling)[chosen] * (0.5 if kind == "word" else 0.1)
+        embeddings[kind][:, 0] = evidence[kind][chosen] * _EVIDENCE_SCALE[kind]
     return known, embeddings
+
+
+def _association(in_toxic: np.ndarray, in_clean: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The smoothed log ratio of two rates, and the log likelihood ratio against an even ``share``."""
+    total = np.maximum(in_toxic + in_clean, 1)
+    classes = ((in_toxic, share), (in_clean, 1 - share))
+    surprise = sum(seen * np.log(np.maximum(seen, 1) / (total * expected)) for seen, expected in classes)
+    return np.log((in_toxic / share + 1) / (in_clean / (1 - share) + 1)), surprise
