@@ -53,3 +53,8 @@ def shape(text: Column | str) -> Column:
 def quoted(text: Column | str) -> Column:
     """The text in single quotes, without escaping, as it appears in messages."""
     return F.concat(F.lit("'"), text, F.lit("'"))
+
+
+def id_number(text: Column | str) -> Column:
+    """An ID without its sign, leading zeros and underscores, so that ``+01_000`` equals ``1000``."""
+    return F.regexp_replace(text, r"\A[+0_]+|_", "")

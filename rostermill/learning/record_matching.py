@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.functions.dates import parse_date
-from rostermill.functions.text import ascii_digits, empty_to_null, mailbox, present_text, strip
+from rostermill.functions.text import ascii_digits, empty_to_null, id_number, mailbox, present_text, strip
 from rostermill.learning.training import Trained, save_trained
 from rostermill.operators.lookup import id_range, lookup_stored
 from rostermill.storage.scratch import materialize
@@ -52,7 +52,7 @@ def describe_pairs(pairs: DataFrame, staged: DataFrame) -> DataFrame:
     profile = F.struct(
         "source_id",
         *(F.lower(present_text(name)).alias(name) for name in _PLAIN_TEXT),
-        empty_to_null(F.regexp_extract("employee_id", "[1-9][0-9]*", 0)).alias("id_number"),
+        empty_to_null(id_number(strip("employee_id"))).alias("id_number"),
         F.regexp_replace(F.lower(mailbox(present_text("email"))), "[0-9]+", "").alias("mailbox"),
         empty_to_null(F.right(ascii_digits(F.split("phone_number", "[a-z]")[0]), F.lit(10))).alias("phone"),
         parse_date(strip("hire_date")).alias("hire_date"),

@@ -53,17 +53,19 @@ def unmapped_headers(
 
 
 def suggest_aliases(
-    sheets: DataFrame, predictions: DataFrame, schema: RecordSchema = EMPLOYEES
+    sheets: DataFrame, predictions: DataFrame, schema: RecordSchema = EMPLOYEES, min_agreement: float = 0.95
 ) -> DataFrame:
     """Unmapped headers whose columns seem to hold a field that their sheets lack.
 
     ``predictions`` has a ``predicted_field`` per ``sheet_id`` and ``col_no``. A header is proposed
-    for a field if that holds in most of the refused sheets in which its column has values.
+    for a field if that holds in nearly all refused sheets in which its column has values, because
+    an alias applies to every sheet. One that only numbers its column, like ``column2``, never is.
     """
     extras = (
         with_layout(sheets, schema)
         .where("size(missing) > 0")
         .selectExpr("sheet_id", "missing", "inline(extra_columns) AS (header_name, col_no)")
+        .where(~F.col("header_name").rlike("^(col|column|field|unnamed)?_?[0-9]+$"))
     )
     wanted = F.expr("if(array_contains(missing, predicted_field), predicted_field, NULL)")
     agreement = F.col("sheets") / F.sum("sheets").over(Window.partitionBy("header_name"))
@@ -72,5 +74,5 @@ def suggest_aliases(
         .groupBy("header_name", wanted.alias("field_name"))
         .agg(F.count("*").alias("sheets"))
         .withColumn("agreement", agreement)
-        .where("field_name IS NOT NULL AND agreement > 0.5")
+        .where(F.isnotnull("field_name") & (F.col("agreement") >= min_agreement))
     )

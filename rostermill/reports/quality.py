@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rostermill.employees import BATCH, DETAILS, EMPLOYEE, EMPLOYEES
 from rostermill.functions.dates import calendar_month
-from rostermill.functions.text import shape
+from rostermill.functions.text import id_number, shape
 from rostermill.operators.checks import annotate, error_text, is_valid, parsed_name, strip_cells, violations
 from rostermill.operators.dedup import COPIES, drop_repeats
 from rostermill.operators.lookup import id_range, lookup
@@ -114,7 +114,7 @@ def duplicate_count(staged: DataFrame) -> DataFrame:
 
 def id_conflicts(records: DataFrame) -> DataFrame:
     """The ID numbers that name different records within one batch; ``007`` and ``+7`` are one."""
-    number = F.regexp_replace("employee_id", r"\A[+0_]+|_", "").alias("id_number")
+    number = id_number("employee_id").alias("id_number")
     return (
         records.groupBy(*BATCH, number, *DETAILS)
         .agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id"))

@@ -12,7 +12,9 @@ from rostermill.plans.tables import validate_batches
 from rostermill.queries import learning
 from rostermill.queries.sheets import FURTHER_ALIASES
 from rostermill.queries.tables import TEXT_COLUMNS, read_table
+from rostermill.reports.layouts import suggest_aliases
 from tests.support.compare import assert_rows, tuples
+from tests.support.staff import staged, staged_table
 
 
 @pytest.fixture
@@ -63,7 +65,23 @@ def test_suggested_aliases_agree_with_those_chosen_by_hand(spark, sample_tables)
     by_hand = EMPLOYEES.with_aliases(FURTHER_ALIASES).alias_targets
     shared = suggested.keys() & by_hand.keys()
     assert len(shared) >= 3 and all(suggested[header] == by_hand[header] for header in shared)
-    assert not {"sex", "notes", "dept"} & suggested.keys()
+    assert not {"sex", "notes", "dept", *(f"column{number}" for number in range(9))} & suggested.keys()
+
+
+def test_a_header_that_holds_different_fields_in_different_sheets_is_no_alias(spark):
+    sheets = spark.createDataFrame([(n, ["Surname", "Info", "Column3"]) for n in range(10)], ["sheet_id", "headers"])
+    held = [["last_name", "email" if n < 8 else "phone_number", "hire_date"] for n in range(10)]
+    columns = [(n, *column) for n, fields in enumerate(held) for column in enumerate(fields)]
+    predictions = spark.createDataFrame(columns, ["sheet_id", "col_no", "predicted_field"])
+    assert suggest_aliases(sheets, predictions).collect() == [("surname", "last_name", 10, 1.0)]
+
+
+def test_an_id_with_underscores_is_compared_as_its_whole_number(spark):
+    ids = ["1_000", "1_000", "1000", "1", "1_999"]
+    rows = staged_table(spark, *(staged(n, 5, employee_id=text) for n, text in enumerate(ids)))
+    pairs = spark.createDataFrame([(0, n) for n in range(1, 5)], record_matching.PAIR)
+    same, plain, prefix, other = (row.evidence for row in sorted(record_matching.describe_pairs(pairs, rows).collect()))
+    assert same == plain != prefix == other
 
 
 def test_pairs_are_matched_by_their_evidence(spark, sample_tables):
