@@ -3,62 +3,33 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
-from itertools import batched
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from rostermill.storage.scratch import materialize
-
-_COUNTS = pa.schema([("value", pa.string()), ("rows", pa.int64())])
-_SUMMARY = _COUNTS.append(pa.field("column_name", pa.string()))
-_BATCHES_AT_ONCE = 10
+from rostermill.operators.columns import melt
+from rostermill.session import partition_count
 
 
 def frequent_values(table: DataFrame, share: float, tolerance: float) -> DataFrame:
     """Each ``value`` that makes up at least ``share`` of the non-null cells of a ``column_name``.
 
-    ``rows`` falls short of the true count by less than ``tolerance`` times the number of cells, so
-    values within that margin below ``share`` may appear too. Every task keeps a Misra-Gries summary
-    of ``1 / tolerance`` counters, and these add up (Agarwal et al., "Mergeable Summaries", 2012).
+    ``rows`` exceeds the true count by less than ``tolerance`` times the number of cells, so values
+    within that margin below ``share`` may appear too. Every task keeps a sketch of the frequent items,
+    and the sketches are merged in two steps so that no task gets them all.
     """
-    summarize = partial(_summarize, table.columns, math.ceil(1 / tolerance))
-    counts = materialize(
-        table.mapInArrow(summarize, from_arrow_schema(_SUMMARY))
-        .groupBy("column_name", "value")
-        .agg(F.sum("rows").alias("rows"))
+    # A sketch of M counters is off by at most 3.5 / M of what it has counted.
+    counters, most_frequent = math.ceil(3.5 / tolerance), math.ceil(1 / (share - tolerance))
+    lane = F.spark_partition_id() % math.isqrt(partition_count(table.sparkSession))
+    return (
+        melt(table, [], table.columns)
+        .where("value IS NOT NULL")
+        .withColumn("lane", lane)
+        .groupBy("column_name", "lane")
+        .agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.expr("count(*) AS cells"))
+        .groupBy("column_name")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(cells) AS cells"))
+        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {min(most_frequent, counters)})) AS (value, rows)")
+        .where(F.col("rows") >= F.col("cells") * share)
+        .select("column_name", "value", "rows")
     )
-    # One row per column.
-    totals = F.broadcast(counts.where("value IS NULL").selectExpr("column_name", "rows AS cells"))
-    frequent = F.isnotnull("value") & (F.col("rows") >= F.col("cells") * (share - tolerance))
-    return counts.join(totals, "column_name").where(frequent).drop("cells")
-
-
-def _summarize(
-    names: list[str], counters: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One task's counters for each column, and its number of cells under a null value."""
-    summaries, cells = dict.fromkeys(names, _COUNTS.empty_table()), dict.fromkeys(names, 0)
-    for some in batched(batches, _BATCHES_AT_ONCE):
-        for name, column in zip(names, pa.Table.from_batches(some).columns):
-            present = column.drop_null()
-            seen = pa.table(present.value_counts().flatten(), schema=_COUNTS)
-            summaries[name] = _merge(summaries[name], seen, counters)
-            cells[name] += len(present)
-    for name in names:
-        summary = pa.concat_tables([summaries[name], pa.table([[None], [cells[name]]], schema=_COUNTS)])
-        yield from summary.append_column("column_name", pa.repeat(name, len(summary))).to_batches()
-
-
-def _merge(summary: pa.Table, seen: pa.Table, counters: int) -> pa.Table:
-    both = pa.concat_tables([summary, seen])
-    merged = both.group_by("value", use_threads=False).aggregate([("rows", "sum")])
-    rows = merged["rows_sum"].to_numpy()
-    floor = np.partition(rows, -counters - 1)[-counters - 1] if len(rows) > counters else 0
-    return pa.table([merged["value"], rows - floor], schema=_COUNTS).filter(pc.field("rows") > 0)

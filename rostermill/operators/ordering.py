@@ -20,39 +20,52 @@ def with_positions(
 ) -> DataFrame:
     """Add one numbering per keyword: from 0, without gaps, within the columns that it lists.
 
-    ``order`` is an integer column that is unique within each scope and may have gaps. Rows are
-    ranked inside small blocks of it, and the row counts of earlier blocks are added. Counting
-    reads the table again, so give a cached or stored one, or name in ``counted_from`` a cheaper
-    table with the same rows.
+    ``order`` is an integer column that is unique within each scope and may have gaps. All scopes
+    share one shuffle, into small blocks of it. Each block gets an opening row per scope, with the
+    number of rows before it, and a running sum does the rest. Counting reads the table again, so give
+    a cached or stored one, or name in ``counted_from`` a cheaper table with the same rows.
     """
-    counted = table if counted_from is None else counted_from
-    in_block = Window.partitionBy("_scope", "_block").orderBy(order)
-    for name, keys in scopes.items():
-        # Keys travel as a struct, in which null joins with null.
-        place = {"_scope": F.struct(*keys), "_block": F.shiftright(order, _BLOCK_BITS)}
-        sizes = counted.withColumns(place).groupBy(*place).agg(F.count("*").alias("_size"))
-        table = (
-            table.withColumns(place)
-            .join(_block_offsets(sizes), list(place))
-            .withColumn(name, F.col("_offset") + F.row_number().over(in_block) - 1)
-            .drop("_offset", *place)
-        )
-    return table
+    keys = list(dict.fromkeys(key for scope in scopes.values() for key in scope))
+    block = {"_block": F.shiftright(order, _BLOCK_BITS)}
+    # A grouping set's id has one bit for each key that it leaves out.
+    ids = {
+        name: sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in scope)
+        for name, scope in scopes.items()
+    }
+    sets = {ids[name]: ["_block", *scope] for name, scope in scopes.items()}
+    sizes = (
+        (table if counted_from is None else counted_from)
+        .withColumns(block)
+        .groupingSets(list(sets.values()), "_block", *keys)
+        .agg(F.grouping_id().alias("_scope"), F.count("*").alias("_size"))
+    )
 
+    def position(name: str) -> Column:
+        step = F.expr(f"CASE WHEN _scope IS NULL THEN 1 WHEN _scope = {ids[name]} THEN _size END")
+        return F.sum(step).over(Window.partitionBy(*scopes[name], "_block").orderBy(order)) - 1
+
+    shared = [key for key in keys if all(key in scope for scope in scopes.values())]
+    return (
+        table.withColumns(block)
+        .unionByName(_opening_rows(sizes, ["_scope", *keys]), allowMissingColumns=True)
+        .repartition(*shared, "_block")
+        .withColumns({name: position(name) for name in scopes})
+        .where("_scope IS NULL")
+        .drop("_scope", "_block", "_size")
+    )
 
-def _block_offsets(sizes: DataFrame) -> DataFrame:
-    def rows_before(order: str, *keys: str) -> Column:
-        running = Window.partitionBy(*keys).orderBy(order)
-        return F.sum("_size").over(running) - F.col("_size")
+
+def _opening_rows(sizes: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Replace each block's ``_size`` by that of all earlier ones. Spans open blocks in the same way."""
+
+    def rows_before(counts: DataFrame, order: str, *within: str) -> DataFrame:
+        running = Window.partitionBy(*scope, *within).orderBy(order)
+        return counts.withColumn("_size", F.sum("_size").over(running) - F.col("_size"))
 
     blocks = sizes.withColumn("_span", F.shiftright("_block", _SPAN_BITS))
-    spans = (
-        blocks.groupBy("_scope", "_span")
-        .agg(F.sum("_size").alias("_size"))
-        .select("_scope", "_span", rows_before("_span", "_scope").alias("_span_offset"))
-    )
-    offset = F.col("_span_offset") + rows_before("_block", "_scope", "_span")
-    return blocks.join(spans, ["_scope", "_span"]).select("_scope", "_block", offset.alias("_offset"))
+    spans = rows_before(blocks.groupBy(*scope, "_span").agg(F.sum("_size").alias("_size")), "_span")
+    opened = blocks.unionByName(spans, allowMissingColumns=True)
+    return rows_before(opened, "_block", "_span").where("_block IS NOT NULL").drop("_span")
 
 
 def with_previous(
