@@ -33,17 +33,18 @@ class PublishedRosters:
     path: str
 
     def publish(self, staged: DataFrame, complete: DataFrame | None = None) -> None:
-        """Replace the roster of every source for which ``staged`` holds a newer, whole batch.
+        """Replace the roster of every source for which ``staged`` holds a whole batch that is no older.
 
-        If some batches are still arriving, ``complete`` lists those that are whole. Older batches
-        and the other sources are neither validated nor rewritten.
+        So a batch that is published again, with late or corrected rows, takes effect. If some batches
+        are still arriving, ``complete`` lists those that are whole. Older batches and the other
+        sources are neither validated nor rewritten.
         """
         published = self._stored().where("row_id IS NULL").selectExpr("source_id", "batch_no AS held")
         batches = staged if complete is None else complete
         newest = batches.groupBy("source_id").agg(F.max("batch_no").alias("batch_no"))
         due = materialize(
             newest.join(published, "source_id", "left")
-            .where("held IS NULL OR batch_no > held")
+            .where("held IS NULL OR batch_no >= held")
             .select(*BATCH)
         )
         if due.isEmpty():
