@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from rostermill.employees import EMPLOYEES
 from rostermill.operators.conform import MissingColumnsError
 from rostermill.operators.validation import Validation, validate
-from rostermill.rules import EMAIL, PHONE, POSITIVE_INT, Rule, matches
+from rostermill.rules import EMAIL, PHONE, POSITIVE_INT, Rule, email_allowing, matches
 from rostermill.schema import Field, Kind, RecordSchema
 from rostermill.session import build_session
 
@@ -27,6 +27,7 @@ __all__ = [
     "Rule",
     "Validation",
     "build_session",
+    "email_allowing",
     "matches",
     "validate",
 ]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rostermill.employees import EMPLOYEES
 from rostermill.operators.conform import MissingColumnsError
 from rostermill.plans.feeds import clean_feeds
-from rostermill.plans.files import BadInputError, clean_csv_folder, clean_folder
+from rostermill.plans.files import BadInputError, clean_folder
 from rostermill.plans.gate import GateLimits, gate_batches
 from rostermill.plans.ledger import FileLoader
 from rostermill.plans.register import StaffRegister, export_per_source
@@ -29,8 +29,8 @@ from rostermill.sources.csv_text import NULL_WORDS
 from rostermill.sources.download import RetryPolicy
 from rostermill.sources.files import LATIN_1, UTF_8, ReadOptions
 from rostermill.sources.live_http import LiveHttp
+from rostermill.sources.payloads import read_payloads
 from rostermill.sources.recorded_http import RecordedReplies
-from rostermill.storage.keyed_table import DEFAULT_SHARDS
 from rostermill.storage.outputs import write_table
 from rostermill.streaming.files import FileCleaner
 from rostermill.streaming.job import read_landing
@@ -73,7 +73,7 @@ def _clean_feeds(spark: SparkSession, args: Arguments) -> dict:
         manifest = spark.read.parquet(args.manifest)
     else:
         manifest = spark.createDataFrame(list(enumerate(args.url, 1)), "request_id long, url string")
-    transport = RecordedReplies(spark.read.parquet(args.replies)) if args.replies else LiveHttp()
+    transport = RecordedReplies(read_payloads(spark, args.replies)) if args.replies else LiveHttp()
     policy = RetryPolicy(args.retries, args.delay, args.timeout)
     run = clean_feeds(
         manifest,
@@ -89,17 +89,11 @@ def _clean_feeds(spark: SparkSession, args: Arguments) -> dict:
 
 
 def _clean_folder(spark: SparkSession, args: Arguments) -> dict:
-    """Clean a drop folder of CSV and Excel files as one data set."""
+    """Clean a drop folder of CSV and Excel files of any size as one data set."""
     run = clean_folder(spark, args.input, args.output, args.schema, _options(args), args.fail_fast)
     return totals(run.summary) | {"failed_inputs": run.failures.count()}
 
 
-def _clean_csv(spark: SparkSession, args: Arguments) -> dict:
-    """Clean a folder of UTF-8 CSV files of any size as one data set."""
-    run = clean_csv_folder(spark, args.input, args.output, args.schema)
-    return totals(run.summary) | {"failed_inputs": run.failures.count()}
-
-
 def _clean_batches(spark: SparkSession, args: Arguments) -> dict:
     """Clean staged rows, each batch on its own."""
     return totals(clean_batches(spark.read.parquet(args.input), args.output, args.schema).summary)
@@ -121,7 +115,7 @@ def _clean_sheets(spark: SparkSession, args: Arguments) -> dict:
 def _load_files(spark: SparkSession, args: Arguments) -> dict:
     """Clean the files of a payload table that the output's ledger does not list yet."""
     loader = FileLoader(spark, args.output, args.schema, _options(args))
-    loader.load(spark.read.parquet(args.input))
+    loader.load(read_payloads(spark, args.input))
     return _count_by(loader.read("ledger"), "outcome")
 
 
@@ -140,7 +134,7 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge the valid staged rows into the staff register kept in the output folder."""
     register, staged = StaffRegister(spark, args.output), spark.read.parquet(args.input)
     _start_register(register, args)
-    register.merge(validate_batches(staged).records, sources=staged)
+    register.merge(validate_batches(staged).records)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -173,7 +167,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 def _start_register(register: StaffRegister, args: Arguments) -> None:
     paths = [args.start_from] if args.start_from else []
     existing = register.spark.read.schema(SCHEMAS["staff_register"]).parquet(*paths)
-    register.start_from(existing, args.shards)
+    register.start_from(existing)
 
 
 def _options(args: Arguments) -> ReadOptions:
@@ -201,7 +195,6 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("--null-words", nargs="*", default=NULL_WORDS, help="texts read as null")
     strict.add_argument("--fail-fast", action="store_true", help="fail if any input is unusable")
     register.add_argument("--start-from", help="the staff table that a new register starts as")
-    register.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="of a new register")
 
     parser = argparse.ArgumentParser(prog="rostermill", description="Ingest and clean employee feeds.")
     parser.add_argument("--master", help="a Spark master, if spark-submit gives none")
@@ -223,7 +216,6 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--timeout", type=float, default=RetryPolicy.timeout_seconds, help="in seconds")
 
     command("clean-folder", _clean_folder, source, target, declared, reading, strict)
-    command("clean-csv", _clean_csv, source, target, declared)
     command("clean-batches", _clean_batches, source, target, declared)
 
     sub = command("clean-table", _clean_table, source, target, declared)

@@ -11,6 +11,14 @@ from rostermill.functions.text import WHITESPACE, empty_to_null, quoted
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 MAX_REDIRECTS = 30
 
+DEFAULT_PORTS = {"http": 80, "https": 443}
+
+# The start of a URL that carries credentials: its scheme, and then ``user:password``.
+CREDENTIALS = "^([A-Za-z]+://)([^/?#]*)@"
+
+# The scheme, the host name and the port of a URL, after any credentials.
+_SITE = r"^([^:/?#]*)://(?:[^/?#]*@)?([^/?#]*?)(?::0*([0-9]*))?(?:[/?#]|\z)"
+
 
 def is_fetchable(url: Column) -> Column:
     """True if the URL starts with exactly ``http://`` or ``https://``; never null."""
@@ -28,6 +36,31 @@ def host(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(url, "://([^/?#]*)", 1))
 
 
+def credentials(url: Column) -> Column:
+    """The percent-decoded ``user:password`` that a URL carries, or null."""
+    written = empty_to_null(F.regexp_extract(url, CREDENTIALS, 2))
+    # Unlike in a form, a plus sign here is itself, and so is a percent sign that starts no escape.
+    escaped = F.regexp_replace(F.regexp_replace(written, "%(?![0-9A-Fa-f]{2})", "%25"), "[+]", "%2B")
+    return F.url_decode(escaped)
+
+
+def without_credentials(url: Column) -> Column:
+    return F.regexp_replace(url, CREDENTIALS, "$1")
+
+
+def keeps_credentials(origin: Column, target: Column) -> Column:
+    """Whether a redirect stays on its host, scheme and port, or only upgrades to HTTPS; never null."""
+
+    def site(url: Column) -> tuple[Column, Column]:
+        scheme, name, port = (F.regexp_extract(F.lower(url), _SITE, group) for group in (1, 2, 3))
+        default = F.coalesce(*(F.when(scheme == known, str(number)) for known, number in DEFAULT_PORTS.items()))
+        return name, F.concat_ws(":", scheme, F.coalesce(empty_to_null(port), default))
+
+    (old_name, before), (new_name, after) = site(origin), site(target)
+    plain, secure = (f"{scheme}:{port}" for scheme, port in DEFAULT_PORTS.items())
+    return old_name.eqNullSafe(new_name) & ((before == after) | ((before == plain) & (after == secure)))
+
+
 def attachment_name(content_disposition: Column | str) -> Column:
     """The file name in a Content-Disposition header, up to its first space, or null."""
     pattern = f"filename=[\"']?([^\"';{WHITESPACE}]+)"

@@ -3,32 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.operators.lookup import lookup_stored
+from rostermill.operators.lookup import fits_broadcast, salted_join
 from rostermill.storage.scratch import materialize
 
+# A table that is broadcast costs nothing to join again, so a pass takes this many strides over it.
+_BROADCAST_STRIDES = 5
 
-def follow_links(links: DataFrame, max_hops: int, scope: Sequence[str] = ()) -> DataFrame:
-    """For each ``origin`` of ``links``, the ``target`` at which its chain ends, and the ``hops``.
 
-    ``links`` has one ``target`` per ``origin`` within each ``scope``. Both results are null for a
-    chain of more than ``max_hops`` links, as in a loop. Each pass doubles the distance covered, so
-    30 hops take 5 joins.
+def follow_links(links: DataFrame, starts: DataFrame, max_hops: int, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``target`` at which the chain from each ``origin`` ends, and the ``hops`` to get there.
+
+    ``links`` has one ``target`` per ``origin`` within each ``scope``, and ``marked_hops`` counts the
+    hops before the first link that is not ``marked``. Origins that are neither among the ``starts``
+    nor any link's target are left out. The target is null beyond ``max_hops`` links, as in a loop.
+
+    Each pass extends the unfinished walks by the walks that start where they stand, which at least
+    doubles their length, and the passes stop as soon as all walks have ended.
     """
-    walks = materialize(links.selectExpr(*scope, "origin", "target", "1 AS hops"))
-    for _ in range(max_hops.bit_length()):
-        onward = walks.selectExpr(*scope, "origin AS target", "target AS further", "hops AS more")
-        joined = lookup_stored(walks, onward, [*scope, "target"], F.col("origin"), "left")
-        walks = materialize(
-            joined.selectExpr(
-                *scope,
-                "origin",
-                "coalesce(further, target) AS target",
-                "hops + coalesce(more, 0) AS hops",
-            )
-        )
-    ended = F.col("hops") <= max_hops
-    return walks.withColumns({name: F.when(ended, F.col(name)) for name in ("target", "hops")})
+    entered = starts.union(links.select("target")).distinct()
+    reachable = links.join(entered, "origin", "left_semi")
+    walks = materialize(
+        reachable.selectExpr(*scope, "origin", "target", "1 AS hops", "int(marked) AS marked_hops", "false AS ended")
+    )
+    finished, place = [], [*scope, "target"]
+    while not walks.isEmpty():
+        onward = reduce(DataFrame.union, finished, walks).toDF(*place, "further", "more", "more_marked", "ends")
+        if fits_broadcast(onward):
+            for _ in range(_BROADCAST_STRIDES):
+                walks = _extended(walks.join(F.broadcast(onward), place, "left"), max_hops, scope)
+        else:
+            walks = _extended(salted_join(walks, onward, place, F.col("origin"), "left"), max_hops, scope)
+        walks = materialize(walks)
+        finished.append(walks.where("ended"))
+        walks = walks.where("NOT ended")
+    ends = reduce(DataFrame.union, finished or [walks]).drop("ended")
+    return ends.withColumn("target", F.when(F.col("hops") <= max_hops, F.col("target")))
+
+
+def _extended(joined: DataFrame, max_hops: int, scope: Sequence[str]) -> DataFrame:
+    return joined.selectExpr(
+        *scope,
+        "origin",
+        "coalesce(further, target) AS target",
+        "hops + coalesce(more, 0) AS hops",
+        "marked_hops + if(marked_hops = hops, coalesce(more_marked, 0), 0) AS marked_hops",
+        f"coalesce(ends OR hops + more > {max_hops}, true) AS ended",
+    )

@@ -137,7 +137,9 @@ def _value_checks(field: Field, data_type: DataType) -> tuple[Check, ...]:
     text = cells.canonical_text(cell, data_type)
     tests = [(rule.name, rule.accepts(text), rule.complaint) for rule in field.rules]
     if field.kind is Kind.DATE:
-        tests.append(("date", column(parsed_name(field.name)).isNotNull(), "is not a valid date"))
+        day = column(parsed_name(field.name))
+        accepted = day.between(*field.date_range) if field.date_range else day.isNotNull()
+        tests.append(("date", accepted, "is not a valid date"))
     return tuple(
         Check(
             field.name,

@@ -13,6 +13,7 @@ from rostermill.session import broadcast_limit
 from rostermill.storage.scratch import materialize
 
 _MAX_SALTS = 1 << 16
+_GROUPS_PER_KEY = 1 << 10
 _NEIGHBOUR_BITS = 10
 
 
@@ -35,14 +36,37 @@ def lookup_stored(
     Otherwise each key's rows are split by the hash of ``salt``, any expression that varies among
     them, and the table's rows are copied only to the splits that occur. That reads ``rows`` twice.
     """
-    limit = broadcast_limit(table.sparkSession)
-    if limit >= 0 and measure_bytes(table) <= limit:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, salt, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], salt: Column, how: str) -> DataFrame:
+    """The join of :func:`lookup_stored` for a table that is too large to broadcast."""
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(_MAX_SALTS)))
     copies = salted.select(*on, "_salt").distinct().join(table.hint("merge"), list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def fan_out(rows: DataFrame, table: DataFrame, key: str, salt: Column) -> DataFrame:
+    """Copy each row to all the rows of a stored table that have its key, however many they are.
+
+    Beyond a broadcast that takes two steps: one copy for each of a key's groups, and then, in other
+    tasks, one for each member. So no task makes all the copies for a key that is hot on either side.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key)
+    grouped = table.withColumn("_group", F.pmod(F.xxhash64(*table.columns), F.lit(_GROUPS_PER_KEY)))
+    per_group = materialize(lookup(rows, grouped.select(key, "_group").distinct(), [key], salt))
+    return salted_join(per_group, grouped, [key, "_group"], salt, "inner").drop("_group")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table measures below Spark's broadcast threshold."""
+    limit = broadcast_limit(table.sparkSession)
+    return limit >= 0 and measure_bytes(table) <= limit
+
+
 def id_range(id_column: str) -> Column:
     """A salt that neighbouring ids share, so that a small group of rows is not split at all."""
     return F.shiftright(id_column, _NEIGHBOUR_BITS)

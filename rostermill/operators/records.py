@@ -7,7 +7,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType
 
 from rostermill.functions import cells
 from rostermill.operators.checks import parsed_name, strip_cells, with_parsed_dates
@@ -24,6 +24,13 @@ def typed_fields(parsed: DataFrame, schema: RecordSchema) -> list[Column]:
     return [_typed(field, parsed.schema[field.name].dataType) for field in schema.fields]
 
 
+def readable_fields(parsed: DataFrame, schema: RecordSchema) -> list[Column]:
+    """The fields of rejected rows: text stays as it was delivered, and other values become typed."""
+    is_text = [isinstance(parsed.schema[name].dataType, StringType) for name in schema.names]
+    choices = zip(is_text, schema.names, typed_fields(parsed, schema))
+    return [column(name) if text else typed for text, name, typed in choices]
+
+
 def build_records(table: DataFrame, schema: RecordSchema, keep: Sequence[str] = ()) -> DataFrame:
     """Typed records from rows that were not validated, without the rows that cannot give one.
 

@@ -1,37 +1,41 @@
-"""The whole job for a URL manifest: download, read, conform, validate and export."""
+"""The whole job for a URL manifest: download, read, conform, validate and export.
 
-from __future__ import annotations
+Each distinct body is stored, read and validated once, however many entries lead to it. Only the
+finished rows are copied to the entries.
+"""
 
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.employees import EMPLOYEES
+from rostermill.operators.lookup import id_range, lookup
 from rostermill.operators.ordering import with_positions
 from rostermill.operators.records import flat_fields
-from rostermill.plans.files import file_report, refuse_bad_input, validate_each_file
+from rostermill.plans.files import refuse_bad_input, report_columns, validate_each_file
 from rostermill.plans.tables import CleanRun
 from rostermill.schema import RecordSchema
-from rostermill.sources.download import RetryPolicy, Transport, fetch
-from rostermill.sources.files import OpenedFiles, ReadOptions, failure, open_files
+from rostermill.sources.download import BODY, Downloads, RetryPolicy, Transport, fetch
+from rostermill.sources.files import ReadOptions, failure, failures_among
 from rostermill.sources.live_http import LiveHttp
-from rostermill.storage.outputs import in_one_part, run_together, write_csv, write_table
+from rostermill.storage.outputs import in_one_part, run_together, write_csv, write_table, write_tables
 
 
-def open_feeds(
-    manifest: DataFrame,
-    transport: Transport,
-    policy: RetryPolicy = RetryPolicy(),
-    schema: RecordSchema = EMPLOYEES,
-    options: ReadOptions = ReadOptions(),
-) -> OpenedFiles:
-    """Download and decode the ``url`` of each ``request_id``. A failed download is a failure too."""
+def request_outcomes(downloads: Downloads, files: DataFrame) -> DataFrame:
+    """Each request with the row of its body in ``files``. A failed download is a ``failure`` too."""
     not_downloaded = F.when(F.isnotnull("error"), failure("download", F.col("error")))
-    files = fetch(manifest, transport, policy).select(
-        "request_id", "file_name", "payload", not_downloaded.alias("failure")
-    )
-    return open_files(files, ["request_id"], options).requiring(schema).stored()
+    joined = lookup(downloads.requests, files, [BODY], id_range("request_id"), "left")
+    return joined.withColumn("failure", F.coalesce(not_downloaded, "failure"))
+
+
+def feed_report(
+    downloads: Downloads, schema: RecordSchema = EMPLOYEES, options: ReadOptions = ReadOptions()
+) -> DataFrame:
+    """For every request, the stage at which its run stopped, or its counters."""
+    read = downloads.read(schema, options)
+    counted = read.files.join(validate_each_file(read, schema).summary, BODY, "left")
+    return request_outcomes(downloads, counted).select("request_id", *report_columns())
 
 
 def clean_feeds(
@@ -51,18 +55,28 @@ def clean_feeds(
     entry. A bad entry stops nothing, unless ``fail_fast`` is set; the job then fails before it
     replaces any output.
     """
-    files = open_feeds(manifest, transport, policy, schema, options)
+    downloads = fetch(manifest.select("request_id", "url"), transport, policy)
+    read = downloads.read(schema, options)
     if fail_fast:
-        refuse_bad_input(files)
-    with validate_each_file(files, schema).cached() as verdicts:
-        numbered = with_positions(verdicts.records, "row_no", record_no=["request_id"])
-        export = numbered.select("request_id", "record_no", *flat_fields(schema))
-        if single_file:
-            export = in_one_part(export, "request_id", "record_no").select(*schema.names)
-        writes = [
-            partial(write_csv, export, f"{output}/records"),
-            partial(write_table, verdicts.quarantine, f"{output}/quarantine"),
-            partial(write_table, file_report(files, verdicts), f"{output}/summary"),
-            partial(write_table, files.failures, f"{output}/failures"),
-        ]
-        return CleanRun(*run_together(manifest.sparkSession, writes))
+        refuse_bad_input(failures_among(request_outcomes(downloads, read.files), ["request_id"]))
+
+    with validate_each_file(read, schema).cached() as verdicts:
+
+        def write_records() -> DataFrame:
+            numbered = downloads.per_request(with_positions(verdicts.records, "row_no", record_no=[BODY]))
+            export = numbered.select("request_id", "record_no", *flat_fields(schema))
+            if single_file:
+                export = in_one_part(export, "request_id", "record_no").select(*schema.names)
+            return write_csv(export, f"{output}/records")
+
+        def write_quarantine() -> DataFrame:
+            return write_table(downloads.per_request(verdicts.quarantine), f"{output}/quarantine")
+
+        def write_reports() -> dict[str, DataFrame]:
+            outcomes = request_outcomes(downloads, read.files.join(verdicts.summary, BODY, "left"))
+            summary = outcomes.select("request_id", *report_columns())
+            return write_tables(output, summary=summary, failures=failures_among(outcomes, ["request_id"]))
+
+        writes = [write_records, write_quarantine, write_reports]
+        records, quarantine, reports = run_together(manifest.sparkSession, writes)
+        return CleanRun(records, quarantine, **reports)

@@ -2,65 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.employees import EMPLOYEES
 from rostermill.operators.validation import COUNTERS, Validation, validate_picked
 from rostermill.plans.tables import CleanRun, write_cleaned
 from rostermill.schema import RecordSchema
-from rostermill.sources.csv_folder import read_csv_folder
-from rostermill.sources.files import OpenedFiles, ReadOptions, open_files
-from rostermill.sources.folders import load_files
+from rostermill.sources.files import FileRows, ReadOptions
+from rostermill.sources.folders import read_folder
 
 
 class BadInputError(RuntimeError):
     """An input could not be used, and the job was asked to fail in that case."""
 
 
-def refuse_bad_input(files: OpenedFiles) -> None:
-    """Raise :class:`BadInputError`, naming one of them, if any file is unusable."""
-    bad = files.failures.first()
+def refuse_bad_input(failures: DataFrame) -> None:
+    """Raise :class:`BadInputError`, naming one of them by its first column, if there are failures."""
+    bad = failures.first()
     if bad is not None:
-        which = ", ".join(f"{key} {bad[key]}" for key in files.keys)
-        raise BadInputError(f"{which} failed at the {bad.stage} stage: {bad.error}")
+        raise BadInputError(f"{failures.columns[0]} {bad[0]} failed at the {bad.stage} stage: {bad.error}")
 
 
-def validate_each_file(files: OpenedFiles, schema: RecordSchema) -> Validation:
+def validate_each_file(read: FileRows, schema: RecordSchema) -> Validation:
     """Validate every usable file as a run of its own; files are not compared with each other."""
-    return validate_picked(files.fields(schema), schema, run=files.keys, order=["row_no"])
+    return validate_picked(read.rows, schema, run=read.keys, order=["row_no"])
 
 
-def file_report(files: OpenedFiles, validation: Validation) -> DataFrame:
-    """Each file's ``outcome``, which is ``ok`` or the stage that refused it, and its counters."""
-    usable = F.isnull("failure")
-    return files.table.join(validation.summary, list(files.keys), "left").select(
-        *files.keys,
-        F.coalesce("failure.stage", F.lit("ok")).alias("outcome"),
-        "file_format",
-        *(F.when(usable, F.coalesce(name, F.lit(0))).alias(name) for name in COUNTERS),
-    )
+def report_columns() -> list[Column]:
+    """A file's ``outcome``, which is ``ok`` or the stage that refused it, its format and its counters."""
+    counters = (F.when(F.isnull("failure"), F.coalesce(name, F.lit(0))).alias(name) for name in COUNTERS)
+    return [F.coalesce("failure.stage", F.lit("ok")).alias("outcome"), F.col("file_format"), *counters]
 
 
 def clean_together(
-    files: DataFrame,
-    keys: Sequence[str],
-    output: str,
-    schema: RecordSchema = EMPLOYEES,
-    options: ReadOptions = ReadOptions(),
-    fail_fast: bool = False,
+    read: FileRows, output: str, schema: RecordSchema = EMPLOYEES, fail_fast: bool = False
 ) -> CleanRun:
-    """Clean a table of files as one data set whose columns are matched by their mapped names.
+    """Clean files as one data set whose columns are matched by their mapped names.
 
-    Of rows that repeat, within or across files, the first by ``keys`` and ``row_no`` is kept.
+    Of rows that repeat, within or across files, the first by the files' keys and ``row_no`` is kept.
     """
-    opened = open_files(files, keys, options).requiring(schema).stored()
     if fail_fast:
-        refuse_bad_input(opened)
-    validation = validate_picked(opened.fields(schema), schema, order=[*keys, "row_no"])
-    return write_cleaned(validation.with_copies(), output, failures=opened.failures)
+        refuse_bad_input(read.failures)
+    validation = validate_picked(read.rows, schema, order=[*read.keys, "row_no"])
+    return write_cleaned(validation.with_copies(), output, failures=read.failures)
 
 
 def clean_folder(
@@ -72,13 +57,4 @@ def clean_folder(
     fail_fast: bool = False,
 ) -> CleanRun:
     """:func:`clean_together` for every file below a folder, in the order of their paths."""
-    return clean_together(load_files(spark, folder), ["path"], output, schema, options, fail_fast)
-
-
-def clean_csv_folder(
-    spark: SparkSession, folder: str, output: str, schema: RecordSchema = EMPLOYEES
-) -> CleanRun:
-    """Like :func:`clean_folder`, for CSV files too large to load whole. Rows are not numbered."""
-    rows, failures = read_csv_folder(spark, folder, schema)
-    validation = validate_picked(rows, schema, order=["path"])
-    return write_cleaned(validation.with_copies(), output, failures=failures)
+    return clean_together(read_folder(spark, folder, schema, options), output, schema, fail_fast)

@@ -12,7 +12,7 @@ from rostermill.employees import EMPLOYEES
 from rostermill.operators.lookup import lookup_stored
 from rostermill.plans.files import validate_each_file
 from rostermill.schema import RecordSchema
-from rostermill.sources.files import ReadOptions, open_files
+from rostermill.sources.files import ReadOptions, read_files
 from rostermill.storage.outputs import write_table, write_tables
 from rostermill.storage.paths import Folder
 from rostermill.storage.scratch import materialize
@@ -51,8 +51,8 @@ class FileLoader:
         if new_files is None:
             return None
         number = max(finished, default=0) + 1
-        opened = open_files(new_files, ["file_id"], self.options).requiring(self.schema).stored()
-        with validate_each_file(opened, self.schema).cached() as verdicts:
+        read = read_files(new_files, ["file_id"], self.schema, self.options)
+        with validate_each_file(read, self.schema).cached() as verdicts:
             written = write_tables(
                 self.folder, f"run={number}", records=verdicts.records, quarantine=verdicts.quarantine
             )
@@ -66,7 +66,7 @@ class FileLoader:
                 F.count_if(~F.col("clean")).alias("quarantined_rows"),
             )
         )
-        outcomes = opened.table.selectExpr(
+        outcomes = read.files.selectExpr(
             "file_id", "coalesce(failure.stage, 'ok') AS outcome", "failure.error", "failure.detail"
         )
         return WrittenRun(number, outcomes.join(counts, "file_id", "left").fillna(0))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.employees import DETAILS, EMPLOYEE, EMPLOYEES
+from rostermill.operators.dedup import latest
 from rostermill.operators.records import flat_fields
-from rostermill.storage.keyed_table import DEFAULT_SHARDS, KeyedTable
+from rostermill.storage.merged_table import MergedTable
 from rostermill.storage.outputs import write_csv_per_key
 
 _ENTRY = (*EMPLOYEE, *DETAILS, "batch_no")
@@ -17,55 +18,50 @@ _ENTRY = (*EMPLOYEE, *DETAILS, "batch_no")
 
 @dataclass(frozen=True)
 class StaffRegister:
-    """One stored row per employee, from the newest batch that has a valid record of them.
+    """One row per employee, from the newest batch that has a valid record of them.
 
-    ``row_id`` is that record's, or null for a row that the register started with. ``action`` says
-    whether the last merge to consider the row ``inserted``, ``updated`` or ``kept`` it.
+    A merge writes only its own latest records. After ``compact_after`` merges, the next one first
+    rewrites the register as a whole.
     """
 
     spark: SparkSession
     path: str
+    compact_after: int = MergedTable.compact_after
 
     @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path)
+    def table(self) -> MergedTable:
+        return MergedTable(self.spark, self.path, _winners, self.compact_after)
 
-    def start_from(self, register: DataFrame, shards: int = DEFAULT_SHARDS) -> None:
+    def start_from(self, register: DataFrame) -> None:
         """Copy an existing register, with its values as they are, unless this one has started."""
-        rows = register.selectExpr(*_ENTRY, "bigint(NULL) AS row_id", "'kept' AS action")
-        self._table.create(rows, shards)
+        self.table.create(register.selectExpr(*_ENTRY, "bigint(NULL) AS row_id"))
 
-    def merge(self, records: DataFrame, sources: DataFrame | None = None) -> None:
-        """Merge valid typed records. Their order and any repetition of a merge do not matter.
-
-        ``sources`` may name a table that lists their ``source_id`` values more cheaply.
-        """
-        touched = records if sources is None else sources
-        self._table.update(touched, lambda stored: merge_records(stored, records))
+    def merge(self, records: DataFrame) -> None:
+        """Merge valid typed records. Their order and any repetition of a merge do not matter."""
+        self.table.add(latest(records.select(*_ENTRY, "row_id"), EMPLOYEE, ["batch_no", "row_id"]))
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
+        """The current rows, with the ``row_id`` of their record, which is null for a starting row.
 
-def merge_records(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The winner for each employee among stored rows and new records, in one aggregation.
-
-    The highest ``batch_no`` wins; within a batch a starting row does, and then the highest
-    ``row_id``. Nobody is deleted.
-    """
-    candidates = stored.selectExpr(*_ENTRY, "row_id", "true AS is_stored").unionByName(
-        records.selectExpr(*_ENTRY, "row_id", "false AS is_stored")
-    )
-    rank = F.struct("batch_no", F.isnull("row_id"), "row_id", "is_stored")
-    winners = candidates.groupBy(*EMPLOYEE).agg(
-        F.max_by(F.struct(*DETAILS, "batch_no", "row_id", "is_stored"), rank).alias("winner"),
-        F.bool_or("is_stored").alias("was_listed"),
-    )
-    action = "CASE WHEN is_stored THEN 'kept' WHEN was_listed THEN 'updated' ELSE 'inserted' END"
-    return winners.select("*", "winner.*").selectExpr(*_ENTRY, "row_id", f"{action} AS action")
+        ``action`` says whether the last merge ``inserted``, ``updated`` or ``kept`` the row.
+        """
+        parts = self.table.current_parts()
+        changed = F.col("part").isin(parts[1:][-1:])
+        action = F.when(~changed, "kept").when(F.col("part") > F.col("first_part"), "updated").otherwise("inserted")
+        return self.table.read(parts).select(*_ENTRY, "row_id", action.alias("action"))
 
 
 def export_per_source(register: DataFrame, path: str) -> DataFrame:
     """Write the seven fields as CSV, one subfolder per source, and return them as read back."""
     flat = register.select("source_id", *flat_fields(EMPLOYEES))
     return write_csv_per_key(flat, path, "source_id", order=["employee_id"])
+
+
+def _winners(stored: DataFrame) -> DataFrame:
+    """The highest ``batch_no`` wins; within a batch a starting row does, and then the highest ``row_id``.
+
+    A record that is merged again loses to its first copy, so ``part`` is where a row last changed.
+    """
+    rank = F.struct("batch_no", F.isnull("row_id"), "row_id", -F.col("part"))
+    winner = F.max_by(F.struct(*DETAILS, "batch_no", "row_id", "part"), rank).alias("winner")
+    return stored.groupBy(*EMPLOYEE).agg(winner, F.min("part").alias("first_part")).select("*", "winner.*")

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rostermill.employees import EMPLOYEES
 from rostermill.operators.conform import LAYOUT, missing_columns_error, pick_fields, with_layout
 from rostermill.operators.lookup import id_range, lookup_stored
-from rostermill.operators.validation import COUNTERS, validate_picked
+from rostermill.operators.validation import COUNTERS, Validation, validate_picked
 from rostermill.schema import RecordSchema
 from rostermill.storage.outputs import write_tables
 from rostermill.storage.scratch import materialize
@@ -29,20 +29,39 @@ class SheetRun(NamedTuple):
     refused: DataFrame
 
 
-def validate_sheets(
-    sheets: DataFrame, rows: DataFrame, output: str, schema: RecordSchema = EMPLOYEES
-) -> SheetRun:
-    """Validate each sheet alone, under its own headers. A sheet that lacks a field is refused."""
-    layouts = materialize(with_layout(sheets, schema).select("sheet_id", "missing", *LAYOUT))
+class JudgedSheets(NamedTuple):
+    """The verdicts on the rows of the ``accepted`` sheets, and the sheets that were ``refused``."""
+
+    validation: Validation
+    accepted: DataFrame
+    refused: DataFrame
+
+
+def judge_sheets(
+    sheets: DataFrame, rows: DataFrame, schema: RecordSchema = EMPLOYEES, keys: Sequence[str] = ("sheet_id",)
+) -> JudgedSheets:
+    """Validate each sheet alone, under its own headers. A sheet that lacks a field is refused.
+
+    ``keys`` are the columns of a sheet that its rows take over.
+    """
+    layouts = materialize(with_layout(sheets, schema).select(*keys, "missing", *LAYOUT))
     accepted = layouts.where("size(missing) = 0").drop("missing")
     refused = layouts.where("size(missing) > 0").select(
-        "sheet_id", "missing", missing_columns_error(F.col("missing")).alias("error")
+        *keys, "missing", missing_columns_error(F.col("missing")).alias("error")
     )
     cells = rows.select("row_id", "sheet_id", "cells")
     picked = pick_fields(lookup_stored(cells, accepted, ["sheet_id"], id_range("row_id")), schema)
-    with validate_picked(picked, schema, run=["sheet_id"], order=["row_id"]).cached() as verdicts:
-        summary = accepted.select("sheet_id").join(verdicts.summary, "sheet_id", "left").fillna(0)
-        tables = SheetRun(verdicts.clean, verdicts.quarantine, summary, refused)
+    return JudgedSheets(validate_picked(picked, schema, keys, ["row_id"]), accepted.select(*keys), refused)
+
+
+def validate_sheets(
+    sheets: DataFrame, rows: DataFrame, output: str, schema: RecordSchema = EMPLOYEES
+) -> SheetRun:
+    """Write the outcome of :func:`judge_sheets`."""
+    judged = judge_sheets(sheets, rows, schema)
+    with judged.validation.cached() as verdicts:
+        summary = judged.accepted.join(verdicts.summary, "sheet_id", "left").fillna(0)
+        tables = SheetRun(verdicts.clean, verdicts.quarantine, summary, judged.refused)
         return SheetRun(**write_tables(output, **tables._asdict()))
 
 

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostermill.employees import EMPLOYEES
 from rostermill.functions.web import attachment_name
-from rostermill.plans.feeds import clean_feeds, open_feeds
-from rostermill.plans.files import file_report, validate_each_file
+from rostermill.plans.feeds import clean_feeds, feed_report
 from rostermill.queries.tables import read_table
 from rostermill.reports import hosts
 from rostermill.sources import download
@@ -23,8 +21,7 @@ def clean_employee_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """For every listed URL, where its run stopped or how many records it kept and rejected."""
-    files = open_feeds(_manifest(spark, folder), _recorded(spark, folder))
-    return file_report(files, validate_each_file(files, EMPLOYEES))
+    return feed_report(download.fetch(_manifest(spark, folder), _recorded(spark, folder)))
 
 
 def screen_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,12 +31,12 @@ def screen_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_files(spark: SparkSession, folder: str) -> DataFrame:
     """How the download of every manifest entry ends, with redirects, timeouts and retries."""
-    return download.fetch(_manifest(spark, folder), _recorded(spark, folder)).selectExpr(
+    return download.fetch(_manifest(spark, folder), _recorded(spark, folder)).requests.selectExpr(
         "request_id",
         "error IS NULL AS fetched",
         "attempts",
-        "bigint(length(payload)) AS payload_bytes",
-        "sha2(payload, 256) AS payload_sha256",
+        "payload_bytes",
+        "payload_sha256",
         "file_name",
         "error",
     )
@@ -58,7 +55,8 @@ def resolve_redirects(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """Which hosts fail, and how often a retry saves the download."""
-    return hosts.host_reliability(download.fetch(_manifest(spark, folder), _recorded(spark, folder)))
+    downloads = download.fetch(_manifest(spark, folder), _recorded(spark, folder), keep_bodies=False)
+    return hosts.host_reliability(downloads.requests)
 
 
 def approx_reply_times(spark: SparkSession, folder: str) -> DataFrame:

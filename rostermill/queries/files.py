@@ -9,7 +9,7 @@ from rostermill.employees import EMPLOYEES
 from rostermill.operators.dedup import COPIES
 from rostermill.plans.files import clean_together
 from rostermill.plans.ledger import FileLoader
-from rostermill.queries.tables import earlier_half, read_spread, read_table
+from rostermill.queries.tables import earlier_half, read_table
 from rostermill.reports.deliveries import repeated_deliveries
 from rostermill.sources import files
 from rostermill.sources.files import LATIN_1, OpenedFiles, ReadOptions, legacy_encoded, open_files
@@ -69,8 +69,8 @@ def legacy_workbook_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_legacy_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The valid records of the legacy archive, with repeats removed across its workbooks."""
-    archive = read_spread(spark, folder, "legacy_workbooks")
-    run = clean_together(archive, ["file_id"], scratch_folder(spark, "archive"))
+    archive = files.read_files(read_table(spark, folder, "legacy_workbooks"), ["file_id"], EMPLOYEES)
+    run = clean_together(archive, scratch_folder(spark, "archive"))
     return run.records.withColumnRenamed(COPIES, "copies")
 
 
@@ -81,7 +81,7 @@ def identical_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after a recovery drill: half the files load, a run stops midway, one finishes."""
-    deliveries = read_spread(spark, folder, "feed_files")
+    deliveries = read_table(spark, folder, "feed_files")
     loader = FileLoader(spark, scratch_folder(spark, "ingest"))
     loader.load(deliveries.where(earlier_half(deliveries)))
     loader.write_records(deliveries)
@@ -92,7 +92,7 @@ def resume_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def _open(
     spark: SparkSession, folder: str, formats: tuple[str, ...] = FORMATS, table: str = "feed_files"
 ) -> OpenedFiles:
-    return open_files(read_spread(spark, folder, table), ["file_id"], ReadOptions(formats=formats))
+    return open_files(read_table(spark, folder, table), ["file_id"], ReadOptions(formats=formats))
 
 
 def _refusals(spark: SparkSession) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermill.learning import anomalies, column_mapping, record_matching
-from rostermill.queries.tables import read_spread, read_table, staged_batches
+from rostermill.queries.tables import read_table, staged_batches
 from rostermill.reports import layouts
 from rostermill.storage.scratch import scratch_folder
 
@@ -14,7 +14,7 @@ def learn_column_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """The field that each sheet's column holds, judged from its values."""
     return column_mapping.train_and_predict(
         read_table(spark, folder, "sheet_headers"),
-        read_spread(spark, folder, "sheet_rows"),
+        read_table(spark, folder, "sheet_rows"),
         read_table(spark, folder, "column_labels"),
         scratch_folder(spark, "column-model"),
     ).predictions

@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.employees import BATCH, EMPLOYEES, FIELDS
 from rostermill.operators.checks import error_text, is_valid
+from rostermill.operators.records import readable_fields
+from rostermill.operators.validation import validate
+from rostermill.plans import consolidation
 from rostermill.plans.gate import gate_batches
 from rostermill.plans.register import StaffRegister, export_per_source
 from rostermill.plans.repair import EXPORT_ARTEFACTS, recover
+from rostermill.plans.revalidation import MOVED, StoredSplit
 from rostermill.plans.rosters import PublishedRosters
 from rostermill.plans.tables import clean_batches, clean_table, validate_batches, write_split
-from rostermill.queries.tables import TEXT_COLUMNS, earlier_half, read_spread, read_table, staged_rows
+from rostermill.queries.tables import TEXT_COLUMNS, earlier_half, read_table, staged_rows
+from rostermill.rules import email_allowing
+from rostermill.sources.download import fetch
+from rostermill.sources.recorded_http import RecordedReplies
 from rostermill.storage import outputs
 from rostermill.storage.scratch import materialize, scratch_folder
 
+# The employee rules after a revision: emails may hold apostrophes, and hire dates must be plausible.
+REVISED_EMPLOYEES = EMPLOYEES.with_field("email", rules=[email_allowing("'")]).with_field(
+    "hire_date", date_range=(date(1950, 1, 1), date(2025, 12, 31))
+)
+
 
 def clean_staged_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The staged records that are fit to load: stripped, de-duplicated, valid and typed."""
@@ -25,10 +40,33 @@ def clean_staged_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The same for rows that arrive with float IDs, timestamps and alias column names."""
-    rows, output = read_spread(spark, folder, "typed_rows"), scratch_folder(spark, "typed")
+    rows, output = read_table(spark, folder, "typed_rows"), scratch_folder(spark, "typed")
     return clean_table(rows, output, EMPLOYEES, run=["source_id"], order=["row_id"]).records
 
 
+def typed_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected typed row with its messages, and with floats and timestamps made readable."""
+    judged = validate(read_table(spark, folder, "typed_rows"), EMPLOYEES, run=["source_id"], order=["row_id"])
+    extras = [name for name in judged.data_columns if name not in FIELDS]
+    return judged.rows.where(~is_valid()).select(
+        *judged.labels, *readable_fields(judged.rows, EMPLOYEES), *extras, error_text().alias("errors")
+    )
+
+
+def consolidate_staff_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee's newest record from any of the six delivery routes, with where it came from."""
+    table = partial(read_table, spark, folder)
+    routes = [
+        lambda: consolidation.staged_route(table("employee_rows")),
+        lambda: consolidation.url_route(fetch(table("feed_urls"), RecordedReplies(table("http_replies")))),
+        lambda: consolidation.file_route("file", table("feed_files")),
+        lambda: consolidation.file_route("workbook", table("legacy_workbooks")),
+        lambda: consolidation.sheet_route(table("sheet_headers"), table("sheet_rows")),
+        lambda: consolidation.typed_route(table("typed_rows")),
+    ]
+    return consolidation.consolidate(outputs.run_together(spark, routes), scratch_folder(spark, "staff")).records
+
+
 def split_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The stored quarantine: each rejected row with its position in its batch and its messages."""
     batches = validate_batches(staged_rows(spark, folder))
@@ -36,6 +74,24 @@ def split_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.select("row_id", *BATCH, "row_index", *TEXT_COLUMNS, error_text().alias("errors"))
 
 
+def revalidate_stored_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each stored row belongs once the rules become ``REVISED_EMPLOYEES``, and whether it moved."""
+    stored = StoredSplit(spark, scratch_folder(spark, "revalidated"))
+    stored.write(validate_batches(staged_rows(spark, folder)))
+    stored.revalidate(REVISED_EMPLOYEES)
+    clean, quarantine = (
+        stored.read(name).select(
+            "row_id",
+            *BATCH,
+            F.lit(name).alias("destination"),
+            F.col(MOVED).alias("moved"),
+            error_text().alias("errors"),
+        )
+        for name in ("clean", "quarantine")
+    )
+    return clean.union(quarantine)
+
+
 def repair_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Each quarantined row after undoing export artefacts, and whether that recovered it."""
     batches = validate_batches(staged_rows(spark, folder))
@@ -63,10 +119,9 @@ def publish_latest_rosters(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_staff_register(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the staff register after merging in all valid records, with what happened to each."""
-    rows = staged_rows(spark, folder)
     register = StaffRegister(spark, scratch_folder(spark, "register"))
     register.start_from(read_table(spark, folder, "staff_register"))
-    register.merge(validate_batches(rows).records, sources=rows)
+    register.merge(validate_batches(staged_rows(spark, folder)).records)
     return register.read().drop("row_id")
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rostermill.employees import BATCH
 from rostermill.queries.tables import TEXT_COLUMNS, read_table, staged_batches, staged_rows
-from rostermill.reports import profiles, quality
+from rostermill.reports import deliveries, profiles, quality
 from rostermill.storage.outputs import write_table
 from rostermill.storage.scratch import scratch_folder
 
@@ -76,3 +77,10 @@ def ambiguous_dates(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Whether and when senders corrected the records that were rejected."""
     return quality.quarantine_resolution(staged_batches(spark, folder))
+
+
+def overdue_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sources have stopped delivering, judged by how often each usually does."""
+    batches = staged_rows(spark, folder).groupBy(*BATCH).agg(F.min("received_at").alias("received_at"))
+    others = [read_table(spark, folder, name) for name in ("feed_files", "legacy_workbooks", "sheet_headers")]
+    return deliveries.overdue_sources(read_table(spark, folder, "feed_sources"), [batches, *others])

@@ -14,7 +14,7 @@ from rostermill.operators.ordering import with_positions
 from rostermill.operators.records import build_failures, build_records
 from rostermill.operators.validation import validate_each
 from rostermill.plans.tables import judge_rows, validate_batches
-from rostermill.queries.tables import TEXT_COLUMNS, read_spread, staged_rows
+from rostermill.queries.tables import TEXT_COLUMNS, read_table, staged_rows
 from rostermill.rules import POSITIVE_INT, matches
 from rostermill.schema import Field, Kind, RecordSchema
 from rostermill.storage.scratch import materialize
@@ -38,7 +38,7 @@ def strip_strings(spark: SparkSession, folder: str) -> DataFrame:
 def canonical_text(spark: SparkSession, folder: str) -> DataFrame:
     """Typed cells as clean text, so that IDs and phone numbers stored as floats lose their '.0'."""
     names = ("emp_id", "user_id", "first_name", "last_name", "email_address", "title", "telephone")
-    rows = strip_cells(read_spread(spark, folder, "typed_rows"))
+    rows = strip_cells(read_table(spark, folder, "typed_rows"))
     texts = (cells.canonical_text(F.col(n), rows.schema[n].dataType).alias(n) for n in names)
     return rows.select("row_id", *texts)
 
@@ -92,7 +92,7 @@ def annotate_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every order under the ``ORDERS`` schema, as an instance of declaring one."""
-    judged = validate_each(read_spread(spark, folder, "orders"), ORDERS)
+    judged = validate_each(read_table(spark, folder, "orders"), ORDERS)
     return judged.rows.select("order_id", is_valid().alias("is_valid"), error_text().alias("errors"))
 
 

@@ -10,7 +10,7 @@ from rostermill.operators.checks import error_text, is_valid
 from rostermill.operators.conform import with_layout
 from rostermill.operators.dedup import COPIES
 from rostermill.plans.sheets import reprocess_refused, sheet_report, validate_sheets
-from rostermill.queries.tables import read_spread, read_table
+from rostermill.queries.tables import read_table
 from rostermill.reports import layouts
 from rostermill.storage.scratch import scratch_folder
 
@@ -71,18 +71,18 @@ def reprocess_refused_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries in which a source added, dropped, renamed or reordered columns."""
-    return layouts.header_drift(read_spread(spark, folder, "sheet_headers"))
+    return layouts.header_drift(read_table(spark, folder, "sheet_headers"))
 
 
 def unmapped_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The headers that map to no field, with the rows they may be blocking, to choose aliases."""
-    sheets = read_spread(spark, folder, "sheet_headers")
+    sheets = read_table(spark, folder, "sheet_headers")
     return layouts.unmapped_headers(sheets, read_table(spark, folder, "sheet_rows"))
 
 
 def _layouts(spark: SparkSession, folder: str) -> DataFrame:
-    return with_layout(read_spread(spark, folder, "sheet_headers"), EMPLOYEES)
+    return with_layout(read_table(spark, folder, "sheet_headers"), EMPLOYEES)
 
 
 def _sheets_and_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_spread(spark, folder, "sheet_headers"), read_spread(spark, folder, "sheet_rows")
+    return read_table(spark, folder, "sheet_headers"), read_table(spark, folder, "sheet_rows")

@@ -1,15 +1,7 @@
--- uses: canonical_text
-WITH comparable AS (
-    SELECT row_id, source_id, hired, birth_date, is_active, weekly_hours,
-           if(isnan(emp_id), NULL, emp_id) AS emp_id, if(isnan(telephone), NULL, telephone) AS telephone,
-           regexp_replace(COLUMNS('user_id|name|email|title'), '{padding}', '', 'g')
-    FROM typed_rows
-), survivors AS (
-    SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM comparable GROUP BY ALL
-)
+-- uses: canonical_text, typed_survivors
 SELECT row_id, source_id, emp_id AS employee_id, first_name, last_name, email_address AS email,
        title AS job_title, telephone AS phone_number, hired::DATE AS hire_date
-FROM (SELECT row_id, source_id, hired FROM survivors) JOIN canonical_text USING (row_id)
+FROM (SELECT row_id, source_id, hired FROM typed_survivors) JOIN canonical_text USING (row_id)
 WHERE regexp_full_match(emp_id, '[1-9][0-9]*')
   AND first_name IS NOT NULL AND last_name IS NOT NULL AND title IS NOT NULL AND hired IS NOT NULL
   AND regexp_full_match(regexp_replace(email_address, '[\x{130}\x{131}\x{17f}\x{212a}]', 'a', 'g'),

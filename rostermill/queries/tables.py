@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from rostermill.employees import FIELDS
 from rostermill.operators.validation import Validation
 from rostermill.plans.tables import validate_batches
-from rostermill.session import task_count
-from rostermill.storage.paths import Folder
+from rostermill.sources.payloads import read_payloads
 
 # The text columns of a staged row: the seven fields and two extras.
 TEXT_COLUMNS = (*FIELDS, "user_id", "sex")
@@ -44,32 +43,17 @@ SCHEMAS = {
     "match_labels": "left_row_id bigint, right_row_id bigint, same_person boolean, held_out boolean",
 }
 
-# Below the first size a file is not worth sharing out. The second is the least that Spark gives a task.
-_TINY_FILE_BYTES = 200 << 10
-_SPLIT_BYTES = 4 << 20
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table under its declared schema, which saves a job to infer it."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{folder}/{name}.parquet")
-
-
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table for work that is heavy per row, shuffled first only if few tasks could scan it.
-
-    That is the case for a lone file with few row groups, each of which only one task can read.
-    """
-    table, tasks = read_table(spark, folder, name), task_count(spark)
-    tables, file_name = Folder(spark, folder), f"{name}.parquet"
-    size = tables.file_bytes(file_name)
-    if size > _TINY_FILE_BYTES and min(tables.row_groups(file_name), size / _SPLIT_BYTES) < tasks / 2:
-        return table.repartition(tasks, table.columns[0])
-    return table
+    path, schema = f"{folder}/{name}.parquet", SCHEMAS.get(name)
+    if schema and "binary" in schema:
+        return read_payloads(spark, path, schema)
+    return spark.read.load(path, "parquet", schema)
 
 
 def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_spread(spark, folder, "employee_rows")
+    return read_table(spark, folder, "employee_rows")
 
 
 def staged_batches(spark: SparkSession, folder: str) -> Validation:

@@ -1,7 +1,10 @@
-"""Deliveries that need not be loaded again."""
+"""Deliveries that need not be loaded again, and those that fail to come."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +41,38 @@ def repeated_deliveries(files: DataFrame) -> DataFrame:
             "source_id = original.source_id AS same_source",
         )
     )
+
+
+def overdue_sources(sources: DataFrame, deliveries: Iterable[DataFrame], patience: float = 2) -> DataFrame:
+    """Each source's delivery habit, and whether it has been silent for over ``patience`` usual gaps.
+
+    ``deliveries`` have a ``source_id`` and a ``received_at``; those of one day count as one. Today is
+    the last day on which anyone delivered, and the usual gap is the median one. The ``status`` of a
+    source with too few days to tell is ``never`` or ``once``.
+    """
+    dated = (table.selectExpr("source_id", "unix_date(date(received_at)) AS day") for table in deliveries)
+    # However much a source delivers, it has at most one entry for each day of the calendar.
+    habits = materialize(
+        reduce(DataFrame.union, dated).groupBy("source_id").agg(F.expr("sort_array(collect_set(day)) AS days"))
+    )
+    today = F.lit(habits.agg(F.max(F.array_max("days"))).first()[0]).cast("int")
+    gaps = "sort_array(transform(slice(days, 2, size(days)), (day, at) -> day - days[at]))"
+    median = "(get(gaps, int((size(gaps) - 1) div 2)) + get(gaps, int(size(gaps) div 2))) / 2"
+    status = (
+        F.when(F.col("delivery_days") == 0, "never")
+        .when(F.col("delivery_days") == 1, "once")
+        .when(F.col("silent_days") > patience * F.col("usual_gap_days"), "overdue")
+        .otherwise("on_time")
+    )
+    return (
+        sources.select("source_id")
+        .join(habits.withColumn("gaps", F.expr(gaps)), "source_id", "left")
+        .select(
+            "source_id",
+            F.expr("bigint(nvl2(days, size(days), 0)) AS delivery_days"),
+            F.date_from_unix_date(F.array_max("days")).alias("last_day"),
+            (today - F.array_max("days")).alias("silent_days"),
+            F.expr(median).alias("usual_gap_days"),
+        )
+        .withColumn("status", status)
+    )

@@ -20,7 +20,7 @@ def host_reliability(downloads: DataFrame) -> DataFrame:
             F.expr("count_if(error IS NULL AND attempts > 1) AS after_retry"),
             F.expr("count(error) AS failed"),
             F.expr("sum(attempts) AS attempts"),
-            F.expr("coalesce(sum(length(payload)), 0) AS bytes_fetched"),
+            F.expr("coalesce(sum(payload_bytes), 0) AS bytes_fetched"),
         )
     )
 

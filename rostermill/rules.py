@@ -50,8 +50,14 @@ def _for_unicode(pattern: str) -> str:
     return f"{common}|{spelled_out(ascii_letters + _CASE_VARIANTS, _ALL_DIGITS, WHITESPACE)}"
 
 
+def email_allowing(characters: str) -> Rule:
+    """The email rule, with these further characters allowed before the at sign."""
+    added = "".join(f"\\x{{{ord(character):X}}}" for character in characters)
+    return matches(_for_unicode(_EMAIL_PATTERN.replace("[", f"[{added}", 1)), "email")
+
+
 POSITIVE_INT = matches(_POSITIVE_INT_PATTERN, "positive_int", "must be a positive integer, got")
-EMAIL = matches(_for_unicode(_EMAIL_PATTERN), "email")
+EMAIL = email_allowing("")
 PHONE = matches(_for_unicode(_PHONE_PATTERN), "phone")
 
 BUILT_IN_RULES = {rule.name: rule for rule in (POSITIVE_INT, EMAIL, PHONE)}

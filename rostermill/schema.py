@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
+from datetime import date
 from enum import Enum
 from typing import Any
 
@@ -23,7 +24,8 @@ class Field:
     """One column that a table must have.
 
     ``name`` and ``aliases`` are written as normalised headers: lower case, with single
-    underscores. ``required`` is about the value; the column itself must always exist.
+    underscores. ``required`` is about the value; the column itself must always exist. A date
+    outside ``date_range``, whose two ends are included, counts as no valid date.
     """
 
     name: str
@@ -31,6 +33,7 @@ class Field:
     required: bool = True
     rules: tuple[Rule, ...] = ()
     kind: Kind = Kind.TEXT
+    date_range: tuple[date, date] | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "aliases", tuple(self.aliases))
@@ -68,11 +71,20 @@ class RecordSchema:
             )
         )
 
+    def with_field(self, name: str, **changes: Any) -> RecordSchema:
+        """A copy in which one field is declared differently, say with other ``rules``."""
+        if name not in self.names:
+            raise ValueError(f"There is no field {name!r}.")
+        return RecordSchema(
+            tuple(replace(field, **changes) if field.name == name else field for field in self.fields)
+        )
+
     @classmethod
     def from_config(cls, fields: Iterable[Mapping[str, Any]]) -> RecordSchema:
         """Build a schema from plain data, such as a parsed JSON list.
 
-        Each entry has a ``name`` and optionally ``aliases``, ``required``, ``kind`` and ``rules``.
+        Each entry has a ``name`` and optionally ``aliases``, ``required``, ``kind``, ``rules`` and
+        a ``date_range`` of two ISO dates.
         """
         return cls(
             tuple(
@@ -82,6 +94,7 @@ class RecordSchema:
                     required=entry.get("required", True),
                     rules=tuple(rule_from_config(rule) for rule in entry.get("rules", ())),
                     kind=Kind(entry.get("kind", "text")),
+                    date_range=tuple(map(date.fromisoformat, entry.get("date_range", ()))) or None,
                 )
                 for entry in fields
             )

@@ -27,9 +27,9 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """One task per core, for work that is slow per row, where sizing by bytes gives too few."""
-    return spark.sparkContext.defaultParallelism
+def task_count(spark: SparkSession, work: int = 0, per_task: int = 1) -> int:
+    """Enough tasks for an amount of work that the size of its rows does not show; at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, -(-work // per_task))
 
 
 def partition_count(spark: SparkSession, per_core: int = 1) -> int:

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.functions.web import attachment_name, is_fetchable, scheme_error
-from rostermill.session import task_count
+from rostermill.functions.web import is_fetchable, scheme_error
+from rostermill.operators.lookup import fan_out, id_range, lookup_stored
+from rostermill.schema import RecordSchema
+from rostermill.sources.files import FileRows, ReadOptions
+from rostermill.storage.scratch import materialize
+
+BODY = "body_id"
+
+# Reads the stored bodies as files, with ``body_id`` as their key.
+BodyReader = Callable[[RecordSchema, ReadOptions], FileRows]
 
 
 @dataclass(frozen=True)
@@ -29,15 +38,37 @@ class RetryPolicy:
         return 1 + self.retries
 
 
+class Fetched(NamedTuple):
+    """What a transport did. The stored ``outcomes`` have one row per ``url``, and no payloads.
+
+    They count the ``attempts``, and the ``requests`` and ``authenticated_requests`` of the last one.
+    That ended with a ``last_error``, or else with a ``body_id``, its decoded ``payload_bytes`` and
+    ``payload_sha256``, and the reply's ``file_name`` and ``content_encoding``.
+    """
+
+    outcomes: DataFrame
+    read: BodyReader
+
+
 class Transport(Protocol):
     """Where replies come from."""
 
-    def download(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        """Fetch each distinct ``url`` once, and keep the payloads in the shared scratch area.
+    def download(self, urls: DataFrame, policy: RetryPolicy, keep_bodies: bool) -> Fetched:
+        """Fetch each of the distinct values of ``url`` now. Bodies go to the shared scratch area."""
+
+
+@dataclass(frozen=True)
+class Downloads:
+    """The manifest's ``requests`` with their outcomes, and a way to ``read`` each distinct body once."""
+
+    requests: DataFrame
+    read: BodyReader
 
-        Adds to each ``request_id`` the ``attempts`` made, and how the last one ended: with a
-        ``payload`` and ``content_disposition``, or else with a non-null ``last_error``.
-        """
+    def per_request(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Copy the rows of each body to its requests, with their ``request_id`` and other columns."""
+        asking = self.requests.where(F.isnotnull(BODY)).select(BODY, "request_id", *columns)
+        own = [name for name in rows.columns if name != BODY]
+        return fan_out(rows, asking, BODY, id_range("row_no")).select("request_id", *columns, *own)
 
 
 def screen_urls(manifest: DataFrame) -> DataFrame:
@@ -46,22 +77,22 @@ def screen_urls(manifest: DataFrame) -> DataFrame:
     return manifest.withColumns({"fetchable": is_fetchable(url), "error": scheme_error(url)})
 
 
-def fetch(manifest: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+def fetch(
+    manifest: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy(), keep_bodies: bool = True
+) -> Downloads:
     """Download the ``url`` of each ``request_id`` now. A URL that is listed again is fetched once.
 
-    Adds ``attempts`` and either ``payload`` and ``file_name``, or ``error``. The payloads are kept
-    in the shared scratch area, so neither later steps nor lost executors cause new requests.
+    Each request gets the columns of :class:`Fetched`, with an ``error`` for ``last_error``. Bodies are
+    kept once each, so neither later steps nor lost executors cause new requests. A report that needs
+    only their sizes can do without ``keep_bodies``; it then has no digests and nothing to read.
     """
-    url, fetched = F.col("url"), F.isnull("last_error")
-    gave_up = "Failed to download file from '%s' after %d attempt(s). Last error: %s"
-    # A short manifest row becomes a whole file, so its size says nothing about the tasks it needs.
-    requests = manifest.where(is_fetchable(url)).repartition(task_count(manifest.sparkSession), "request_id")
-    tried = transport.download(requests, policy).select(
-        *manifest.columns,
-        "attempts",
-        F.when(fetched, F.coalesce("payload", F.lit(b""))).alias("payload"),
-        F.when(fetched, attachment_name("content_disposition")).alias("file_name"),
-        F.when(~fetched, F.format_string(gave_up, url, "attempts", "last_error")).alias("error"),
+    url = F.col("url")
+    fetched = transport.download(manifest.where(is_fetchable(url)).select("url").distinct(), policy, keep_bodies)
+    message = "Failed to download file from '%s' after %d attempt(s). Last error: %s"
+    gave_up = F.when(F.isnotnull("last_error"), F.format_string(message, url, "attempts", "last_error"))
+    counts = {name: F.zeroifnull(name) for name in ("attempts", "requests", "authenticated_requests")}
+    listed = manifest.drop(*(name for name in fetched.outcomes.columns if name != "url"))
+    requests = lookup_stored(listed, fetched.outcomes, ["url"], id_range("request_id"), "left").withColumns(
+        counts | {"error": F.coalesce(scheme_error(url), gave_up)}
     )
-    refused = screen_urls(manifest).where("NOT fetchable").drop("fetchable").withColumn("attempts", F.lit(0))
-    return tried.unionByName(refused, allowMissingColumns=True)
+    return Downloads(materialize(requests.drop("last_error")), fetched.read)

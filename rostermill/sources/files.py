@@ -1,7 +1,8 @@
 """Read a table of files, whatever their formats and headers, in one pass.
 
 The input has one row per file, with ``file_name``, ``payload`` and any columns that identify it.
-A file that cannot be used never fails the job: it keeps its row, with the reason.
+Every file becomes one or more *parts*: CSV texts of whole records that each start with its header.
+A file that cannot be used never fails the job: it keeps a row, with the reason.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ from rostermill.operators.conform import LAYOUT, missing_columns_error, pick_fie
 from rostermill.schema import RecordSchema
 from rostermill.sources import csv_text
 from rostermill.sources.formats import CSV, FORMATS, detect_format, has_zero_byte, is_utf8
-from rostermill.sources.workbooks import first_tab_as_csv
+from rostermill.sources.workbooks import unpack_workbooks
 from rostermill.storage.outputs import write_table
 from rostermill.storage.scratch import materialize
 
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
 
+# Why a CSV file cannot be read.
+NOT_UTF8 = "the text is not valid UTF-8"
+UNCLOSED_QUOTE = "a quoted field is never closed"
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -31,34 +36,60 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 class ReadOptions:
     """How to read files. Files detected as a format outside ``formats`` are left out.
 
-    ``null_words`` can be shortened for data in which, say, ``NA`` is a real surname.
+    ``null_words`` can be shortened for data in which, say, ``NA`` is a real surname. ``part_bytes``
+    is about the size of the parts of workbooks and of files on disk, and changes no result.
     """
 
     encoding: str = UTF_8
     null_words: tuple[str, ...] = csv_text.NULL_WORDS
     formats: tuple[str, ...] = FORMATS
+    part_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:
         if self.encoding not in (UTF_8, LATIN_1):
             raise ValueError(f"The encoding must be {UTF_8} or {LATIN_1}, not {self.encoding}.")
+        if self.part_bytes < 8:
+            raise ValueError("A part must hold at least the eight bytes that tell a file's format.")
+
+
+@dataclass(frozen=True)
+class FileRows:
+    """What a set of files holds under a schema.
+
+    ``files`` has one row per file: its ``keys``, ``file_format`` and ``failure``. ``rows`` has one
+    per data row of the usable files: the keys, ``row_no``, the fields and ``extras``.
+    """
+
+    files: DataFrame
+    rows: DataFrame
+    keys: tuple[str, ...]
+
+    @property
+    def failures(self) -> DataFrame:
+        return failures_among(self.files, self.keys)
 
 
 @dataclass(frozen=True)
 class OpenedFiles:
     """Files that were decoded and checked, with lazy views of their content.
 
-    ``table`` has one row per file: its ``keys``, ``file_format``, ``headers``, ``text`` and
-    ``failure``, which is null for a usable file.
+    ``table`` has one row per part: its file's ``keys``, ``file_format``, ``headers`` and ``failure``,
+    which is null for a usable file, and its own ``part_no``, ``first_row`` and ``text``. Unless the
+    parts are ``spread`` over the tasks already, large ones are shared out before they are split up.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
     options: ReadOptions
+    spread: bool = False
+
+    @property
+    def files(self) -> DataFrame:
+        return self.table.where("part_no = 0").select(*self.keys, "file_format", "failure")
 
     @property
     def failures(self) -> DataFrame:
-        """The unusable files, with the first ``stage`` that refused each, ``error`` and ``detail``."""
-        return self.table.where("failure IS NOT NULL").select(*self.keys, "failure.*")
+        return failures_among(self.files, self.keys)
 
     def requiring(self, schema: RecordSchema) -> OpenedFiles:
         """Map each file's headers onto the schema, and refuse the files that lack a field."""
@@ -89,6 +120,10 @@ class OpenedFiles:
         """After :meth:`requiring`, one row per data row: ``row_no``, the fields and ``extras``."""
         return pick_fields(self._rows(LAYOUT), schema)
 
+    def contents(self, schema: RecordSchema) -> FileRows:
+        """After :meth:`requiring`, the files together with their :meth:`fields`."""
+        return FileRows(self.files, self.fields(schema), self.keys)
+
     def ragged_records(self) -> DataFrame:
         """The records whose number of fields is not their header's, even in files refused for it."""
         closed = compute_once(self.table, "closed", csv_text.quotes_close(F.col("text")))
@@ -101,17 +136,17 @@ class OpenedFiles:
         records = self._records(self.table.where("failure IS NULL"), carry)
         return compute_once(records, "cells", _cells(tuple(self.options.null_words))).drop("record")
 
-    def _records(self, files: DataFrame, carry: Sequence[str]) -> DataFrame:
-        """Number the data records. A large file is shared out among tasks block by block."""
+    def _records(self, parts: DataFrame, carry: Sequence[str]) -> DataFrame:
+        """Number the data records, block by block."""
         block = F.posexplode(csv_text.blocks(F.col("text"))).alias("block_no", "block")
         record = F.posexplode(csv_text.records(F.col("block"))).alias("in_block", "record")
-        row_no = f"bigint(block_no) * {csv_text.RECORDS_PER_BLOCK} + in_block - 1 AS row_no"
+        row_no = f"first_row + bigint(block_no) * {csv_text.RECORDS_PER_BLOCK} + in_block - 1 AS row_no"
+        blocks = parts.select(*self.keys, *carry, "first_row", block)
         return (
-            files.select(*self.keys, *carry, block)
-            .hint("rebalance", *self.keys, "block_no")
+            (blocks if self.spread else blocks.hint("rebalance", *self.keys, "first_row", "block_no"))
             .select("*", record)
+            .where("block_no > 0 OR in_block > 0")
             .selectExpr(*self.keys, row_no, *carry, "record")
-            .where("row_no >= 0")
         )
 
 
@@ -121,6 +156,11 @@ def failure(stage: str, error: Column, detail: Column | None = None) -> Column:
     return F.struct(F.lit(stage).alias("stage"), error.alias("error"), detail.alias("detail"))
 
 
+def failures_among(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The unusable files, with the first ``stage`` that refused each, ``error`` and ``detail``."""
+    return files.where("failure IS NOT NULL").select(*keys, "failure.*")
+
+
 def detect_formats(files: DataFrame) -> DataFrame:
     """Add each file's ``file_format``, or the ``error`` that says why it has none."""
     return compute_once(files, "_detected", _detected()).select(*files.columns, "_detected.*")
@@ -131,60 +171,70 @@ def legacy_encoded(files: DataFrame) -> DataFrame:
     return files.where(~is_utf8(F.col("payload")) & ~has_zero_byte(F.col("payload")))
 
 
+def read_files(
+    files: DataFrame, keys: Sequence[str], schema: RecordSchema, options: ReadOptions = ReadOptions()
+) -> FileRows:
+    """Decode and check every file now, and give the rows of those that have all the schema's fields."""
+    return open_files(files, keys, options).requiring(schema).stored().contents(schema)
+
+
 def open_files(
     files: DataFrame, keys: Sequence[str], options: ReadOptions = ReadOptions()
 ) -> OpenedFiles:
-    """Detect, decode and check every file. A ``failure`` that a file already has is kept."""
-    detected = detect_formats(files)
-    if set(options.formats) != set(FORMATS):
-        detected = detected.where(F.isnull("file_format") | F.col("file_format").isin(*options.formats))
-    content = _content(options.encoding, only_csv=set(options.formats) == {CSV})
-    decoded = compute_once(detected, "content", content)
-    headed = compute_once(decoded, "headers", _headers())
-    earlier = ["failure"] if "failure" in files.columns else []
-    judged = compute_once(headed, "verdict", F.coalesce(*earlier, _failure()))
-    table = judged.selectExpr(*keys, "file_format", "headers", "content.text", "verdict AS failure")
-    return OpenedFiles(table, tuple(keys), options)
+    """Detect, decode and check every file."""
+    whole = ("0 AS part_no", "0L AS first_row", "string(NULL) AS problem")
+    detected = in_formats(detect_formats(files), options)
+    parts = detected.selectExpr(*keys, "file_format", "error", "payload", *whole)
+    if set(options.formats) != {CSV}:
+        parts = unpack_workbooks(parts, options.part_bytes)
+    return open_parts(parts, keys, options)
 
 
-@cache
-def _detected() -> Column:
-    return detect_format(F.col("payload"), F.col("file_name"))
+def in_formats(detected: DataFrame, options: ReadOptions) -> DataFrame:
+    """Leave out the files that have a ``file_format`` which is not asked for."""
+    return detected.where(F.isnull("file_format") | F.col("file_format").isin(*options.formats))
+
+
+def open_parts(parts: DataFrame, keys: Sequence[str], options: ReadOptions) -> OpenedFiles:
+    """Check each part's ``payload``, unless a detection ``error`` or a parsing ``problem`` is known."""
+    decoded = compute_once(parts, "text", decoded_payload(options.encoding))
+    judged = compute_once(compute_once(decoded, "headers", _headers()), "failure", _failure())
+    table = judged.select(*keys, "part_no", "first_row", "file_format", "headers", "text", "failure")
+    return OpenedFiles(table, tuple(keys), options)
 
 
 @cache
-def _content(encoding: str, only_csv: bool) -> Column:
-    """A struct of the file's CSV ``text``, or the ``problem`` that keeps it from having one."""
+def decoded_payload(encoding: str) -> Column:
+    """The text of a part, or null if it has none. The parts of workbooks are always UTF-8."""
     payload, file_format = F.col("payload"), F.col("file_format")
+    text = payload.cast("string")
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    as_utf8 = F.when(file_format.isNotNull() & is_utf8(payload), unmarked)
+    if encoding == UTF_8:
+        return as_utf8
+    return F.when(file_format == CSV, F.decode(payload, encoding)).otherwise(as_utf8)
 
-    def content(text: Column | None, problem: str | None = None) -> Column:
-        return F.struct(F.lit(text).alias("text"), F.lit(problem).cast("string").alias("problem"))
 
-    if encoding == UTF_8:
-        text = payload.cast("string")
-        unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-        decoded = F.when(is_utf8(payload), content(unmarked)).otherwise(
-            content(None, "the text is not valid UTF-8")
-        )
-    else:
-        decoded = content(F.decode(payload, encoding))
-    unpacked = None if only_csv else first_tab_as_csv(file_format, payload)
-    return F.when(file_format == CSV, decoded).otherwise(unpacked)
+@cache
+def _detected() -> Column:
+    payload = F.col("payload")
+    return detect_format(payload, F.col("file_name"), has_zero_byte(payload), is_utf8(payload))
 
 
 @cache
 def _headers() -> Column:
-    header = csv_text.first_record(F.col("content.text"))
+    header = csv_text.first_record(F.col("text"))
     return F.flatten(F.transform(F.filter(F.array(header), lambda h: h != ""), csv_text.fields))
 
 
 @cache
 def _failure() -> Column:
-    text, width = F.col("content.text"), F.size("headers")
+    text, width = F.col("text"), F.size("headers")
     problem = (
-        F.when(text.isNull() | (F.col("file_format") != CSV), F.col("content.problem"))
+        F.when(F.isnotnull("problem") | (F.col("file_format") != CSV), F.col("problem"))
+        .when(text.isNull(), NOT_UTF8)
         .when((width > 0) & csv_text.fits_width(text, width), None)
-        .when(~csv_text.quotes_close(text), "a quoted field is never closed")
+        .when(~csv_text.quotes_close(text), UNCLOSED_QUOTE)
         .when(width == 0, "there is no header")
         .otherwise("a record has more fields than the header")
     )

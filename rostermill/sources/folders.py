@@ -1,102 +1,94 @@
-"""List and load the files of a drop folder, on the executors.
+"""Read the CSV and Excel files of a folder, whatever their sizes, names and headers.
 
-Spark's own file sources silently pass over empty files and names that start with an underscore or
-a dot. A drop folder must account for every file, so it is read through Arrow's file systems.
+Spark's CSV reader would apply one file's header to all of them, cut off overlong records, and give
+a file with quoted line breaks to a single task. Here every CSV file is cut into parts. One parallel
+pass checks the parts and counts their rows, and another reads those of the usable files. Only the
+parts' positions and verdicts are shuffled or stored, never their text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from rostermill.schema import RecordSchema
 from rostermill.session import task_count
-from rostermill.sources.files import failure
-from rostermill.storage.paths import Folder
+from rostermill.sources import csv_text
+from rostermill.sources.files import FileRows, OpenedFiles, ReadOptions, decoded_payload, in_formats, open_parts
+from rostermill.sources.listing import list_files
+from rostermill.sources.payloads import payload_batches
+from rostermill.sources.ranges import cut_into_parts
+from rostermill.sources.workbooks import WORKBOOK_FORMATS, unpack_workbooks
+from rostermill.storage.paths import Folder, RangeReader
+from rostermill.storage.scratch import materialize
 
-# A payload is one Spark value, and is held about twice while it is decoded.
-MAX_PAYLOAD_BYTES = 1 << 30
+# What a task reads, and what opening a file counts as.
+_TASK_BYTES, _OPEN_BYTES = 64 << 20, 128 << 10
 
-_ENTRIES = pa.schema([("path", pa.string()), ("size", pa.int64()), ("is_folder", pa.bool_())])
-_LOADED = pa.schema([("path", pa.string()), ("payload", pa.binary()), ("problem", pa.string())])
-_FLUSH_BYTES = 16 * 1024 * 1024
+_PLACE = ("path", "header_bytes", "start", "stop")
 
 
-def file_system(uri: str) -> tuple[FileSystem, str]:
-    """The Arrow file system of a qualified Hadoop path, and the path within it."""
-    if uri.startswith("file:"):
-        return LocalFileSystem(), uri.removeprefix("file:")
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def read_folder(
+    spark: SparkSession, folder: str, schema: RecordSchema, options: ReadOptions = ReadOptions()
+) -> FileRows:
+    """Check every file below a folder now, and give their rows by ``path``.
 
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, relative to the folder, and ``size`` of every file at any depth below it.
-
-    Subfolders are listed in parallel, and the files come back evenly spread over tasks.
+    The files must stay as they are until the rows have been used.
     """
-    uri, tasks, schema = Folder(spark, folder).uri, task_count(spark), from_arrow_schema(_ENTRIES)
-    root = spark.range(0, 1, 1, 1).selectExpr("'' AS path", "id AS size", "true AS is_folder")
+    uri = Folder(spark, folder).uri
+    return read_listed(list_files(spark, uri), uri, schema, options)
+
+
+def read_listed(files: DataFrame, uri: str, schema: RecordSchema, options: ReadOptions) -> FileRows:
+    """:func:`read_folder` for a stored list of the ``path``, ``file_name`` and ``size`` of files."""
+    weight = files.agg(F.sum(F.col("size") + _OPEN_BYTES)).first()[0] or 0
+    tasks, read = task_count(files.sparkSession, weight, _TASK_BYTES), RangeReader(uri)
+    found = in_formats(cut_into_parts(files, uri, options, tasks), options)
+    parts = materialize(found.selectExpr("*", "0L AS first_row").repartition(tasks, "path", "part_no"))
+    is_workbook = F.col("file_format").isin(*WORKBOOK_FORMATS).eqNullSafe(True)
+
+    unloaded = {"problem": F.lit(None).cast("string"), "payload": F.lit(None).cast("binary")}
+    whole = parts.where(is_workbook & (F.col("part_no") == 0)).withColumns(unloaded)
+    unpacked = unpack_workbooks(whole, options.part_bytes, lambda file: read(file["path"]))
+    books = open_parts(unpacked, ["path"], options).requiring(schema).stored()
+
+    texts = _loaded(parts.where(~is_workbook), read)
+    checked = _judged_as_files(open_parts(texts, _PLACE, options).requiring(schema).table)
+    verdicts = materialize(checked.repartition(tasks, "path", "part_no"))
+    usable = _loaded(verdicts.where("failure IS NULL"), read).withColumn("text", decoded_payload(options.encoding))
+    both = OpenedFiles(books.table.union(usable.select(*books.table.columns)), ("path",), options, spread=True)
+    outcomes = books.files.union(verdicts.where("part_no = 0").select(*books.files.columns))
+    return FileRows(outcomes, both.fields(schema), both.keys)
+
+
+def _loaded(parts: DataFrame, read: RangeReader) -> DataFrame:
+    """Add the ``payload`` of each part whose file is not known to be unusable."""
+
+    def with_payload(part: dict) -> dict:
+        if part.get("error") or part.get("problem"):
+            return part
+        path, header_bytes, start, stop = map(part.get, _PLACE)
+        return part | {"payload": read(path, 0, header_bytes) + read(path, start, stop)}
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from payload_batches(map(with_payload, batch.to_pylist()), batch.schema)
+
+    empty = parts.withColumn("payload", F.lit(None).cast("binary"))
+    return empty.mapInArrow(load, empty.schema.toNullable())
+
+
+def _judged_as_files(parts: DataFrame) -> DataFrame:
+    """Drop each part's text, and give it its file's ``failure`` and the number of rows before it."""
+    file = Window.partitionBy("path").orderBy("part_no")
+    # A parse failure in any part outranks the missing columns that every part reports.
+    worst = F.max("failure").over(file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        root.mapInArrow(partial(_expand_folders, uri, False), schema)
-        .repartition(tasks, "path")
-        .mapInArrow(partial(_expand_folders, uri, True), schema)
-        .where("NOT is_folder")
-        .select("path", "size")
-        .repartition(tasks, "path")
+        parts.withColumn("n_rows", F.size(csv_text.records(F.col("text"))) - 1)
+        .drop("text")
+        .withColumns({"failure": worst, "first_row": F.sum("n_rows").over(file) - F.col("n_rows")})
+        .drop("n_rows")
     )
-
-
-def load_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A drop folder as a table of files: ``path``, ``file_name``, ``payload`` and ``failure``."""
-    load = partial(_load_payloads, Folder(spark, folder).uri)
-    unreadable = failure("read", F.lit("The file could not be loaded."), F.col("problem"))
-    return list_files(spark, folder).mapInArrow(load, from_arrow_schema(_LOADED)).select(
-        "path",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "payload",
-        F.when(F.isnotnull("problem"), unreadable).alias("failure"),
-    )
-
-
-def _expand_folders(
-    uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Pass files through, and replace each folder by its entries."""
-    files, root = file_system(uri)
-    for batch in batches:
-        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder).cast(_ENTRIES)
-        for path in batch["path"].filter(is_folder).to_pylist():
-            selector = FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive)
-            entries = [
-                {
-                    "path": info.path.removeprefix(f"{root}/"),
-                    "size": info.size,
-                    "is_folder": info.type == FileType.Directory,
-                }
-                for info in files.get_file_info(selector)
-            ]
-            yield from pa.Table.from_pylist(entries, _ENTRIES).to_batches(10_000)
-
-
-def _load_payloads(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = file_system(uri)
-    loaded, size = [], 0
-    for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        if entry["size"] > MAX_PAYLOAD_BYTES:
-            entry["problem"] = "it is too large to load whole; read it with read_csv_folder"
-        else:
-            # An I/O error is left to fail the task, which Spark retries.
-            with files.open_input_file(f"{root}/{entry['path']}") as content:
-                entry["payload"] = content.read()
-        loaded.append(entry)
-        size += entry["size"]
-        if size > _FLUSH_BYTES:
-            yield pa.RecordBatch.from_pylist(loaded, _LOADED)
-            loaded, size = [], 0
-    yield pa.RecordBatch.from_pylist(loaded, _LOADED)

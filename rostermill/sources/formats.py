@@ -24,24 +24,24 @@ def is_utf8(payload: Column) -> Column:
     return F.is_valid_utf8(payload.cast("string"))
 
 
-def detect_format(payload: Column, file_name: Column) -> Column:
+def detect_format(head: Column, file_name: Column, has_zero: Column, utf8: Column) -> Column:
     """A struct of ``file_format`` and ``error``, exactly one of which is null.
 
-    The first bytes outrank the name, and the name outranks the content. Without either hint, any
-    UTF-8 text counts as CSV.
+    ``head`` is the file's first eight bytes or more. They outrank the name, and the name outranks
+    the facts about the whole content. Without either hint, any UTF-8 text counts as CSV.
     """
 
     def verdict(file_format: str | None = None, error: str | None = None) -> Column:
         return F.struct(F.lit(file_format).alias("file_format"), F.lit(error).alias("error"))
 
     return F.coalesce(
-        F.when(payload.isNull() | (F.length(payload) == 0), verdict(error=_EMPTY)),
+        F.when(head.isNull() | (F.length(head) == 0), verdict(error=_EMPTY)),
         *(
-            F.when(F.substring(payload, 1, len(signature)) == F.lit(signature), verdict(name))
+            F.when(F.substring(head, 1, len(signature)) == F.lit(signature), verdict(name))
             for name, signature in _SIGNATURES.items()
         ),
         *(F.when(file_name.rlike(rf"(?i)\.{name}\z"), verdict(name)) for name in FORMATS),
-        F.when(has_zero_byte(payload), verdict(error=_BINARY)),
-        F.when(is_utf8(payload), verdict(CSV)),
+        F.when(has_zero, verdict(error=_BINARY)),
+        F.when(utf8, verdict(CSV)),
         verdict(error=_UNKNOWN),
     )

@@ -1,91 +1,162 @@
-"""Download from real servers, on the executors."""
+"""Download from real servers, on the executors, straight into files in the shared scratch area."""
 
 from __future__ import annotations
 
+import hashlib
+import re
 import time
+import uuid
+from base64 import b64encode
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from http.client import HTTPException
-from itertools import batched
+from http.client import HTTPException, HTTPResponse
 from string import punctuation
 from urllib import request
-from urllib.parse import quote
+from urllib.parse import quote, unquote_to_bytes, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rostermill.functions.web import MAX_REDIRECTS
-from rostermill.operators.lookup import id_range, lookup
+from rostermill.functions.web import CREDENTIALS, DEFAULT_PORTS, MAX_REDIRECTS, attachment_name
+from rostermill.schema import RecordSchema
 from rostermill.session import task_count
-from rostermill.sources.download import RetryPolicy
+from rostermill.sources.content_coding import CHUNK_BYTES, decoded_chunks
+from rostermill.sources.download import BODY, Fetched, RetryPolicy
+from rostermill.sources.files import FileRows, ReadOptions
+from rostermill.sources.folders import read_listed
+from rostermill.storage.paths import file_system
+from rostermill.storage.scratch import materialize, scratch_folder
 
-_RESULT = pa.schema(
+Handlers = Callable[[], Sequence[request.BaseHandler]]
+
+_OUTCOME = pa.schema(
     [
         ("url", pa.string()),
         ("attempts", pa.int32()),
-        ("payload", pa.binary()),
-        ("content_disposition", pa.string()),
+        ("requests", pa.int32()),
+        ("authenticated_requests", pa.int32()),
         ("last_error", pa.string()),
+        (BODY, pa.string()),
+        ("payload_bytes", pa.int64()),
+        ("payload_sha256", pa.string()),
+        ("content_disposition", pa.string()),
+        ("content_encoding", pa.string()),
     ]
 )
 
 
 @dataclass(frozen=True)
 class LiveHttp:
-    """A transport that keeps at most ``tasks`` times ``threads`` requests open.
+    """A transport that keeps at most ``threads`` requests open per core.
 
-    ``handlers`` makes extra ``urllib`` handlers for each URL, for a proxy or a login.
+    A task takes about ``urls_per_task`` URLs, which is all that is downloaded again if it is lost.
+    ``handlers`` makes extra ``urllib`` handlers for each attempt, such as a proxy.
     """
 
-    tasks: int | None = None
+    urls_per_task: int = 256
     threads: int = 8
-    handlers: Callable[[], Sequence[request.BaseHandler]] = tuple
+    handlers: Handlers = tuple
 
-    def download(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        get = partial(download_one, policy=policy, handlers=self.handlers)
-        threads = self.threads
+    def download(self, urls: DataFrame, policy: RetryPolicy, keep_bodies: bool) -> Fetched:
+        spark, threads = urls.sparkSession, self.threads
+        folder = scratch_folder(spark, "downloads") if keep_bodies else None
+        get = partial(download_one, policy=policy, handlers=self.handlers, folder=folder)
 
         def download_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            listed = (url for batch in batches for url in batch["url"].to_pylist())
             with ThreadPoolExecutor(threads) as pool:
-                # A few URLs at a time, so that finished payloads cannot pile up in memory.
-                for some in batched(listed, 4 * threads):
-                    for result in pool.map(get, some):
-                        yield pa.RecordBatch.from_pylist([result], _RESULT)
+                for batch in batches:
+                    yield pa.RecordBatch.from_pylist(list(pool.map(get, batch["url"].to_pylist())), _OUTCOME)
 
-        tasks = self.tasks or task_count(requests.sparkSession)
-        urls = requests.select("url").distinct().repartition(tasks, "url")
-        replies = urls.mapInArrow(download_batches, from_arrow_schema(_RESULT))
-        return lookup(requests, replies, ["url"], id_range("request_id"))
+        listed = materialize(urls)
+        outcomes = materialize(
+            listed.repartition(task_count(spark, listed.count(), self.urls_per_task), "url")
+            .mapInArrow(download_batches, from_arrow_schema(_OUTCOME))
+            .withColumn("file_name", attachment_name("content_disposition"))
+            .drop("content_disposition")
+        )
 
+        def read(schema: RecordSchema, options: ReadOptions) -> FileRows:
+            stored = outcomes.selectExpr(f"{BODY} AS path", "file_name", "payload_bytes AS size")
+            found = read_listed(stored.where("path IS NOT NULL"), folder, schema, options)
+            files, rows = (table.withColumnRenamed("path", BODY) for table in (found.files, found.rows))
+            return FileRows(files, rows, (BODY,))
 
-class _WebRedirects(request.HTTPRedirectHandler):
-    """Follows redirects, but never away from HTTP and HTTPS."""
+        return Fetched(outcomes, read)
 
-    max_redirections = max_repeats = MAX_REDIRECTS
 
-    def redirect_request(self, req, fp, code, msg, headers, newurl):
-        if not newurl.lower().startswith(("http://", "https://")):
-            return None
-        return super().redirect_request(req, fp, code, msg, headers, newurl)
-
-
-def download_one(
-    url: str, policy: RetryPolicy, handlers: Callable[[], Sequence[request.BaseHandler]] = tuple
-) -> dict:
+def download_one(url: str, policy: RetryPolicy, handlers: Handlers = tuple, folder: str | None = None) -> dict:
     """Try one URL until it answers or the attempts run out. Every failure is retried, 4xx too."""
-    opener = request.build_opener(_WebRedirects, request.HTTPCookieProcessor, *handlers())
-    for attempt in range(1, policy.attempts + 1):
-        if attempt > 1:
+    cookies, login = request.HTTPCookieProcessor(), re.match(CREDENTIALS, url)
+    address = quote(re.sub(CREDENTIALS, r"\1", url), punctuation)
+    for number in range(1, policy.attempts + 1):
+        if number > 1:
             time.sleep(policy.delay_seconds)
-        result = {"url": url, "attempts": attempt}
+        attempt = _Attempt(login and login[2])
+        opener = request.build_opener(attempt, cookies, *handlers())
         try:
-            with opener.open(quote(url, punctuation), timeout=policy.timeout_seconds) as reply:
-                disposition = reply.headers.get("Content-Disposition")
-                return result | {"payload": reply.read(), "content_disposition": disposition}
+            with opener.open(address, timeout=policy.timeout_seconds) as reply:
+                ending = _save_body(reply, folder)
+            break
         except (OSError, HTTPException, ValueError) as error:
-            result["last_error"] = f"{type(error).__name__}: {error}"
-    return result
+            ending = {"last_error": f"{type(error).__name__}: {error}"}
+    counts = {"attempts": number, "requests": attempt.requests, "authenticated_requests": attempt.authenticated}
+    return {"url": url} | counts | ending
+
+
+def keeps_credentials(origin: str, target: str) -> bool:
+    """Whether a redirect stays on its host, scheme and port, or only upgrades to HTTPS."""
+    old, new = urlsplit(origin), urlsplit(target)
+    before, after = ((url.scheme, url.port or DEFAULT_PORTS.get(url.scheme)) for url in (old, new))
+    return old.hostname == new.hostname and (before == after or [before, after] == [*DEFAULT_PORTS.items()])
+
+
+class _Attempt(request.HTTPRedirectHandler):
+    """Prepares and counts the requests of one attempt. Redirects never lead away from HTTP and HTTPS."""
+
+    max_redirections = max_repeats = MAX_REDIRECTS
+
+    def __init__(self, login: str | None) -> None:
+        self._login, self.requests, self.authenticated = login, 0, 0
+
+    def http_request(self, asked: request.Request) -> request.Request:
+        self.requests += 1
+        asked.add_unredirected_header("Accept-Encoding", "gzip, deflate")
+        if self._login:
+            self.authenticated += 1
+            user, _, password = self._login.partition(":")
+            token = b64encode(unquote_to_bytes(f"{user}:{password}")).decode()
+            asked.add_unredirected_header("Authorization", f"Basic {token}")
+        return asked
+
+    https_request = http_request
+
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        if not newurl.lower().startswith(("http://", "https://")):
+            return None
+        if not keeps_credentials(req.full_url, newurl):
+            self._login = None
+        return super().redirect_request(req, fp, code, msg, headers, re.sub(CREDENTIALS, r"\1", newurl))
+
+
+def _save_body(reply: HTTPResponse, folder: str | None) -> dict:
+    """Stream a reply's decoded body into a new file. What a failed attempt wrote is never referred to."""
+    encoding = ", ".join(reply.headers.get_all("Content-Encoding", ())) or None
+    chunks = decoded_chunks(iter(partial(reply.read, CHUNK_BYTES), b""), encoding)
+    facts = {"content_encoding": encoding, "content_disposition": reply.headers.get("Content-Disposition")}
+    if folder is None:
+        facts["payload_bytes"] = sum(map(len, chunks))
+    else:
+        (files, root), name, digest = file_system(folder), uuid.uuid4().hex, hashlib.sha256()
+        files.create_dir(root)
+        with files.open_output_stream(f"{root}/{name}") as output:
+            for chunk in chunks:
+                output.write(chunk)
+                digest.update(chunk)
+            facts |= {BODY: name, "payload_bytes": output.tell(), "payload_sha256": digest.hexdigest()}
+    # Reading in chunks does not notice by itself that the connection closed early.
+    if getattr(reply, "length", None):
+        raise HTTPException(f"the last {reply.length} bytes of the body never came")
+    return facts

@@ -2,53 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.functions.web import MAX_REDIRECTS, REDIRECT_STATUSES, is_fetchable
+from rostermill.functions import web
+from rostermill.functions.web import MAX_REDIRECTS, REDIRECT_STATUSES
 from rostermill.operators.chains import follow_links
 from rostermill.operators.dedup import latest
-from rostermill.operators.lookup import id_range, lookup, lookup_stored
-from rostermill.sources.download import RetryPolicy
+from rostermill.operators.lookup import fits_broadcast, id_range, lookup, lookup_stored
+from rostermill.sources.content_coding import decoded_chunks
+from rostermill.sources.download import BODY, Fetched, RetryPolicy
+from rostermill.sources.files import read_files
+from rostermill.sources.payloads import payload_batches
 from rostermill.storage.scratch import materialize
 
+_REPLY = ["target", "from_attempt"]
+_BODY_FACTS = (BODY, "payload_bytes", "payload_sha256", "file_name", "content_encoding")
+
 
 @dataclass(frozen=True)
 class RecordedReplies:
     """A transport over ``replies``, each of which holds for its ``url`` from ``from_attempt`` on.
 
     The other columns are ``status_code`` (null if the connection failed), ``wait_ms``,
-    ``redirect_to``, ``content_disposition`` and ``payload``. Rows may be repeated.
+    ``redirect_to``, ``content_disposition``, ``payload`` and, if any payload is compressed,
+    ``content_encoding``. Rows may be repeated.
+
+    ``login`` is the ``user:password`` that protected the recorded URLs. They are then looked up
+    without their credentials, and a first request that does not carry it is answered with 401.
     """
 
     replies: DataFrame
+    login: str | None = None
 
-    def download(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        """Play all attempts of all URLs side by side, and keep only the payloads that are reached."""
-        attempt = F.explode(F.sequence(F.lit(1), F.lit(policy.attempts))).alias("attempt")
-        tries = (
-            requests.select("url")
-            .distinct()
-            .select("url", attempt)
-            .join(self._outcomes(policy), ["url", "attempt"], "left")
-            .withColumn("last_error", F.expr("nvl2(recorded, last_error, 'no reply')"))
-            # The first success ends the download; without one, the last failure does.
-            .withColumn("succeeded", F.isnull("last_error"))
-            .withColumn("rank", F.expr("if(succeeded, -attempt, attempt)"))
-        )
-        reply = ["target", "from_attempt"]
-        decisive = materialize(latest(tries, ["url"], ["succeeded", "rank"]))
-        bodies = (
-            self.replies.selectExpr("url AS target", "from_attempt", "payload", "content_disposition")
-            .join(decisive.where("succeeded").select(*reply).distinct(), reply, "left_semi")
-            .dropDuplicates(reply)
-        )
-        ended = lookup_stored(requests, decisive, ["url"], id_range("request_id"))
-        return lookup(ended, bodies, reply, id_range("request_id"), "left").selectExpr(
-            *requests.columns, "attempt AS attempts", "payload", "content_disposition", "last_error"
+    def download(self, urls: DataFrame, policy: RetryPolicy, keep_bodies: bool) -> Fetched:
+        """Play the attempts side by side without any payload, and then fetch each reached body once."""
+        tries = materialize(self._tries(urls, policy))
+        bodies = materialize(self._bodies(tries.where("last_error IS NULL").select(*_REPLY), keep_bodies))
+        ended = lookup_stored(tries, bodies.drop("payload"), _REPLY, F.col("url"), "left").selectExpr(
+            "url",
+            "attempt AS attempts",
+            "requests",
+            "authenticated_requests",
+            "coalesce(last_error, problem) AS last_error",
+            *(f"if(problem IS NULL, {name}, NULL) AS {name}" for name in _BODY_FACTS),
         )
+        # The first success ends the download; without one, the last failure does.
+        rank = F.expr(f"if(last_error IS NULL, {2 * policy.attempts + 1} - attempts, attempts)")
+        outcomes = latest(ended.withColumn("rank", rank), ["url"], ["rank"]).drop("rank")
+        return Fetched(materialize(outcomes), partial(read_files, bodies.where("problem IS NULL"), [BODY]))
 
     def resolve_redirects(self, manifest: DataFrame) -> DataFrame:
         """Where the manifest's redirecting URLs lead on a first attempt.
@@ -61,38 +68,51 @@ class RecordedReplies:
             .select("url", "status_code", _redirect_target().alias("target"))
             .distinct()
         )
-        links = first.where("target IS NOT NULL").selectExpr("url AS origin", "target")
+        listed = manifest.where(web.is_fetchable(F.col("url"))).selectExpr("request_id", "url AS origin")
+        links = first.where("target IS NOT NULL").selectExpr("url AS origin", "target", "false AS marked")
+        walks = follow_links(links, listed.select("origin"), MAX_REDIRECTS)
         statuses = first.selectExpr("url AS target", "status_code")
-        ends = lookup(follow_links(links, MAX_REDIRECTS), statuses, ["target"], F.col("origin"), "left")
-        listed = manifest.where(is_fetchable(F.col("url"))).selectExpr("request_id", "url AS origin")
+        ends = lookup(walks, statuses, ["target"], F.col("origin"), "left")
         return lookup(listed, ends, ["origin"], id_range("request_id")).selectExpr(
             "request_id",
             "target IS NOT NULL AS resolved",
             "target AS final_url",
-            "hops",
+            "nvl2(target, hops, NULL) AS hops",
             "status_code AS final_status",
         )
 
-    def _outcomes(self, policy: RetryPolicy) -> DataFrame:
-        """How each attempt at each recorded URL ends: at which reply, or with which error."""
+    def _tries(self, urls: DataFrame, policy: RetryPolicy) -> DataFrame:
+        """How each attempt at each of the URLs ends: at which reply, or with which ``last_error``."""
+        url, protected = F.col("url"), self.login is not None
+        starts = urls.select(
+            "url",
+            (web.without_credentials(url) if protected else url).alias("origin"),
+            web.credentials(url).alias("login"),
+            F.explode(F.sequence(F.lit(1), F.lit(policy.attempts))).alias("attempt"),
+        )
+        if protected:
+            starts = starts.withColumn("origin", F.when(F.col("login") == self.login, F.col("origin")))
         answers = materialize(self._answers(policy))
-        links = answers.where("target IS NOT NULL").selectExpr("attempt", "url AS origin", "target")
-        final = answers.where("target IS NULL").selectExpr(
-            "attempt", "url AS target", "from_attempt", "last_error"
+        trusted = web.keeps_credentials(url, F.col("target")).alias("marked")
+        links = answers.where("target IS NOT NULL").select("attempt", url.alias("origin"), "target", trusted)
+        walks = follow_links(links, starts.select("origin"), MAX_REDIRECTS, ["attempt"])
+        arrived = starts.join(walks, ["attempt", "origin"], "left").selectExpr(
+            "url",
+            "attempt",
+            "origin",
+            "nvl2(hops, target, origin) AS target",
+            f"least(zeroifnull(hops), {MAX_REDIRECTS}) + 1 AS requests",
+            f"nvl2(login, least(zeroifnull(marked_hops), {MAX_REDIRECTS}) + 1, 0) AS authenticated_requests",
         )
-        ends = follow_links(links, MAX_REDIRECTS, ["attempt"]).withColumnRenamed("origin", "url")
+        final = answers.where("target IS NULL").selectExpr("attempt", "url AS target", "from_attempt", "last_error")
         error = (
-            F.when(F.isnull("target"), f"more than {MAX_REDIRECTS} redirects")
+            F.when(F.isnull("origin"), "HTTP status 401")
+            .when(F.isnull("target"), f"more than {MAX_REDIRECTS} redirects")
             .when(F.isnull("from_attempt"), "no reply")
             .otherwise(F.col("last_error"))
         )
-        redirected = lookup_stored(ends, final, ["attempt", "target"], F.col("url"), "left")
-        return (
-            redirected.withColumn("last_error", error)
-            .drop("hops")
-            .unionByName(final.withColumn("url", F.col("target")))
-            .withColumn("recorded", F.lit(True))
-        )
+        answered = lookup_stored(arrived, final, ["attempt", "target"], url, "left")
+        return answered.withColumn("last_error", error).drop("origin")
 
     def _answers(self, policy: RetryPolicy) -> DataFrame:
         """The reply that each URL gives on each attempt, without its payload."""
@@ -111,6 +131,41 @@ class RecordedReplies:
         )
         return latest(candidates, ["url", "attempt"], ["from_attempt"])
 
+    def _bodies(self, reached: DataFrame, keep: bool) -> DataFrame:
+        """The reached replies, once each and decoded. Store the result, which fixes its ``body_id``."""
+        encoded = "content_encoding" in self.replies.columns
+        replies = self.replies.select(
+            F.col("url").alias("target"),
+            "from_attempt",
+            F.coalesce("payload", F.lit(b"")).alias("payload"),
+            F.expr("bigint(zeroifnull(length(payload))) AS payload_bytes"),
+            web.attachment_name("content_disposition").alias("file_name"),
+            F.expr("content_encoding" if encoded else "string(NULL) AS content_encoding"),
+            F.expr("string(NULL) AS problem"),
+        )
+        # Either way the payloads are shuffled once, and not at all if only their sizes are wanted.
+        if fits_broadcast(reached):
+            bodies = replies.join(F.broadcast(reached), _REPLY, "left_semi").dropDuplicates(_REPLY)
+        else:
+            bodies = replies.dropDuplicates(_REPLY).join(reached.distinct(), _REPLY, "left_semi")
+        if encoded:
+            bodies = bodies.mapInArrow(_decode_bodies, bodies.schema.toNullable())
+        digest = F.sha2("payload", 256) if keep else F.lit(None).cast("string")
+        described = bodies.withColumns({BODY: F.monotonically_increasing_id(), "payload_sha256": digest})
+        return described if keep else described.drop("payload")
+
 
 def _redirect_target() -> Column:
     return F.when(F.col("status_code").isin(*REDIRECT_STATUSES), F.col("redirect_to"))
+
+
+def _decode_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decoded(reply: dict) -> dict:
+        try:
+            payload = b"".join(decoded_chunks([reply["payload"]], reply["content_encoding"]))
+        except ValueError as error:
+            return reply | {"payload": b"", "problem": str(error)}
+        return reply | {"payload": payload, "payload_bytes": len(payload)}
+
+    for batch in batches:
+        yield from payload_batches(map(decoded, batch.to_pylist()), batch.schema)

@@ -1,56 +1,59 @@
 """Unpack the first tab of Excel workbooks, for which Spark has no reader.
 
-Python only turns each tab into CSV text. Headers, rows, cells and null words are then handled by
-the same Spark steps as for CSV files, so all three formats agree by construction.
+Python only turns each tab into parts of CSV text. Headers, rows, cells and null words are then
+handled by the same Spark steps as for CSV files, so all three formats agree by construction.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from rostermill.sources.formats import XLS, XLSX
-from rostermill.sources.workbooks.grid import grid_as_csv
+from rostermill.sources.payloads import payload_batches
+from rostermill.sources.workbooks.grid import Grid
 from rostermill.sources.workbooks.xls import xls_cells
 from rostermill.sources.workbooks.xlsx import xlsx_cells
 
 _CELL_READERS = {XLSX: xlsx_cells, XLS: xls_cells}
+WORKBOOK_FORMATS = tuple(_CELL_READERS)
 
-# Unpacked text is far larger than its workbook, so results are handed back in pieces of this size.
-_FLUSH_CHARACTERS = 16 * 1024 * 1024
 
+def unpack_workbooks(
+    parts: DataFrame, part_bytes: int, content: Callable[[dict], bytes] = itemgetter("payload")
+) -> DataFrame:
+    """Replace each workbook by the parts of its first tab, or give it a ``problem`` and no payload.
 
-def first_tab_as_csv(file_format: Column, payload: Column) -> Column:
-    """A struct of the tab's ``text``, or the ``problem`` that makes the workbook unreadable.
-
-    Both are null for other formats, whose bytes are not sent to Python.
+    Other rows pass unchanged. ``content`` gives the bytes of a row's workbook.
     """
-    unpack = F.arrow_udf(_unpack_batches, "text string, problem string")
-    return unpack(file_format, F.when(file_format.isin(*_CELL_READERS), payload))
-
-
-def _unpack_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    result_type = pa.struct([("text", pa.string()), ("problem", pa.string())])
-    for formats, payloads in batches:
-        results, characters = [], 0
-        for file_format, payload in zip(formats.to_pylist(), payloads):
-            if characters > _FLUSH_CHARACTERS:
-                yield pa.array(results, result_type)
-                results, characters = [], 0
-            text, problem = _unpack(file_format, payload.as_py())
-            results.append((text, problem))
-            characters += len(text or "")
-        yield pa.array(results, result_type)
-
-
-def _unpack(file_format: str | None, payload: bytes | None) -> tuple[str | None, str | None]:
-    if payload is None:
-        return None, None
+    return parts.mapInArrow(partial(_unpack_batches, part_bytes, content), parts.schema.toNullable())
+
+
+def _unpack_batches(
+    part_bytes: int, content: Callable[[dict], bytes], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        is_workbook = pc.is_in(batch["file_format"], pa.array(WORKBOOK_FORMATS))
+        yield batch.filter(pc.invert(is_workbook))
+        files = batch.filter(is_workbook).to_pylist()
+        parts = (part for file in files for part in _unpack(file, content(file), part_bytes))
+        yield from payload_batches(parts, batch.schema)
+
+
+def _unpack(file: dict, payload: bytes, part_bytes: int) -> Iterator[dict]:
     try:
-        return grid_as_csv(_CELL_READERS[file_format](payload)), None
+        grid = Grid(_CELL_READERS[file["file_format"]](payload), part_bytes)
+    except MemoryError:
+        # That says nothing about the workbook, so the task fails and is retried.
+        raise
     except Exception as error:
         # Damaged bytes fail in many ways, and none of them may stop the other files.
-        return None, f"{type(error).__name__}: {error}"
+        yield file | {"payload": None, "problem": f"{type(error).__name__}: {error}"}
+    else:
+        for part_no, (first_row, text) in enumerate(grid.csv_parts()):
+            yield file | {"part_no": part_no, "first_row": first_row, "payload": text.encode("utf-8-sig")}

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import csv
-import io
+import marshal
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from itertools import chain
+from types import SimpleNamespace
 
 import numpy as np
 
 # Row and column from 0, and the cell's text, which is None for an error such as #DIV/0!.
 Cell = tuple[int, int, str | None]
 
-# The ids of Excel's built-in number formats that show a date.
+# The ids of Excel's built-in number formats that show a date, and of those that show only a time.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)}
+_TIME_FORMAT_IDS = {*range(18, 22), 32, 33, *range(45, 48)}
 
 # Quoted text, colours, locales and escaped characters, which say nothing about a format's kind.
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[(?![hms]+\])[^\]]*\]|[\\_*].|general')
@@ -23,21 +27,26 @@ _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[(?![hms]+\])[^\]]*\]|[\\_*].|general
 # The size of an Excel sheet.
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
-# At four bytes each, the characters that fit into the 2 GiB of one Spark value.
-_MAX_CHARACTERS = 1 << 29
+_ROWS_PER_BAND = 256
 
+DATE, TIME = "date", "time"
 
-def is_date_format(format_id: int, code: str | None) -> bool:
-    """Whether a number format shows a date. ``code`` is None for a built-in format."""
+
+def shown_as(format_id: int, code: str | None) -> str | None:
+    """Whether a number format shows a date or only a time. ``code`` is None for a built-in format."""
     if code is None:
-        return format_id in _DATE_FORMAT_IDS
+        return DATE if format_id in _DATE_FORMAT_IDS else TIME if format_id in _TIME_FORMAT_IDS else None
     symbols = set(_FORMAT_DECORATION.sub("", code.lower()))
-    return bool(symbols & set("dy")) or ("m" in symbols and not symbols & set("hs"))
+    if symbols & set("hs") and not symbols & set("dy"):
+        return TIME
+    return DATE if symbols & set("dmy") else None
 
 
-def number_text(number: float, as_date: bool, from_1904: bool) -> str | None:
-    """A stored number as ``yyyy-MM-dd`` or in plain decimals; None for a date out of range."""
-    if not as_date:
+def number_text(number: float, shown: str | None, from_1904: bool) -> str | None:
+    """A number as ``yyyy-MM-dd``, ``HH:mm:ss`` or plain decimals; None for a date out of range."""
+    if shown == TIME and 0 <= number < 1:
+        return (datetime.min + timedelta(milliseconds=round(number * 86_400_000))).strftime("%H:%M:%S")
+    if shown != DATE:
         return str(int(number)) if number.is_integer() else np.format_float_positional(number)
     # The 1900 system counts a 29 February 1900, which shifts the days before it.
     epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if 1 <= number < 60 else 30)
@@ -47,25 +56,53 @@ def number_text(number: float, as_date: bool, from_1904: bool) -> str | None:
         return None
 
 
-def grid_as_csv(cells: Iterable[Cell]) -> str:
-    """The rectangle from A1 to the last filled row and column, as CSV text.
+class Grid:
+    """The rectangle from A1 to the last filled row and column.
 
-    Only the header is padded to the full width, so a stray cell in a far corner costs little.
+    Its width, and whether the workbook is intact, are known only after the last cell. Until then the
+    cells wait compressed in bands of rows, and take about as much memory as the workbook itself.
     """
-    rows: dict[int, dict[int, str | None]] = defaultdict(dict)
-    for row, column, text in cells:
-        if not (0 <= row < _MAX_ROWS and 0 <= column < _MAX_COLUMNS):
-            raise ValueError("a cell lies outside the sheet")
-        if text != "":
-            rows[row][column] = text
-    width = max(map(max, rows.values()), default=-1) + 1
-    output = io.StringIO()
-    # A record of one blank field needs quotes to differ from a blank line.
-    plain, quoting = csv.writer(output), csv.writer(output, quoting=csv.QUOTE_ALL)
-    for row in range(max(rows, default=-1) + 1):
-        filled = rows.pop(row, {})
-        length = max(filled, default=0) + 1 if row else width
-        (quoting if length == 1 else plain).writerow(map(filled.get, range(length)))
-        if output.tell() > _MAX_CHARACTERS:
-            raise ValueError("the sheet holds more text than one Spark value can")
-    return output.getvalue()
+
+    def __init__(self, cells: Iterable[Cell], part_size: int) -> None:
+        self._part_size, self._height, self._width = part_size, 0, 0
+        self._loose, self._packed, size = defaultdict(list), defaultdict(list), 0
+        for row, column, text in cells:
+            if not (0 <= row < _MAX_ROWS and 0 <= column < _MAX_COLUMNS):
+                raise ValueError("a cell lies outside the sheet")
+            if text == "":
+                continue
+            self._height, self._width = max(self._height, row + 1), max(self._width, column + 1)
+            self._loose[row // _ROWS_PER_BAND].append((row, column, text))
+            size += 16 + len(text or "")
+            if size > part_size:
+                for band, members in self._loose.items():
+                    self._packed[band].append(zlib.compress(marshal.dumps(members), 1))
+                self._loose, size = defaultdict(list), 0
+
+    def csv_parts(self) -> Iterator[tuple[int, str]]:
+        """CSV texts that each start with the header, and the number of data rows before each."""
+        lines = self._lines()
+        header = next(lines, "")
+        first_row, part, size = 0, [], 0
+        for line in lines:
+            if size > self._part_size:
+                yield first_row, header + "".join(part)
+                first_row, part, size = first_row + len(part), [], 0
+            part.append(line)
+            size += len(line)
+        yield first_row, header + "".join(part)
+
+    def _lines(self) -> Iterator[str]:
+        """Only the header is padded to the full width, so a stray cell in a far corner costs little."""
+        echo, rows = SimpleNamespace(write=str), defaultdict(dict)
+        # A record of one blank field needs quotes to differ from a blank line.
+        plain, quoting = csv.writer(echo), csv.writer(echo, quoting=csv.QUOTE_ALL)
+        for row in range(self._height):
+            band, within = divmod(row, _ROWS_PER_BAND)
+            if within == 0:
+                unpacked = (marshal.loads(zlib.decompress(cells)) for cells in self._packed[band])
+                for at, column, text in chain(*unpacked, self._loose[band]):
+                    rows[at][column] = text
+            filled = rows.pop(row, {})
+            length = max(filled, default=0) + 1 if row else self._width
+            yield (quoting if length == 1 else plain).writerow(map(filled.get, range(length)))

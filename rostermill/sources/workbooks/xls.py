@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from io import BytesIO
 from struct import iter_unpack, pack, unpack, unpack_from
 
-from rostermill.sources.workbooks.grid import Cell, is_date_format, number_text
+from rostermill.sources.workbooks.grid import Cell, number_text, shown_as
 
 # The types of the records that describe a workbook, and of those that hold cell values.
 _BOF, _EOF, _CONTINUE, _PASSWORD = 0x809, 0x0A, 0x3C, 0x2F
@@ -39,10 +39,10 @@ def xls_cells(payload: bytes) -> Iterator[Cell]:
             table = BytesIO(body)
             _, count = unpack("<II", table.read(8))
             strings = [_read_text(table, breaks) for _ in range(count)]
-    date_styles = {at for at, n in enumerate(formats) if is_date_format(n, codes.get(n))}
+    styles = {at: shown_as(n, codes.get(n)) for at, n in enumerate(formats)}
 
     def number(value: float, style: int) -> str | None:
-        return number_text(value, style in date_styles, from_1904)
+        return number_text(value, styles.get(style), from_1904)
 
     for kind, body, breaks in _records(stream, tabs[0]):
         if kind == _SHARED_TEXT:

@@ -1,10 +1,10 @@
-"""Markers and small metadata files, on any file system that Spark can write to."""
+"""Folders and files on shared storage, as the driver and as the tasks see them."""
 
 from __future__ import annotations
 
-from contextlib import closing
 from functools import cached_property
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -22,11 +22,6 @@ class Folder:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._path.toString()
 
-    @property
-    def escaped_uri(self) -> str:
-        """The same with special characters escaped, as Spark's file metadata spells it."""
-        return self._new_path(self.uri).toUri().toString()
-
     @property
     def name(self) -> str:
         return self._path.getName()
@@ -45,37 +40,39 @@ class Folder:
             return True
         return not self._files.listStatusIterator(self._path).hasNext()
 
-    def file_bytes(self, name: str) -> int:
-        """The size of a file in the folder, or 0 for a subfolder."""
-        status = self._files.getFileStatus(self._child(name))
-        return status.getLen() if status.isFile() else 0
-
-    def row_groups(self, name: str) -> int:
-        """The number of row groups that the footer of a Parquet file in the folder lists."""
-        parquet_files = self._spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
-        with closing(parquet_files.open(self._files.getConf(), self._child(name))) as file:
-            return file.getRowGroups().size()
-
     def numbers(self, prefix: str) -> list[int]:
         """The numbers N, ascending, of the entries that are named ``<prefix>N``."""
         entries = self._files.globStatus(self._child(f"{prefix}[0-9]*")) or ()
         return sorted(int(entry.getPath().getName().removeprefix(prefix)) for entry in entries)
 
-    def read_text(self, name: str) -> str:
-        with closing(self._files.open(self._child(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
     def touch(self, name: str) -> None:
         """Create an empty file, and the folder if need be."""
         self._files.createNewFile(self._child(name))
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see either whole or not at all."""
-        draft = self._child(f"{name}.draft")
-        with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"Could not publish {name} in {self._path}.")
-
     def _child(self, name: str):
         return self._new_path(self._path, name)
+
+
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system of a qualified Hadoop path, and the path within it."""
+    if uri.startswith("file:"):
+        return LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+class RangeReader:
+    """Reads bytes of the files below a folder, inside a task. An I/O error is left to fail the task."""
+
+    def __init__(self, uri: str) -> None:
+        self._uri = uri
+
+    def __call__(self, path: str, start: int = 0, stop: int | None = None) -> bytes:
+        if start == stop:
+            return b""
+        files, root = self._storage
+        with files.open_input_file(f"{root}/{path}") as file:
+            return file.read_at((file.size() if stop is None else stop) - start, start)
+
+    @cached_property
+    def _storage(self) -> tuple[FileSystem, str]:
+        return file_system(self._uri)

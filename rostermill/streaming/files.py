@@ -35,7 +35,8 @@ class FileCleaner(StreamJob):
     def apply(self, files: DataFrame, portion_no: int) -> None:
         """Handle one portion. Doing so again replaces its outputs by the same."""
         opened = open_files(files, ["file_id", "source_id"], self.options).requiring(self.schema)
-        with cached(opened.table), validate_each_file(opened, self.schema).cached() as verdicts:
+        validation = validate_each_file(opened.contents(self.schema), self.schema)
+        with cached(opened.table), validation.cached() as verdicts:
             write_tables(
                 self.folder,
                 f"portion={portion_no}",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rostermill.session import partition_count, setting
+from rostermill.sources.payloads import BATCH_SETTING, PAYLOADS_PER_BATCH
+
+# State lives on the executors' disks instead of their heaps, and a portion uploads only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
 
 
 def read_landing(
@@ -42,9 +52,16 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
 
+    def _settings(self, stream: DataFrame) -> dict[str, object]:
+        """What differs from the session's settings. A query keeps those that it was started with."""
+        return {BATCH_SETTING: PAYLOADS_PER_BATCH} if "binary" in dict(stream.dtypes).values() else {}
+
     def _launch(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**trigger).start()
+        with ExitStack() as changed:
+            for name, value in self._settings(stream).items():
+                changed.enter_context(setting(self.spark, name, value))
+            return writer.trigger(**trigger).start()
 
     def _portions(self, table: str) -> DataFrame:
         """An output that has one subfolder per portion, which a replay of the portion rewrites."""
@@ -53,7 +70,7 @@ class StreamJob(ABC):
 
 @dataclass(frozen=True)
 class StatefulJob(StreamJob):
-    """A job that keeps state in Spark's state store, in a number of partitions fixed at its first start.
+    """A job that keeps state in RocksDB, in a number of partitions fixed at its first start.
 
     Every partition is committed with every portion, so about one per core is best. By default there
     are as many as the session has shuffle partitions.
@@ -61,7 +78,6 @@ class StatefulJob(StreamJob):
 
     state_partitions: int | None = None
 
-    def _launch(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+    def _settings(self, stream: DataFrame) -> dict[str, object]:
         partitions = self.state_partitions or partition_count(self.spark)
-        with setting(self.spark, "spark.sql.shuffle.partitions", partitions):
-            return super()._launch(stream, **trigger)
+        return super()._settings(stream) | _STATE_SETTINGS | {"spark.sql.shuffle.partitions": partitions}

@@ -14,12 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rostermill.operators.checks import ERRORS, error_text, is_valid, strip_cells
 from rostermill.operators.columns import column
+from rostermill.operators.dedup import latest
 from rostermill.operators.records import typed_fields
 from rostermill.plans.register import StaffRegister
 from rostermill.plans.tables import STAGING_TIMES, judge_rows
-from rostermill.storage.keyed_table import KeyedTable
+from rostermill.storage.merged_table import MergedTable
 from rostermill.storage.outputs import run_together, write_table
-from rostermill.storage.scratch import cached
 from rostermill.streaming.job import StatefulJob, StreamJob
 
 
@@ -60,7 +60,7 @@ class RowDeduplicator(StatefulJob):
     """Writes each distinct stripped row of a batch when it is first seen, and never again.
 
     A copy may come at any later time, so there is no watermark: the state store keeps one 32-byte
-    digest per distinct row. Use its RocksDB provider when that outgrows executor memory.
+    digest per distinct row.
     """
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -102,21 +102,18 @@ class DailyQuality(StatefulJob):
             F.count_if(~late & ~is_valid()).alias("invalid_rows"),
             F.count_if(late).alias("late_rows"),
         )
-        self._table.create_empty(counts.schema)
-        return counts.writeStream.outputMode("update").foreachBatch(self._store)
+        table = self._table
+        table.create(self.spark.createDataFrame([], counts.schema).limit(0))
+        # Totals supersede the stored ones instead of being added to them, so a replay changes nothing.
+        return counts.writeStream.outputMode("update").foreachBatch(lambda totals, _: table.add(totals))
 
     def counts(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("part")
 
     @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/counts")
-
-    def _store(self, totals: DataFrame, portion_no: int) -> None:
-        """Totals replace the stored ones instead of being added, so a replay changes nothing."""
-        key = ["source_id", "export_day"]
-        with cached(totals):
-            self._table.update(totals, lambda old: totals.union(old.join(totals, key, "left_anti")))
+    def _table(self) -> MergedTable:
+        newest = partial(latest, keys=["source_id", "export_day"], order=["part"])
+        return MergedTable(self.spark, f"{self.folder}/counts", newest)
 
 
 class RegisterUpdater(StreamJob):

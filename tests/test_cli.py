@@ -35,8 +35,7 @@ def test_cleaning_folders(run, tmp_path):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop/staff.csv").write_bytes(CONTENT)
     (tmp_path / "drop/empty.csv").touch()
-    for command in ("clean-folder", "clean-csv"):
-        assert run(f"{command} --input @drop --output @out") == COUNTS | {"failed_inputs": 1}
+    assert run("clean-folder --input @drop --output @out") == COUNTS | {"failed_inputs": 1}
     assert "empty.csv" in run("clean-folder --input @drop --output @out --fail-fast", 1)
 
 
@@ -70,8 +69,8 @@ def test_delivering_downstream(run, spark, tmp_path):
     run("publish --input @staged --output @rosters")
     run("upsert --input @staged --output @register")
     run("stream register --input @staged --output @stream")
-    versions = ("register/version=2", "stream/register/version=2")
-    for written in ("export/source_id=1", "rosters/source_id=1", *versions):
+    merges = ("register/part=2", "stream/register/part=2")
+    for written in ("export/source_id=1", "rosters/source_id=1", *merges):
         assert any((tmp_path / written).rglob("part-*"))
 
 

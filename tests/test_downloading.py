@@ -1,21 +1,30 @@
-"""The live transport, with a scripted handler in place of the network."""
+"""Downloading, with a scripted handler in place of the network. All passwords are made up."""
 
+import gzip
 import io
+import zlib
+from base64 import b64encode
 from email.message import Message
+from hashlib import sha256
 from urllib import request
 from urllib.response import addinfourl
 
 import pytest
 
+from rostermill.operators import lookup
 from rostermill.plans.feeds import clean_feeds
 from rostermill.plans.files import BadInputError
 from rostermill.plans.tables import totals
+from rostermill.queries.tables import SCHEMAS
+from rostermill.sources.content_coding import decoded_chunks
 from rostermill.sources.download import RetryPolicy, fetch
 from rostermill.sources.live_http import LiveHttp, download_one
+from rostermill.sources.recorded_http import RecordedReplies
 from tests.support.compare import assert_rows
 from tests.support.staff import csv_bytes, line
 
 FEED = csv_bytes(line(1), line(1), line(0), line(2))
+DIGEST = sha256(FEED).hexdigest()
 NO_WAIT = RetryPolicy(retries=2, delay_seconds=0)
 
 
@@ -62,11 +71,11 @@ def test_downloads_retry_and_are_made_once(spark, tmp_path):
     )
     for _ in range(2):
         assert_rows(
-            downloads.drop("url"),
+            downloads.requests.select("request_id", "attempts", "payload_sha256", "file_name", "error"),
             [
-                (0, 1, FEED, "staff.csv", None),
-                (1, 1, FEED, "staff.csv", None),
-                (2, 3, FEED, None, None),
+                (0, 1, DIGEST, "staff.csv", None),
+                (1, 1, DIGEST, "staff.csv", None),
+                (2, 3, DIGEST, None, None),
                 (3, 3, None, None, gave_up),
                 (4, 0, None, None, "Invalid URL scheme: 'ftp://site.example/a'"),
                 (5, 0, None, None, "Invalid URL scheme: 'None'"),
@@ -87,7 +96,7 @@ def test_the_delay_comes_between_attempts_and_the_timeout_with_each(tmp_path, mo
 )
 def test_redirects_are_followed_within_limits(tmp_path, path, fetched):
     result = download_one(f"https://site.example{path}", NO_WAIT, scripted_site(tmp_path / "requests"))
-    assert ("payload" in result) == fetched != ("last_error" in result)
+    assert ("payload_bytes" in result) == fetched != ("last_error" in result)
 
 
 def test_the_whole_job_over_live_downloads(spark, tmp_path):
@@ -107,3 +116,106 @@ def test_a_small_feed_can_be_exported_as_one_plain_file(spark, tmp_path):
     clean_feeds(manifest(spark, "/a", "/b"), f"{tmp_path}/out", transport, single_file=True)
     (written,) = tmp_path.glob("out/records/*.csv")
     assert written.read_bytes() == csv_bytes(line(1), line(2), line(1), line(2))
+
+
+def transport_for(spark, kind, pages, login=None):
+    """A live or recorded transport for pages that are a redirect's target, or a body and its encoding."""
+    if kind == "recorded":
+        rows = [
+            (url, 1, 302, 1, page, None, None, None) if isinstance(page, str) else (url, 1, 200, 1, None, None, *page)
+            for url, page in pages.items()
+        ]
+        schema = f"{SCHEMAS['http_replies']}, content_encoding string"
+        return RecordedReplies(spark.createDataFrame(rows, schema), login)
+    expected = login and f"Basic {b64encode(login.encode()).decode()}"
+
+    class Site(request.BaseHandler):
+        handler_order, is_first = 1, True
+
+        def http_open(self, asked):
+            headers, page, sent = Message(), pages[asked.full_url], asked.get_header("Authorization")
+            assert not (sent and "elsewhere" in asked.host)
+            status, body, headers["Location" if isinstance(page, str) else "Content-Encoding"] = (
+                (302, b"", page) if isinstance(page, str) else (200, page[0], page[1] or "")
+            )
+            refused, self.is_first = self.is_first and sent != expected, False
+            reply = addinfourl(io.BytesIO(body), headers, asked.full_url, 401 if refused else status)
+            reply.msg = "scripted"
+            return reply
+
+        https_open = http_open
+
+    return LiveHttp(handlers=lambda: [Site()])
+
+
+ENCODED = [
+    (FEED, None),
+    (gzip.compress(FEED), "gzip"),
+    (gzip.compress(FEED[:9]) + gzip.compress(FEED[9:]), "GZIP"),
+    (zlib.compress(FEED), "deflate"),
+    (zlib.compress(FEED, wbits=-15), "deflate"),
+    (gzip.compress(zlib.compress(FEED)), "deflate, gzip"),
+]
+UNDECODABLE = [(b"broken", "gzip"), (gzip.compress(FEED)[:-5], "gzip")]
+
+
+def test_a_body_is_decoded_however_it_is_chunked_and_never_held_whole():
+    for body, encoding in ENCODED:
+        assert b"".join(decoded_chunks((bytes([byte]) for byte in body), encoding)) == FEED
+    sizes = [len(chunk) for chunk in decoded_chunks([gzip.compress(bytes(9 << 20))], "gzip")]
+    assert sum(sizes) == 9 << 20 and max(sizes) <= 1 << 20
+
+
+@pytest.mark.parametrize("kind", ["live", "recorded"])
+def test_compressed_replies_give_the_original_bytes(spark, kind):
+    pages = {f"http://site.example/{number}": page for number, page in enumerate(ENCODED + UNDECODABLE)}
+    requests = fetch(manifest(spark, *pages), transport_for(spark, kind, pages), NO_WAIT).requests
+    expected = [(1, DIGEST, encoding) for _, encoding in ENCODED] + [(3, None, None)] * len(UNDECODABLE)
+    assert_rows(requests.select("attempts", "payload_sha256", "content_encoding"), expected)
+
+
+@pytest.mark.parametrize("kind", ["live", "recorded"])
+def test_credentials_are_sent_to_their_own_site_only(spark, kind):
+    pages = {
+        "http://site.example/a": "http://SITE.example:80/b",
+        "http://SITE.example:80/b": "https://site.example/c",
+        "https://site.example/c": "https://elsewhere.example/d",
+        "https://elsewhere.example/d": "https://site.example/feed",
+        "https://site.example/feed": (FEED, None),
+        "https://site.example/down": "http://site.example/a",
+        "http://site.example:8080/up": "https://site.example/feed",
+        "https://site.example/loop": "https://site.example/loop",
+    }
+    expected = {
+        "http://me:p%40s+s@site.example/a": (DIGEST, 5, 3),
+        "https://me:p%40s+s@site.example/down": (DIGEST, 6, 1),
+        "http://me:p%40s+s@site.example:8080/up": (DIGEST, 2, 1),
+        "https://me:p%40s+s@site.example/loop": (None, 31, 31),
+        "https://me:old@site.example/feed": (None, 1, 1),
+        "https://site.example/feed": (None, 1, 0),
+    }
+    requests = fetch(manifest(spark, *expected), transport_for(spark, kind, pages, "me:p@s+s"), NO_WAIT).requests
+    found = requests.select("url", "payload_sha256", "requests", "authenticated_requests")
+    assert_rows(found, [(url, *outcome) for url, outcome in expected.items()])
+
+
+def test_download_tasks_grow_with_the_manifest(spark, tmp_path):
+    urls = manifest(spark, *(f"/page{number}" for number in range(40))).select("url")
+    transport = LiveHttp(urls_per_task=2, handlers=scripted_site(tmp_path / "requests"))
+    assert transport.download(urls, NO_WAIT, keep_bodies=False).outcomes.rdd.getNumPartitions() >= 20
+
+
+def test_a_url_that_fills_a_third_of_the_manifest_is_handled_once(spark, tmp_path, at_scale, monkeypatch):
+    salted_columns, salted_join = set(), lookup.salted_join
+
+    def watched_join(rows, table, *rest):
+        salted_columns.update(rows.columns, table.columns)
+        return salted_join(rows, table, *rest)
+
+    monkeypatch.setattr(lookup, "salted_join", watched_join)
+    pages = {f"http://site.example/{number}": (FEED, None) for number in range(50)}
+    listed = spark.range(6000).selectExpr("id AS request_id", "'http://site.example/' || if(id < 2000, 0, id % 50) AS url")
+    run = clean_feeds(listed, str(tmp_path), transport_for(spark, "recorded", pages))
+    assert_rows(run.records.select("request_id", "record_no"), [(n, at) for n in range(6000) for at in (0, 1)])
+    assert list(totals(run.summary).values()) == [24_000, 12_000, 6000, 6000]
+    assert "request_id" in salted_columns and not {"payload", "text"} & salted_columns

@@ -1,11 +1,14 @@
 """The file and feed queries agree with reading each file alone in plain Python."""
 
+from collections import defaultdict
+from datetime import datetime
 from hashlib import sha256
 
 import pytest
 
-from rostermill.employees import FIELDS
-from rostermill.queries import feeds, files
+from rostermill.employees import EMPLOYEES, FIELDS
+from rostermill.operators.conform import map_names
+from rostermill.queries import feeds, files, loading
 from tests.support import plain
 from tests.support.compare import assert_rows
 from tests.support.plain import read_all
@@ -126,3 +129,58 @@ def test_feed_run_report(spark, tables):
 
     expected = [(request_id, *report(file)) for request_id, file in read_feeds(tables).items()]
     assert_rows(feeds.feed_run_report(spark, tables.folder), expected)
+
+
+def records_by_route(tables):
+    """Each route's clean records, as the row that has their source and time, delivery, place and fields."""
+
+    def keyed(name, key):
+        return {row[key]: row for row in tables.rows(name)}
+
+    def valid(kept):
+        return [row for row in kept if not row.errors]
+
+    def stored(name):
+        sent = keyed(name, "file_id")
+        return [(sent[n], n, row.key, row.record) for n, file in read_all(tables, name).items() for row in valid(file.kept)]
+
+    def sheet_records(sheet):
+        names = map_names(sheet["headers"] or [], EMPLOYEES)
+        own = sorted((row["row_id"], row["cells"] or []) for row in cells if row["sheet_id"] == sheet["sheet_id"])
+        complete = set(FIELDS) <= set(names)
+        return valid(plain.survivors((n, plain.named(names, row)) for n, row in own)) if complete else []
+
+    staged, listed, cells = keyed("employee_rows", "row_id"), keyed("feed_urls", "request_id"), tables.rows("sheet_rows")
+    return {
+        "staged": [
+            (staged[row["row_id"]], row["batch_no"], row["row_id"], [row[name] for name in FIELDS])
+            for row in tables.stated("latest_rows")
+        ],
+        "url": [
+            (listed[n], n, record_no, row.record)
+            for n, file in read_feeds(tables).items()
+            for record_no, row in enumerate(valid(file.kept) if file else [])
+        ],
+        "file": stored("feed_files"),
+        "workbook": stored("legacy_workbooks"),
+        "sheet": [
+            (sheet, sheet["sheet_id"], row.key, row.record)
+            for sheet in tables.rows("sheet_headers")
+            for row in sheet_records(sheet)
+        ],
+        "typed": [(row, None, row["row_id"], [row[name] for name in FIELDS]) for row in tables.stated("clean_typed_rows")],
+    }
+
+
+def test_consolidate_staff_feeds(spark, tables):
+    candidates = defaultdict(list)
+    for place, (route, records) in enumerate(records_by_route(tables).items()):
+        for origin, delivery_id, row_ref, record in records:
+            rank = (origin.get("received_at") or origin.get("listed_at") or datetime.min, -place, delivery_id, row_ref)
+            candidates[origin["source_id"], record[0]].append((rank, route, record))
+    expected = [
+        (source_id, *record, route, *rank[2:], len({entry[1] for entry in entries}))
+        for (source_id, _), entries in candidates.items()
+        for rank, route, record in [max(entries)]
+    ]
+    assert_rows(loading.consolidate_staff_feeds(spark, tables.folder), expected)

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from rostermill import EMPLOYEES
 from rostermill.cli import QUERIES
+from rostermill.operators import chains
 from rostermill.operators.buckets import bucket_members
-from rostermill.operators.lookup import id_range, lookup
+from rostermill.operators.lookup import fan_out, id_range, lookup
 from rostermill.operators.ordering import with_positions, with_previous
-from rostermill.plans.tables import validate_batches
-from rostermill.queries import rows
-from rostermill.queries.tables import SCHEMAS, read_table
+from rostermill.queries import quality, rows
+from rostermill.queries.tables import SCHEMAS, read_table, staged_batches
 from rostermill.session import setting
 from rostermill.sources.files import ReadOptions, open_files
+from rostermill.sources.payloads import PAYLOADS_PER_BATCH
+from rostermill.storage.scratch import materialize
 from tests.support.staff import csv_bytes, file_table, line
 
 
@@ -39,11 +41,42 @@ def largest_share(table):
 
 
 def test_validation_is_one_shuffle_in_the_jvm_with_each_rule_evaluated_once(spark, sample_tables, plan):
-    text = plan(validate_batches(read_table(spark, sample_tables.folder, "employee_rows")).records)
+    text = plan(staged_batches(spark, sample_tables.folder).records)
     assert (nodes(text, "Scan"), nodes(text, "Exchange"), nodes(text, "HashAggregate")) == (1, 1, 2)
     assert "Python" not in text and text.count("must be a positive integer") == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "exchanges"),
+    [
+        (rows.strip_strings, 0),
+        (rows.annotate_errors, 0),
+        (quality.frequent_values, 2),
+        (rows.row_positions, 6),
+        (rows.mapping_failures, 6),
+    ],
+)
+def test_queries_stay_in_the_jvm_with_few_shuffles(spark, sample_tables, plan, query, exchanges):
+    text = plan(query(spark, sample_tables.folder))
+    assert nodes(text, "Exchange") == exchanges and not re.search("Python|Arrow", text)
+
+
+@pytest.mark.parametrize("name", SCHEMAS)
+def test_payloads_are_scanned_a_few_at_a_time_and_narrow_rows_in_bulk(spark, sample_tables, name):
+    table = read_table(spark, sample_tables.folder, name)
+    count = len(table.toArrow())
+    batches = table._jdf.queryExecution().executedPlan().child().metrics().apply("numInputBatches").value()
+    assert (count / batches <= PAYLOADS_PER_BATCH) == ("payload" in table.columns)
+
+
+def test_short_chains_take_few_passes_and_unlisted_ones_are_not_followed(spark, at_scale, monkeypatch):
+    passes = []
+    monkeypatch.setattr(chains, "materialize", lambda table: passes.append(table) or materialize(table))
+    links = spark.createDataFrame([(1, 2, True), (2, 3, False), (8, 9, True)], ["origin", "target", "marked"])
+    ends = chains.follow_links(links, spark.range(1, 2).toDF("origin"), max_hops=30)
+    assert sorted(ends.collect()) == [(1, 3, 2, 1), (2, 3, 1, 0)] and len(passes) == 3
+
+
 def test_a_single_rule_reads_only_its_column(spark, sample_tables, plan):
     text = plan(rows.rule_email(spark, sample_tables.folder))
     assert "ReadSchema: struct<row_id:bigint,email:string>" in text
@@ -52,8 +85,8 @@ def test_a_single_rule_reads_only_its_column(spark, sample_tables, plan):
 def test_mixed_files_are_scanned_and_unpacked_once_and_csv_needs_no_python(spark, sample_tables, plan):
     files = read_table(spark, sample_tables.folder, "feed_files")
     mixed = plan(open_files(files, ["file_id"]).requiring(EMPLOYEES).fields(EMPLOYEES))
-    assert (nodes(mixed, "Scan"), nodes(mixed, "ArrowEvalPython")) == (1, 1)
-    assert "Python" not in plan(open_files(files, ["file_id"], ReadOptions(formats=("csv",))).cells())
+    assert (nodes(mixed, "Scan"), nodes(mixed, "MapInArrow")) == (1, 1)
+    assert "Arrow" not in plan(open_files(files, ["file_id"], ReadOptions(formats=("csv",))).cells())
 
 
 def test_a_crowded_bucket_is_cut_short_before_the_shuffle(spark, plan):
@@ -75,6 +108,12 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, at_scale):
     assert joined.count() == 99_996 and largest_share(joined) < 0.25
 
 
+def test_the_copies_for_a_hot_key_are_made_by_many_tasks(spark, at_scale):
+    askers = spark.range(30_000).selectExpr("id AS asker", "if(id < 9, id, 0) AS key")
+    copies = fan_out(spark.range(2).selectExpr("id", "id div 5 AS key"), askers, "key", id_range("id"))
+    assert copies.count() == 59_984 and largest_share(copies) < 0.25
+
+
 def test_a_hot_group_is_ordered_by_many_tasks(spark, at_scale):
     group = spark.range(-20_000_000, 20_000_000, 1000).selectExpr("id", "id div 99999999 AS key")
     numbered = with_positions(group, "id", position=["key"])

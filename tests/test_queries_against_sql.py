@@ -19,7 +19,9 @@ QUERIES = [
     loading.publish_latest_rosters,
     loading.quality_gate,
     loading.repair_quarantine,
+    loading.revalidate_stored_rows,
     loading.split_quarantine,
+    loading.typed_row_quarantine,
     loading.upsert_staff_register,
     loading.write_csv,
     people.employee_history,
@@ -34,6 +36,7 @@ QUERIES = [
     quality.employee_id_conflicts,
     quality.error_rollup,
     quality.is_missing,
+    quality.overdue_sources,
     quality.quarantine_resolution,
     quality.rejected_value_shapes,
     quality.run_summary,

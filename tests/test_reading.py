@@ -1,16 +1,18 @@
 """Reading CSV and Excel payloads and folders. The damaged files are made up for the tests."""
 
+import io
 import random
+import zipfile
 
 import pytest
 
-from rostermill import Field, RecordSchema
+from rostermill import EMPLOYEES, Field, RecordSchema
 from rostermill.employees import FIELDS
 from rostermill.operators.conform import map_names
 from rostermill.plans.files import BadInputError, clean_folder
 from rostermill.plans.tables import totals
-from rostermill.sources.csv_folder import read_csv_folder
 from rostermill.sources.files import ReadOptions, detect_formats, open_files
+from rostermill.sources.folders import read_folder
 from tests.support import plain
 from tests.support import workbooks as books
 from tests.support.compare import assert_rows, tuples
@@ -91,7 +93,8 @@ def test_workbook_values(spark, build):
         (Styled(61, books.LONG_DATE), "1900-03-01"),
         (Styled(1e12, books.SHORT_DATE), None),
         (Styled(42, books.LABELLED), "42"),
-        (Styled(0.5, books.CLOCK), "0.5"),
+        (Styled(0.5 + 61 / 86_400, books.CLOCK), "12:01:01"),
+        (Styled(1.5, books.CLOCK), "1.5"),
         (Formula("text"), "text"),
         (Formula(2.5), "2.5"),
         (Formula(False), "False"),
@@ -132,34 +135,57 @@ def test_damaged_workbooks_never_fail_the_job(spark, build):
     assert all(row.stage == "parse" and row.detail for row in failures)
 
 
-def test_a_drop_folder_accounts_for_every_file(spark, tmp_path):
+@pytest.mark.parametrize("build", [xlsx, xls])
+def test_a_sheet_is_read_in_parts_and_never_as_one_value(spark, build):
+    rows = [[f"row {number}", "a,\nb"] if number % 7 else [None, None] for number in range(1, 900)]
+    options, payload = ReadOptions(part_bytes=1000), build([["\N{ZERO WIDTH NO-BREAK SPACE}a"], *rows])
+    assert grid_of(spark, payload, options) == rows
+    parts = open_files(file_table(spark, {1: payload}), ["file_id"], options).table.collect()
+    assert len(parts) > 10 and max(len(part.text) for part in parts) < 1100
+    assert all(part.headers == ["\N{ZERO WIDTH NO-BREAK SPACE}a", ""] for part in parts)
+
+
+def test_a_workbook_that_breaks_midway_gives_one_failure_and_no_rows(spark):
+    whole, broken = zipfile.ZipFile(io.BytesIO(xlsx([[number] for number in range(900)]))), io.BytesIO()
+    with zipfile.ZipFile(broken, "w") as archive:
+        for name in whole.namelist():
+            archive.writestr(name, whole.read(name).replace(b">800", b"><800"))
+    opened = open_files(file_table(spark, {1: broken.getvalue()}), ["file_id"], ReadOptions(part_bytes=100))
+    assert tuples(opened.failures.select("stage")) == [("parse",)] and opened.cells().isEmpty()
+
+
+@pytest.mark.parametrize("part_bytes", [16, 1 << 20])
+def test_a_drop_folder_accounts_for_every_file(spark, tmp_path, part_bytes):
     reordered = [[*reversed(FIELDS), "note"], [*reversed(person(1).values()), None]]
     contents = {
         "_first.csv": csv_bytes(line(1), line(0)),
         ".hidden": csv_bytes(line(2)),
         "deep/er/copy [1].xlsx": xlsx(reordered),
         "deep/noted.csv.gz": csv_bytes(line(1) + ",new", header=HEADER + ",note"),
+        "_march/b.csv": csv_bytes(line(3), line(3)),
+        "_march/_SUCCESS": b"",
+        "_march/.b.csv.crc": b"crc\0",
         "empty.csv": b"",
         "narrow.csv": b"id\n1",
     }
     for name, content in contents.items():
         (tmp_path / "a drop" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "a drop" / name).write_bytes(content)
-    run = clean_folder(spark, f"{tmp_path}/a drop/", f"{tmp_path}/out")
-    copies = {"_first.csv": 2, ".hidden": 1, "deep/noted.csv.gz": 1}
+    run = clean_folder(spark, f"{tmp_path}/a drop/", f"{tmp_path}/out", options=ReadOptions(part_bytes=part_bytes))
+    copies = {"_first.csv": 2, ".hidden": 1, "deep/noted.csv.gz": 1, "_march/b.csv": 2}
     assert_rows(run.records.select("path", "_copies"), copies.items())
     assert_rows(run.failures.select("path", "stage"), [("empty.csv", "detect"), ("narrow.csv", "columns")])
     assert tuples(run.quarantine.select("path", "row_no")) == [("_first.csv", 1)]
-    assert list(totals(run.summary).values()) == [5, 3, 1, 1]
+    assert list(totals(run.summary).values()) == [7, 4, 1, 2]
     with pytest.raises(BadInputError, match="csv failed at the"):
         clean_folder(spark, f"{tmp_path}/a drop", f"{tmp_path}/out", fail_fast=True)
 
 
-@pytest.mark.parametrize("part_bytes", [7, 1 << 20])
+@pytest.mark.parametrize("part_bytes", [8, 13, 1 << 20])
 def test_a_csv_folder_is_read_like_each_of_its_files_alone(spark, tmp_path, part_bytes):
     schema, dice, rows, refused = RecordSchema([Field("a"), Field("b", ["bee"])]), random.Random(3), [], []
-    headers = ["a,b", "Bee,c,A", '\N{ZERO WIDTH NO-BREAK SPACE}"a","x,\ny",b', " \na,b", "a,c"]
-    standard = ["", "x", "NA", " é ", '"q"""', '"a,"', '"1\n2\r3\r\n"', 'in"side', "#", "\\", "\0"]
+    headers = ["a,b", "Bee,c,A", '\N{ZERO WIDTH NO-BREAK SPACE}"a","x,\ny",b', " \n" * 9 + "a,b", "a,c"]
+    standard = ["", "x", "NA", " é ", '"q"""', '"a,"', '"1\n2\r3\r\n"', 'in"side', "#😀😀", "\\", "\0"]
     faulty = ['"open', '"x"y', "1,2,3", "\n \n", "\r", "\udcff", "\x1c"]
     folder = tmp_path / "in put+1%"
     folder.mkdir()
@@ -171,12 +197,23 @@ def test_a_csv_folder_is_read_like_each_of_its_files_alone(spark, tmp_path, part
         name = dice.choice(["{} a.csv"] * 9 + ["[{}].gz"]).format(number)
         payload = text.encode(errors="surrogateescape") if number else b""
         (folder / name).write_bytes(payload)
-        file = plain.read_file(".csv", payload)
+        file = plain.read_file(name, payload)
         names = map_names(file.headers, schema)
         if "b" in names:
-            rows += [(name, cells[names.index("a")], cells[names.index("b")]) for cells in file.cells]
+            a, b = names.index("a"), names.index("b")
+            rows += [(name, row_no, cells[a], cells[b]) for row_no, cells in enumerate(file.cells)]
         else:
             refused.append((name, file.outcome))
-    read = read_csv_folder(spark, str(folder), schema, part_bytes=part_bytes)
-    assert_rows(read.rows.select("path", "a", "b"), rows)
+    read = read_folder(spark, str(folder), schema, ReadOptions(part_bytes=part_bytes))
+    assert_rows(read.rows.select("path", "row_no", "a", "b"), rows)
     assert_rows(read.failures.select("path", "stage"), refused)
+
+
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    titles = ["two\nlines"] * 2000 + ["a,b\n" * 9000] + ["two\nlines"] * 2000
+    records = (line(number, job_title=f'"{title}"') for number, title in enumerate(titles))
+    (tmp_path / "staff.csv").write_bytes(csv_bytes(*records))
+    rows = read_folder(spark, str(tmp_path), EMPLOYEES, ReadOptions(part_bytes=2000)).rows
+    found = sorted(rows.selectExpr("row_no", "employee_id", "job_title", "spark_partition_id() AS task").collect())
+    assert [row[:3] for row in found] == [(number, str(number), title) for number, title in enumerate(titles)]
+    assert len({row.task for row in found}) >= min(4, spark.sparkContext.defaultParallelism)

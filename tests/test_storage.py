@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from rostermill.plans.ledger import FileLoader
 from rostermill.plans.register import StaffRegister, export_per_source
+from rostermill.plans.revalidation import MOVED, StoredSplit
 from rostermill.plans.rosters import PublishedRosters
 from rostermill.plans.tables import validate_batches
+from rostermill.queries.loading import REVISED_EMPLOYEES
 from rostermill.queries.tables import SCHEMAS
-from rostermill.storage.keyed_table import KeyedTable
+from rostermill.rules import Rule
 from rostermill.storage.outputs import write_csv, write_table, write_tables
 from rostermill.storage.scratch import scratch_root
 from tests.support.compare import assert_rows, tuples
@@ -83,14 +85,35 @@ def test_a_cluster_must_name_its_shared_scratch_folder():
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_an_update_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), shard_by="id")
-    table.create(spark.range(50), shards=4)
-    table.create(spark.range(1))
-    before = set(table.current_folders())
-    table.update(spark.range(7, 8), lambda rows: rows.where("id != 7"))
-    assert len(before & set(table.current_folders())) == 3
-    assert_rows(table.read(), [(number,) for number in range(50) if number != 7])
+def test_a_merge_writes_only_its_own_rows_and_leaves_all_others_kept(spark, tmp_path):
+    register = StaffRegister(spark, str(tmp_path), compact_after=2)
+    register.start_from(spark.createDataFrame([], SCHEMAS["staff_register"]))
+
+    def merge(*rows):
+        register.merge(validate_batches(staged_table(spark, *rows)).records)
+        assert spark.read.parquet(f"{tmp_path}/part={register.table.current_parts()[-1]}").count() == len(rows)
+        return dict(register.read().select("source_id", "action").collect())
+
+    kept = dict.fromkeys(range(20), "kept")
+    assert set(merge(*(staged(n, 1, source_id=n) for n in range(20))).values()) == {"inserted"}
+    assert merge(staged(20, 1, source_id=7, batch_no=2)) == kept | {7: "updated"}
+    assert merge(staged(21, 1, 8, 2), staged(22, 1, 20), staged(23, 1, 7)) == kept | {8: "updated", 20: "inserted"}
+    assert register.table.current_parts() == [4, 5]
+
+
+def test_a_stopped_revalidation_leaves_the_earlier_pair_and_a_rerun_moves_rows_both_ways(spark, tmp_path):
+    def tables():
+        return [sorted(tuples(stored.read(name).select("row_id", MOVED, "sex"))) for name in ("clean", "quarantine")]
+
+    rows = staged(1, 1), staged(2, 2, email="o'neil@firm.example", sex="F"), staged(3, 3, hire_date="1949-12-31")
+    stored = StoredSplit(spark, str(tmp_path))
+    stored.write(validate_batches(staged_table(spark, *rows)))
+    failing = Rule("failing", lambda text: F.raise_error("made to fail").cast("boolean"))
+    with pytest.raises(Exception, match="made to fail"):
+        stored.revalidate(REVISED_EMPLOYEES.with_field("email", rules=[failing]))
+    assert tables() == [[(1, False, None), (3, False, None)], [(2, False, "F")]]
+    stored.revalidate(REVISED_EMPLOYEES)
+    assert tables() == [[(1, False, None), (2, True, "F")], [(3, True, None)]]
 
 
 def test_a_stopped_merge_leaves_the_register_readable_and_can_be_rerun(spark, tmp_path):
@@ -104,7 +127,7 @@ def test_a_stopped_merge_leaves_the_register_readable_and_can_be_rerun(spark, tm
     rows = staged_table(spark, *(staged(number, number, batch_no=2) for number in range(4)))
     records = validate_batches(rows).records
     with pytest.raises(Exception, match="made to fail"):
-        register.merge(records.withColumn("email", F.raise_error("made to fail")), sources=rows)
+        register.merge(records.withColumn("email", F.raise_error("made to fail")))
     assert entries() == [("1", 1, "5550100", "kept"), ("2", 2, "5550100", "kept")]
     register.merge(records)
     merged = entries()
@@ -113,7 +136,7 @@ def test_a_stopped_merge_leaves_the_register_readable_and_can_be_rerun(spark, tm
     assert entries() == [(*entry[:3], "kept") for entry in merged]
 
 
-def test_a_roster_is_replaced_only_by_a_newer_batch_of_its_source(spark, tmp_path):
+def test_a_roster_is_replaced_only_by_a_batch_of_its_source_that_is_no_older(spark, tmp_path):
     rosters = PublishedRosters(spark, str(tmp_path))
     assert rosters.read().isEmpty()
     rosters.publish(staged_table(spark, *(staged(n, 1, source_id=n, batch_no=2) for n in (1, 2, 3, 4))))
@@ -121,8 +144,8 @@ def test_a_roster_is_replaced_only_by_a_newer_batch_of_its_source(spark, tmp_pat
     late, newer, broken = staged(11, 5, 1, 1), staged(12, 5, 2, 3), staged(13, 0, 3, 3)
     for _ in range(2):
         rosters.publish(staged_table(spark, late, newer, broken))
-    rosters.publish(staged_table(spark, staged(3, 1, source_id=3, batch_no=2)))
-    assert_rows(rosters.read().select("row_id"), [(1,), (12,), (4,)])
+    rosters.publish(staged_table(spark, staged(3, 1, source_id=3, batch_no=2), staged(14, 6, 2, 3)))
+    assert_rows(rosters.read().select("row_id"), [(1,), (14,), (4,)])
     assert sorted(tmp_path.glob("source_id=[14]/part-*")) == untouched
 
 

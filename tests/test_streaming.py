@@ -49,6 +49,7 @@ def test_a_copy_is_dropped_however_late_it_comes(spark, tmp_path, feed):
         staged_table(spark, copy, staged(4, 5, phone_number=""), staged(5, 5, batch_no=2)),
     )
     assert_rows(job.rows().select("batch_no", "phone_number"), [(1, None), (1, ""), (2, None)])
+    assert any(tmp_path.glob("job/progress/state/**/*.changelog"))
 
 
 def test_daily_counts_grow_and_keep_late_rows_apart(spark, tmp_path, feed):
