@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostermill.llm.frames import broadcast_if_small, row_key, store, whole_text, with_findings
+from rostermill.llm.frames import row_key, store, whole_text, with_findings
+from rostermill.operators.lookup import lookup_stored
+from rostermill.session import partition_count
 
 # A word, a number with its separators, or a currency or percent sign.
 _TOKEN = r"\p{L}[\p{L}\p{M}]*|\p{N}+(?:[.,]\p{N}+)*+|[\p{Sc}%]"
@@ -43,6 +45,9 @@ _PLACEHOLDERS = {
 # A window with fewer words that are not placeholders would fit almost any text.
 _MIN_FIXED_WORDS = 4
 
+# The most rows that the broadcast filter can have, whatever the size of the benchmark.
+_FILTER_SLOTS = 1 << 21
+
 
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13, min_share: float = 0.6
@@ -63,7 +68,10 @@ def find_benchmark_items(
     widths = index.agg(F.collect_set("width")).first()[0]
     views = _views(docs.select(row_key().alias("key"), whole_text().alias("text")))
     windows = _windows(views.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
-    hits = windows.select("key", "hash", "position", "words").join(broadcast_if_small(index), "hash")
+    likely = store(_screened(windows.select("key", "hash", "position", "words"), index), "likely-windows")
+    hits = lookup_stored(
+        likely, index, ["hash"], F.pmod(F.hash("key"), F.lit(partition_count(docs.sparkSession)))
+    )
 
     # One row for each word of an item that a passage covers, with the document's word in its place.
     aligned = hits.selectExpr(
@@ -84,11 +92,16 @@ def find_benchmark_items(
     covered = (
         _consistent(aligned.distinct())
         .groupBy("key", "item")
-        .agg(F.size(F.collect_set("place")).alias("matched_words"), F.expr("any(value != original) AS reparameterised"))
+        .agg(
+            F.size(F.collect_set("place")).alias("matched_words"),
+            F.expr("any(value != original) AS reparameterised"),
+        )
         .where(F.col("matched_words") >= F.least(F.lit(min_words), F.col("item.length") * min_share))
     )
     leak = F.expr("struct(item.item_id, matched_words, item.length AS item_words, reparameterised)")
-    return with_findings(docs, covered.groupBy("key").agg(F.sort_array(F.collect_list(leak)).alias("leaks")), "leaks")
+    return with_findings(
+        docs, covered.groupBy("key").agg(F.sort_array(F.collect_list(leak)).alias("leaks")), "leaks"
+    )
 
 
 def _views(texts: DataFrame) -> DataFrame:
@@ -118,7 +131,9 @@ def _windows(views: DataFrame) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    items = benchmark.select("item_id", F.xxhash64(whole_text()).alias("text_hash"), whole_text().alias("text"))
+    items = benchmark.select(
+        "item_id", F.xxhash64(whole_text()).alias("text_hash"), whole_text().alias("text")
+    )
     views = _views(items).withColumn("width", F.expr(f"least({window}, int(size(views) div 2))"))
     return (
         _windows(views)
@@ -135,6 +150,18 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _screened(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """All the windows whose hash is in the index, and few others, found without a shuffle.
+
+    The index is folded into a Bloom filter in which a hash sets three bits of one 64-bit slot.
+    """
+    slot = F.expr(f"hash & {_FILTER_SLOTS - 1} AS slot")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in (32, 38, 44))
+    folded = index.groupBy(slot).agg(F.expr(f"bit_or({bits}) AS taken"))
+    probed = windows.select("*", slot).join(F.broadcast(folded), "slot")
+    return probed.where(f"(taken | {bits}) = taken").drop("slot", "taken")
+
+
 def _consistent(aligned: DataFrame) -> DataFrame:
     """The rows of the passages that fill their slots consistently."""
     passage = ("key", "item", "shift")
