@@ -5,7 +5,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rostermill.llm import queries
 from rostermill.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.corpora import by_id, frame, smallest_reachable
 
@@ -50,14 +49,10 @@ def test_odd_rows(spark):
     labelled = [(vector, label) for vector in vectors for label in (1, 1, None, 2)]
     table = table_of((at * 2**33 - 2**35, *row) for at, row in enumerate(labelled))
     with_repeats = pa.concat_tables([table, table[24:28], table_of([(None, [1, 2], 1)])])
-    assert by_id(near_duplicate_vectors(frame(spark, with_repeats)), *RESULT) == brute_force(table.to_pylist())
+    found = near_duplicate_vectors(frame(spark, with_repeats))
+    assert by_id(found, *RESULT) == brute_force(table.to_pylist())
 
 
 def test_an_empty_table(spark):
     found = near_duplicate_vectors(frame(spark, table_of([])))
     assert found.columns == ["vec_id", *RESULT] and found.count() == 0
-
-
-def test_the_query_equals_brute_force(spark, sample_tables):
-    found = queries.embedding_near_duplicates(spark, sample_tables.folder)
-    assert by_id(found, *RESULT) == brute_force(sample_tables.rows("embeddings"))

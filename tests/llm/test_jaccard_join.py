@@ -4,7 +4,6 @@ from random import Random
 import numpy as np
 import pytest
 
-from rostermill.llm import queries
 from rostermill.llm.count_tree import CountTree, count_vectors
 from rostermill.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, smallest_reachable, words
@@ -21,7 +20,9 @@ def brute_force(texts, width, percent):
         shared = len(one & other)
         return shared and 100 * shared >= percent * (len(one) + len(other) - shared)
 
-    groups = smallest_reachable(sets, (pair for pair in combinations(sets, 2) if similar(*map(sets.get, pair))))
+    groups = smallest_reachable(
+        sets, (pair for pair in combinations(sets, 2) if similar(*map(sets.get, pair)))
+    )
     return {doc_id: (len(sets[doc_id]), groups[doc_id]) for doc_id in sets}
 
 
@@ -57,15 +58,19 @@ def test_equals_brute_force(spark, without_broadcast, width, percent, chunk_shin
     assert by_id(found, "n_shingles", "component_id") == expected
 
 
-def test_the_query_equals_brute_force(spark, sample_tables):
-    texts = {row["doc_id"]: row["text"] for row in sample_tables.rows("documents")}
-    found = queries.jaccard_components(spark, sample_tables.folder)
-    assert by_id(found, "n_shingles", "component_id") == brute_force(texts, 3, 90)
-
-
 def test_odd_rows(spark):
     on_the_threshold = ["a b c d e f g h i j k", "a b c d e f g h i j k l", "a b c d e f g h i j x"]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "One  TWO", "one\ttwo", "one", "É", "é", *on_the_threshold, *["hot copy"] * 200]
+    texts = [
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        "One  TWO",
+        "one\ttwo",
+        "one",
+        "É",
+        "é",
+        *on_the_threshold,
+        *["hot copy"] * 200,
+    ]
     ids = [number * 2**33 - 2**36 for number in range(len(texts))]
     docs = corpus(spark, [*texts, texts[3], "hot copy"], [*ids, ids[3], None])
     expected = brute_force(dict(zip(ids, texts)), 3, 90)

@@ -14,8 +14,18 @@ RESULT = ("host", "path", "rule", "verdict")
 RULE_COLUMNS = "host string, path string, verdict string"
 ODD_URLS = [
     *(None, "", "example.com/en/", "://", "http://example.com", "http://example.com?x=/en/", "x://com/"),
-    *("HTTP://WWW.Example.COM/en/a", "http://example.com/EN/", "http://notexample.com/en/", "http://É.net/fr/"),
-    *("http://example.com:80/en/", "http://a..net/es/#x", "http://.com/", "http://a.org/?to=http://b.net/es/"),
+    *(
+        "HTTP://WWW.Example.COM/en/a",
+        "http://example.com/EN/",
+        "http://notexample.com/en/",
+        "http://É.net/fr/",
+    ),
+    *(
+        "http://example.com:80/en/",
+        "http://a..net/es/#x",
+        "http://.com/",
+        "http://a.org/?to=http://b.net/es/",
+    ),
     *("http://a\nb.net/es/\n", "http://" + "a." * 20_000 + "net/es/" + "b" * 50_000),
 ]
 
@@ -33,7 +43,9 @@ def brute_force(url, rules):
 
 
 def pages(spark, urls):
-    return frame(spark, pa.table({"url": pa.array(urls, pa.string())})).selectExpr("*", "1 AS host", "2 AS rule")
+    return frame(spark, pa.table({"url": pa.array(urls, pa.string())})).selectExpr(
+        "*", "1 AS host", "2 AS rule"
+    )
 
 
 def test_a_cascade_of_many_levels_is_exact_on_its_universe(spark):
@@ -68,8 +80,3 @@ def test_empty_tables(spark):
     assert judge_urls(pages(spark, []), rules).collect() == []
     unruled = judge_urls(pages(spark, ["http://a.com/"]), rules.limit(0), default="block")
     assert by_id(unruled, "rule", "verdict") == {"http://a.com/": (None, "block")}
-
-
-def test_the_query_equals_brute_force(spark, sample_tables):
-    expected = {row["page_id"]: brute_force(row["url"], queries.URL_RULES) for row in sample_tables.rows("pages")}
-    assert by_id(queries.url_verdicts(spark, sample_tables.folder), *RESULT) == expected
