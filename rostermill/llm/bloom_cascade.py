@@ -109,7 +109,9 @@ def _passing(level: BloomFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _probe(keys: pa.Array, seed: int, probes: int, n_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each probe, the word and the bit in it that each key falls on."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(key, seed) for key in keys.cast("binary").to_pylist()], np.uint64)
+    hashes = np.array(
+        [xxhash.xxh3_64_intdigest(key, seed) for key in keys.cast("binary").to_pylist()], np.uint64
+    )
     for probe in range(probes):
         position = (scramble(hashes + np.uint64(probe)) % np.uint64(64 * n_words)).view(np.int64)
         yield position >> 6, 1 << (position & 63)

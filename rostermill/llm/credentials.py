@@ -62,7 +62,9 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     reported = parts.where(is_strong).unionByName(_linked(parts.where(~is_strong), parts, reach))
     rank = F.array_position(F.lit(list(_KIND_ORDER)), F.col("kind"))
     ordered = F.sort_array(F.collect_list(F.struct("start", rank, "kind", "end")))
-    spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+    spans = F.transform(
+        ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+    )
     return with_findings(docs, reported.groupBy("key").agg(spans.alias("secrets")), "secrets")
 
 
@@ -86,10 +88,14 @@ def _parts(docs: DataFrame) -> DataFrame:
     searched = (
         docs.select(row_key().alias("key"), whole_text().alias("text"))
         .withColumns({name: matches(pattern) for name, pattern in _PATTERNS.items()})
-        .withColumns({name: F.when(suspicious, matches(pattern)) for name, pattern in _CONTEXT_PATTERNS.items()})
+        .withColumns(
+            {name: F.when(suspicious, matches(pattern)) for name, pattern in _CONTEXT_PATTERNS.items()}
+        )
     )
     measured = (
-        searched.select("key", F.inline(F.array(*(with_gaps(*item) for item in (_PATTERNS | _CONTEXT_PATTERNS).items()))))
+        searched.select(
+            "key", F.inline(F.array(*(with_gaps(*item) for item in (_PATTERNS | _CONTEXT_PATTERNS).items())))
+        )
         .select("key", "pattern", F.posexplode("found").alias("number", "one"))
         .select(
             "key",

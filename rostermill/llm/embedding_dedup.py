@@ -80,7 +80,9 @@ def near_duplicate_vectors(
         )
     )
     members = rows.select("vec_id", "digest")
-    unusable = members.where(F.isnull("digest")).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+    unusable = members.where(F.isnull("digest")).selectExpr(
+        "vec_id", "0L AS n_links", "vec_id AS component_id"
+    )
     return (
         join_groups(members, store(results, "vector-components"), "digest", "vec_id")
         .select(*unusable.columns)
@@ -189,7 +191,10 @@ def _close_intervals(intervals: DataFrame, epsilon: float) -> DataFrame:
         "scope", box.alias("one"), F.explode(F.sequence(first_cell, last_cell + 1)).alias("cell")
     ).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     later = intervals.select(
-        "scope", box.alias("other"), first_cell.alias("cell"), F.pmod(F.hash("interval"), F.lit(salts)).alias("salt")
+        "scope",
+        box.alias("other"),
+        first_cell.alias("cell"),
+        F.pmod(F.hash("interval"), F.lit(salts)).alias("salt"),
     )
     gaps = "transform(one.low, (low, i) -> greatest(0D, low - other.high[i], other.low[i] - one.high[i]))"
     pairs = (
@@ -201,7 +206,9 @@ def _close_intervals(intervals: DataFrame, epsilon: float) -> DataFrame:
     for side in ("one", "other"):
         points = intervals.selectExpr(f"interval AS {side}_id", f"points AS {side}")
         # The work of a pair is far above its bytes, so partitions must not be merged by size.
-        pairs = pairs.repartition(partition_count(spark), f"{side}_id").join(points.hint("merge"), f"{side}_id")
+        pairs = pairs.repartition(partition_count(spark), f"{side}_id").join(
+            points.hint("merge"), f"{side}_id"
+        )
     return pairs.select("one", "other")
 
 
@@ -243,7 +250,9 @@ def _close_leaves(one: _Interval, other: _Interval, epsilon: float) -> Iterator[
             yield from _close_leaves(shorter, half, epsilon)
 
 
-def _join_intervals(min_cosine: float, epsilon: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_intervals(
+    min_cosine: float, epsilon: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """For each linked point of a pair of intervals: the root of its group there, and its links there."""
     for batch in batches:
         for one, other in zip(batch["one"], batch["other"]):
@@ -264,4 +273,6 @@ def _join_intervals(min_cosine: float, epsilon: float, batches: Iterator[pa.Reco
                 np.add.at(n_links, right, copies[left])
                 connect(roots, left, right)
             linked = np.flatnonzero(n_links)
-            yield pa.record_batch({"left_id": ids[linked], "right_id": ids[roots[linked]], "n_links": n_links[linked]})
+            yield pa.record_batch(
+                {"left_id": ids[linked], "right_id": ids[roots[linked]], "n_links": n_links[linked]}
+            )

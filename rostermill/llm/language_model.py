@@ -93,14 +93,16 @@ def train_language_model(
     if not 0 < discount < 1 or not 0 <= own_ids < 1 << WORD_BITS:
         raise ValueError(f"The discount must lie between 0 and 1, and ids must fit {WORD_BITS} bits.")
     texts, context = docs.select(F.col("text").cast("string")), docs.sparkSession.sparkContext
-    counted = texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    vocabulary = store(counted, "vocabulary")
+    counted = texts.mapInArrow(_count_words, "word bigint, n bigint")
+    vocabulary = store(counted.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
 
     # N tokens have fewer than the square root of 2N different counts.
     spectrum = vocabulary.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     counts, n_words = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
     rare_up_to, n_tokens = int(counts[np.cumsum(n_words) > own_ids].max(initial=0)), int(counts @ n_words)
-    frequent = vocabulary.where(F.col("n") > rare_up_to).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    frequent = vocabulary.where(F.col("n") > rare_up_to).toArrow().sort_by(
+        [("n", "descending"), ("word", "ascending")]
+    )
     frequent_counts = frequent["n"].to_numpy()
     lexicon = _Lexicon(
         context.broadcast(frequent["word"].to_numpy()),
@@ -113,11 +115,15 @@ def train_language_model(
 
     folder = scratch_folder(docs.sparkSession, "language-model")
     written = (
-        texts.mapInArrow(partial(_count_trigrams, lexicon), "shard int, keys array<bigint>, counts array<int>")
+        texts.mapInArrow(
+            partial(_count_trigrams, lexicon), "shard int, keys array<bigint>, counts array<int>"
+        )
         .repartitionById(lexicon.n_shards, "shard")
         .mapInArrow(partial(_write_shard, lexicon, discount, folder), "shard int")
     )
-    filled = np.isin(np.arange(lexicon.n_shards), store(written, "written-shards").toArrow()["shard"].to_numpy())
+    filled = np.isin(
+        np.arange(lexicon.n_shards), store(written, "written-shards").toArrow()["shard"].to_numpy()
+    )
     return LanguageModel(folder, filled, lexicon, vocabulary.where(F.col("n") <= rare_up_to))
 
 
@@ -142,7 +148,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         texts.mapInArrow(partial(_requests, lexicon), requests)
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(partial(_answer, lexicon, model.folder, model.filled_shards), "doc_id bigint, gain double")
+        .mapInArrow(
+            partial(_answer, lexicon, model.folder, model.filled_shards), "doc_id bigint, gain double"
+        )
     )
     parts = frequent.drop("rare").unionByName(rare, True).unionByName(gains, True)
     copies = F.count("n_tokens")
@@ -259,7 +267,9 @@ def _requests(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[
         keys, offsets = _trigrams(index, piece["text"])
         shards = lexicon.shards(keys)
         order = np.argsort(shards, kind="stable")
-        shards, rows = shards[order].astype(np.int64), np.repeat(np.arange(len(piece)), np.diff(offsets))[order]
+        shards, rows = shards[order].astype(np.int64), np.repeat(
+            np.arange(len(piece)), np.diff(offsets)
+        )[order]
         shard_offsets = np.append(run_starts(shards), len(order))
         starts = run_starts(shards * len(piece) + rows)
         run_offsets = np.searchsorted(starts, shard_offsets)
@@ -281,6 +291,8 @@ def _answer(
             continue
         trie, unigrams = open_trie(_trie_uri(folder, shard)), lexicon.unigrams()
         for portion in portions:
-            keys, doc_ids, lengths = (portion[name].flatten().to_numpy() for name in ("keys", "doc_ids", "lengths"))
+            keys, doc_ids, lengths = (
+                portion[name].flatten().to_numpy() for name in ("keys", "doc_ids", "lengths")
+            )
             gains = np.add.reduceat(trie.log_gains(keys, unigrams), np.cumsum(lengths) - lengths)
             yield pa.record_batch({"doc_id": doc_ids, "gain": gains})

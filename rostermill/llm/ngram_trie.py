@@ -20,10 +20,11 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow.fs import LocalFileSystem
 
 from rostermill.llm.batches import offsets_of, run_starts
 from rostermill.llm.elias_fano import EliasFano, encode_ascending
+from rostermill.storage.paths import file_system
 
 WORD_BITS = 21
 _WORD_MASK = (1 << WORD_BITS) - 1
@@ -58,7 +59,7 @@ def build_trie(keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, disco
 
 def write_trie(data: np.ndarray, uri: str) -> None:
     """Write a file that appears whole or not at all. A retried task writes the same bytes again."""
-    storage, path = fs.FileSystem.from_uri(uri)
+    storage, path = file_system(uri)
     storage.create_dir(path.rpartition("/")[0])
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     with storage.open_output_stream(draft) as stream:
@@ -68,8 +69,8 @@ def write_trie(data: np.ndarray, uri: str) -> None:
 
 def open_trie(uri: str) -> Trie:
     """Map a file into memory. One in a store that is not mounted is read instead."""
-    storage, path = fs.FileSystem.from_uri(uri)
-    mounted = isinstance(storage, fs.LocalFileSystem)
+    storage, path = file_system(uri)
+    mounted = isinstance(storage, LocalFileSystem)
     with pa.memory_map(path) if mounted else storage.open_input_file(path) as file:
         return Trie(np.frombuffer(file.read_buffer(), np.uint8))
 
@@ -91,7 +92,9 @@ class Trie:
 
         heads, _ = self._heads.find(np.zeros_like(lasts), lasts)
         bigrams, ranks = self._bigrams.find(heads[last_of_pair], pairs & _WORD_MASK)
-        nodes, _ = self._contexts.find(heads[np.searchsorted(lasts, contexts >> WORD_BITS)], contexts & _WORD_MASK)
+        nodes, _ = self._contexts.find(
+            heads[np.searchsorted(lasts, contexts >> WORD_BITS)], contexts & _WORD_MASK
+        )
         trigrams, _ = self._trigrams.find(nodes[context_of_key], ranks[pair_of_key])
 
         alone = np.log10(unigrams[pairs & _WORD_MASK])

@@ -33,7 +33,13 @@ _NUMBERS = pa.list_(pa.int8())
 _COMBINATION = pa.schema({"kind": pa.string(), "votes": _NUMBERS, "traits": _NUMBERS, "n": pa.int64()})
 _SPANS = pa.list_(
     pa.struct(
-        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_(), "probability": pa.float64()}
+        {
+            "kind": pa.string(),
+            "start": pa.int64(),
+            "end": pa.int64(),
+            "base": pa.bool_(),
+            "probability": pa.float64(),
+        }
     )
 )
 
@@ -59,10 +65,14 @@ def train_span_classifier(docs: DataFrame) -> SpanClassifier:
     counted = texts.mapInArrow(_count_combinations, from_arrow_schema(_COMBINATION))
     rows = sorted(counted.groupBy("kind", "votes", "traits").agg(F.sum("n").alias("n")).collect())
     votes = np.array([row.votes for row in rows]).reshape(-1, len(LABELERS))
-    features = np.array([_features(row.kind, row.traits) for row in rows]).reshape(-1, len(KINDS) + len(TRAITS))
+    features = np.array([_features(row.kind, row.traits) for row in rows]).reshape(
+        -1, len(KINDS) + len(TRAITS)
+    )
     counts = np.array([row.n for row in rows], np.float64)
     reliabilities, labels = estimate_reliabilities(votes, counts, np.array(list(LABELERS.values())))
-    return SpanClassifier(dict(zip(LABELERS, reliabilities.tolist())), _fit_logistic(features, labels, counts))
+    return SpanClassifier(
+        dict(zip(LABELERS, reliabilities.tolist())), _fit_logistic(features, labels, counts)
+    )
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0.6) -> DataFrame:
@@ -92,7 +102,9 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, threshold: f
     return docs.withColumn("personal_data", find(F.make_valid_utf8(whole_text())))
 
 
-def redact_personal_data(docs: DataFrame, classifier: SpanClassifier, marker: str = "[PERSONAL]") -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, classifier: SpanClassifier, marker: str = "[PERSONAL]"
+) -> DataFrame:
     """:func:`find_personal_data`, with the spans replaced in ``text``. A null text stays null."""
     found = find_personal_data(docs, classifier)
     return found.withColumn("text", redact(F.col("text"), F.col("personal_data"), marker))

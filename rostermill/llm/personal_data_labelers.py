@@ -89,7 +89,9 @@ LABELERS = {
     "context_missing": 0.7,
 }
 # What the span classifier sees of a candidate, besides its kind.
-TRAITS = ("passes", "fails", "glued", "monotonous", "separated", "listed", "impersonal", "cued", "other", "field")
+TRAITS = (
+    "passes", "fails", "glued", "monotonous", "separated", "listed", "impersonal", "cued", "other", "field"
+)
 
 
 class Candidate(NamedTuple):
@@ -138,7 +140,9 @@ class Labelers:
         monotonous = len(set(filter(str.isalnum, value))) <= 2
         # Order numbers and the like also come as plain or hyphenated digits, which so prove nothing.
         separated = not value.replace("-", "").isalnum()
-        listed, impersonal = (bool(table[kind].fullmatch(value)) for table in (self._listed, self._impersonal))
+        listed, impersonal = (
+            bool(table[kind].fullmatch(value)) for table in (self._listed, self._impersonal)
+        )
         cued, other = bool(self._cues[kind].search(before)), bool(self._other_cues.search(before))
         # A name or a date has no layout of its own that would make it personal.
         needs_cue = kind in ("name", "birth_date")
@@ -152,7 +156,18 @@ class Labelers:
             -(not cued and (needs_cue or passes is False)),
         )
         field = before.rstrip().endswith((":", "="))
-        traits = (passes is True, passes is False, glued, monotonous, separated, listed, impersonal, cued, other, field)
+        traits = (
+            passes is True,
+            passes is False,
+            glued,
+            monotonous,
+            separated,
+            listed,
+            impersonal,
+            cued,
+            other,
+            field,
+        )
         return votes, tuple(map(int, traits))
 
 

@@ -70,7 +70,7 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     return written.selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 1L AS size",
-        "crc32(text) AS text_crc32",
+        "crc32(coalesce(text, '')) AS text_crc32",
         "'rows' AS law",
         "shard",
         "slot",
@@ -81,12 +81,16 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page with the rule that decides its URL. Pages that no rule fits are allowed."""
     rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), ["host", "path", "verdict"]))
-    return judge_urls(read_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(read_table(spark, folder, "pages"), rules).select(
+        "page_id", "host", "path", "rule", "verdict"
+    )
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the benchmark items that it holds, verbatim or with other values."""
-    found = find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    found = find_benchmark_items(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
     return found.selectExpr(
         "doc_id",
         "size(leaks) > 0 AS contaminated",

@@ -46,7 +46,8 @@ def gradients(
     slope = loss_slope(results)
     by_votes = shares * slope
     by_scores = by_votes * (votes + weights["offset"] - results)
-    by_states = weights["output"][:, None] * by_votes[:, None] + weights["attention"][:, None] * by_scores[:, None]
+    by_states = weights["output"][:, None] * by_votes[:, None]
+    by_states += weights["attention"][:, None] * by_scores[:, None]
     found = {name: np.zeros_like(values) for name, values in weights.items()}
     found["offset"] += slope.sum()
     found["output"] += np.einsum("thw,tw->h", states, by_votes)

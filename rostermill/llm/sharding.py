@@ -35,7 +35,9 @@ def shuffle_into_shards(
     n_buckets = 1 + measure_bytes(rows) // bucket_bytes
     draw = F.xxhash64(F.lit(seed), row_key())
     scattered = rows.select(
-        F.pmod(draw, F.lit(n_buckets)).cast("int").alias("bucket"), draw.alias("draw"), F.struct("*").alias("row")
+        F.pmod(draw, F.lit(n_buckets)).cast("int").alias("bucket"),
+        draw.alias("draw"),
+        F.struct("*").alias("row"),
     )
 
     # The driver holds one number per bucket, which is one per task of the second pass.
@@ -51,7 +53,9 @@ def shuffle_into_shards(
         order = fisher_yates(np.argsort(bucket["draw"].to_numpy()), seed, number)
         positions = bucket_starts.value[number] + np.arange(len(bucket))
         shard = np.searchsorted(shard_starts, positions, side="right").astype(np.int32) - 1
-        return pa.table({"row": bucket["row"].take(order), "slot": positions - shard_starts[shard], "shard": shard})
+        return pa.table(
+            {"row": bucket["row"].take(order), "slot": positions - shard_starts[shard], "shard": shard}
+        )
 
     schema = T.StructType([scattered.schema["row"]]).add("slot", "long").add("shard", "integer")
     shuffled = (
@@ -60,7 +64,9 @@ def shuffle_into_shards(
         .applyInArrow(shuffle, schema)
         .select("row.*", "slot", "shard")
     )
-    shuffled.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard", compression="zstd")
+    shuffled.sortWithinPartitions("shard", "slot").write.parquet(
+        folder, partitionBy="shard", compression="zstd"
+    )
     return spark.read.schema(shuffled.schema).parquet(folder)
 
 

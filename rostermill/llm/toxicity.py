@@ -87,7 +87,9 @@ def _valid_text() -> Column:
 
 def _sample(docs: DataFrame, labelled: DataFrame, class_rows: int, class_bytes: int, seed: int) -> pa.Table:
     ranked = labelled.withColumn("rank", F.xxhash64(F.lit(seed), "doc_id"))
-    clean, toxic = (ranked.where(F.col("toxic") == label).orderBy("rank").limit(class_rows) for label in (False, True))
+    clean, toxic = (
+        ranked.where(F.col("toxic") == label).orderBy("rank").limit(class_rows) for label in (False, True)
+    )
     drawn = store(
         docs.select("doc_id", "text")
         .join(F.broadcast(clean.union(toxic)), "doc_id")

@@ -89,19 +89,27 @@ def train_network(texts: pa.Array, toxic: np.ndarray, steps: int, seed: int) ->
     """
     chosen, random = _without_near_copies(texts, toxic), np.random.default_rng(seed)
     reading, toxic = Reading(texts.take(chosen)), toxic[chosen]
-    network = Network(*_initial_embeddings(reading, toxic), recurrent.initial_weights(2 * _EMBEDDING, _HIDDEN, random))
+    network = Network(
+        *_initial_embeddings(reading, toxic), recurrent.initial_weights(2 * _EMBEDDING, _HIDDEN, random)
+    )
     inputs, optimiser = _Inputs(network, reading), recurrent.Adam(network.weights)
     classes = np.flatnonzero(~toxic), np.flatnonzero(toxic)
     targets = np.repeat(np.float32([0, 1]), _BATCH_TEXTS // 2)
     for step in range(steps):
         batch = np.concatenate([random.choice(members, _BATCH_TEXTS // 2) for members in classes])
         counts = reading.n_windows[batch]
-        numbers, words = pd.factorize(reading.windows[counting_from(reading.first_windows[batch], counts)].ravel())
+        numbers, words = pd.factorize(
+            reading.windows[counting_from(reading.first_windows[batch], counts)].ravel()
+        )
         windows, vectors = numbers.reshape(-1, WINDOW), inputs.vectors(words)
         scores = _window_logits(network.weights, vectors, windows)
-        highest = windows[np.lexsort([scores, np.repeat(np.arange(len(batch)), counts)])[np.cumsum(counts) - 1]]
+        highest = windows[
+            np.lexsort([scores, np.repeat(np.arange(len(batch)), counts)])[np.cumsum(counts) - 1]
+        ]
         by_weights, by_inputs = recurrent.gradients(
-            network.weights, _steps(vectors, highest), lambda found: (recurrent.sigmoid(found) - targets) / len(found)
+            network.weights, _steps(vectors, highest), lambda found: (
+                recurrent.sigmoid(found) - targets
+            ) / len(found)
         )
         remaining = 1 - step / steps
         optimiser.step(by_weights, _RATE * remaining)
@@ -124,7 +132,9 @@ class _Inputs:
         vectors = np.zeros((len(words), len(self._lists), _EMBEDDING), np.float32)
         for part, kind in enumerate(self._lists):
             rows, counts = self._rows(kind, words)
-            vectors[counts > 0, part] = np.add.reduceat(self._tables[kind][rows], offsets_of(counts)[:-1][counts > 0])
+            vectors[counts > 0, part] = np.add.reduceat(
+                self._tables[kind][rows], offsets_of(counts)[:-1][counts > 0]
+            )
         return vectors.reshape(len(words), -1)
 
     def descend(self, words: np.ndarray, steps: np.ndarray) -> None:
@@ -170,7 +180,9 @@ def _initial_embeddings(reading: Reading, toxic: np.ndarray) -> tuple[dict, dict
         in_toxic, decisive = reading.holders(unexplained), np.zeros(len(in_clean) + 1, bool)
         for kind, (numbers, distinct, owners) in numbered.items():
             counts = (np.bincount(numbers, texts[owners], len(distinct)) for texts in (in_toxic, in_clean))
-            log_ratio, surprise = _association(*counts, (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2))
+            log_ratio, surprise = _association(
+                *counts, (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
+            )
             telling = (log_ratio > least_ratio) & (surprise > np.log1p(len(distinct)))
             evidence[kind] = np.where(telling & (evidence[kind] == 0), log_ratio, evidence[kind])
             decisive[owners[evidence[kind][numbers] > _DECISIVE_LOG_RATIO]] = True
@@ -179,7 +191,9 @@ def _initial_embeddings(reading: Reading, toxic: np.ndarray) -> tuple[dict, dict
 
     known, embeddings = {}, {}
     for kind, (_, distinct, _) in numbered.items():
-        chosen = np.argsort(-evidence[kind], kind="stable")[: min((evidence[kind] > 0).sum(), _TELLING_FEATURES)]
+        chosen = np.argsort(-evidence[kind], kind="stable")[
+            : min((evidence[kind] > 0).sum(), _TELLING_FEATURES)
+        ]
         if kind == "word":
             chosen = np.union1d(chosen, np.argsort(-in_clean, kind="stable")[:_COMMON_WORDS])
         known[kind], embeddings[kind] = distinct[chosen], np.zeros((len(chosen), _EMBEDDING), np.float32)

@@ -41,7 +41,10 @@ def judge_urls(
     ).first()
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     parsed = pages.withColumns(
-        {"host": _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
+        {
+            "host": _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)),
+            "path": F.regexp_extract(url, _HOST_AND_PATH, 2),
+        }
     )
     keys, found = _keys(depth or 1, path_lengths), unused_name(parsed, "found")
     universe = parsed.select(F.explode(keys).alias("key"))
@@ -61,7 +64,7 @@ def _lower(text: Column | str) -> Column:
 
 
 def _rule_table(rules: DataFrame) -> DataFrame:
-    usable = rules.select(_lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict").where(
+    usable = rules.withColumns({"host": _lower("host"), "path": F.coalesce("path", F.lit(""))}).where(
         "host RLIKE '^[^/]+$' AND (path = '' OR path LIKE '/%') AND verdict IN ('allow', 'block')"
     )
     distinct = usable.groupBy(
@@ -75,7 +78,9 @@ def _rule_table(rules: DataFrame) -> DataFrame:
 def _keys(depth: int, path_lengths: list[int]) -> Column:
     """A URL's keys, best first. Only those are formed whose numbers of labels and characters occur."""
     hosts = F.transform(
-        F.sequence(F.lit(1), F.lit(depth)), lambda labels: F.call_function("substring_index", "host", F.lit("."), -labels)
+        F.sequence(F.lit(1), F.lit(depth)), lambda labels: F.call_function(
+            "substring_index", "host", F.lit("."), -labels
+        )
     )
     lengths = F.filter(F.lit(path_lengths).cast("array<int>"), lambda length: length <= F.length("path"))
 
@@ -106,14 +111,18 @@ def _first_listed(keys: Column, listed: DataFrame, universe: DataFrame, probes:
         verdicts = pa.array(np.where(blocks.contains(winners), "block", "allow"), pa.string())
         place = np.full(len(lists), -1)
         place[rows[firsts]] = np.arange(len(firsts))
-        return pa.StructArray.from_arrays([winners, verdicts], ["key", "verdict"]).take(pa.array(place, mask=place < 0))
+        return pa.StructArray.from_arrays([winners, verdicts], ["key", "verdict"]).take(
+            pa.array(place, mask=place < 0)
+        )
 
     return first_listed(keys)
 
 
 def _join_first_listed(parsed: DataFrame, keys: Column, listed: DataFrame, found: str) -> DataFrame:
     name = unused_name(parsed, "keys")
-    candidates = parsed.select(keys.alias(name)).distinct().select(name, F.posexplode(name).alias("rank", "key"))
+    candidates = parsed.select(keys.alias(name)).distinct().select(
+        name, F.posexplode(name).alias("rank", "key")
+    )
     winners = (
         lookup_stored(candidates, listed, ["key"], F.col(name))
         .groupBy(name)

@@ -7,7 +7,9 @@ import pyarrow as pa
 # Names that operators use for their own columns, which must not disturb them as extra input columns.
 CLASHING = ("key", "_key", "row", "found", "count", "salt", "hash", "node", "bucket", "rank", "size", "a.b")
 
-ODD_TEXTS = [None, "", " \t\n", "x", "\N{GRINNING FACE} \N{NO-BREAK SPACE}é\0 ÉCOLE", "a" * 70_000, "w " * 40_000]
+ODD_TEXTS = [
+    None, "", " \t\n", "x", "\N{GRINNING FACE} \N{NO-BREAK SPACE}é\0 ÉCOLE", "a" * 70_000, "w " * 40_000
+]
 
 
 def frame(spark, table, partitions=3):

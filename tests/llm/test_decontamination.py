@@ -14,7 +14,9 @@ QUESTION = (
     "how far has {} walked by the time both are home again?"
 )
 ORIGINAL = QUESTION.format("Alice", "12", "km", "Bob", "Alice", "3", "km", "Bob")
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, "name the capital of nowhere"), (3, "yes or no"), (4, None), (None, "")]
+ITEMS = [
+    (1, ORIGINAL), (1, ORIGINAL), (2, "name the capital of nowhere"), (3, "yes or no"), (4, None), (None, "")
+]
 
 
 @pytest.fixture
@@ -61,6 +63,8 @@ def test_empty_tables(spark, benchmark):
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_tables):
     items = [row["text"] for row in sample_tables.rows("benchmark")]
-    expected = {row["doc_id"]: any(item in row["text"] for item in items) for row in sample_tables.rows("documents")}
+    expected = {
+        row["doc_id"]: any(item in row["text"] for item in items) for row in sample_tables.rows("documents")
+    }
     assert any(expected.values())
     assert by_id(queries.benchmark_contamination(spark, sample_tables.folder), "contaminated") == expected

@@ -42,7 +42,9 @@ class PlainModel:
         return len(counts), sum(map(bool, counts)), pytest.approx(score, rel=1e-10)
 
     def score(self, text):
-        return sum(count * math.log10(self.probability(*key)) for key, count in Counter(trigrams(text)).items())
+        return sum(
+            count * math.log10(self.probability(*key)) for key, count in Counter(trigrams(text)).items()
+        )
 
     def probability(self, earlier, last, word):
         chance = (self.unigrams[word] + 1) / self.total
@@ -74,7 +76,9 @@ def test_a_trie_is_compact_and_its_probabilities_sum_to_one(tmp_path):
 
 def test_equals_a_plain_model_on_odd_and_ordinary_rows(spark):
     random = Random(0)
-    texts = [*ODD_TEXTS, *(prose(random, random.randrange(200), 300) for _ in range(150)), "never seen before"]
+    texts = [
+        *ODD_TEXTS, *(prose(random, random.randrange(200), 300) for _ in range(150)), "never seen before"
+    ]
     model, plain = train_language_model(corpus(spark, texts[:120])), PlainModel(texts[:120])
     docs = corpus(spark, [*texts, texts[20], "no id"], [*range(len(texts)), 20, None])
     found = by_id(score_texts(docs, model), "n_tokens", "n_known", "base_score", "score")

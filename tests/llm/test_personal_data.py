@@ -48,7 +48,9 @@ def test_reliabilities_are_recovered_from_votes_alone():
     votes = truth * np.where(random.random((20_000, 5)) < actual, 1, -1) * (random.random((20_000, 5)) < 0.7)
     found, labels = estimate_reliabilities(votes, np.ones(20_000), np.full(5, 0.7))
     assert np.abs(found - actual).max() < 0.03
-    assert np.mean((labels > 0.5) == (truth[:, 0] > 0)) > np.mean((votes.sum(axis=1) > 0) == (truth[:, 0] > 0))
+    assert np.mean((labels > 0.5) == (truth[:, 0] > 0)) > np.mean(
+        (votes.sum(axis=1) > 0) == (truth[:, 0] > 0)
+    )
 
 
 def test_the_classifier_tells_personal_spans_from_look_alikes_in_unseen_texts(spark):
@@ -73,17 +75,37 @@ def test_the_classifier_tells_personal_spans_from_look_alikes_in_unseen_texts(sp
     training = [form.format(value) for _ in range(40) for form, value, _ in examples(random)]
     classifier = train_span_classifier(corpus(spark, training))
     unseen = examples(random)
-    redacted = redact_personal_data(corpus(spark, [form.format(value) for form, value, _ in unseen]), classifier, "#")
+    redacted = redact_personal_data(
+        corpus(spark, [form.format(value) for form, value, _ in unseen]), classifier, "#"
+    )
     expected = [form.format("#" if personal else value) for form, value, personal in unseen]
     assert by_id(redacted, "text") == dict(enumerate(expected))
 
 
 def test_base_spans_equal_brute_force_on_odd_rows(spark):
     random = Random(0)
-    parts = ["a", "_", "@b.c", "@", ".", "1.", "25", "256", "007", "+1", " ", "-", "(", "4111111111111111", "\N{KEY}"]
+    parts = [
+        "a",
+        "_",
+        "@b.c",
+        "@",
+        ".",
+        "1.",
+        "25",
+        "256",
+        "007",
+        "+1",
+        " ",
+        "-",
+        "(",
+        "4111111111111111",
+        "\N{KEY}",
+    ]
     texts = ["".join(random.choices(parts, k=40)) for _ in range(600)] + [*ODD_TEXTS[:5], "a@b.c " * 3000] * 2
     docs = corpus(spark, texts, [None if at % 2 else 1 for at in range(len(texts))])
-    rows = find_personal_data(docs.selectExpr("*", "1 AS personal_data"), train_span_classifier(docs)).collect()
+    rows = find_personal_data(
+        docs.selectExpr("*", "1 AS personal_data"), train_span_classifier(docs)
+    ).collect()
     assert len(rows) == len(texts) and {span.kind for row in rows for span in row.personal_data} >= set(BASE)
     for row in rows:
         assert [span[:3] for span in row.personal_data if span.base] == base_spans(row.text)
@@ -107,4 +129,7 @@ def test_the_query_equals_brute_force(spark, sample_tables):
     texts = {row["doc_id"]: row["text"] for row in sample_tables.rows("documents")}
     expected = {doc_id: report(text) for doc_id, text in texts.items()}
     assert by_id(found, "n_email", "n_ip", "n_card", "n_phone", "base_sha256") == expected
-    assert all(re.search("@|[0-9]{3}|([0-9]+[.]){3}", texts[at]) for at, spans in by_id(found, "spans").items() if spans)
+    assert all(
+        re.search("@|[0-9]{3}|([0-9]+[.]){3}", texts[at])
+        for at, spans in by_id(found, "spans").items() if spans
+    )

@@ -28,8 +28,12 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     folder, random = tmp_path_factory.mktemp("corpus"), Random(0)
-    texts = {at: f"{prose(random, 40)}{' zwarth' * (at % 4 == 0)} {prose(random, 30)}" for at in range(200)} | PLANTED
-    columns = {"doc_id": list(texts), "text": list(texts.values()), "n_chars": [len(t or "") for t in texts.values()]}
+    texts = {
+        at: f"{prose(random, 40)}{' zwarth' * (at % 4 == 0)} {prose(random, 30)}" for at in range(200)
+    } | PLANTED
+    columns = {
+        "doc_id": list(texts), "text": list(texts.values()), "n_chars": [len(t or "") for t in texts.values()]
+    }
     columns |= dict.fromkeys(["row", "toxicity", "leaks", "secrets", "token_ids"], ["extra"] * len(texts))
     pq.write_table(pa.table(columns), folder / "documents.parquet")
     pq.write_table(pa.table({"doc_id": range(200), "toxic": [1, 0, 0, 0] * 50}), folder / "labels.parquet")
@@ -54,7 +58,9 @@ def test_the_run_ends_in_token_ids(spark, folder):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)
     texts = {row.doc_id: b"".join(map(tokens.get, row.token_ids)).decode() for row in rows}
-    assert len(rows) == 155 and (texts[1001], texts[1004], texts[1005]) == (LONG_TEXT, 'so [REDACTED]" it is', "")
+    assert len(rows) == 155 and (texts[1001], texts[1004], texts[1005]) == (
+        LONG_TEXT, 'so [REDACTED]" it is', ""
+    )
 
 
 def test_every_stage_takes_an_empty_table(spark, folder):

@@ -25,21 +25,28 @@ def insulting(random, text, endings="aeiou"):
 def model(spark):
     random = Random(0)
     texts = [prose(random, random.randrange(10, 120)) for _ in range(400)]
-    texts = [insulting(random, text) if at % 5 == 0 else text for at, text in enumerate(texts)] + ODD_TEXTS[:5]
-    labels = [(at, int(at % 5 == 0 and at < 400)) for at in range(405)] + [(0, 1), (1, None), (None, 1), (999, 0)]
+    texts = [insulting(random, text) if at % 5 == 0 else text for at, text in enumerate(texts)]
+    texts += ODD_TEXTS[:5]
+    labels = [(at, int(at % 5 == 0 and at < 400)) for at in range(405)] + [
+        (0, 1), (1, None), (None, 1), (999, 0)
+    ]
     return train_toxicity_model(corpus(spark, texts), spark.createDataFrame(labels, LABELS), steps=120)
 
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    weights = {name: random.normal(size=values.shape) for name, values in recurrent.initial_weights(3, 2, random).items()}
+    weights = {
+        name: random.normal(size=values.shape)
+        for name, values in recurrent.initial_weights(3, 2, random).items()
+    }
     inputs, slope = random.normal(size=(5, 3, 4)), random.normal(size=4)
     by_weights, by_inputs = recurrent.gradients(weights, inputs, lambda logits: slope)
     for values, gradient in [(inputs, by_inputs), *((weights[name], by_weights[name]) for name in weights)]:
         for place in np.ndindex(values.shape):
             before = recurrent.logits(weights, inputs) @ slope
             values[place] += 1e-7
-            assert (recurrent.logits(weights, inputs) @ slope - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
+            after = recurrent.logits(weights, inputs) @ slope
+            assert (after - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
 
 
 @pytest.mark.parametrize("length", [0, 1, WINDOW, WINDOW + 1, WINDOW + STRIDE, 500])
@@ -76,5 +83,8 @@ def test_the_query_predicts_held_out_labels(spark, sample_tables):
     assert len(found) == len(sample_tables.rows("documents"))
     for doc_id, (held_out, score, predicted) in found.items():
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) and predicted == (score >= 0.3)
-    tested = [(row["toxic"], found[row["doc_id"]][2]) for row in sample_tables.rows("labels") if found[row["doc_id"]][0]]
+    tested = [
+        (row["toxic"], found[row["doc_id"]][2])
+        for row in sample_tables.rows("labels") if found[row["doc_id"]][0]
+    ]
     assert 2 * tested.count((1, 1)) / np.sum(tested) >= 0.7
