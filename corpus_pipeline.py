@@ -7,6 +7,7 @@ rows without an id, pass through like any others, and no documents in gives no d
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from rostermill.llm.jaccard_join import drop_near_duplicates
 from rostermill.llm.queries import TOXIC_FROM, toxicity_model
 from rostermill.llm.toxicity import score_toxicity
 from rostermill.queries.tables import read_table
+from rostermill.session import build_session
+from rostermill.storage.outputs import write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,3 +82,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _packed(docs: DataFrame) -> DataFrame:
     """The operators' input, with all columns kept in ``row`` where no added column replaces them."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("--tables", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="where to write the token ids")
+    arguments = parser.parse_args()
+    write_table(run(build_session(), arguments.tables), arguments.output)
