@@ -53,7 +53,9 @@ def keeps_credentials(origin: Column, target: Column) -> Column:
 
     def site(url: Column) -> tuple[Column, Column]:
         scheme, name, port = (F.regexp_extract(F.lower(url), _SITE, group) for group in (1, 2, 3))
-        default = F.coalesce(*(F.when(scheme == known, str(number)) for known, number in DEFAULT_PORTS.items()))
+        default = F.coalesce(
+            *(F.when(scheme == known, str(number)) for known, number in DEFAULT_PORTS.items())
+        )
         return name, F.concat_ws(":", scheme, F.coalesce(empty_to_null(port), default))
 
     (old_name, before), (new_name, after) = site(origin), site(target)

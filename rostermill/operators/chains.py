@@ -28,11 +28,15 @@ def follow_links(links: DataFrame, starts: DataFrame, max_hops: int, scope: Sequ
     entered = starts.union(links.select("target")).distinct()
     reachable = links.join(entered, "origin", "left_semi")
     walks = materialize(
-        reachable.selectExpr(*scope, "origin", "target", "1 AS hops", "int(marked) AS marked_hops", "false AS ended")
+        reachable.selectExpr(
+            *scope, "origin", "target", "1 AS hops", "int(marked) AS marked_hops", "false AS ended"
+        )
     )
     finished, place = [], [*scope, "target"]
     while not walks.isEmpty():
-        onward = reduce(DataFrame.union, finished, walks).toDF(*place, "further", "more", "more_marked", "ends")
+        onward = reduce(DataFrame.union, finished, walks).toDF(
+            *place, "further", "more", "more_marked", "ends"
+        )
         if fits_broadcast(onward):
             for _ in range(_BROADCAST_STRIDES):
                 walks = _extended(walks.join(F.broadcast(onward), place, "left"), max_hops, scope)

@@ -29,7 +29,9 @@ def frequent_values(table: DataFrame, share: float, tolerance: float) -> DataFra
         .agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.expr("count(*) AS cells"))
         .groupBy("column_name")
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(cells) AS cells"))
-        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {min(most_frequent, counters)})) AS (value, rows)")
+        .selectExpr(
+            "*", f"inline(approx_top_k_estimate(sketch, {min(most_frequent, counters)})) AS (value, rows)"
+        )
         .where(F.col("rows") >= F.col("cells") * share)
         .select("column_name", "value", "rows")
     )

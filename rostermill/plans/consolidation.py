@@ -57,7 +57,9 @@ def url_route(downloads: Downloads) -> Route:
 def file_route(name: str, files: DataFrame) -> Route:
     """Stored files, each a run of its own."""
     read = read_files(files, ["file_id", "source_id", "received_at"], EMPLOYEES)
-    return _route(name, validate_each_file(read, EMPLOYEES), "file_id", "row_no", "received_at", read.failures)
+    return _route(
+        name, validate_each_file(read, EMPLOYEES), "file_id", "row_no", "received_at", read.failures
+    )
 
 
 def sheet_route(sheets: DataFrame, rows: DataFrame) -> Route:
@@ -99,7 +101,12 @@ def consolidate(routes: Sequence[Route], output: str) -> CleanRun:
 
 
 def _route(
-    name: str, validation: Validation, delivery: str, row: str, arrival: str, failures: DataFrame | None = None
+    name: str,
+    validation: Validation,
+    delivery: str,
+    row: str,
+    arrival: str,
+    failures: DataFrame | None = None,
 ) -> Route:
     """Bring a validation into the common shape, given SQL for each row's delivery, place and time."""
     rows = validation.rows

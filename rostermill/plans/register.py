@@ -46,8 +46,9 @@ class StaffRegister:
         ``action`` says whether the last merge ``inserted``, ``updated`` or ``kept`` the row.
         """
         parts = self.table.current_parts()
-        changed = F.col("part").isin(parts[1:][-1:])
-        action = F.when(~changed, "kept").when(F.col("part") > F.col("first_part"), "updated").otherwise("inserted")
+        last_merge = parts[-1] if len(parts) > 1 else None
+        changed, was_listed = F.col("part").eqNullSafe(last_merge), F.col("part") > F.col("first_part")
+        action = F.when(~changed, "kept").when(was_listed, "updated").otherwise("inserted")
         return self.table.read(parts).select(*_ENTRY, "row_id", action.alias("action"))
 
 

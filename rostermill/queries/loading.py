@@ -64,7 +64,9 @@ def consolidate_staff_feeds(spark: SparkSession, folder: str) -> DataFrame:
         lambda: consolidation.sheet_route(table("sheet_headers"), table("sheet_rows")),
         lambda: consolidation.typed_route(table("typed_rows")),
     ]
-    return consolidation.consolidate(outputs.run_together(spark, routes), scratch_folder(spark, "staff")).records
+    return consolidation.consolidate(
+        outputs.run_together(spark, routes), scratch_folder(spark, "staff")
+    ).records
 
 
 def split_quarantine(spark: SparkSession, folder: str) -> DataFrame:

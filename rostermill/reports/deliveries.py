@@ -53,7 +53,9 @@ def overdue_sources(sources: DataFrame, deliveries: Iterable[DataFrame], patienc
     dated = (table.selectExpr("source_id", "unix_date(date(received_at)) AS day") for table in deliveries)
     # However much a source delivers, it has at most one entry for each day of the calendar.
     habits = materialize(
-        reduce(DataFrame.union, dated).groupBy("source_id").agg(F.expr("sort_array(collect_set(day)) AS days"))
+        reduce(DataFrame.union, dated).groupBy("source_id").agg(
+            F.expr("sort_array(collect_set(day)) AS days")
+        )
     )
     today = F.lit(habits.agg(F.max(F.array_max("days"))).first()[0]).cast("int")
     gaps = "sort_array(transform(slice(days, 2, size(days)), (day, at) -> day - days[at]))"

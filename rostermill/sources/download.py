@@ -87,7 +87,9 @@ def fetch(
     only their sizes can do without ``keep_bodies``; it then has no digests and nothing to read.
     """
     url = F.col("url")
-    fetched = transport.download(manifest.where(is_fetchable(url)).select("url").distinct(), policy, keep_bodies)
+    fetched = transport.download(
+        manifest.where(is_fetchable(url)).select("url").distinct(), policy, keep_bodies
+    )
     message = "Failed to download file from '%s' after %d attempt(s). Last error: %s"
     gave_up = F.when(F.isnotnull("last_error"), F.format_string(message, url, "attempts", "last_error"))
     counts = {name: F.zeroifnull(name) for name in ("attempts", "requests", "authenticated_requests")}

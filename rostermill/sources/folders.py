@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from rostermill.schema import RecordSchema
 from rostermill.session import task_count
 from rostermill.sources import csv_text
-from rostermill.sources.files import FileRows, OpenedFiles, ReadOptions, decoded_payload, in_formats, open_parts
+from rostermill.sources.files import (
+    FileRows,
+    OpenedFiles,
+    ReadOptions,
+    decoded_payload,
+    in_formats,
+    open_parts,
+)
 from rostermill.sources.listing import list_files
 from rostermill.sources.payloads import payload_batches
 from rostermill.sources.ranges import cut_into_parts
@@ -58,8 +65,12 @@ def read_listed(files: DataFrame, uri: str, schema: RecordSchema, options: ReadO
     texts = _loaded(parts.where(~is_workbook), read)
     checked = _judged_as_files(open_parts(texts, _PLACE, options).requiring(schema).table)
     verdicts = materialize(checked.repartition(tasks, "path", "part_no"))
-    usable = _loaded(verdicts.where("failure IS NULL"), read).withColumn("text", decoded_payload(options.encoding))
-    both = OpenedFiles(books.table.union(usable.select(*books.table.columns)), ("path",), options, spread=True)
+    usable = _loaded(verdicts.where("failure IS NULL"), read).withColumn(
+        "text", decoded_payload(options.encoding)
+    )
+    both = OpenedFiles(
+        books.table.union(usable.select(*books.table.columns)), ("path",), options, spread=True
+    )
     outcomes = books.files.union(verdicts.where("part_no = 0").select(*books.files.columns))
     return FileRows(outcomes, both.fields(schema), both.keys)
 

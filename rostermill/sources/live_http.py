@@ -9,6 +9,7 @@ import uuid
 from base64 import b64encode
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from http.client import HTTPException, HTTPResponse
@@ -87,7 +88,9 @@ class LiveHttp:
         return Fetched(outcomes, read)
 
 
-def download_one(url: str, policy: RetryPolicy, handlers: Handlers = tuple, folder: str | None = None) -> dict:
+def download_one(
+    url: str, policy: RetryPolicy, handlers: Handlers = tuple, folder: str | None = None
+) -> dict:
     """Try one URL until it answers or the attempts run out. Every failure is retried, 4xx too."""
     cookies, login = request.HTTPCookieProcessor(), re.match(CREDENTIALS, url)
     address = quote(re.sub(CREDENTIALS, r"\1", url), punctuation)
@@ -97,12 +100,16 @@ def download_one(url: str, policy: RetryPolicy, handlers: Handlers = tuple, fold
         attempt = _Attempt(login and login[2])
         opener = request.build_opener(attempt, cookies, *handlers())
         try:
-            with opener.open(address, timeout=policy.timeout_seconds) as reply:
+            with _on_the_network():
+                reply = opener.open(address, timeout=policy.timeout_seconds)
+            with reply:
                 ending = _save_body(reply, folder)
             break
-        except (OSError, HTTPException, ValueError) as error:
-            ending = {"last_error": f"{type(error).__name__}: {error}"}
-    counts = {"attempts": number, "requests": attempt.requests, "authenticated_requests": attempt.authenticated}
+        except _AttemptFailed as error:
+            ending = {"last_error": str(error)}
+    counts = {
+        "attempts": number, "requests": attempt.requests, "authenticated_requests": attempt.authenticated
+    }
     return {"url": url} | counts | ending
 
 
@@ -141,10 +148,30 @@ class _Attempt(request.HTTPRedirectHandler):
         return super().redirect_request(req, fp, code, msg, headers, re.sub(CREDENTIALS, r"\1", newurl))
 
 
+class _AttemptFailed(Exception):
+    """The server or its reply is at fault. A failure to store the body is not, and fails the task."""
+
+
+@contextmanager
+def _on_the_network() -> Iterator[None]:
+    try:
+        yield
+    except (OSError, HTTPException, ValueError) as error:
+        raise _AttemptFailed(f"{type(error).__name__}: {error}") from error
+
+
+def _body_chunks(reply: HTTPResponse, encoding: str | None) -> Iterator[bytes]:
+    with _on_the_network():
+        yield from decoded_chunks(iter(partial(reply.read, CHUNK_BYTES), b""), encoding)
+        # Reading in chunks does not notice by itself that the connection closed early.
+        if getattr(reply, "length", None):
+            raise HTTPException(f"the last {reply.length} bytes of the body never came")
+
+
 def _save_body(reply: HTTPResponse, folder: str | None) -> dict:
     """Stream a reply's decoded body into a new file. What a failed attempt wrote is never referred to."""
     encoding = ", ".join(reply.headers.get_all("Content-Encoding", ())) or None
-    chunks = decoded_chunks(iter(partial(reply.read, CHUNK_BYTES), b""), encoding)
+    chunks = _body_chunks(reply, encoding)
     facts = {"content_encoding": encoding, "content_disposition": reply.headers.get("Content-Disposition")}
     if folder is None:
         facts["payload_bytes"] = sum(map(len, chunks))
@@ -156,7 +183,4 @@ def _save_body(reply: HTTPResponse, folder: str | None) -> dict:
                 output.write(chunk)
                 digest.update(chunk)
             facts |= {BODY: name, "payload_bytes": output.tell(), "payload_sha256": digest.hexdigest()}
-    # Reading in chunks does not notice by itself that the connection closed early.
-    if getattr(reply, "length", None):
-        raise HTTPException(f"the last {reply.length} bytes of the body never came")
     return facts

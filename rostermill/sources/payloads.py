@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark reads 4,096 rows of Parquet into one vector, which files of a megabyte overflow.
@@ -21,15 +22,15 @@ def read_payloads(spark: SparkSession, path: str, schema: str | None = None) ->
     A scan takes its batch size from the session that opened the table. So a sibling session opens
     it and hands it over, and the caller's other tables keep their large batches.
     """
-    sibling, view = spark.newSession(), f"payloads_{uuid.uuid4().hex}"
+    sibling = spark.newSession()
     for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
-        sibling.conf.set(name, value)
+        # Settings of the whole application are refused, and the sibling has them anyway.
+        with suppress(AnalysisException):
+            sibling.conf.set(name, value)
     sibling.conf.set(BATCH_SETTING, PAYLOADS_PER_BATCH)
-    sibling.read.load(path, "parquet", schema).createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    table = sibling.read.load(path, "parquet", schema)
+    # A union belongs to the session of its first table, which is empty and is optimised away.
+    return spark.read.schema(table.schema).parquet().limit(0).union(table)
 
 
 def payload_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

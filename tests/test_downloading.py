@@ -122,7 +122,9 @@ def transport_for(spark, kind, pages, login=None):
     """A live or recorded transport for pages that are a redirect's target, or a body and its encoding."""
     if kind == "recorded":
         rows = [
-            (url, 1, 302, 1, page, None, None, None) if isinstance(page, str) else (url, 1, 200, 1, None, None, *page)
+            (url, 1, 302, 1, page, None, None, None) if isinstance(page, str) else (
+                url, 1, 200, 1, None, None, *page
+            )
             for url, page in pages.items()
         ]
         schema = f"{SCHEMAS['http_replies']}, content_encoding string"
@@ -194,7 +196,9 @@ def test_credentials_are_sent_to_their_own_site_only(spark, kind):
         "https://me:old@site.example/feed": (None, 1, 1),
         "https://site.example/feed": (None, 1, 0),
     }
-    requests = fetch(manifest(spark, *expected), transport_for(spark, kind, pages, "me:p@s+s"), NO_WAIT).requests
+    requests = fetch(
+        manifest(spark, *expected), transport_for(spark, kind, pages, "me:p@s+s"), NO_WAIT
+    ).requests
     found = requests.select("url", "payload_sha256", "requests", "authenticated_requests")
     assert_rows(found, [(url, *outcome) for url, outcome in expected.items()])
 
@@ -214,8 +218,12 @@ def test_a_url_that_fills_a_third_of_the_manifest_is_handled_once(spark, tmp_pat
 
     monkeypatch.setattr(lookup, "salted_join", watched_join)
     pages = {f"http://site.example/{number}": (FEED, None) for number in range(50)}
-    listed = spark.range(6000).selectExpr("id AS request_id", "'http://site.example/' || if(id < 2000, 0, id % 50) AS url")
+    listed = spark.range(6000).selectExpr(
+        "id AS request_id", "'http://site.example/' || if(id < 2000, 0, id % 50) AS url"
+    )
     run = clean_feeds(listed, str(tmp_path), transport_for(spark, "recorded", pages))
-    assert_rows(run.records.select("request_id", "record_no"), [(n, at) for n in range(6000) for at in (0, 1)])
+    assert_rows(
+        run.records.select("request_id", "record_no"), [(n, at) for n in range(6000) for at in (0, 1)]
+    )
     assert list(totals(run.summary).values()) == [24_000, 12_000, 6000, 6000]
     assert "request_id" in salted_columns and not {"payload", "text"} & salted_columns

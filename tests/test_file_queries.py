@@ -37,6 +37,29 @@ def test_cells(spark, tables, query, table, file_format):
     assert_rows(query(spark, tables.folder), cells_of(read_all(tables, table), file_format))
 
 
+# The first rows of some sample workbooks, written out so that they do not rest on the library's decoders.
+FIRST_ROWS = {
+    files.read_xlsx: {
+        20: "16450|Driio|Dedrander|driio.dedrander8@mubribrer.example|Pticingg nalyst"
+        "|+999 120 150 1796|2022-10-12",
+        46: "9668|Brabulyn|Bretethorp|brabulyn.bretethorp63@linobor.example|Senior Fleet Planner"
+        "|1526493517|11/13/2023",
+    },
+    files.read_xls: {
+        1000003: "19410|Hoquoric|Drodrudale|hoquoric.drodrudale@linobor.example|Harbour Planner||2022-08-22",
+        1000012: "00066392|Nuwen|Fuquaford|nuwen.fuquaford83@gruragron.example|Senior Studio Trainer"
+        "|+1-185-476-0106|2023-06-12",
+    },
+}
+
+
+@pytest.mark.parametrize("query", FIRST_ROWS, ids=lambda query: query.__name__)
+def test_literal_workbook_cells(spark, sample_tables, query):
+    cells = sorted(query(spark, sample_tables.folder).where("row_no = 0").collect())
+    for file_id, expected in FIRST_ROWS[query].items():
+        assert "|".join(row.cell or "" for row in cells if row.file_id == file_id) == expected
+
+
 def test_read_latin1_csv(spark, tables):
     read = {
         file["file_id"]: plain.read_file(file["file_name"], file["payload"], "latin-1")
@@ -142,15 +165,22 @@ def records_by_route(tables):
 
     def stored(name):
         sent = keyed(name, "file_id")
-        return [(sent[n], n, row.key, row.record) for n, file in read_all(tables, name).items() for row in valid(file.kept)]
+        return [
+            (sent[n], n, row.key, row.record)
+            for n, file in read_all(tables, name).items()
+            for row in valid(file.kept)
+        ]
 
     def sheet_records(sheet):
         names = map_names(sheet["headers"] or [], EMPLOYEES)
-        own = sorted((row["row_id"], row["cells"] or []) for row in cells if row["sheet_id"] == sheet["sheet_id"])
+        own = sorted(
+            (row["row_id"], row["cells"] or []) for row in cells if row["sheet_id"] == sheet["sheet_id"]
+        )
         complete = set(FIELDS) <= set(names)
         return valid(plain.survivors((n, plain.named(names, row)) for n, row in own)) if complete else []
 
-    staged, listed, cells = keyed("employee_rows", "row_id"), keyed("feed_urls", "request_id"), tables.rows("sheet_rows")
+    staged, listed = keyed("employee_rows", "row_id"), keyed("feed_urls", "request_id")
+    cells = tables.rows("sheet_rows")
     return {
         "staged": [
             (staged[row["row_id"]], row["batch_no"], row["row_id"], [row[name] for name in FIELDS])
@@ -168,7 +198,10 @@ def records_by_route(tables):
             for sheet in tables.rows("sheet_headers")
             for row in sheet_records(sheet)
         ],
-        "typed": [(row, None, row["row_id"], [row[name] for name in FIELDS]) for row in tables.stated("clean_typed_rows")],
+        "typed": [
+            (row, None, row["row_id"], [row[name] for name in FIELDS])
+            for row in tables.stated("clean_typed_rows")
+        ],
     }
 
 
@@ -176,7 +209,12 @@ def test_consolidate_staff_feeds(spark, tables):
     candidates = defaultdict(list)
     for place, (route, records) in enumerate(records_by_route(tables).items()):
         for origin, delivery_id, row_ref, record in records:
-            rank = (origin.get("received_at") or origin.get("listed_at") or datetime.min, -place, delivery_id, row_ref)
+            rank = (
+                origin.get("received_at") or origin.get("listed_at") or datetime.min,
+                -place,
+                delivery_id,
+                row_ref,
+            )
             candidates[origin["source_id"], record[0]].append((rank, route, record))
     expected = [
         (source_id, *record, route, *rank[2:], len({entry[1] for entry in entries}))

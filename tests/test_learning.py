@@ -69,7 +69,9 @@ def test_suggested_aliases_agree_with_those_chosen_by_hand(spark, sample_tables)
 
 
 def test_a_header_that_holds_different_fields_in_different_sheets_is_no_alias(spark):
-    sheets = spark.createDataFrame([(n, ["Surname", "Info", "Column3"]) for n in range(10)], ["sheet_id", "headers"])
+    sheets = spark.createDataFrame(
+        [(n, ["Surname", "Info", "Column3"]) for n in range(10)], ["sheet_id", "headers"]
+    )
     held = [["last_name", "email" if n < 8 else "phone_number", "hire_date"] for n in range(10)]
     columns = [(n, *column) for n, fields in enumerate(held) for column in enumerate(fields)]
     predictions = spark.createDataFrame(columns, ["sheet_id", "col_no", "predicted_field"])
@@ -80,7 +82,9 @@ def test_an_id_with_underscores_is_compared_as_its_whole_number(spark):
     ids = ["1_000", "1_000", "1000", "1", "1_999"]
     rows = staged_table(spark, *(staged(n, 5, employee_id=text) for n, text in enumerate(ids)))
     pairs = spark.createDataFrame([(0, n) for n in range(1, 5)], record_matching.PAIR)
-    same, plain, prefix, other = (row.evidence for row in sorted(record_matching.describe_pairs(pairs, rows).collect()))
+    same, plain, prefix, other = (
+        row.evidence for row in sorted(record_matching.describe_pairs(pairs, rows).collect())
+    )
     assert same == plain != prefix == other
 
 

@@ -171,7 +171,9 @@ def test_a_drop_folder_accounts_for_every_file(spark, tmp_path, part_bytes):
     for name, content in contents.items():
         (tmp_path / "a drop" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "a drop" / name).write_bytes(content)
-    run = clean_folder(spark, f"{tmp_path}/a drop/", f"{tmp_path}/out", options=ReadOptions(part_bytes=part_bytes))
+    run = clean_folder(
+        spark, f"{tmp_path}/a drop/", f"{tmp_path}/out", options=ReadOptions(part_bytes=part_bytes)
+    )
     copies = {"_first.csv": 2, ".hidden": 1, "deep/noted.csv.gz": 1, "_march/b.csv": 2}
     assert_rows(run.records.select("path", "_copies"), copies.items())
     assert_rows(run.failures.select("path", "stage"), [("empty.csv", "detect"), ("narrow.csv", "columns")])
@@ -214,6 +216,8 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path)
     records = (line(number, job_title=f'"{title}"') for number, title in enumerate(titles))
     (tmp_path / "staff.csv").write_bytes(csv_bytes(*records))
     rows = read_folder(spark, str(tmp_path), EMPLOYEES, ReadOptions(part_bytes=2000)).rows
-    found = sorted(rows.selectExpr("row_no", "employee_id", "job_title", "spark_partition_id() AS task").collect())
+    found = sorted(
+        rows.selectExpr("row_no", "employee_id", "job_title", "spark_partition_id() AS task").collect()
+    )
     assert [row[:3] for row in found] == [(number, str(number), title) for number, title in enumerate(titles)]
     assert len({row.task for row in found}) >= min(4, spark.sparkContext.defaultParallelism)

@@ -91,21 +91,28 @@ def test_a_merge_writes_only_its_own_rows_and_leaves_all_others_kept(spark, tmp_
 
     def merge(*rows):
         register.merge(validate_batches(staged_table(spark, *rows)).records)
-        assert spark.read.parquet(f"{tmp_path}/part={register.table.current_parts()[-1]}").count() == len(rows)
+        newest = register.table.current_parts()[-1]
+        assert spark.read.parquet(f"{tmp_path}/part={newest}").count() == len(rows)
         return dict(register.read().select("source_id", "action").collect())
 
     kept = dict.fromkeys(range(20), "kept")
     assert set(merge(*(staged(n, 1, source_id=n) for n in range(20))).values()) == {"inserted"}
     assert merge(staged(20, 1, source_id=7, batch_no=2)) == kept | {7: "updated"}
-    assert merge(staged(21, 1, 8, 2), staged(22, 1, 20), staged(23, 1, 7)) == kept | {8: "updated", 20: "inserted"}
+    newer, unlisted, stale = staged(21, 1, 8, 2), staged(22, 1, 20), staged(23, 1, 7)
+    assert merge(newer, unlisted, stale) == kept | {8: "updated", 20: "inserted"}
     assert register.table.current_parts() == [4, 5]
 
 
 def test_a_stopped_revalidation_leaves_the_earlier_pair_and_a_rerun_moves_rows_both_ways(spark, tmp_path):
     def tables():
-        return [sorted(tuples(stored.read(name).select("row_id", MOVED, "sex"))) for name in ("clean", "quarantine")]
+        return [
+            sorted(tuples(stored.read(name).select("row_id", MOVED, "sex")))
+            for name in ("clean", "quarantine")
+        ]
 
-    rows = staged(1, 1), staged(2, 2, email="o'neil@firm.example", sex="F"), staged(3, 3, hire_date="1949-12-31")
+    rows = staged(1, 1), staged(2, 2, email="o'neil@firm.example", sex="F"), staged(
+        3, 3, hire_date="1949-12-31"
+    )
     stored = StoredSplit(spark, str(tmp_path))
     stored.write(validate_batches(staged_table(spark, *rows)))
     failing = Rule("failing", lambda text: F.raise_error("made to fail").cast("boolean"))
