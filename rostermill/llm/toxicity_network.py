@@ -27,7 +27,8 @@ _TELLING_LOG_RATIOS, _DECISIVE_LOG_RATIO = (1, 2), 3.5
 # A word has many n-grams, so each starts with less weight.
 _EVIDENCE_SCALE = {"word": 0.5, "gram": 0.1}
 _WINDOWS_AT_ONCE = 1024
-_BATCH_TEXTS, _RATE, _EMBEDDING_RATE = 48, 0.02, 0.3
+_BATCH_TEXTS, _GUIDED_STEPS = 48, 20
+_RATE, _EMBEDDING_RATE = 0.02, 0.3
 
 
 class Reading:
@@ -86,6 +87,7 @@ def train_network(texts: pa.Array, toxic: np.ndarray, steps: int, seed: int) ->
     """Fit a network to texts of both classes, as if the classes were equally frequent.
 
     A label belongs to a whole text, so each step learns from the window that it scores highest.
+    While those scores are still random, the window with the most telling features stands in.
     """
     chosen, random = _without_near_copies(texts, toxic), np.random.default_rng(seed)
     reading, toxic = Reading(texts.take(chosen)), toxic[chosen]
@@ -95,22 +97,23 @@ def train_network(texts: pa.Array, toxic: np.ndarray, steps: int, seed: int) ->
     inputs, optimiser = _Inputs(network, reading), recurrent.Adam(network.weights)
     classes = np.flatnonzero(~toxic), np.flatnonzero(toxic)
     targets = np.repeat(np.float32([0, 1]), _BATCH_TEXTS // 2)
+
+    def loss_slope(logits: np.ndarray) -> np.ndarray:
+        return (recurrent.sigmoid(logits) - targets) / len(targets)
+
     for step in range(steps):
         batch = np.concatenate([random.choice(members, _BATCH_TEXTS // 2) for members in classes])
         counts = reading.n_windows[batch]
-        numbers, words = pd.factorize(
-            reading.windows[counting_from(reading.first_windows[batch], counts)].ravel()
-        )
+        windows = reading.windows[counting_from(reading.first_windows[batch], counts)]
+        numbers, words = pd.factorize(windows.ravel())
         windows, vectors = numbers.reshape(-1, WINDOW), inputs.vectors(words)
-        scores = _window_logits(network.weights, vectors, windows)
-        highest = windows[
-            np.lexsort([scores, np.repeat(np.arange(len(batch)), counts)])[np.cumsum(counts) - 1]
-        ]
-        by_weights, by_inputs = recurrent.gradients(
-            network.weights, _steps(vectors, highest), lambda found: (
-                recurrent.sigmoid(found) - targets
-            ) / len(found)
-        )
+        if step < _GUIDED_STEPS:
+            scores = vectors[:, ::_EMBEDDING].sum(axis=1)[windows].sum(axis=1)
+        else:
+            scores = _window_logits(network.weights, vectors, windows)
+        ranked = np.lexsort([scores, np.repeat(np.arange(len(batch)), counts)])
+        highest = windows[ranked[np.cumsum(counts) - 1]]
+        by_weights, by_inputs = recurrent.gradients(network.weights, _steps(vectors, highest), loss_slope)
         remaining = 1 - step / steps
         optimiser.step(by_weights, _RATE * remaining)
         inputs.descend(highest.ravel(), by_inputs.transpose(2, 0, 1) * (_EMBEDDING_RATE * remaining))
@@ -178,11 +181,10 @@ def _initial_embeddings(reading: Reading, toxic: np.ndarray) -> tuple[dict, dict
     in_clean, unexplained = reading.holders(~toxic), toxic
     for least_ratio in _TELLING_LOG_RATIOS:
         in_toxic, decisive = reading.holders(unexplained), np.zeros(len(in_clean) + 1, bool)
+        share = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
         for kind, (numbers, distinct, owners) in numbered.items():
             counts = (np.bincount(numbers, texts[owners], len(distinct)) for texts in (in_toxic, in_clean))
-            log_ratio, surprise = _association(
-                *counts, (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
-            )
+            log_ratio, surprise = _association(*counts, share)
             telling = (log_ratio > least_ratio) & (surprise > np.log1p(len(distinct)))
             evidence[kind] = np.where(telling & (evidence[kind] == 0), log_ratio, evidence[kind])
             decisive[owners[evidence[kind][numbers] > _DECISIVE_LOG_RATIO]] = True
@@ -191,9 +193,8 @@ def _initial_embeddings(reading: Reading, toxic: np.ndarray) -> tuple[dict, dict
 
     known, embeddings = {}, {}
     for kind, (_, distinct, _) in numbered.items():
-        chosen = np.argsort(-evidence[kind], kind="stable")[
-            : min((evidence[kind] > 0).sum(), _TELLING_FEATURES)
-        ]
+        strongest = np.argsort(-evidence[kind], kind="stable")[:_TELLING_FEATURES]
+        chosen = strongest[evidence[kind][strongest] > 0]
         if kind == "word":
             chosen = np.union1d(chosen, np.argsort(-in_clean, kind="stable")[:_COMMON_WORDS])
         known[kind], embeddings[kind] = distinct[chosen], np.zeros((len(chosen), _EMBEDDING), np.float32)

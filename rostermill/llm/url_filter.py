@@ -78,9 +78,8 @@ def _rule_table(rules: DataFrame) -> DataFrame:
 def _keys(depth: int, path_lengths: list[int]) -> Column:
     """A URL's keys, best first. Only those are formed whose numbers of labels and characters occur."""
     hosts = F.transform(
-        F.sequence(F.lit(1), F.lit(depth)), lambda labels: F.call_function(
-            "substring_index", "host", F.lit("."), -labels
-        )
+        F.sequence(F.lit(1), F.lit(depth)),
+        lambda labels: F.call_function("substring_index", "host", F.lit("."), -labels),
     )
     lengths = F.filter(F.lit(path_lengths).cast("array<int>"), lambda length: length <= F.length("path"))
 
@@ -111,18 +110,16 @@ def _first_listed(keys: Column, listed: DataFrame, universe: DataFrame, probes:
         verdicts = pa.array(np.where(blocks.contains(winners), "block", "allow"), pa.string())
         place = np.full(len(lists), -1)
         place[rows[firsts]] = np.arange(len(firsts))
-        return pa.StructArray.from_arrays([winners, verdicts], ["key", "verdict"]).take(
-            pa.array(place, mask=place < 0)
-        )
+        decided = pa.StructArray.from_arrays([winners, verdicts], ["key", "verdict"])
+        return decided.take(pa.array(place, mask=place < 0))
 
     return first_listed(keys)
 
 
 def _join_first_listed(parsed: DataFrame, keys: Column, listed: DataFrame, found: str) -> DataFrame:
     name = unused_name(parsed, "keys")
-    candidates = parsed.select(keys.alias(name)).distinct().select(
-        name, F.posexplode(name).alias("rank", "key")
-    )
+    key_lists = parsed.select(keys.alias(name)).distinct()
+    candidates = key_lists.select(name, F.posexplode(name).alias("rank", "key"))
     winners = (
         lookup_stored(candidates, listed, ["key"], F.col(name))
         .groupBy(name)
