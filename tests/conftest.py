@@ -8,6 +8,12 @@ from tests.support.awkward_tables import write_awkward_tables
 from tests.support.compare import Tables
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", 2)
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -24,13 +30,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_tables():
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Tables(sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_awkward_tables(sample_folder("sf0.001"), folder)
     return Tables(folder)
 
 
