@@ -22,7 +22,9 @@ _PATTERNS = {
     "assign": _ASSIGNMENT,
     "access": "AKIA[A-Z0-9]{14,}",
     "hex": "[0-9a-f]{16,}",
-    "random": "[A-Za-z0-9+/_-]{20,}={0,2}",
+    "url_password": r"://[^\s/:@]*+:[^\s/@]++@",
+    # A whole run with a digit in it that is not the host or path of a URL.
+    "random": "(?<![A-Za-z0-9+/_.-])(?!//)(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}",
 }
 # What matters only in a text with one of the above. Blank lines, [sections] and code fences end a scope.
 _CONTEXT_PATTERNS = {
@@ -31,18 +33,18 @@ _CONTEXT_PATTERNS = {
         r"""["']? *[:=] *["']?[a-z0-9._@-]{2,}"""
     ),
     "endpoint": (
-        r"""(?i)(?<![a-z])(?:[a-z][a-z0-9+]{1,15}://[^\s"'<>]+"""
-        r"""|(?:host(?:name)?|server|endpoint)["']? *[:=] *["']?[a-z0-9-]+\.[a-z0-9.:-]+)"""
+        r"""(?i)(?<![a-z])(?:(?:host(?:name)?|server|endpoint|url)["']? *[:=] *["']?(?=[a-z0-9-]+[.:])"""
+        r"""|(?!http)[a-z][a-z0-9+]{1,15}://|https?://(?=[^\s/]*(?:api|auth|login|@|:[0-9])))[^\s"'<>]+"""
     ),
     "scope": r"(?m)\n[ \t\r]*\n|^\[[^\[\]\n]+\][ \t]*$|^```",
 }
 
 _KINDS_BY_ROLE = {
-    "secret": ("assign", "hex", "short_assign", "random"),
+    "secret": ("assign", "hex", "short_assign", "url_password", "random"),
     "identifier": ("access", "login"),
     "endpoint": ("endpoint",),
 }
-_KIND_ORDER = (*STRONG_KINDS, "short_assign", "random", "login", "endpoint")
+_KIND_ORDER = (*STRONG_KINDS, "short_assign", "url_password", "random", "login", "endpoint")
 _STRONG_VALUE_LENGTH, _WEAK_VALUE_LENGTH = 12, 4
 
 
@@ -51,9 +53,9 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
     Strong kinds are ``assign`` (a whole assignment of 12 or more characters to a password, secret,
     token or API key), ``access`` (an access key id) and ``hex`` (16 or more hex digits). Weak secrets
-    are ``short_assign`` and ``random`` (a long mix of both cases and digits); they need an identifier
-    or an endpoint at most ``reach`` characters away. A ``login`` or an ``endpoint`` needs a secret.
-    Spans of different kinds may overlap.
+    are ``short_assign``, ``url_password`` and ``random`` (a long mix of both cases and digits); they
+    need an identifier or an endpoint at most ``reach`` characters away. A ``login`` or an ``endpoint``
+    (the address of a service, not of a web page) needs a secret. Different kinds may overlap.
 
     A null or empty text has no spans. Rows with a null or repeated id get the spans of their own text.
     """
