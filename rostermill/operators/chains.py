@@ -3,58 +3,67 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.operators.lookup import fits_broadcast, salted_join
+from rostermill.operators.lookup import salted_join, total_bytes
+from rostermill.session import broadcast_limit
 from rostermill.storage.scratch import materialize
 
 # A table that is broadcast costs nothing to join again, so a pass takes this many strides over it.
 _BROADCAST_STRIDES = 5
 
 
-def follow_links(links: DataFrame, starts: DataFrame, max_hops: int, scope: Sequence[str] = ()) -> DataFrame:
-    """The ``target`` at which the chain from each ``origin`` ends, and the ``hops`` to get there.
+def follow_links(nodes: DataFrame, max_hops: int, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``target`` at which the chain from each ``origin`` ends, its ``value``, and the ``hops``.
 
-    ``links`` has one ``target`` per ``origin`` within each ``scope``, and ``marked_hops`` counts the
-    hops before the first link that is not ``marked``. Origins that are neither among the ``starts``
-    nor any link's target are left out. The target is null beyond ``max_hops`` links, as in a loop.
+    ``nodes`` has one row per ``origin`` within each ``scope``, with a ``value`` and the ``target`` that
+    it links to, if any. ``marked_hops`` counts the hops before the first link that is not ``marked``.
+    The value is null for a target that is no node, and both are null beyond ``max_hops`` links.
 
     Each pass extends the unfinished walks by the walks that start where they stand, which at least
     doubles their length, and the passes stop as soon as all walks have ended.
     """
-    entered = starts.union(links.select("target")).distinct()
-    reachable = links.join(entered, "origin", "left_semi")
     walks = materialize(
-        reachable.selectExpr(
-            *scope, "origin", "target", "1 AS hops", "int(marked) AS marked_hops", "false AS ended"
+        nodes.selectExpr(
+            *scope,
+            "origin",
+            "coalesce(target, origin) AS target",
+            "value",
+            "int(target IS NOT NULL) AS hops",
+            "int(target IS NOT NULL AND marked) AS marked_hops",
+            "target IS NULL AS ended",
         )
     )
-    finished, place = [], [*scope, "target"]
-    while not walks.isEmpty():
-        onward = reduce(DataFrame.union, finished, walks).toDF(
-            *place, "further", "more", "more_marked", "ends"
-        )
-        if fits_broadcast(onward):
+    place, reach = [*scope, "target"], 1
+    while reach <= max_hops:
+        size, unfinished = walks.agg(total_bytes(walks), F.count_if(~F.col("ended"))).first()
+        if not unfinished:
+            break
+        going = walks.where("NOT ended")
+        onward = walks.toDF(*place, "further", "further_value", "more", "more_marked", "ends")
+        if size <= broadcast_limit(nodes.sparkSession):
             for _ in range(_BROADCAST_STRIDES):
-                walks = _extended(walks.join(F.broadcast(onward), place, "left"), max_hops, scope)
+                going = _extended(going.join(F.broadcast(onward), place, "left"), scope)
+            reach *= _BROADCAST_STRIDES + 1
         else:
-            walks = _extended(salted_join(walks, onward, place, F.col("origin"), "left"), max_hops, scope)
-        walks = materialize(walks)
-        finished.append(walks.where("ended"))
-        walks = walks.where("NOT ended")
-    ends = reduce(DataFrame.union, finished or [walks]).drop("ended")
-    return ends.withColumn("target", F.when(F.col("hops") <= max_hops, F.col("target")))
+            going = _extended(salted_join(going, onward, place, F.col("origin"), "left"), scope)
+            reach *= 2
+        walks = walks.where("ended").union(materialize(going))
+    within = F.col("hops") <= max_hops
+    return walks.drop("ended").withColumns(
+        {name: F.when(within, F.col(name)) for name in ("target", "value")}
+    )
 
 
-def _extended(joined: DataFrame, max_hops: int, scope: Sequence[str]) -> DataFrame:
+def _extended(joined: DataFrame, scope: Sequence[str]) -> DataFrame:
     return joined.selectExpr(
         *scope,
         "origin",
         "coalesce(further, target) AS target",
+        "further_value AS value",
         "hops + coalesce(more, 0) AS hops",
         "marked_hops + if(marked_hops = hops, coalesce(more_marked, 0), 0) AS marked_hops",
-        f"coalesce(ends OR hops + more > {max_hops}, true) AS ended",
+        "coalesce(ends, true) AS ended",
     )

@@ -74,6 +74,11 @@ def id_range(id_column: str) -> Column:
 
 def measure_bytes(table: DataFrame) -> int:
     """The uncompressed size of the table, counted from its values."""
+    return table.agg(total_bytes(table)).first()[0]
+
+
+def total_bytes(table: DataFrame) -> Column:
+    """The aggregate that gives :func:`measure_bytes`."""
     row_bytes = F.lit(16 * len(table.columns)).cast("bigint")
     for field in table.schema:
         value = column(field.name)
@@ -82,4 +87,4 @@ def measure_bytes(table: DataFrame) -> int:
         elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
             continue
         row_bytes += F.coalesce(F.octet_length(value), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.coalesce(F.sum(row_bytes), F.lit(0))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from rostermill.functions import web
 from rostermill.functions.web import MAX_REDIRECTS, REDIRECT_STATUSES
 from rostermill.operators.chains import follow_links
 from rostermill.operators.dedup import latest
-from rostermill.operators.lookup import fits_broadcast, id_range, lookup, lookup_stored
+from rostermill.operators.lookup import fits_broadcast, id_range, lookup_stored
 from rostermill.sources.content_coding import decoded_chunks
 from rostermill.sources.download import BODY, Fetched, RetryPolicy
 from rostermill.sources.files import read_files
@@ -48,7 +48,7 @@ class RecordedReplies:
             "url",
             "attempt AS attempts",
             "requests",
-            "authenticated_requests",
+            "authenticated AS authenticated_requests",
             "coalesce(last_error, problem) AS last_error",
             *(f"if(problem IS NULL, {name}, NULL) AS {name}" for name in _BODY_FACTS),
         )
@@ -63,75 +63,55 @@ class RecordedReplies:
         Gives ``request_id``, ``resolved``, and the ``final_url``, ``hops`` and ``final_status``,
         which are null for a loop or an overlong chain.
         """
+        listed = manifest.where(web.is_fetchable(F.col("url"))).selectExpr("request_id", "url AS origin")
         first = (
-            self.replies.where("from_attempt = 1")
-            .select("url", "status_code", _redirect_target().alias("target"))
-            .distinct()
+            self._reachable(listed)
+            .where("from_attempt = 1")
+            .withColumn("target", _redirect_target())
+            .selectExpr("url AS origin", "target", "status_code AS value", "false AS marked")
         )
-        listed = manifest.where(web.is_fetchable(F.col("url"))).selectExpr("request_id", "url AS origin")
-        links = first.where("target IS NOT NULL").selectExpr("url AS origin", "target", "false AS marked")
-        walks = follow_links(links, listed.select("origin"), MAX_REDIRECTS)
-        statuses = first.selectExpr("url AS target", "status_code")
-        ends = lookup(walks, statuses, ["target"], F.col("origin"), "left")
-        return lookup(listed, ends, ["origin"], id_range("request_id")).selectExpr(
+        ends = follow_links(first.distinct(), MAX_REDIRECTS).where("hops > 0")
+        return lookup_stored(listed, ends, ["origin"], id_range("request_id")).selectExpr(
             "request_id",
             "target IS NOT NULL AS resolved",
             "target AS final_url",
             "nvl2(target, hops, NULL) AS hops",
-            "status_code AS final_status",
+            "value AS final_status",
         )
 
+    def _reachable(self, starts: DataFrame) -> DataFrame:
+        """The replies of the URLs that are the ``origin`` of a start, or that anything redirects to."""
+        entered = starts.selectExpr("origin AS url").union(self.replies.select("redirect_to")).distinct()
+        return self.replies.join(entered, "url", "left_semi")
+
     def _tries(self, urls: DataFrame, policy: RetryPolicy) -> DataFrame:
         """How each attempt at each of the URLs ends: at which reply, or with which ``last_error``."""
-        url, protected = F.col("url"), self.login is not None
-        starts = urls.select(
-            "url",
-            (web.without_credentials(url) if protected else url).alias("origin"),
-            web.credentials(url).alias("login"),
-            F.explode(F.sequence(F.lit(1), F.lit(policy.attempts))).alias("attempt"),
-        )
-        if protected:
-            starts = starts.withColumn("origin", F.when(F.col("login") == self.login, F.col("origin")))
-        answers = materialize(self._answers(policy))
-        trusted = web.keeps_credentials(url, F.col("target")).alias("marked")
-        links = answers.where("target IS NOT NULL").select("attempt", url.alias("origin"), "target", trusted)
-        walks = follow_links(links, starts.select("origin"), MAX_REDIRECTS, ["attempt"])
-        arrived = starts.join(walks, ["attempt", "origin"], "left").selectExpr(
-            "url",
-            "attempt",
-            "origin",
-            "nvl2(hops, target, origin) AS target",
-            f"least(zeroifnull(hops), {MAX_REDIRECTS}) + 1 AS requests",
-            f"nvl2(login, least(zeroifnull(marked_hops), {MAX_REDIRECTS}) + 1, 0) AS authenticated_requests",
-        )
-        final = answers.where("target IS NULL").selectExpr(
-            "attempt", "url AS target", "from_attempt", "last_error"
-        )
+        origin = url = F.col("url")
+        login = web.credentials(url)
+        if self.login is not None:
+            origin = F.when(login == self.login, web.without_credentials(url))
+        starts = urls.select("url", origin.alias("origin"), login.isNotNull().alias("has_login"))
+        ends = follow_links(_answers(self._reachable(starts), policy), MAX_REDIRECTS, ["attempt"])
         error = (
             F.when(F.isnull("origin"), "HTTP status 401")
-            .when(F.isnull("target"), f"more than {MAX_REDIRECTS} redirects")
-            .when(F.isnull("from_attempt"), "no reply")
-            .otherwise(F.col("last_error"))
+            .when(F.col("hops") > MAX_REDIRECTS, f"more than {MAX_REDIRECTS} redirects")
+            .when(F.isnull("value"), "no reply")
+            .otherwise(F.col("value.error"))
         )
-        answered = lookup_stored(arrived, final, ["attempt", "target"], url, "left")
-        return answered.withColumn("last_error", error).drop("origin")
-
-    def _answers(self, policy: RetryPolicy) -> DataFrame:
-        """The reply that each URL gives on each attempt, without its payload."""
-        status, last = F.col("status_code"), F.lit(policy.attempts)
-        error = (
-            F.when(status.isNull(), "the connection failed")
-            .when(F.col("wait_ms") > policy.timeout_seconds * 1000, "the request timed out")
-            .when(status.between(400, 599), F.format_string("HTTP status %d", status))
+        return (
+            starts.withColumn("attempt", F.explode(F.sequence(F.lit(1), F.lit(policy.attempts))))
+            .join(ends, ["attempt", "origin"], "left")
+            .withColumn("last_error", error)
+            .selectExpr(
+                "url",
+                "attempt",
+                "target",
+                "value.from_attempt",
+                "last_error",
+                f"least(zeroifnull(hops), {MAX_REDIRECTS}) + 1 AS requests",
+                f"if(has_login, least(zeroifnull(marked_hops), {MAX_REDIRECTS}) + 1, 0) AS authenticated",
+            )
         )
-        candidates = self.replies.where(F.col("from_attempt") <= last).select(
-            "url",
-            F.explode(F.sequence(F.greatest("from_attempt", F.lit(1)), last)).alias("attempt"),
-            "from_attempt",
-            error.alias("last_error"),
-            F.when(error.isNull(), _redirect_target()).alias("target"),
-        )
-        return latest(candidates, ["url", "attempt"], ["from_attempt"])
 
     def _bodies(self, reached: DataFrame, keep: bool) -> DataFrame:
         """The reached replies, once each and decoded. Store the result, which fixes its ``body_id``."""
@@ -157,6 +137,29 @@ class RecordedReplies:
         return described if keep else described.drop("payload")
 
 
+def _answers(replies: DataFrame, policy: RetryPolicy) -> DataFrame:
+    """The reply that each URL gives on each attempt, as the nodes of redirect chains."""
+    status, last = F.col("status_code"), F.lit(policy.attempts)
+    error = (
+        F.when(status.isNull(), "the connection failed")
+        .when(F.col("wait_ms") > policy.timeout_seconds * 1000, "the request timed out")
+        .when(status.between(400, 599), F.format_string("HTTP status %d", status))
+    )
+    candidates = replies.where(F.col("from_attempt") <= last).select(
+        F.col("url").alias("origin"),
+        F.explode(F.sequence(F.greatest("from_attempt", F.lit(1)), last)).alias("attempt"),
+        F.struct("from_attempt", error.alias("error")).alias("value"),
+        F.when(error.isNull(), _redirect_target()).alias("target"),
+    )
+    answers = latest(candidates, ["origin", "attempt"], ["value.from_attempt"])
+    return answers.withColumn("marked", _keeps_credentials())
+
+
+@cache
+def _keeps_credentials() -> Column:
+    return web.keeps_credentials(F.col("origin"), F.col("target"))
+
+
 def _redirect_target() -> Column:
     return F.when(F.col("status_code").isin(*REDIRECT_STATUSES), F.col("redirect_to"))
 

@@ -69,12 +69,15 @@ def test_payloads_are_scanned_a_few_at_a_time_and_narrow_rows_in_bulk(spark, sam
     assert (count / batches <= PAYLOADS_PER_BATCH) == ("payload" in table.columns)
 
 
-def test_short_chains_take_few_passes_and_unlisted_ones_are_not_followed(spark, at_scale, monkeypatch):
-    passes = []
-    monkeypatch.setattr(chains, "materialize", lambda table: passes.append(table) or materialize(table))
-    links = spark.createDataFrame([(1, 2, True), (2, 3, False), (8, 9, True)], ["origin", "target", "marked"])
-    ends = chains.follow_links(links, spark.range(1, 2).toDF("origin"), max_hops=30)
-    assert sorted(ends.collect()) == [(1, 3, 2, 1), (2, 3, 1, 0)] and len(passes) == 3
+def test_the_passes_over_short_chains_stop_early_and_store_only_unfinished_walks(
+    spark, at_scale, monkeypatch
+):
+    stored = []
+    monkeypatch.setattr(chains, "materialize", lambda table: stored.append(materialize(table)) or stored[-1])
+    nodes = [(1, 2, "a", True), (2, 3, "b", False), (3, None, "c", True), (8, 9, "d", True)]
+    ends = chains.follow_links(spark.createDataFrame(nodes, ["origin", "target", "value", "marked"]), 30)
+    expected = [(1, 3, "c", 2, 1), (2, 3, "c", 1, 0), (3, 3, "c", 0, 0), (8, 9, None, 1, 1)]
+    assert sorted(ends.collect()) == expected and [table.count() for table in stored] == [4, 3, 1]
 
 
 def test_a_single_rule_reads_only_its_column(spark, sample_tables, plan):
