@@ -28,6 +28,7 @@ from rostermill.llm.frames import broadcast_if_small, identified_texts, join_gro
 from rostermill.llm.jaccard_routing import neighbourhoods, possible_partners
 from rostermill.llm.links import smallest_reachable
 from rostermill.llm.words import shingle_sets
+from rostermill.operators.columns import column
 
 # A document weighs this much more than its shingles, which bounds the number of them in a chunk.
 _DOCUMENT_WEIGHT = 64
@@ -81,10 +82,16 @@ def jaccard_groups(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that :func:`jaccard_groups` connects to a smaller id.
 
-    Rows without an id stay. A repeated row stays, or goes, as often as it occurs.
+    Rows without an id all stay, and of a repeated row at most one does.
     """
-    surplus = jaccard_groups(docs, width, percent).where("NOT kept").select("doc_id")
-    return docs.join(broadcast_if_small(store(surplus, "near-duplicates")), "doc_id", "anti")
+    surplus = store(jaccard_groups(docs, width, percent).where("NOT kept").select("doc_id"), "surplus")
+    kept = docs.join(broadcast_if_small(surplus), "doc_id", "anti")
+    occurrences = identified_texts(docs).groupBy("doc_id").count()
+    repeated = store(occurrences.where("count > 1").select("doc_id"), "repeated-ids")
+    if not repeated.isEmpty():
+        once_each = kept.dropDuplicates(["doc_id"]).join(repeated, "doc_id", "semi")
+        kept = kept.join(broadcast_if_small(repeated), "doc_id", "anti").union(once_each)
+    return kept.select(*map(column, docs.columns))
 
 
 def _sets(texts: DataFrame, width: int, with_shingles: bool) -> DataFrame:

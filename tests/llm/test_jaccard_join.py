@@ -7,6 +7,7 @@ import pytest
 from rostermill.llm.count_tree import CountTree, count_vectors
 from rostermill.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, smallest_reachable, words
+from tests.support.compare import assert_rows
 
 
 def brute_force(texts, width, percent):
@@ -78,6 +79,12 @@ def test_odd_rows(spark):
     assert found == {doc_id: (size, group, group == doc_id) for doc_id, (size, group) in expected.items()}
 
 
+def test_one_document_of_each_group_stays(spark):
+    docs = corpus(spark, ["same"] * 5 + ["other", None], [2, 1, 1, None, None, 3, 4]).select("text", "doc_id")
+    expected = [("same", 1), ("same", None), ("same", None), ("other", 3), (None, 4)]
+    assert_rows(drop_near_duplicates(docs), expected)
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     docs = corpus(spark, [])
     kept = drop_near_duplicates(docs)
