@@ -32,6 +32,7 @@ from rostermill.llm.frames import identified_texts, store
 from rostermill.llm.ngram_trie import WORD_BITS, build_trie, open_trie, trigram_keys, write_trie
 from rostermill.llm.words import split_words
 from rostermill.operators.hashing import scramble
+from rostermill.session import partition_count
 from rostermill.storage.scratch import scratch_folder
 
 _END = 0
@@ -118,7 +119,8 @@ def train_language_model(
         texts.mapInArrow(
             partial(_count_trigrams, lexicon), "shard int, keys array<bigint>, counts array<int>"
         )
-        .repartitionById(lexicon.n_shards, "shard")
+        .repartitionById(min(lexicon.n_shards, partition_count(docs.sparkSession)), "shard")
+        .sortWithinPartitions("shard")
         .mapInArrow(partial(_write_shard, lexicon, discount, folder), "shard int")
     )
     filled = np.isin(

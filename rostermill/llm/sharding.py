@@ -17,6 +17,7 @@ from rostermill.llm.batches import offsets_of
 from rostermill.llm.frames import row_key
 from rostermill.operators.hashing import scramble
 from rostermill.operators.lookup import measure_bytes
+from rostermill.session import partition_count
 
 
 def shuffle_into_shards(
@@ -40,7 +41,7 @@ def shuffle_into_shards(
         F.struct("*").alias("row"),
     )
 
-    # The driver holds one number per bucket, which is one per task of the second pass.
+    # One number per bucket is gathered and broadcast: at the default size, 25 MB for 100 TB.
     counted = scattered.groupBy("bucket").count().toArrow()
     sizes = np.zeros(n_buckets, np.int64)
     sizes[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
@@ -59,7 +60,7 @@ def shuffle_into_shards(
 
     schema = T.StructType([scattered.schema["row"]]).add("slot", "long").add("shard", "integer")
     shuffled = (
-        scattered.repartitionById(n_buckets, "bucket")
+        scattered.repartitionById(min(n_buckets, partition_count(spark)), "bucket")
         .groupBy("bucket")
         .applyInArrow(shuffle, schema)
         .select("row.*", "slot", "shard")
