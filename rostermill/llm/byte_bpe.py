@@ -1,24 +1,16 @@
-"""Byte-level BPE as a tree reduction.
+"""Encode texts with a byte-level BPE vocabulary, and decode the ids again.
 
-Encodings form a monoid: joining the encodings of two strings gives that of their concatenation. So
-a string is encoded by encoding its halves and joining them. No merge crosses from one match of the
-split pattern to the next, where the join is plain concatenation. Inside a match, it encodes a window
-around the boundary again, and widens the window until its outermost tokens come out unchanged.
-
-That is enough, because a token sequence is the encoding of its bytes exactly if every neighbouring
-pair is the encoding of the pair's bytes: the first merge that crossed a boundary in the whole would
-cross it in the pair too. All pairs inside the window are encodings, and with its outermost tokens
-unchanged, all other pairs are pairs of one of the two halves.
+No merge crosses from one match of the split pattern to the next, so there two encodings join by
+plain concatenation. Within a match they join as :mod:`~rostermill.llm.bpe_tree` describes. Decoding
+halves a list of ids in the same way, and concatenates the bytes on the way up.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
 import os
-import struct
-from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,19 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.llm.batches import as_lists, offsets_of, strings, text_ranges
+from rostermill.llm.bpe_tree import MergeTree
 from rostermill.llm.frames import whole_text
 
 # The split pattern of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers this many encodings of each kind, of strings up to this length.
-_CACHE_ENTRIES = 1 << 17
-_CACHED_LENGTH = 48
+# A task remembers the encodings of about this many bytes of matches.
+_REMEMBERED_BYTES = 2 << 20
 _TEXT_BYTES_AT_ONCE = 1 << 20
+_MATCHES_AT_ONCE = 1 << 17
 _DECODED_AT_ONCE = 4096
 
-Tokens = tuple[bytes, ...]
-
 
 def read_ranks(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> dict[bytes, int]:
     """A vocabulary file of base64 tokens and their ranks. The folder defaults to ``TOKENIZER_DIR``."""
@@ -63,9 +54,8 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPL
         encoder = Encoder(shared.value, pattern)
         for texts in batches:
             for rows in text_ranges(texts, _TEXT_BYTES_AT_ONCE):
-                encoded = [encoder.encode(text) for text in strings(texts[rows])]
+                encoded = encoder.encode(strings(texts[rows]))
                 yield as_lists(np.concatenate(encoded), offsets_of([len(ids) for ids in encoded]))
-        encoder.forget()
 
     return docs.withColumn("token_ids", encode(whole_text()))
 
@@ -100,75 +90,39 @@ def _concatenate(tokens: np.ndarray, ids: np.ndarray) -> bytes:
     return _concatenate(tokens, ids[:middle]) + _concatenate(tokens, ids[middle:])
 
 
-class Encoder(dict):
-    """One task's encoder. As a mapping, it gives the packed ids of a match of the split pattern."""
+class Encoder:
+    """One task's encoder. Most matches recur, so it remembers the ids of those that it has seen."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        super().__init__()
-        self._ranks, self._pattern = ranks, regex.compile(pattern)
-        self._reduce_short = lru_cache(_CACHE_ENTRIES)(self.reduce)
-        self._merge_short = lru_cache(_CACHE_ENTRIES)(self.merge)
-
-    def encode(self, text: str) -> np.ndarray:
-        if len(text) <= _TEXT_BYTES_AT_ONCE:
-            matches = self._pattern.findall(text)
-        else:
-            matches = (match[0] for match in self._pattern.finditer(text))
-        return np.frombuffer(b"".join(map(self.__getitem__, matches)), "<i4")
-
-    def __missing__(self, match: str) -> bytes:
-        data = match.encode()
-        # A match that is a token stays whole, even if no order of merges leads to it.
-        tokens = (data,) if data in self._ranks else self.reduce(data)
-        packed = struct.pack(f"<{len(tokens)}i", *map(self._ranks.__getitem__, tokens))
-        if len(data) <= _CACHED_LENGTH:
-            if len(self) >= 2 * _CACHE_ENTRIES:
-                self.clear()
-            self[match] = packed
-        return packed
-
-    def forget(self) -> None:
-        """Release all remembered encodings."""
-        self.clear()
-        self._reduce_short.cache_clear()
-        self._merge_short.cache_clear()
-
-    def reduce(self, data: bytes) -> Tokens:
-        """The encoding of one or more bytes, as the join of the encodings of their halves."""
-        if len(data) == 1:
-            return (data,)
-        middle = len(data) // 2
-        reduce = self._reduce_short if middle < _CACHED_LENGTH else self.reduce
-        return self.join(reduce(data[:middle]), reduce(data[middle:]))
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of two non-empty encoded strings, one after the other."""
-        before = after = 1
-        while True:
-            data = b"".join(left[-before:] + right[:after])
-            window = self._merge_short(data) if len(data) <= _CACHED_LENGTH else self.merge(data)
-            left_stable = before >= len(left) or window[0] == left[-before]
-            right_stable = after >= len(right) or window[-1] == right[after - 1]
-            if left_stable and right_stable:
-                return left[:-before] + window + right[after:]
-            before *= 1 if left_stable else 2
-            after *= 1 if right_stable else 2
-
-    def merge(self, data: bytes) -> Tokens:
-        """Encode a window directly: merge the pair of lowest rank, leftmost first, while any is left."""
-        size, rank_of = len(data), self._ranks.get
-        # The token that starts at byte i ends at ends[i], which is 0 once it has been merged away.
-        ends, previous = list(range(1, size + 1)), list(range(-1, size))
-        pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2], -1)) >= 0]
-        heapq.heapify(pairs)
-        while pairs:
-            _, start, end = heapq.heappop(pairs)
-            middle = ends[start]
-            if not 0 < middle < end or ends[middle] != end:
-                continue
-            ends[start], ends[middle], previous[end] = end, 0, start
-            if start > 0 and (rank := rank_of(data[previous[start] : end], -1)) >= 0:
-                heapq.heappush(pairs, (rank, previous[start], end))
-            if end < size and (rank := rank_of(data[start : ends[end]], -1)) >= 0:
-                heapq.heappush(pairs, (rank, start, ends[end]))
-        return tuple([data[start:end] for start, end in enumerate(ends) if end])
+        self._ranks, self._pattern, self._tree = ranks, regex.compile(pattern), MergeTree(ranks)
+        self._packed: dict[str, bytes] = {}
+        self._remembered_bytes = 0
+
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of each text. The matches of a very long one are taken a portion at a time."""
+        texts = list(texts)
+        ordinary = [self._pattern.findall(text) for text in texts if len(text) <= _TEXT_BYTES_AT_ONCE]
+        together = iter(self._encode_matches(ordinary))
+
+        def in_portions(text: str) -> np.ndarray:
+            portions = batched((match[0] for match in self._pattern.finditer(text)), _MATCHES_AT_ONCE)
+            return np.concatenate([self._encode_matches([portion])[0] for portion in portions])
+
+        return [next(together) if len(text) <= _TEXT_BYTES_AT_ONCE else in_portions(text) for text in texts]
+
+    def _encode_matches(self, lists: list[Sequence[str]]) -> list[np.ndarray]:
+        if self._remembered_bytes > _REMEMBERED_BYTES:
+            self._packed, self._remembered_bytes = {}, 0
+        new = {
+            match: match.encode() for match in set(chain.from_iterable(lists)) if match not in self._packed
+        }
+        ids, offsets = self._tree.encode(list(new.values()))
+        packed = ids.tobytes()
+        for (match, data), (start, stop) in zip(new.items(), pairwise((offsets * ids.itemsize).tolist())):
+            # A match that is a token stays whole, even if no order of merges leads to it.
+            rank = self._ranks.get(data)
+            self._packed[match] = packed[start:stop] if rank is None else np.int32(rank).tobytes()
+            self._remembered_bytes += len(data)
+        return [
+            np.frombuffer(b"".join(map(self._packed.__getitem__, matches)), np.int32) for matches in lists
+        ]
