@@ -58,8 +58,8 @@ class SpanClassifier:
 def train_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn from the candidates of all texts. Without any, the classifier accepts no doubtful span.
 
-    The votes follow from a candidate's kind and traits, so at most a few thousand combinations reach
-    the driver, however large the corpus is.
+    The votes follow from a candidate's kind and traits, so at most a few thousand combinations are
+    collected, however large the corpus is.
     """
     texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
     counted = texts.mapInArrow(_count_combinations, from_arrow_schema(_COMBINATION))
