@@ -1,7 +1,7 @@
 """List the files of a folder, on the executors.
 
 Spark's own file sources silently pass over empty files and names that start with an underscore or
-a dot, and gather all paths on the driver. A drop folder must account for every file.
+a dot, and gather all paths in one process. A drop folder must account for every file.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Folders and files on shared storage, as the driver and as the tasks see them."""
+"""Folders and files on shared storage, as the session and as its tasks see them."""
 
 from __future__ import annotations
 
