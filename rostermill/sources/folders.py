@@ -65,12 +65,9 @@ def read_listed(files: DataFrame, uri: str, schema: RecordSchema, options: ReadO
     texts = _loaded(parts.where(~is_workbook), read)
     checked = _judged_as_files(open_parts(texts, _PLACE, options).requiring(schema).table)
     verdicts = materialize(checked.repartition(tasks, "path", "part_no"))
-    usable = _loaded(verdicts.where("failure IS NULL"), read).withColumn(
-        "text", decoded_payload(options.encoding)
-    )
-    both = OpenedFiles(
-        books.table.union(usable.select(*books.table.columns)), ("path",), options, spread=True
-    )
+    usable = _loaded(verdicts.where("failure IS NULL"), read)
+    decoded = usable.withColumn("text", decoded_payload(options.encoding)).select(*books.table.columns)
+    both = OpenedFiles(books.table.union(decoded), ("path",), options, spread=True)
     outcomes = books.files.union(verdicts.where("part_no = 0").select(*books.files.columns))
     return FileRows(outcomes, both.fields(schema), both.keys)
 

@@ -82,18 +82,16 @@ def _summarize(read: RangeReader, encoding: str, row: dict) -> dict:
         opens = text[-1] in b",\r\n" or closed.end(1) == len(text)
         cuts.append(record and start + record.end() - 1)
         end_states.append(_CLOSES if closed.end() < len(text) else _OPENS if opens else _LITERAL)
-    return row | {
-        "head": longer[:8], "has_zero": 0 in data, "utf8": utf8, "cuts": cuts, "end_states": end_states
-    }
+    facts = {"head": longer[:8], "has_zero": 0 in data, "utf8": utf8}
+    return row | facts | {"cuts": cuts, "end_states": end_states}
 
 
 def _chain_files(uri: str, encoding: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     read, summaries = RangeReader(uri), (row for batch in batches for row in batch.to_pylist())
     files = groupby(summaries, itemgetter("path"))
-    for parts in batched(
-        (part for _, ranges in files for part in _chain(read, encoding, list(ranges))), 10_000
-    ):
-        yield pa.RecordBatch.from_pylist(parts, _PARTS)
+    parts = (part for _, ranges in files for part in _chain(read, encoding, list(ranges)))
+    for some in batched(parts, 10_000):
+        yield pa.RecordBatch.from_pylist(some, _PARTS)
 
 
 def _chain(read: RangeReader, encoding: str, ranges: list[dict]) -> Iterator[dict]:
@@ -119,12 +117,9 @@ def _chain(read: RangeReader, encoding: str, ranges: list[dict]) -> Iterator[dic
         if header := _HEADER.match(_unmarked(read(file["path"], start, stop), start, encoding)):
             header_bytes = start + header.end()
             break
-    for part_no, (start, stop) in enumerate(
-        pairwise([0, *(cut for cut in cuts if cut >= header_bytes), size])
-    ):
-        yield file | {
-            "part_no": part_no, "header_bytes": min(header_bytes, start), "start": start, "stop": stop
-        }
+    bounds = [0, *(cut for cut in cuts if cut >= header_bytes), size]
+    for part_no, (start, stop) in enumerate(pairwise(bounds)):
+        yield dict(file, part_no=part_no, header_bytes=min(header_bytes, start), start=start, stop=stop)
 
 
 def _unmarked(data: bytes, start: int, encoding: str) -> bytes:
