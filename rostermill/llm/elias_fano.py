@@ -10,6 +10,11 @@ from functools import cached_property
 
 import numpy as np
 
+from rostermill.llm.batches import counting_from, run_starts
+
+# So many values stay in a processor's cache from one vector operation to the next.
+CACHED_VALUES = 1 << 13
+
 _HEADER_BYTES = 24
 
 
@@ -17,13 +22,14 @@ def encode_ascending(values: np.ndarray) -> np.ndarray:
     """The bytes of a sequence of non-negative integers below 2^56 in which none is below the last."""
     count, largest = len(values), int(values[-1]) if len(values) else 0
     width = max((largest // max(count, 1)).bit_length() - 1, 0)
-    lows = (values & (1 << width) - 1).astype(np.uint64)
-    words, shifts = np.divmod(np.arange(count, dtype=np.uint64) * np.uint64(width), np.uint64(64))
-    lower = np.zeros(count * width // 64 + 2, "<u8")
-    np.add.at(lower, words, lows << shifts)
-    np.add.at(lower, words + 1, lows >> 1 >> 63 - shifts)
-    upper = np.zeros(count + (largest >> width) + 2, bool)
-    upper[(values >> width) + np.arange(count)] = True
+    lower, upper = np.zeros(count * width // 64 + 2, "<u8"), np.zeros(count + (largest >> width) + 2, bool)
+    for start in range(0, count, CACHED_VALUES):
+        some = values[start : start + CACHED_VALUES]
+        positions, lows = np.arange(start, start + len(some)), (some & (1 << width) - 1).view(np.uint64)
+        words, shifts = positions * width >> 6, (positions * width & 63).view(np.uint64)
+        np.add.at(lower, words, lows << shifts)
+        np.add.at(lower, words + 1, lows >> 1 >> 63 - shifts)
+        upper[(some >> width) + positions] = True
     header = np.array([count, width, lower.nbytes], "<i8")
     return np.concatenate([header.view(np.uint8), lower.view(np.uint8), np.packbits(upper)])
 
@@ -45,18 +51,14 @@ class EliasFano:
 
     def successors(self, targets: np.ndarray) -> np.ndarray:
         """The position of the first value that is not below each target, or the length if none is."""
-        # The zeros of the bit vector end the runs of equal high parts. Within a run, low bits ascend.
-        highs = np.minimum(targets >> self._width, len(self._run_starts) - 2)
-        first, last, lows = self._run_starts[highs], self._run_starts[highs + 1], targets & self._mask
-        searching = np.flatnonzero(first < last)
-        while len(searching):
-            start, stop = first[searching], last[searching]
-            middle = (start + stop) >> 1
-            below = self._lows(middle) < lows[searching]
-            start, stop = np.where(below, middle + 1, start), np.where(below, stop, middle)
-            first[searching], last[searching] = start, stop
-            searching = searching[start < stop]
-        return first
+        # The zeros of the bit vector end the runs of equal high parts. Only the targets' runs are decoded.
+        starts = self._run_starts
+        highs = np.minimum(targets >> self._width, len(starts) - 2)
+        wanted = np.sort(highs)
+        wanted = wanted[run_starts(wanted)]
+        positions = counting_from(starts[wanted], starts[wanted + 1] - starts[wanted])
+        found = np.append(positions, len(self))[np.searchsorted(self[positions], targets)]
+        return np.minimum(found, starts[highs + 1])
 
     def _lows(self, positions: np.ndarray) -> np.ndarray:
         bits = positions * self._width

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyarrow.fs import LocalFileSystem
 
 from rostermill.llm.batches import offsets_of, run_starts
-from rostermill.llm.elias_fano import EliasFano, encode_ascending
+from rostermill.llm.elias_fano import CACHED_VALUES, EliasFano, encode_ascending
 from rostermill.storage.paths import file_system
 
 WORD_BITS = 21
@@ -111,13 +111,14 @@ class _Level:
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each parent's child with the label, and its rank among its siblings; -1 stands for none."""
         nodes, ranks = np.full((2, len(parents)), -1)
-        asked = np.flatnonzero((parents >= 0) & (labels >= 0))
-        first, stop = self._pointers[parents[asked]], self._pointers[parents[asked] + 1]
-        # The stored labels begin with a zero, so entry ``first`` is where the previous list ended.
-        targets = self._labels[first] + labels[asked] + 1
-        entries = np.minimum(self._labels.successors(targets), stop)
-        found = self._labels[entries] == targets
-        nodes[asked[found]], ranks[asked[found]] = entries[found] - 1, (entries - first)[found] - 1
+        possible = np.flatnonzero((parents >= 0) & (labels >= 0))
+        for asked in np.array_split(possible, 1 + len(possible) // CACHED_VALUES):
+            first, stop = self._pointers[parents[asked]], self._pointers[parents[asked] + 1]
+            # The stored labels begin with a zero, so entry ``first`` is where the previous list ended.
+            targets = self._labels[first] + labels[asked] + 1
+            entries = np.minimum(self._labels.successors(targets), stop)
+            found = self._labels[entries] == targets
+            nodes[asked[found]], ranks[asked[found]] = entries[found] - 1, (entries - first)[found] - 1
         return nodes, ranks
 
     def values(self, nodes: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
