@@ -9,8 +9,8 @@ Two rules keep the shards even and the ids short:
 
 - A word that is too frequent for one shard is spread over several by the word before it. Each of
   them backs off to the bigrams of its own share of that word's occurrences.
-- The two million most frequent words have their own ids. Rarer words are one class inside n-grams,
-  and divide its probability by their exact counts.
+- Words that occur once, or are not among the two million most frequent, are one class inside n-grams,
+  and divide its probability by their exact counts. The class also teaches the model unknown words.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ from rostermill.storage.scratch import scratch_folder
 _END = 0
 _MIN_SHARDS = 64
 _TEXT_BYTES_AT_ONCE = 4 << 20
-_KEYS_AT_ONCE = 1 << 19
+_KEYS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -100,10 +100,9 @@ def train_language_model(
     # N tokens have fewer than the square root of 2N different counts.
     spectrum = vocabulary.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     counts, n_words = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
-    rare_up_to, n_tokens = int(counts[np.cumsum(n_words) > own_ids].max(initial=0)), int(counts @ n_words)
-    frequent = vocabulary.where(F.col("n") > rare_up_to).toArrow().sort_by(
-        [("n", "descending"), ("word", "ascending")]
-    )
+    rare_up_to, n_tokens = int(counts[np.cumsum(n_words) > own_ids].max(initial=1)), int(counts @ n_words)
+    commonest_first = [("n", "descending"), ("word", "ascending")]
+    frequent = vocabulary.where(F.col("n") > rare_up_to).toArrow().sort_by(commonest_first)
     frequent_counts = frequent["n"].to_numpy()
     lexicon = _Lexicon(
         context.broadcast(frequent["word"].to_numpy()),
@@ -123,9 +122,8 @@ def train_language_model(
         .sortWithinPartitions("shard")
         .mapInArrow(partial(_write_shard, lexicon, discount, folder), "shard int")
     )
-    filled = np.isin(
-        np.arange(lexicon.n_shards), store(written, "written-shards").toArrow()["shard"].to_numpy()
-    )
+    filled = np.zeros(lexicon.n_shards, bool)
+    filled[store(written, "written-shards").toArrow()["shard"].to_numpy()] = True
     return LanguageModel(folder, filled, lexicon, vocabulary.where(F.col("n") <= rare_up_to))
 
 

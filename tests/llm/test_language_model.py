@@ -14,43 +14,48 @@ from rostermill.llm.language_model import score_texts, train_language_model
 from rostermill.llm.ngram_trie import build_trie, open_trie, trigram_keys, write_trie
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, words
 
-END = " end"
+END, RARE = " end", " rare"
 
 # A stored value is at most one bin off, and a token adds up to two of them.
 TOKEN_TOLERANCE = 0.04
 
 
-def trigrams(text):
-    tokens = [END, END, *words(text), END]
-    return list(zip(tokens, tokens[1:], tokens[2:]))
+def tokens(text):
+    return [*words(text), END]
 
 
 class PlainModel:
-    """Interpolated Kneser-Ney over dictionaries, with add-one unigrams at the bottom."""
+    """Interpolated Kneser-Ney over dictionaries. Words seen at most once share a class."""
 
     def __init__(self, texts):
-        self.unigrams, self.after = Counter(), defaultdict(Counter)
-        for earlier, last, word in (trigram for text in texts for trigram in trigrams(text)):
-            self.unigrams[word] += 1
+        self.counts = Counter(token for text in texts for token in tokens(text))
+        self.after = defaultdict(Counter)
+        for earlier, last, word in (trigram for text in texts for trigram in self.trigrams(text)):
             self.after[last,][word] += word not in self.after[earlier, last]
             self.after[earlier, last][word] += 1
-        self.total = self.unigrams.total() + len(self.unigrams) + 1
+        self.total = self.counts.total() + len(self.counts) + 1
+        self.rare_mass = 2 * list(self.counts.values()).count(1) + 1
+
+    def trigrams(self, text):
+        classes = [END, END, *(token if self.counts[token] > 1 else RARE for token in tokens(text))]
+        return zip(classes, classes[1:], classes[2:])
 
     def base(self, text):
-        counts = [self.unigrams[word] for *_, word in trigrams(text)]
-        score = sum(math.log10((count + 1) / self.total) for count in counts)
-        return len(counts), sum(map(bool, counts)), pytest.approx(score, rel=1e-10)
+        counts = [self.counts[token] for token in tokens(text)]
+        return len(counts), sum(map(bool, counts)), pytest.approx(self.base_score(text), rel=1e-10)
+
+    def base_score(self, text):
+        return sum(math.log10((self.counts[token] + 1) / self.total) for token in tokens(text))
 
     def score(self, text):
-        return sum(
-            count * math.log10(self.probability(*key)) for key, count in Counter(trigrams(text)).items()
-        )
+        gains = (count * math.log10(self.gain(*key)) for key, count in Counter(self.trigrams(text)).items())
+        return self.base_score(text) + sum(gains)
 
-    def probability(self, earlier, last, word):
-        chance = (self.unigrams[word] + 1) / self.total
+    def gain(self, earlier, last, word):
+        chance = alone = (self.rare_mass if word == RARE else self.counts[word] + 1) / self.total
         for seen in filter(None, (self.after[last,], self.after[earlier, last])):
             chance = (max(seen[word] - 0.9, 0) + 0.9 * len(seen) * chance) / seen.total()
-        return chance
+        return chance / alone
 
 
 @settings(deadline=None, database=None)
@@ -111,10 +116,10 @@ def test_empty_tables(spark):
 def test_the_query_holds_a_seventh_out_and_beats_unigrams_there(spark, sample_tables):
     texts = {row["doc_id"]: row["text"] for row in sample_tables.rows("documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
-    plain = PlainModel(text for doc_id, text in texts.items() if doc_id not in held_out)
+    plain = PlainModel([text for doc_id, text in texts.items() if doc_id not in held_out])
     rows = queries.language_model_scores(spark, sample_tables.folder).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     assert {row.doc_id for row in rows if row.held_out} == held_out
-    assert {row.train_tokens for row in rows} == {plain.unigrams.total()}
+    assert {row.train_tokens for row in rows} == {plain.counts.total()}
     assert all((row.n_tokens, row.n_known, row.base_score) == plain.base(texts[row.doc_id]) for row in rows)
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
