@@ -1,8 +1,8 @@
 """Find benchmark items in a corpus, also where their numbers, names or units were changed.
 
 Items and documents are turned into templates, in which numbers, names and units are typed
-placeholders. Windows of the templates are hash-joined. A passage then counts only if it fills the
-item's slots consistently. Only DataFrame operations are used.
+placeholders. Windows of the templates are hash-joined. A changed passage then counts only if it
+fills the item's slots consistently. Only DataFrame operations are used.
 
 Capitals are what marks a name, so the plain lower-cased words are joined as well. They find a copy
 whose case was changed.
@@ -56,8 +56,8 @@ def find_benchmark_items(
 
     An item is held if matching windows of ``window`` words cover ``min_words`` of its words, or
     ``min_share`` of them. Punctuation and spacing never matter. Windows that lie in the document as
-    they do in the item form a passage. A passage is dropped if one of the item's names, numbers or
-    units has two different values in it, or if two different names have the same.
+    they do in the item form a passage. If one of the item's names, numbers or units has two values in
+    it, or two different names have the same, only the passage's verbatim windows count.
 
     A leak has the ``item_id``, its ``matched_words`` and ``item_words``, and whether it was
     ``reparameterised``. An item shorter than the window must match whole, and one that is null or
@@ -69,9 +69,8 @@ def find_benchmark_items(
     views = _views(docs.select(row_key().alias("key"), whole_text().alias("text")))
     windows = _windows(views.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
     likely = store(_screened(windows.select("key", "hash", "position", "words"), index), "likely-windows")
-    hits = lookup_stored(
-        likely, index, ["hash"], F.pmod(F.hash("key"), F.lit(partition_count(docs.sparkSession)))
-    )
+    salt = F.pmod(F.hash("key"), F.lit(partition_count(docs.sparkSession)))
+    hits = lookup_stored(likely, index, ["hash"], salt)
 
     # One row for each word of an item that a passage covers, with the document's word in its place.
     aligned = hits.selectExpr(
@@ -79,11 +78,13 @@ def find_benchmark_items(
         "item",
         "item_position",
         "position - item_position AS shift",
+        "words = item_words AS verbatim",
         "posexplode(arrays_zip(form, item_words, words)) AS (step, pair)",
     ).selectExpr(
         "key",
         "item",
         "shift",
+        "verbatim",
         "item_position + step AS place",
         "if(pair.form LIKE '<%', pair.form, NULL) AS slot",
         "pair.item_words AS original",
@@ -99,9 +100,8 @@ def find_benchmark_items(
         .where(F.col("matched_words") >= F.least(F.lit(min_words), F.col("item.length") * min_share))
     )
     leak = F.expr("struct(item.item_id, matched_words, item.length AS item_words, reparameterised)")
-    return with_findings(
-        docs, covered.groupBy("key").agg(F.sort_array(F.collect_list(leak)).alias("leaks")), "leaks"
-    )
+    leaks = covered.groupBy("key").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
+    return with_findings(docs, leaks, "leaks")
 
 
 def _views(texts: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def _screened(windows: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _consistent(aligned: DataFrame) -> DataFrame:
-    """The rows of the passages that fill their slots consistently."""
+    """The rows of the passages that fill their slots consistently, and those of verbatim windows."""
     passage = ("key", "item", "shift")
 
     def varies(column: str, among: str) -> Column:
@@ -176,5 +176,5 @@ def _consistent(aligned: DataFrame) -> DataFrame:
         aligned.repartition("key", "item")
         .withColumn("conflict", split | merged)
         .withColumn("conflict", F.max("conflict").over(Window.partitionBy(*passage)))
-        .where("NOT conflict")
+        .where("verbatim OR NOT conflict")
     )

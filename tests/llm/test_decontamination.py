@@ -29,6 +29,7 @@ def test_other_values_are_caught_only_if_they_fill_the_slots_consistently(spark,
         ORIGINAL: [(1, False)],
         ORIGINAL.upper().replace(" ", " |\n"): [(1, False)],
         ORIGINAL[:75]: [(1, False)],
+        ORIGINAL.replace("has Bob", "has Lena"): [(1, False)],
         QUESTION.format("Zoë", "1,250.5", "miles", "Ravi", "Zoë", "7", "miles", "Ravi"): [(1, True)],
         QUESTION.format("Zoë", "5", "miles", "Ravi", "Omar", "7", "miles", "Lena"): [],
         QUESTION.format("Zoë", "5", "miles", "Zoë", "Zoë", "7", "miles", "Zoë"): [],
