@@ -51,7 +51,9 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def counting_from(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """For each start, that many consecutive integers from it on, all laid end to end."""
     offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    counted = np.arange(offsets[-1])
+    counted += np.repeat(starts - offsets[:-1], lengths)
+    return counted
 
 
 def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from rostermill.llm import recurrent
 from rostermill.llm.batches import counting_from, offsets_of
-from rostermill.llm.words import hash_spans, shingle_sets, split_words
+from rostermill.llm.words import Words, hash_spans, shingle_sets, split_words
 
 WINDOW, STRIDE = 32, 24
 
@@ -26,7 +26,7 @@ _TELLING_FEATURES, _COMMON_WORDS = 1 << 15, 256
 _TELLING_LOG_RATIOS, _DECISIVE_LOG_RATIO = (1, 2), 3.5
 # A word has many n-grams, so each starts with less weight.
 _EVIDENCE_SCALE = {"word": 0.5, "gram": 0.1}
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE, _KEYS_AT_ONCE = 1024, 1 << 19
 _BATCH_TEXTS, _GUIDED_STEPS = 48, 20
 _RATE, _EMBEDDING_RATE = 0.02, 0.3
 
@@ -35,33 +35,21 @@ class Reading:
     """A batch of texts as overlapping windows of numbered words, and the features of those words."""
 
     def __init__(self, texts: pa.Array) -> None:
-        words = split_words(pc.utf8_lower(texts), _SEPARATORS)
-        numbers, self.word_keys = pd.factorize(words.hashes())
-        example = np.empty(len(self.word_keys), np.int64)
-        example[numbers] = np.arange(len(numbers))
-        # The n-grams of a word take in the space on either side, which marks its two ends.
-        starts, lengths = words.starts[example] - 1, words.lengths[example] + 2
-        keys, owners = [], []
-        for size in _GRAM_BYTES:
-            counts = np.maximum(lengths - size + 1, 0)
-            keys.append(hash_spans(words.data, counting_from(starts, counts), np.full(counts.sum(), size)))
-            owners.append(np.repeat(np.arange(len(example), dtype=np.int32), counts))
-        self.features = {
-            "word": (self.word_keys, np.arange(len(example))),
-            "gram": (np.concatenate(keys), np.concatenate(owners)),
-        }
+        numbers, offsets, distinct = _numbered_words(texts)
+        self.word_keys = distinct.hashes()
+        self.features = {"word": (self.word_keys, np.arange(len(self.word_keys))), "gram": _grams(distinct)}
 
         # Every text has a window. The last one of a text is filled up with a word without features.
-        self.n_windows = 1 + -(-np.maximum(np.diff(words.offsets) - WINDOW, 0) // STRIDE)
+        self.n_windows = 1 + -(-np.maximum(np.diff(offsets) - WINDOW, 0) // STRIDE)
         self.first_windows = offsets_of(self.n_windows)[:-1]
-        begins = np.repeat(words.offsets[:-1], self.n_windows) + STRIDE * counting_from(0, self.n_windows)
+        begins = np.repeat(offsets[:-1], self.n_windows) + STRIDE * counting_from(0, self.n_windows)
         places = begins[:, None] + np.arange(WINDOW)
-        places[places >= np.repeat(words.offsets[1:], self.n_windows)[:, None]] = len(numbers)
-        self.windows = np.append(numbers, len(example)).astype(np.int32)[places]
+        places[places >= np.repeat(offsets[1:], self.n_windows)[:, None]] = len(numbers)
+        self.windows = np.append(numbers, np.int32(len(self.word_keys)))[places]
 
     def holders(self, chosen: np.ndarray) -> np.ndarray:
         """For each word, how many of the chosen texts hold it."""
-        counts = np.zeros(len(self.word_keys) + 1)
+        counts = np.zeros(len(self.word_keys) + 1, np.int32)
         for first, count in zip(self.first_windows[chosen], self.n_windows[chosen]):
             counts[self.windows[first : first + count]] += 1
         return counts[:-1]
@@ -153,6 +141,27 @@ class _Inputs:
         return rows[counting_from(offsets[words], counts)], counts
 
 
+def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
+    """The number of every word, the offsets of the texts among them, and the words by number."""
+    words = split_words(pc.utf8_lower(texts), _SEPARATORS)
+    numbers, keys = pd.factorize(words.hashes())
+    example = np.empty(len(keys), np.int32)
+    example[numbers] = np.arange(len(numbers), dtype=np.int32)
+    distinct = Words(words.data, words.starts[example], words.lengths[example], np.array([0, len(keys)]))
+    return numbers.astype(np.int32), words.offsets, distinct
+
+
+def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every n-gram, and the number of its word. The spaces around a word mark its two ends."""
+    counts = np.maximum(words.lengths + 3 - np.array(_GRAM_BYTES)[:, None], 0)
+    keys = np.empty(counts.sum(), np.uint64)
+    for size, per_word, part in zip(_GRAM_BYTES, counts, np.split(keys, counts.sum(axis=1).cumsum())):
+        starts = counting_from(words.starts - 1, per_word)
+        part[:] = hash_spans(words.data, starts, np.broadcast_to(size, len(starts)))
+    owners = np.tile(np.arange(len(words.starts), dtype=np.int32), len(_GRAM_BYTES))
+    return keys, np.repeat(owners, counts.ravel())
+
+
 def _steps(vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return vectors.take(windows.T, axis=0).transpose(0, 2, 1)
 
@@ -176,18 +185,20 @@ def _initial_embeddings(reading: Reading, toxic: np.ndarray) -> tuple[dict, dict
     than chance explains among so many. All others would only let the network memorise its texts. A
     second search leaves out the texts that are explained by then, so that rarer abuse stands out too.
     """
-    numbered = {kind: (*pd.factorize(keys), owners) for kind, (keys, owners) in reading.features.items()}
+    numbered = {kind: (*_numbered(keys), owners) for kind, (keys, owners) in reading.features.items()}
     evidence = {kind: np.zeros(len(distinct)) for kind, (_, distinct, _) in numbered.items()}
     in_clean, unexplained = reading.holders(~toxic), toxic
     for least_ratio in _TELLING_LOG_RATIOS:
         in_toxic, decisive = reading.holders(unexplained), np.zeros(len(in_clean) + 1, bool)
         share = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
         for kind, (numbers, distinct, owners) in numbered.items():
-            counts = (np.bincount(numbers, texts[owners], len(distinct)) for texts in (in_toxic, in_clean))
+            counts = np.zeros((2, len(distinct)), np.int32)
+            for sums, texts in zip(counts, (in_toxic, in_clean)):
+                np.add.at(sums, numbers, texts[owners])
             log_ratio, surprise = _association(*counts, share)
             telling = (log_ratio > least_ratio) & (surprise > np.log1p(len(distinct)))
             evidence[kind] = np.where(telling & (evidence[kind] == 0), log_ratio, evidence[kind])
-            decisive[owners[evidence[kind][numbers] > _DECISIVE_LOG_RATIO]] = True
+            decisive[owners[(evidence[kind] > _DECISIVE_LOG_RATIO)[numbers]]] = True
         explained = np.logical_or.reduceat(decisive[reading.windows].any(axis=1), reading.first_windows)
         unexplained = toxic & ~explained
 
@@ -202,6 +213,13 @@ def _initial_embeddings(reading: Reading, toxic: np.ndarray) -> tuple[dict, dict
     return known, embeddings
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's place among the distinct keys, and those. Blocks keep the working memory small."""
+    blocks = np.array_split(keys, 1 + len(keys) // _KEYS_AT_ONCE)
+    distinct = pd.Index(pd.unique(np.concatenate([pd.unique(block) for block in blocks])))
+    return np.concatenate([distinct.get_indexer(block).astype(np.int32) for block in blocks]), distinct.values
+
+
 def _association(in_toxic: np.ndarray, in_clean: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
     """The smoothed log ratio of two rates, and the log likelihood ratio against an even ``share``."""
     total = np.maximum(in_toxic + in_clean, 1)

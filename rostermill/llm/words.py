@@ -16,6 +16,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 48
+_SPANS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,14 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """An unsigned 64-bit hash of all the bytes of each span."""
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        some = slice(first, first + _SPANS_AT_ONCE)
+        hashes[some] = _hash_block(data, starts[some], lengths[some])
+    return hashes
+
+
+def _hash_block(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     first = eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
     hashes = scramble(first + lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
