@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched, chain, pairwise
 from pathlib import Path
 
@@ -39,11 +39,14 @@ def read_ranks(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
 
 
-def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, verify: bool = False
+) -> DataFrame:
     """Add ``token_ids``, the encoding of each ``text`` without special tokens.
 
-    A null or empty text gives an empty list. Nothing is shuffled, and the vocabulary, whose size
-    does not depend on the corpus, is broadcast.
+    A null or empty text gives an empty list. ``verify`` decodes every list in the same pass, and fails
+    the job if a text does not come back, as under a pattern that skips characters. Nothing is shuffled,
+    and the vocabulary, whose size does not depend on the corpus, is broadcast.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
@@ -51,10 +54,12 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPL
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value, pattern)
-        for texts in batches:
-            for rows in text_ranges(texts, _TEXT_BYTES_AT_ONCE):
-                encoded = encoder.encode(strings(texts[rows]))
+        encoder, tokens = Encoder(shared.value, pattern), _tokens_by_id(shared.value)
+        for batch in batches:
+            for rows in text_ranges(batch, _TEXT_BYTES_AT_ONCE):
+                encoded = encoder.encode(texts := list(strings(batch[rows])))
+                if verify and [_concatenate(tokens, ids).decode() for ids in encoded] != texts:
+                    raise ValueError("Decoding a text's ids does not give the text back.")
                 yield as_lists(np.concatenate(encoded), offsets_of([len(ids) for ids in encoded]))
 
     return docs.withColumn("token_ids", encode(whole_text()))
@@ -65,8 +70,7 @@ def decode_ids(table: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     It is null for a list that is null, or that holds a null or an id outside the vocabulary.
     """
-    tokens = np.full(max(ranks.values()) + 1, None, object)
-    tokens[list(ranks.values())] = np.array(list(ranks), object)
+    tokens = _tokens_by_id(ranks)
     shared = table.sparkSession.sparkContext.broadcast((tokens, np.not_equal(tokens, None)))
 
     def decode_list(entry: pa.ListScalar) -> bytes | None:
@@ -83,6 +87,12 @@ def decode_ids(table: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return table.withColumn("decoded", decode("token_ids"))
 
 
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> np.ndarray:
+    tokens = np.full(max(ranks.values()) + 1, None, object)
+    tokens[list(ranks.values())] = np.array(list(ranks), object)
+    return tokens
+
+
 def _concatenate(tokens: np.ndarray, ids: np.ndarray) -> bytes:
     if len(ids) <= _DECODED_AT_ONCE:
         return b"".join(tokens[ids].tolist())
@@ -98,9 +108,8 @@ class Encoder:
         self._packed: dict[str, bytes] = {}
         self._remembered_bytes = 0
 
-    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text. The matches of a very long one are taken a portion at a time."""
-        texts = list(texts)
         ordinary = [self._pattern.findall(text) for text in texts if len(text) <= _TEXT_BYTES_AT_ONCE]
         together = iter(self._encode_matches(ordinary))
 

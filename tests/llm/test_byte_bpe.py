@@ -66,6 +66,11 @@ def test_odd_rows_make_the_round_trip(spark, ranks, encode_directly):
     assert decode_ids(encode_texts(corpus(spark, []), ranks), ranks).collect() == []
 
 
+def test_verifying_exposes_a_pattern_that_loses_text(spark, ranks):
+    with pytest.raises(Exception, match="does not give the text back"):
+        encode_texts(corpus(spark, ["one two"]), ranks, pattern="[a-z]+", verify=True).collect()
+
+
 def test_lists_that_are_no_encoding_decode_to_null(spark, ranks):
     lists = spark.createDataFrame([(None,), ([1, None],), ([-1],), ([50256],)], "token_ids array<int>")
     assert [row.decoded for row in decode_ids(lists, ranks).collect()] == [None] * 4
