@@ -13,10 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermill.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from rostermill.llm.byte_bpe import encode_texts, read_ranks
 from rostermill.llm.credentials import redact_secrets
 from rostermill.llm.decontamination import find_benchmark_items
-from rostermill.llm.frames import store, whole_text
+from rostermill.llm.frames import store
 from rostermill.llm.jaccard_join import drop_near_duplicates
 from rostermill.llm.queries import TOXIC_FROM, toxicity_model
 from rostermill.llm.toxicity import score_toxicity
@@ -52,14 +52,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, and whether decoding them gives its text back."""
-    ranks = read_ranks()
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        "token_ids",
-        (F.col("decoded") == whole_text().cast("binary")).alias("round_trip"),
-    )
+    """Each document's ``token_ids``, which are decoded again to make sure that they give its text."""
+    encoded = encode_texts(docs, read_ranks(), verify=True)
+    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
