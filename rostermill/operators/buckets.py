@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostermill.operators.lookup import id_range, lookup, lookup_stored
+from rostermill.operators.lookup import id_range, lookup, lookup_stored, salted_join
 from rostermill.session import partition_count
 from rostermill.storage.scratch import materialize
 
@@ -40,10 +40,13 @@ def distinct_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def with_both(pairs: DataFrame, table: DataFrame, *names: str) -> DataFrame:
-    """Add columns of the table for both ids of each pair, as ``left_<name>`` and ``right_<name>``."""
-    for side in ("left", "right"):
+    """Add columns of a stored table for both ids of each pair, as ``left_<name>`` and ``right_<name>``.
+
+    The pairs of an id that is in a large share of them are split by their other id.
+    """
+    for side, other in (("left", "right"), ("right", "left")):
         values = table.selectExpr(*(f"{name} AS {side}_{name}" for name in ("id", *names)))
-        pairs = pairs.join(values, f"{side}_id")
+        pairs = lookup_stored(pairs, values, [f"{side}_id"], pair_salt(f"{other}_id"))
     return pairs
 
 
@@ -85,17 +88,29 @@ def candidate_pairs(entries: DataFrame, crowd_size: int = CROWD_SIZE) -> Candida
     return Candidates(pairs, lookup_stored(entries, large, ["bucket"], id_range("id"), "left_semi"))
 
 
+def crowded_pairs(crowded: DataFrame) -> DataFrame:
+    """``left_id`` below ``right_id`` for entries that share a ``bucket`` which no signature refines.
+
+    Each bucket is split over many tasks.
+    """
+    entries = materialize(crowded.select("bucket", "id").distinct())
+    left, right = entries.toDF("bucket", "left_id"), entries.toDF("bucket", "right_id")
+    pairs = salted_join(left, right, ["bucket"], pair_salt("left_id"), "inner")
+    return pairs.where("left_id < right_id").select("left_id", "right_id")
+
+
 def member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Turn pairs of groups into the pairs of their rows, ``left_row_id`` below ``right_row_id``.
 
     ``group_pairs`` has ``left_id``, ``right_id`` and any columns to keep; a group may be paired
-    with itself. ``members`` has each group's ``id`` beside each of its ``row_id`` values.
+    with itself. ``members`` has each group's ``id`` beside each of its ``row_id`` values. Both joins
+    split a large group by its rows.
     """
     kept = group_pairs.drop("left_id", "right_id").columns
-    lefts = group_pairs.join(members.selectExpr("id AS left_id", "row_id AS one"), "left_id")
-    rights = members.selectExpr("id AS right_id", "row_id AS other")
+    stored = materialize(members.select("id", "row_id"))
+    lefts = lookup(stored.toDF("left_id", "one"), group_pairs, ["left_id"], pair_salt("one"))
     return (
-        lookup(lefts, rights, ["right_id"], pair_salt("one"))
+        lookup_stored(lefts, stored.toDF("right_id", "other"), ["right_id"], pair_salt("one"))
         .where("left_id != right_id OR one < other")
         .selectExpr("least(one, other) AS left_row_id", "greatest(one, other) AS right_row_id", *kept)
     )

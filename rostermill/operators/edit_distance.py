@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.operators.buckets import CROWD_SIZE, candidate_pairs, distinct_pairs, spread, with_both
+from rostermill.operators.buckets import (
+    CROWD_SIZE,
+    candidate_pairs,
+    crowded_pairs,
+    distinct_pairs,
+    spread,
+    with_both,
+)
 from rostermill.operators.columns import compute_once
 from rostermill.storage.scratch import materialize
 
@@ -34,9 +41,11 @@ def close_pairs(texts: DataFrame, max_edits: int, crowd_size: int | None = None)
     pairs = candidates.pairs.selectExpr(*(f"{s}.{name} AS {s}_{name}" for s in sides for name in _ENTRY))
     if candidates.crowded is not None:
         crowd = materialize(spread(candidates.crowded.drop("bucket")).distinct())
-        left, right = (_deletions(crowd, max_edits).toDF("bucket", f"{s}_id").hint("merge") for s in sides)
-        matched = distinct_pairs(left.join(right, "bucket").where("left_id < right_id"))
-        pairs = pairs.unionByName(with_both(matched, crowd, "block", "text"))
+        finer = candidate_pairs(_deletions(crowd, max_edits), crowd_size)
+        matched = finer.pairs.selectExpr("left.id AS left_id", "right.id AS right_id")
+        if finer.crowded is not None:
+            matched = matched.union(crowded_pairs(finer.crowded))
+        pairs = pairs.unionByName(with_both(distinct_pairs(matched), crowd, "block", "text"))
     return (
         compute_once(pairs, "distance", F.levenshtein("left_text", "right_text", max_edits))
         .where("distance >= 0 AND left_block <=> right_block")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rostermill import EMPLOYEES
 from rostermill.cli import QUERIES
 from rostermill.operators import chains
-from rostermill.operators.buckets import bucket_members
+from rostermill.operators.buckets import bucket_members, crowded_pairs, member_pairs, with_both
 from rostermill.operators.lookup import fan_out, id_range, lookup
 from rostermill.operators.ordering import with_positions, with_previous
 from rostermill.queries import quality, rows
@@ -117,6 +117,25 @@ def test_the_copies_for_a_hot_key_are_made_by_many_tasks(spark, at_scale):
     assert copies.count() == 59_984 and largest_share(copies) < 0.25
 
 
+def test_the_pairs_of_a_hub_are_compared_by_many_tasks(spark, at_scale):
+    pairs = spark.range(9000).selectExpr("id AS left_id", "greatest(id, 9000) AS right_id")
+    joined = with_both(pairs, spark.range(9001).selectExpr("id", "-id AS value"), "value")
+    assert joined.where("left_value = -left_id AND right_value = -9000").count() == 9000
+    assert largest_share(joined) < 0.3
+
+
+def test_a_crowded_signature_is_paired_by_many_tasks(spark, at_scale):
+    pairs = crowded_pairs(spark.range(600).selectExpr("id % 300 AS id", "id div 999 AS bucket"))
+    assert pairs.count() == pairs.distinct().count() == 300 * 299 // 2 and largest_share(pairs) < 0.3
+
+
+def test_a_large_group_is_expanded_by_many_tasks(spark, at_scale):
+    members = spark.range(9001).selectExpr("id div 9000 AS id", "id AS row_id")
+    pairs = member_pairs(spark.range(1).selectExpr("id AS left_id", "id + 1 AS right_id"), members)
+    assert pairs.where("right_row_id = 9000").distinct().count() == pairs.count() == 9000
+    assert largest_share(pairs) < 0.3
+
+
 def test_a_hot_group_is_ordered_by_many_tasks(spark, at_scale):
     group = spark.range(-20_000_000, 20_000_000, 1000).selectExpr("id", "id div 99999999 AS key")
     numbered = with_positions(group, "id", position=["key"])
