@@ -6,6 +6,7 @@ import zlib
 from base64 import b64encode
 from email.message import Message
 from hashlib import sha256
+from types import SimpleNamespace
 from urllib import request
 from urllib.response import addinfourl
 
@@ -86,7 +87,8 @@ def test_downloads_retry_and_are_made_once(spark, tmp_path):
 
 def test_the_delay_comes_between_attempts_and_the_timeout_with_each(tmp_path, monkeypatch):
     log, waits = tmp_path / "requests", []
-    monkeypatch.setattr("time.sleep", waits.append)
+    # Other threads of the process sleep too, so only the downloader gets this clock.
+    monkeypatch.setattr("rostermill.sources.live_http.time", SimpleNamespace(sleep=waits.append))
     assert download_one("https://site.example/404", RetryPolicy(), scripted_site(log))["attempts"] == 4
     assert waits == [2, 2, 2] and log.read_text() == "/404 15.0\n" * 4
 
