@@ -9,16 +9,21 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rostermill.llm.batches import offsets_of
-from rostermill.llm.frames import row_key
+from rostermill.llm.frames import store
+from rostermill.operators.columns import column
 from rostermill.operators.hashing import scramble
-from rostermill.operators.lookup import measure_bytes
+from rostermill.operators.lookup import total_bytes
 from rostermill.session import partition_count
 
+_COPIES_AT_ONCE = 1024
+# Types that Spark cannot hash, or that may hold such a type.
+_NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+
 
 def shuffle_into_shards(
     docs: DataFrame, folder: str, shards: int, seed: int = 0, bucket_bytes: int = 32 << 20
@@ -28,21 +33,32 @@ def shuffle_into_shards(
     Rows get a ``shard`` from 0 and a ``slot`` in it, from 0 without gaps. The shards' row counts are
     at most one apart. The order depends only on the rows, the seed and ``bucket_bytes``, so a rerun
     or a retried task gives the same one. Copies of a text scatter like any other rows. Rows with a
-    null id or text are kept, and so is each repeat of a row. An empty table writes no rows.
+    null id or text are kept, and so is each repeat of a row. Rows that are equal in every column share
+    a bucket, unless they would fill half of it; then they scatter too. An empty table writes no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     spark, rows = docs.sparkSession, docs.drop("shard", "slot")
-    n_buckets = 1 + measure_bytes(rows) // bucket_bytes
-    draw = F.xxhash64(F.lit(seed), row_key())
-    scattered = rows.select(
-        F.pmod(draw, F.lit(n_buckets)).cast("int").alias("bucket"),
-        draw.alias("draw"),
-        F.struct("*").alias("row"),
+    draw = _row_hash(rows, seed).alias("draw")
+    drawn = rows.select(draw, F.struct("*").alias("row"))
+    tallies = store(
+        rows.groupBy(draw).agg(F.count("*").alias("n_rows"), total_bytes(rows).alias("bytes")), "draws"
     )
+    is_crowded = (F.col("n_rows") > 1) & (F.col("bytes") > bucket_bytes // 2)
+    n_bytes, n_crowded = tallies.agg(F.zeroifnull(F.sum("bytes")), F.count_if(is_crowded)).first()
+    if n_crowded:
+        # At most two draws per bucket can be crowded, which bounds the broadcast.
+        crowded = F.broadcast(tallies.where(is_crowded).select("draw"))
+        copies = store(_drawn_apart(drawn.join(crowded, "draw", "semi")), "repeated-rows")
+        drawn = drawn.join(crowded, "draw", "anti").union(copies)
+        tallies = tallies.where(~is_crowded).drop("bytes").union(copies.selectExpr("draw", "1L"))
+
+    n_buckets = 1 + n_bytes // bucket_bytes
+    home = F.pmod("draw", F.lit(n_buckets)).cast("int").alias("bucket")
+    scattered = drawn.select(home, "draw", "row")
 
     # One number per bucket is gathered and broadcast: at the default size, 25 MB for 100 TB.
-    counted = scattered.groupBy("bucket").count().toArrow()
+    counted = tallies.groupBy(home).agg(F.sum("n_rows").alias("count")).toArrow()
     sizes = np.zeros(n_buckets, np.int64)
     sizes[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
     bucket_starts = spark.sparkContext.broadcast(offsets_of(sizes))
@@ -71,6 +87,32 @@ def shuffle_into_shards(
     return spark.read.schema(shuffled.schema).parquet(folder)
 
 
+def _row_hash(rows: DataFrame, seed: int) -> Column:
+    values = (
+        column(field.name).cast("string") if isinstance(field.dataType, _NESTED) else column(field.name)
+        for field in rows.schema
+    )
+    return F.xxhash64(F.lit(seed), *values)
+
+
+def _drawn_apart(repeats: DataFrame) -> DataFrame:
+    """The same rows, each copy with a draw of its own.
+
+    Numbering the copies where they are would bring them into one task. They are interchangeable, so
+    they are counted instead, and many tasks make them anew, a block of numbers at a time.
+    """
+    lanes, block = partition_count(repeats.sparkSession), _COPIES_AT_ONCE
+    return (
+        repeats.groupBy("draw", "row")
+        .count()
+        .selectExpr("*", f"explode(sequence(0L, least(count, {lanes * block}) - 1, {block})) AS lane")
+        .repartition(lanes, "draw", "lane")
+        .selectExpr("*", f"explode(sequence(lane, count - 1, {lanes * block})) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(count, first + {block}) - 1)) AS number")
+        .selectExpr("xxhash64(draw, number) AS draw", "row")
+    )
+
+
 def fisher_yates(items: np.ndarray, seed: int, bucket: int) -> list[int]:
     """The items in random order. The draws are hashes, so no library's version changes them."""
     stream = scramble(scramble(np.array([seed % 2**64], np.uint64)) + np.uint64(bucket + 1))

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from rostermill.llm import queries
+from rostermill.llm import queries, sharding
 from rostermill.llm.sharding import fisher_yates, shuffle_into_shards
 from tests.llm.corpora import CLASHING, ODD_TEXTS, by_id, corpus
 
@@ -39,6 +39,21 @@ def test_the_order_is_mixed_and_depends_on_the_seed_alone(spark, tmp_path):
         assert (np.diff(pq.read_table(file)["slot"].to_numpy()) == 1).all()
 
 
+def test_a_row_that_is_a_third_of_the_table_scatters_over_all_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "_COPIES_AT_ONCE", 7)
+    texts = [None] * 1000 + [f"text {number}" for number in range(2000)]
+
+    def order(name, partitions):
+        docs = corpus(spark, texts, [None] * len(texts), partitions).selectExpr("*", "map('a', 1) AS tags")
+        rows = shuffle_into_shards(docs, str(tmp_path / name), 10, bucket_bytes=30_000).collect()
+        assert_even_and_gapless(rows, 10)
+        return [row.text for row in sorted(rows, key=lambda row: (row.shard, row.slot))]
+
+    found = order("first", 2)
+    assert Counter(found) == Counter(texts) and found == order("again", 7)
+    assert all(60 < found[start : start + 300].count(None) < 140 for start in range(0, 3000, 300))
+
+
 @pytest.mark.parametrize("texts", [[*ODD_TEXTS, "same", "same"], ["fewer rows than shards"], []])
 def test_odd_rows_are_all_written(spark, tmp_path, texts):
     docs = corpus(spark, texts, [None, *[1] * len(texts)][: len(texts)]).selectExpr("*", "'old' AS shard")
