@@ -51,7 +51,7 @@ def near_duplicate_vectors(
 
     A null label links with nothing. Nor does a vector that is null, empty or zero or that holds a
     null or non-finite value, and vectors of different lengths do not link. Rows without an id are
-    ignored, and repeated rows count once.
+    ignored. Of rows that share an id only one counts, the last by vector and then by label as text.
     """
     rows = store(_described(embeddings), "vectors")
     points = store(
@@ -105,7 +105,9 @@ def _described(embeddings: DataFrame) -> DataFrame:
             "concat(size(embedding), ':', string(label)) AS scope",
             "CAST(embedding AS array<double>) AS vector",
         )
-        .dropDuplicates(["vec_id"])
+        .groupBy("vec_id")
+        .agg(F.max(F.struct("vector", "scope")).alias("last"))
+        .select("vec_id", "last.*")
         .selectExpr("*", f"if({usable}, {digest}, NULL) AS digest")
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.operators.columns import column
 from rostermill.operators.lookup import measure_bytes
 from rostermill.session import partition_count, setting
 from rostermill.storage.scratch import scratch_folder
@@ -21,9 +22,27 @@ def whole_text() -> Column:
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, of the rows that have an id."""
+    """Just ``doc_id`` and ``text``, of the rows that have an id and that :func:`once_per_id` keeps."""
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.where(F.isnotnull("doc_id"))
+    return once_per_id(texts.where(F.isnotnull("doc_id")))
+
+
+def once_per_id(docs: DataFrame) -> DataFrame:
+    """Of the rows that share a ``doc_id``, only the one whose text sorts last. Rows without an id stay.
+
+    Only the ids are read unless one repeats. Each task first reduces its own rows of an id to one.
+    """
+    counted = docs.where(F.isnotnull("doc_id")).groupBy("doc_id").count()
+    repeated = store(counted.where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    if _is_small(repeated):
+        alone, contested = (docs.join(F.broadcast(repeated), "doc_id", how) for how in ("anti", "semi"))
+    else:
+        alone, contested = docs.where(F.isnull("doc_id")), docs.where(F.isnotnull("doc_id"))
+    row = F.struct(*map(column, docs.columns))
+    last = F.max_by(row, F.struct(whole_text(), row.cast("string"))).alias("row")
+    return store(contested.groupBy("doc_id").agg(last).select("row.*"), "chosen-rows").unionByName(alone)
 
 
 def row_key() -> Column:
@@ -53,8 +72,12 @@ def store(table: DataFrame, purpose: str) -> DataFrame:
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it measures small enough; otherwise joins shuffle it."""
+    return F.broadcast(stored) if _is_small(stored) else stored.hint("merge")
+
+
+def _is_small(stored: DataFrame) -> bool:
     limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    return F.broadcast(stored) if measure_bytes(stored) <= limit else stored.hint("merge")
+    return measure_bytes(stored) <= limit
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:

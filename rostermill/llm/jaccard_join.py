@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rostermill.llm.batches import as_lists, offsets_of, pieces
 from rostermill.llm.count_tree import CountTree, count_vectors
-from rostermill.llm.frames import broadcast_if_small, identified_texts, join_groups, store
+from rostermill.llm.frames import broadcast_if_small, identified_texts, join_groups, once_per_id, store
 from rostermill.llm.jaccard_routing import neighbourhoods, possible_partners
 from rostermill.llm.links import smallest_reachable
 from rostermill.llm.words import shingle_sets
@@ -46,7 +46,8 @@ def jaccard_groups(
     ``chunk_shingles`` sizes the tiles and does not change the result.
 
     A text of fewer words is one shingle. A null or blank text has none and links with nothing, not
-    even with another such text. Rows without an id are ignored, and repeated rows count once.
+    even with another such text. Rows without an id are ignored, and of rows that share an id only
+    the one whose text sorts last counts.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive, and the similarity between 1 and 100 percent.")
@@ -60,7 +61,9 @@ def jaccard_groups(
     )
     wanted = possible_partners(texts, copies.selectExpr("node AS doc_id", "n_shingles"), width, percent)
     wanted_texts = texts.join(broadcast_if_small(store(wanted, "possible-partners")), "doc_id", "semi")
-    sets = store(_sets(wanted_texts, width, with_shingles=True).drop("digest"), "sets")
+    # Near copies often lie side by side in a few files, so their sets are dealt out evenly.
+    wanted_sets = _sets(wanted_texts, width, with_shingles=True).drop("digest")
+    sets = store(wanted_sets.repartition("doc_id"), "sets")
 
     representative = F.coalesce("node", "doc_id")
     component = F.coalesce("component_id", representative)
@@ -82,24 +85,18 @@ def jaccard_groups(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that :func:`jaccard_groups` connects to a smaller id.
 
-    Rows without an id all stay, and of a repeated row at most one does.
+    Rows without an id all stay. Of rows that share an id, at most the one whose text sorts last does.
     """
-    surplus = store(jaccard_groups(docs, width, percent).where("NOT kept").select("doc_id"), "surplus")
-    kept = docs.join(broadcast_if_small(surplus), "doc_id", "anti")
-    occurrences = identified_texts(docs).groupBy("doc_id").count()
-    repeated = store(occurrences.where("count > 1").select("doc_id"), "repeated-ids")
-    if not repeated.isEmpty():
-        once_each = kept.dropDuplicates(["doc_id"]).join(repeated, "doc_id", "semi")
-        kept = kept.join(broadcast_if_small(repeated), "doc_id", "anti").union(once_each)
-    return kept.select(*map(column, docs.columns))
+    unique = once_per_id(docs)
+    surplus = store(jaccard_groups(unique, width, percent).where("NOT kept").select("doc_id"), "surplus")
+    return unique.join(broadcast_if_small(surplus), "doc_id", "anti").select(*map(column, docs.columns))
 
 
 def _sets(texts: DataFrame, width: int, with_shingles: bool) -> DataFrame:
     schema = "doc_id bigint, n_shingles bigint, digest struct<high: bigint, low: bigint>"
-    described = texts.mapInArrow(
+    return texts.mapInArrow(
         partial(_describe_sets, width, with_shingles), schema + ", shingles array<bigint>" * with_shingles
     )
-    return described.dropDuplicates(["doc_id"])
 
 
 def _describe_sets(

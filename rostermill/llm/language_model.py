@@ -132,7 +132,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's log10 probability of the whole text. ``base_score`` is that under add-one
     unigram counts, and ``n_known`` counts the tokens that occurred in training. A null or blank text
-    is one end token. Rows without an id are ignored, and repeated rows count once.
+    is one end token. Rows without an id are ignored, and of rows that share an id only the one whose
+    text sorts last is scored.
     """
     texts, lexicon = identified_texts(docs), model.lexicon
     totals = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, rare array<bigint>"
@@ -153,10 +154,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
     )
     parts = frequent.drop("rare").unionByName(rare, True).unionByName(gains, True)
-    copies = F.count("n_tokens")
     summed = parts.groupBy("doc_id").agg(
-        *((F.sum(name) / copies).cast("bigint").alias(name) for name in ("n_tokens", "n_known")),
-        *((F.zeroifnull(F.sum(name)) / copies).alias(name) for name in ("log_counts", "gain")),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_tokens", "n_known", "log_counts", "gain"))
     )
     base = F.col("log_counts") - F.col("n_tokens") * np.log10(lexicon.n_tokens + lexicon.n_words + 1).item()
     score = base + F.col("gain")

@@ -48,7 +48,8 @@ def test_odd_rows(spark):
     vectors += [[1e38, 2e38], [1e-40, 2e-40], *[[5, -1]] * 150]
     labelled = [(vector, label) for vector in vectors for label in (1, 1, None, 2)]
     table = table_of((at * 2**33 - 2**35, *row) for at, row in enumerate(labelled))
-    with_repeats = pa.concat_tables([table, table[24:28], table_of([(None, [1, 2], 1)])])
+    outranked = (table["vec_id"][24].as_py(), [-1, -2], 1)
+    with_repeats = pa.concat_tables([table, table[24:28], table_of([(None, [1, 2], 1), outranked])])
     found = near_duplicate_vectors(frame(spark, with_repeats))
     assert by_id(found, *RESULT) == brute_force(table.to_pylist())
 

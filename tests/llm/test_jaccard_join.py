@@ -85,6 +85,12 @@ def test_one_document_of_each_group_stays(spark):
     assert_rows(drop_near_duplicates(docs), expected)
 
 
+def test_a_second_text_under_an_id_hides_no_link(spark):
+    text, other = (prose(Random(seed), 200) for seed in range(2))
+    docs = corpus(spark, [f"z {text}", f"a {other}", f"z {text} end"], [1, 1, 2])
+    assert by_id(jaccard_groups(docs), "component_id") == {1: 1, 2: 1}
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     docs = corpus(spark, [])
     kept = drop_near_duplicates(docs)

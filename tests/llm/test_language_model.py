@@ -85,7 +85,7 @@ def test_equals_a_plain_model_on_odd_and_ordinary_rows(spark):
         *ODD_TEXTS, *(prose(random, random.randrange(200), 300) for _ in range(150)), "never seen before"
     ]
     model, plain = train_language_model(corpus(spark, texts[:120])), PlainModel(texts[:120])
-    docs = corpus(spark, [*texts, texts[20], "no id"], [*range(len(texts)), 20, None])
+    docs = corpus(spark, [*texts, texts[20], "a rival of x", "no id"], [*range(len(texts)), 20, 3, None])
     found = by_id(score_texts(docs, model), "n_tokens", "n_known", "base_score", "score")
     assert len(found) == len(texts)
     for doc_id, text in enumerate(texts):
