@@ -17,13 +17,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ from rostermill.llm.ngram_trie import WORD_BITS, build_trie, open_trie, trigram_
 from rostermill.llm.words import split_words
 from rostermill.operators.hashing import scramble
 from rostermill.session import partition_count
+from rostermill.storage.paths import file_system
 from rostermill.storage.scratch import scratch_folder
 
 _END = 0
@@ -43,24 +45,31 @@ _KEYS_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The frequent words' hashes and counts in the order of their ids. The next id is the rare class."""
+    """The frequent words, which tasks read from the table at ``uri``. The next id is the rare class."""
 
-    hashes: Broadcast
-    counts: Broadcast
+    uri: str
     n_tokens: int
     n_words: int
     n_shards: int
     shard_tokens: int
 
+    def index(self) -> pd.Index:
+        """The words' hashes in the order of their ids."""
+        return pd.Index(_read_words(self)[0])
+
+    def counts(self) -> np.ndarray:
+        """The occurrences of each id, the rare class included."""
+        return _read_words(self)[1]
+
     def unigrams(self) -> np.ndarray:
         """Add-one probabilities by id. The rare class has those of its words and of unknown ones."""
-        smoothed = self.counts.value + 1.0
+        smoothed = self.counts() + 1.0
         smoothed[-1] += self.n_words - (len(smoothed) - 1)
         return smoothed / (self.n_tokens + self.n_words + 1)
 
     def shards(self, keys: np.ndarray) -> np.ndarray:
         last, earlier = np.divmod(keys >> WORD_BITS, 1 << WORD_BITS)
-        spread = np.minimum(self.counts.value[last] * 8 // self.shard_tokens + 1, self.n_shards)
+        spread = np.minimum(self.counts()[last] * 8 // self.shard_tokens + 1, self.n_shards)
         home, step = ((scramble(ids.view(np.uint64) + 1) >> 2).view(np.int64) for ids in (last, earlier))
         return ((home + step % spread) % self.n_shards).astype(np.min_scalar_type(self.n_shards))
 
@@ -89,11 +98,11 @@ def train_language_model(
 
     Each row counts, a repeated one as often as it occurs, and a null text is just an end token.
     Without any row, the model knows no word and gives every token a probability of one. At most
-    ``own_ids`` words are told apart inside n-grams, which bounds the lexicon that is broadcast.
+    ``own_ids`` words are told apart inside n-grams, which bounds the lexicon that a task holds.
     """
     if not 0 < discount < 1 or not 0 <= own_ids < 1 << WORD_BITS:
         raise ValueError(f"The discount must lie between 0 and 1, and ids must fit {WORD_BITS} bits.")
-    texts, context = docs.select(F.col("text").cast("string")), docs.sparkSession.sparkContext
+    texts = docs.select(F.col("text").cast("string"))
     counted = texts.mapInArrow(_count_words, "word bigint, n bigint")
     vocabulary = store(counted.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
 
@@ -101,19 +110,11 @@ def train_language_model(
     spectrum = vocabulary.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     counts, n_words = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
     rare_up_to, n_tokens = int(counts[np.cumsum(n_words) > own_ids].max(initial=1)), int(counts @ n_words)
-    commonest_first = [("n", "descending"), ("word", "ascending")]
-    frequent = vocabulary.where(F.col("n") > rare_up_to).toArrow().sort_by(commonest_first)
-    frequent_counts = frequent["n"].to_numpy()
-    lexicon = _Lexicon(
-        context.broadcast(frequent["word"].to_numpy()),
-        context.broadcast(np.append(frequent_counts, n_tokens - frequent_counts.sum())),
-        n_tokens,
-        int(n_words.sum()),
-        max(_MIN_SHARDS, -(-n_tokens // shard_tokens)),
-        shard_tokens,
-    )
-
     folder = scratch_folder(docs.sparkSession, "language-model")
+    n_shards = max(_MIN_SHARDS, -(-n_tokens // shard_tokens))
+    lexicon = _Lexicon(f"{folder}/lexicon", n_tokens, int(n_words.sum()), n_shards, shard_tokens)
+    vocabulary.where(F.col("n") > rare_up_to).write.parquet(lexicon.uri, compression="zstd")
+
     written = (
         texts.mapInArrow(
             partial(_count_trigrams, lexicon), "shard int, keys array<bigint>, counts array<int>"
@@ -169,6 +170,20 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=1)
+def _read_words(lexicon: _Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts, commonest first. A worker process reads them once for all its tasks."""
+    storage, path = file_system(lexicon.uri)
+    table = pa.concat_tables(
+        pq.ParquetFile(part.path, filesystem=storage).read(use_threads=False)
+        for part in storage.get_file_info(FileSelector(path))
+        if part.extension == "parquet"
+    )
+    hashes, counts = table["word"].to_numpy(), table["n"].to_numpy()
+    order = np.lexsort([hashes, -counts])
+    return hashes[order], np.append(counts[order], lexicon.n_tokens - counts.sum())
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and the offsets of the texts among them."""
     words = split_words(texts)
@@ -197,7 +212,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_trigrams(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = pd.Index(lexicon.hashes.value)
+    index = lexicon.index()
     for piece in pieces(batches, _TEXT_BYTES_AT_ONCE):
         keys, counts = np.unique(_trigrams(index, piece["text"])[0], return_counts=True)
         shards = lexicon.shards(keys)
@@ -241,8 +256,8 @@ def _write_shard(
 
 
 def _frequent_totals(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = pd.Index(lexicon.hashes.value)
-    log_counts = np.append(np.log10(lexicon.counts.value[:-1] + 1), 0)
+    index = lexicon.index()
+    log_counts = np.append(np.log10(lexicon.counts()[:-1] + 1), 0)
     for piece in pieces(batches, _TEXT_BYTES_AT_ONCE):
         hashes, offsets = _tokens(piece["text"])
         ids = index.get_indexer(hashes)
@@ -261,7 +276,7 @@ def _frequent_totals(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> It
 
 def _requests(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per shard, the keys that it must score, with the documents that runs of them belong to."""
-    index = pd.Index(lexicon.hashes.value)
+    index = lexicon.index()
     for piece in pieces(batches, _TEXT_BYTES_AT_ONCE):
         keys, offsets = _trigrams(index, piece["text"])
         shards = lexicon.shards(keys)
