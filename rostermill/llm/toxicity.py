@@ -47,14 +47,15 @@ def train_toxicity_model(
 
     The sample has at most ``max_rows`` whole texts and ``max_bytes`` bytes, half for each class. It
     is drawn by a seeded hash, so partitioning does not change the model. Null labels are ignored, and
-    a document with both labels is toxic. Without texts of both classes there is nothing to tell
-    apart, and every text scores the share of toxic labels, or next to 0 if there are none.
+    a document with both labels is toxic. Of texts that share an id, the one that sorts last is used.
+    Without texts of both classes there is nothing to tell apart, and every text scores the share of
+    toxic labels, or next to 0 if there are none.
     """
     labelled = store(
         labels.where(F.col("toxic").cast("int").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .join(docs.select("doc_id"), "doc_id", "semi"),
+        .join(docs.select("doc_id").distinct(), "doc_id", "semi"),
         "toxicity-labels",
     )
     n_toxic, n_clean = labelled.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
@@ -93,8 +94,8 @@ def _sample(docs: DataFrame, labelled: DataFrame, class_rows: int, class_bytes:
     drawn = store(
         docs.select("doc_id", "text")
         .join(F.broadcast(clean.union(toxic)), "doc_id")
-        .select("rank", "toxic", _valid_text().alias("text"))
-        .dropDuplicates(["rank"])
+        .groupBy("rank", "toxic")
+        .agg(F.max(_valid_text()).alias("text"))
         .withColumn("size", F.octet_length("text")),
         "toxicity-sample",
     )

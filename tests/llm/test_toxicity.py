@@ -78,6 +78,15 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     assert all(row.toxicity < 0.05 for row in score_toxicity(docs, untrained).collect())
 
 
+def test_a_second_text_under_an_id_does_not_change_the_model(spark):
+    texts, labels = ["so zwarth", "so mild"], spark.createDataFrame([(0, 1), (1, 0)], LABELS)
+    plain, contested = (
+        train_toxicity_model(docs, labels, steps=5).probabilities(pa.array(texts))
+        for docs in (corpus(spark, texts), corpus(spark, ["a rival", None, *texts], [0, 1, 0, 1], 1))
+    )
+    assert (plain == contested).all()
+
+
 def test_the_query_predicts_held_out_labels(spark, sample_tables):
     found = by_id(queries.toxicity_scores(spark, sample_tables.folder), "held_out", "score", "predicted")
     assert len(found) == len(sample_tables.rows("documents"))
