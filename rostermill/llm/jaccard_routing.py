@@ -34,7 +34,11 @@ def possible_partners(texts: DataFrame, sizes: DataFrame, width: int, percent: i
         .agg(F.count("*").alias("unmatched"))
     )
     lowest_class = f"length(bin((n_shingles * {percent} + 99) div 100))"
-    largest_partner = f"least(shiftleft(1L, int(size_class)) - 1, n_shingles * 100 div {percent})"
+    # In a lower class the partner is the smaller set. In the document's own, it may outgrow the class.
+    largest_partner = (
+        "if(size_class < length(bin(n_shingles)),"
+        f" shiftleft(1L, int(size_class)) - 1, n_shingles * 100 div {percent})"
+    )
     most_differences = f"(n_shingles + {largest_partner}) * {100 - percent} div {100 + percent}"
     return (
         sizes.selectExpr("*", f"explode(sequence({lowest_class}, length(bin(n_shingles)))) AS size_class")

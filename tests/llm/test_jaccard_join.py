@@ -59,6 +59,17 @@ def test_equals_brute_force(spark, without_broadcast, width, percent, chunk_shin
     assert by_id(found, "n_shingles", "component_id") == expected
 
 
+@pytest.mark.parametrize("width, percent, sizes", [(3, 90, (63, 70)), (5, 80, (31, 38))])
+def test_pairs_on_both_sides_of_a_power_of_two_are_linked(spark, width, percent, sizes):
+    texts = [
+        " ".join(f"p{pair}w{at}" for at in range(size + width - 1)) for pair in range(300) for size in sizes
+    ]
+    expected = brute_force(dict(enumerate(texts)), width, percent)
+    found = by_id(jaccard_groups(corpus(spark, texts), width, percent), "n_shingles", "component_id")
+    assert len({group for _, group in found.values()}) == 300
+    assert found == expected
+
+
 def test_odd_rows(spark):
     on_the_threshold = ["a b c d e f g h i j k", "a b c d e f g h i j k l", "a b c d e f g h i j x"]
     texts = [
