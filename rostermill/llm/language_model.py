@@ -5,12 +5,12 @@ token. Every trigram of the training texts is counted and kept. Trigrams are sha
 so a task can smooth its shard alone, and one shard can give a token's whole probability. Scoring sends
 each token to that shard and adds up what comes back; no task ever holds the model.
 
-Two rules keep the shards even and the ids short:
+Two rules shape the model:
 
 - A word that is too frequent for one shard is spread over several by the word before it. Each of
   them backs off to the bigrams of its own share of that word's occurrences.
-- Words that occur once, or are not among the two million most frequent, are one class inside n-grams,
-  and divide its probability by their exact counts. The class also teaches the model unknown words.
+- Words that occur once are one class inside n-grams, which teaches the model unknown words. Every
+  other word has its own id, however many there are.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from rostermill.llm.batches import as_lists, pieces, run_starts, runs
 from rostermill.llm.frames import identified_texts, store
-from rostermill.llm.ngram_trie import WORD_BITS, build_trie, open_trie, trigram_keys, write_trie
+from rostermill.llm.ngram_trie import build_trie, distinct_keys, open_trie, trigram_keys, write_trie
 from rostermill.llm.words import split_words
 from rostermill.operators.hashing import scramble
 from rostermill.session import partition_count
@@ -41,6 +41,7 @@ _END = 0
 _MIN_SHARDS = 64
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _KEYS_AT_ONCE = 1 << 20
+_PARCELS = "shard int, n_keys int, data binary"
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class _Lexicon:
         return smoothed / (self.n_tokens + self.n_words + 1)
 
     def shards(self, keys: np.ndarray) -> np.ndarray:
-        last, earlier = np.divmod(keys >> WORD_BITS, 1 << WORD_BITS)
+        last, earlier = keys[:2]
         spread = np.minimum(self.counts()[last] * 8 // self.shard_tokens + 1, self.n_shards)
         home, step = ((scramble(ids.view(np.uint64) + 1) >> 2).view(np.int64) for ids in (last, earlier))
         return ((home + step % spread) % self.n_shards).astype(np.min_scalar_type(self.n_shards))
@@ -89,43 +90,35 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame,
-    discount: float = 0.9,
-    shard_tokens: int = 1 << 21,
-    own_ids: int = (1 << WORD_BITS) - 1,
+    docs: DataFrame, discount: float = 0.9, shard_tokens: int = 1 << 21
 ) -> LanguageModel:
     """Count all texts, and write a trie for about every ``shard_tokens`` tokens to the scratch area.
 
     Each row counts, a repeated one as often as it occurs, and a null text is just an end token.
-    Without any row, the model knows no word and gives every token a probability of one. At most
-    ``own_ids`` words are told apart inside n-grams, which bounds the lexicon that a task holds.
+    Without any row, the model knows no word and gives every token a probability of one. Each worker
+    holds the hashes and counts of all words that occur more than once.
     """
-    if not 0 < discount < 1 or not 0 <= own_ids < 1 << WORD_BITS:
-        raise ValueError(f"The discount must lie between 0 and 1, and ids must fit {WORD_BITS} bits.")
+    if not 0 < discount < 1:
+        raise ValueError("The discount must lie between 0 and 1.")
     texts = docs.select(F.col("text").cast("string"))
     counted = texts.mapInArrow(_count_words, "word bigint, n bigint")
     vocabulary = store(counted.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
 
-    # N tokens have fewer than the square root of 2N different counts.
-    spectrum = vocabulary.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    counts, n_words = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
-    rare_up_to, n_tokens = int(counts[np.cumsum(n_words) > own_ids].max(initial=1)), int(counts @ n_words)
+    n_tokens, n_words = vocabulary.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
     folder = scratch_folder(docs.sparkSession, "language-model")
     n_shards = max(_MIN_SHARDS, -(-n_tokens // shard_tokens))
-    lexicon = _Lexicon(f"{folder}/lexicon", n_tokens, int(n_words.sum()), n_shards, shard_tokens)
-    vocabulary.where(F.col("n") > rare_up_to).write.parquet(lexicon.uri, compression="zstd")
+    lexicon = _Lexicon(f"{folder}/lexicon", n_tokens, n_words, n_shards, shard_tokens)
+    vocabulary.where("n > 1").write.parquet(lexicon.uri, compression="zstd")
 
     written = (
-        texts.mapInArrow(
-            partial(_count_trigrams, lexicon), "shard int, keys array<bigint>, counts array<int>"
-        )
+        texts.mapInArrow(partial(_count_trigrams, lexicon), _PARCELS)
         .repartitionById(min(lexicon.n_shards, partition_count(docs.sparkSession)), "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(partial(_write_shard, lexicon, discount, folder), "shard int")
     )
     filled = np.zeros(lexicon.n_shards, bool)
     filled[store(written, "written-shards").toArrow()["shard"].to_numpy()] = True
-    return LanguageModel(folder, filled, lexicon, vocabulary.where(F.col("n") <= rare_up_to))
+    return LanguageModel(folder, filled, lexicon, vocabulary.where("n = 1"))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -144,10 +137,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .join(model.rare_words, "word")
         .selectExpr("doc_id", "1L AS n_known", "log10(n + 1) AS log_counts")
     )
-    requests = "shard int, keys array<bigint>, doc_ids array<bigint>, lengths array<int>"
     # Any task can open any trie, so a shard that gets many requests is split like any other rows.
     gains = (
-        texts.mapInArrow(partial(_requests, lexicon), requests)
+        texts.mapInArrow(partial(_requests, lexicon), _PARCELS)
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(
@@ -214,18 +206,41 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_trigrams(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     index = lexicon.index()
     for piece in pieces(batches, _TEXT_BYTES_AT_ONCE):
-        keys, counts = np.unique(_trigrams(index, piece["text"])[0], return_counts=True)
-        shards = lexicon.shards(keys)
-        order = np.argsort(shards, kind="stable")
-        starts = run_starts(shards[order])
-        offsets = np.append(starts, len(order))
-        yield pa.record_batch(
-            {
-                "shard": shards[order[starts]].astype(np.int32),
-                "keys": as_lists(keys[order], offsets),
-                "counts": as_lists(counts[order].astype(np.int32), offsets),
-            }
-        )
+        keys, places = distinct_keys(_trigrams(index, piece["text"])[0])
+        yield _parcels(lexicon.shards(keys), np.vstack([keys, np.bincount(places)]))
+
+
+def _parcels(shards: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    """A row for each shard, which holds the columns of ``numbers`` that go to it, compressed."""
+    order = np.argsort(shards, kind="stable")
+    shards, numbers, codec = shards[order], numbers.take(order, axis=1), pa.Codec("zstd")
+    # Bytes of equal significance lie together, so the unused high ones cost next to nothing.
+    planes = numbers.view(np.uint8).reshape(*numbers.shape, 8).transpose(2, 0, 1)
+    data = [codec.compress(planes[:, :, some].ravel(), asbytes=True) for some in runs(shards)]
+    starts = run_starts(shards)
+    return pa.record_batch(
+        {
+            "shard": shards[starts].astype(np.int32),
+            "n_keys": np.diff(starts, append=len(shards)).astype(np.int32),
+            "data": pa.array(data, pa.binary()),
+        }
+    )
+
+
+def _contents(parcels: pa.RecordBatch, height: int) -> np.ndarray:
+    """The columns of ``height`` numbers that :func:`_parcels` put into these rows."""
+    codec, planes = pa.Codec("zstd"), [np.zeros((8, height, 0), np.uint8)]
+    for n_keys, data in zip(parcels["n_keys"].to_pylist(), parcels["data"]):
+        plain = codec.decompress(data.as_buffer(), 8 * height * n_keys)
+        planes.append(np.frombuffer(plain, np.uint8).reshape(8, height, n_keys))
+    return np.stack(list(np.concatenate(planes, axis=2)), axis=2).view(np.int64)[:, :, 0]
+
+
+def _with_counts(counted: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """The ascending, distinct keys of both arrays, with the sums of the counts in their last rows."""
+    both = np.hstack([counted, more])
+    keys, places = distinct_keys(both[:-1])
+    return np.vstack([keys, np.bincount(places, both[-1]).astype(np.int64)])
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
@@ -234,7 +249,7 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
     def cut() -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in runs(batch["shard"].to_numpy()):
-                sizes = batch["keys"][shard].value_lengths().to_numpy()
+                sizes = batch["n_keys"][shard].to_numpy()
                 yield from (batch[shard][rows] for rows in runs(np.cumsum(sizes) // _KEYS_AT_ONCE))
 
     return groupby(cut(), lambda portion: portion["shard"][0].as_py())
@@ -244,14 +259,11 @@ def _write_shard(
     lexicon: _Lexicon, discount: float, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for shard, portions in _portions(batches):
-        keys = counts = np.zeros(0, np.int64)
+        counted = np.zeros((4, 0), np.int64)
         for portion in portions:
-            keys = np.concatenate([keys, portion["keys"].flatten().to_numpy()])
-            counts = np.concatenate([counts, portion["counts"].flatten().to_numpy()])
-            order = np.argsort(keys, kind="stable")
-            starts = run_starts(keys[order])
-            keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
-        write_trie(build_trie(keys, counts, lexicon.unigrams(), discount), _trie_uri(folder, shard))
+            counted = _with_counts(counted, _contents(portion, 4))
+        trie = build_trie(counted[:3], counted[3], lexicon.unigrams(), discount)
+        write_trie(trie, _trie_uri(folder, shard))
         yield pa.record_batch({"shard": pa.array([shard], pa.int32())})
 
 
@@ -275,26 +287,12 @@ def _frequent_totals(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _requests(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per shard, the keys that it must score, with the documents that runs of them belong to."""
+    """Per shard, the keys that it must score, each with its document."""
     index = lexicon.index()
     for piece in pieces(batches, _TEXT_BYTES_AT_ONCE):
         keys, offsets = _trigrams(index, piece["text"])
-        shards = lexicon.shards(keys)
-        order = np.argsort(shards, kind="stable")
-        shards, rows = shards[order].astype(np.int64), np.repeat(
-            np.arange(len(piece)), np.diff(offsets)
-        )[order]
-        shard_offsets = np.append(run_starts(shards), len(order))
-        starts = run_starts(shards * len(piece) + rows)
-        run_offsets = np.searchsorted(starts, shard_offsets)
-        yield pa.record_batch(
-            {
-                "shard": shards[shard_offsets[:-1]].astype(np.int32),
-                "keys": as_lists(keys[order], shard_offsets),
-                "doc_ids": as_lists(piece["doc_id"].to_numpy()[rows[starts]], run_offsets),
-                "lengths": as_lists(np.diff(starts, append=len(order)).astype(np.int32), run_offsets),
-            }
-        )
+        doc_ids = np.repeat(piece["doc_id"].to_numpy(), np.diff(offsets))
+        yield _parcels(lexicon.shards(keys), np.vstack([keys, doc_ids]))
 
 
 def _answer(
@@ -305,8 +303,6 @@ def _answer(
             continue
         trie, unigrams = open_trie(_trie_uri(folder, shard)), lexicon.unigrams()
         for portion in portions:
-            keys, doc_ids, lengths = (
-                portion[name].flatten().to_numpy() for name in ("keys", "doc_ids", "lengths")
-            )
-            gains = np.add.reduceat(trie.log_gains(keys, unigrams), np.cumsum(lengths) - lengths)
-            yield pa.record_batch({"doc_id": doc_ids, "gain": gains})
+            asked = _contents(portion, 4)
+            gains, starts = trie.log_gains(asked[:3], unigrams), run_starts(asked[3])
+            yield pa.record_batch({"doc_id": asked[3, starts], "gain": np.add.reduceat(gains, starts)})

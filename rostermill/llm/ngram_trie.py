@@ -26,15 +26,27 @@ from rostermill.llm.batches import offsets_of, run_starts
 from rostermill.llm.elias_fano import CACHED_VALUES, EliasFano, encode_ascending
 from rostermill.storage.paths import file_system
 
-WORD_BITS = 21
-_WORD_MASK = (1 << WORD_BITS) - 1
 _CODES = 256
 _LEVELS, _SECTIONS_PER_LEVEL = 4, 4
 
 
 def trigram_keys(earlier: np.ndarray, last: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Word ids packed so that keys sort in the order of the trie."""
-    return (last << WORD_BITS | earlier) << WORD_BITS | word
+    """Word ids with a column for each trigram, and rows in the order of the trie's levels."""
+    return np.stack(np.broadcast_arrays(last, earlier, word))
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns of ids in ascending order, and the place of each given one among them."""
+    packed = keys[0]
+    for ids in keys[1:]:
+        if (int(packed.max(initial=0)) + 1) * (int(ids.max(initial=0)) + 1) >= 1 << 63:
+            # Ranks sort as the ids do, and two of them fit one integer however large the ids are.
+            packed, ids = (np.unique(part, return_inverse=True)[1] for part in (packed, ids))
+        packed = packed * (ids.max(initial=0) + 1) + ids
+    order = np.argsort(packed)
+    starts, places = run_starts(packed[order]), np.empty_like(order)
+    places[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+    return keys.take(order[starts], axis=1), places
 
 
 def build_trie(keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, discount: float) -> np.ndarray:
@@ -42,16 +54,16 @@ def build_trie(keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, disco
 
     Bigrams are counted by the different words before them, and back off to ``unigrams``.
     """
-    pairs, pair_of_key, pair_counts = np.unique(_bigram_keys(keys), return_inverse=True, return_counts=True)
-    head_starts, context_starts = run_starts(pairs >> WORD_BITS), run_starts(keys >> WORD_BITS)
-    bigrams, head_weights = _interpolate(pair_counts, head_starts, unigrams[pairs & _WORD_MASK], discount)
+    (lasts, words), pair_of_key = distinct_keys(keys[::2])
+    contexts, context_of_key = distinct_keys(keys[:2])
+    head_starts, context_starts = run_starts(lasts), run_starts(context_of_key)
+    bigrams, head_weights = _interpolate(np.bincount(pair_of_key), head_starts, unigrams[words], discount)
     trigrams, context_weights = _interpolate(counts, context_starts, bigrams[pair_of_key], discount)
-    contexts = keys[context_starts] >> WORD_BITS
-    ranks = np.arange(len(pairs)) - np.repeat(head_starts, np.diff(head_starts, append=len(pairs)))
+    ranks = np.arange(len(words)) - np.repeat(head_starts, np.diff(head_starts, append=len(words)))
     sections = [
-        *_encode_level(np.zeros(1, np.int64), pairs[head_starts] >> WORD_BITS, head_weights),
-        *_encode_level(head_starts, pairs & _WORD_MASK, bigrams),
-        *_encode_level(run_starts(contexts >> WORD_BITS), contexts & _WORD_MASK, context_weights),
+        *_encode_level(np.zeros(1, np.int64), lasts[head_starts], head_weights),
+        *_encode_level(head_starts, words, bigrams),
+        *_encode_level(run_starts(contexts[0]), contexts[1], context_weights),
         *_encode_level(context_starts, ranks[pair_of_key], trigrams),
     ]
     return np.concatenate([np.array([len(part) for part in sections], "<i8").view(np.uint8), *sections])
@@ -85,19 +97,17 @@ class Trie:
 
     def log_gains(self, keys: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
         """For each key, the log10 of how much likelier its context makes its word than it is alone."""
-        keys, key_of_input = np.unique(keys, return_inverse=True)
-        pairs, pair_of_key = np.unique(_bigram_keys(keys), return_inverse=True)
-        contexts, context_of_key = np.unique(keys >> WORD_BITS, return_inverse=True)
-        lasts, last_of_pair = np.unique(pairs >> WORD_BITS, return_inverse=True)
+        keys, key_of_input = distinct_keys(keys)
+        pairs, pair_of_key = distinct_keys(keys[::2])
+        contexts, context_of_key = distinct_keys(keys[:2])
+        lasts, last_of_pair = np.unique(pairs[0], return_inverse=True)
 
         heads, _ = self._heads.find(np.zeros_like(lasts), lasts)
-        bigrams, ranks = self._bigrams.find(heads[last_of_pair], pairs & _WORD_MASK)
-        nodes, _ = self._contexts.find(
-            heads[np.searchsorted(lasts, contexts >> WORD_BITS)], contexts & _WORD_MASK
-        )
+        bigrams, ranks = self._bigrams.find(heads[last_of_pair], pairs[1])
+        nodes, _ = self._contexts.find(heads[np.searchsorted(lasts, contexts[0])], contexts[1])
         trigrams, _ = self._trigrams.find(nodes[context_of_key], ranks[pair_of_key])
 
-        alone = np.log10(unigrams[pairs & _WORD_MASK])
+        alone = np.log10(unigrams[pairs[1]])
         after_one = self._bigrams.values(bigrams, alone + self._heads.values(heads, 0.0)[last_of_pair])
         backed_off = after_one[pair_of_key] + self._contexts.values(nodes, 0.0)[context_of_key]
         return (self._trigrams.values(trigrams, backed_off) - alone[pair_of_key])[key_of_input]
@@ -125,10 +135,6 @@ class _Level:
         return np.where(nodes >= 0, self._book[self._codes[nodes]], otherwise)
 
 
-def _bigram_keys(keys: np.ndarray) -> np.ndarray:
-    return keys >> 2 * WORD_BITS << WORD_BITS | keys & _WORD_MASK
-
-
 def _interpolate(
     counts: np.ndarray, starts: np.ndarray, lower: np.ndarray, discount: float
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from rostermill.llm import queries
 from rostermill.llm.elias_fano import EliasFano, encode_ascending
 from rostermill.llm.language_model import score_texts, train_language_model
-from rostermill.llm.ngram_trie import build_trie, open_trie, trigram_keys, write_trie
+from rostermill.llm.ngram_trie import build_trie, distinct_keys, open_trie, trigram_keys, write_trie
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, words
 
 END, RARE = " end", " rare"
@@ -67,12 +67,21 @@ def test_elias_fano_reads_back_and_finds_successors(values, targets):
     assert (coded.successors(targets) == np.searchsorted(values, targets)).all()
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.integers(0, 3) | st.integers(0, 2**63 - 1)] * 3), max_size=40))
+def test_keys_of_any_width_are_sorted_and_told_apart(trigrams):
+    keys = np.array(trigrams, np.int64).reshape(-1, 3).T
+    distinct, places = distinct_keys(keys)
+    assert list(map(tuple, distinct.T.tolist())) == sorted(set(trigrams))
+    assert (distinct[:, places] == keys).all()
+
+
 def test_a_trie_is_compact_and_its_probabilities_sum_to_one(tmp_path):
     ids = np.random.default_rng(0).zipf(1.3, 60_000) % 900
-    keys, counts = np.unique(trigram_keys(ids[:-2], ids[1:-1], ids[2:]), return_counts=True)
+    keys, counts = np.unique(trigram_keys(ids[:-2], ids[1:-1], ids[2:]), axis=1, return_counts=True)
     unigrams = (np.bincount(ids, minlength=1000) + 1) / (len(ids) + 1000)
     write_trie(build_trie(keys, counts, unigrams, 0.9), f"{tmp_path}/one.trie")
-    assert (tmp_path / "one.trie").stat().st_size < keys.nbytes
+    assert (tmp_path / "one.trie").stat().st_size < 8 * len(counts)
     trie = open_trie(f"{tmp_path}/one.trie")
     for earlier, last in [(1, 1), (2, 7), (999, 1), (1, 999), (450, 451)]:
         gains = trie.log_gains(trigram_keys(earlier, last, np.arange(1000)), unigrams)
@@ -98,7 +107,8 @@ def test_rare_words_and_spread_contexts_keep_counts_exact_and_learn_word_order(s
     phrases = [prose(random, 6, 400) for _ in range(60)]
     texts = [" the ".join(random.sample(phrases, 12)) for _ in range(120)]
     jumbled = [" ".join(random.sample(text.split(), len(text.split()))) for text in texts[100:]]
-    model = train_language_model(corpus(spark, texts[:100]), shard_tokens=600, own_ids=60)
+    texts[0] += " said only once"
+    model = train_language_model(corpus(spark, texts[:100]), shard_tokens=600)
     assert model.rare_words.count() > 0
     scores = score_texts(corpus(spark, texts[100:] + jumbled), model)
     found, plain = by_id(scores, "n_tokens", "n_known", "base_score", "score"), PlainModel(texts[:100])
@@ -107,6 +117,17 @@ def test_rare_words_and_spread_contexts_keep_counts_exact_and_learn_word_order(s
         assert found[doc_id][3] > found[doc_id][2] > found[doc_id + 20][3]
 
 
+def test_word_order_is_learnt_among_millions_of_words(spark):
+    texts = [" ".join(f"w{row}x{at}" for at in range(1000)) for row in range(2200)]
+    model = train_language_model(corpus(spark, texts * 2))
+    backwards = " ".join(reversed(texts[0].split()))
+    found = by_id(score_texts(corpus(spark, [texts[0], backwards]), model), "score")
+    # Each word has one successor, seen twice, so two words of context give it 0.55 + 0.45 * 0.1.
+    assert found[0] / 1001 == pytest.approx(math.log10(0.595), abs=TOKEN_TOLERANCE)
+    assert found[1] / 1001 == pytest.approx(math.log10(0.9 / 2_200_000), abs=TOKEN_TOLERANCE)
+    assert model.rare_words.count() == 0
+
+
 def test_empty_tables(spark):
     model = train_language_model(corpus(spark, []))
     assert by_id(score_texts(corpus(spark, ["a b"]), model), "n_tokens", "n_known", "score") == {0: (3, 0, 0)}
