@@ -1,16 +1,16 @@
 """Score texts with a trigram language model that is stored as sharded Elias-Fano tries.
 
 A text's tokens are its words, split at ASCII white space with A-Z lower-cased, and then one end
-token. Every trigram of the training texts is counted and kept. Trigrams are sharded by their context,
-so a task can smooth its shard alone, and one shard can give a token's whole probability. Scoring sends
-each token to that shard and adds up what comes back; no task ever holds the model.
+token. Every trigram of the training texts is counted and kept. Trigrams are sharded by the last word of
+their context. Scoring sends each token to its shard and adds up what comes back; no task ever holds the
+model.
 
-Two rules shape the model:
+A word that is too frequent for one shard is spread over several: its trigrams by the word before it,
+and its bigrams by the word after it. Its bigram counts are summed over all of them before any is
+smoothed, and a token after it asks one shard for each order, so the layout does not change the model.
 
-- A word that is too frequent for one shard is spread over several by the word before it. Each of
-  them backs off to the bigrams of its own share of that word's occurrences.
-- Words that occur once are one class inside n-grams, which teaches the model unknown words. Every
-  other word has its own id, however many there are.
+Words that occur once are one class inside n-grams, which teaches the model unknown words. Every other
+word has its own id, however many there are.
 """
 
 from __future__ import annotations
@@ -28,9 +28,9 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.llm.batches import as_lists, pieces, run_starts, runs
+from rostermill.llm.batches import as_lists, counting_from, pieces, run_starts, runs
 from rostermill.llm.frames import identified_texts, store
-from rostermill.llm.ngram_trie import build_trie, distinct_keys, open_trie, trigram_keys, write_trie
+from rostermill.llm.ngram_trie import build_trie, distinct_keys, list_sums, open_trie, trigram_keys, write_trie
 from rostermill.llm.words import split_words
 from rostermill.operators.hashing import scramble
 from rostermill.session import partition_count
@@ -42,6 +42,7 @@ _MIN_SHARDS = 64
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _KEYS_AT_ONCE = 1 << 20
 _PARCELS = "shard int, n_keys int, data binary"
+_TRIGRAMS, _PAIRS, _HEADS = range(3)
 
 
 @dataclass(frozen=True)
@@ -68,11 +69,16 @@ class _Lexicon:
         smoothed[-1] += self.n_words - (len(smoothed) - 1)
         return smoothed / (self.n_tokens + self.n_words + 1)
 
-    def shards(self, keys: np.ndarray) -> np.ndarray:
-        last, earlier = keys[:2]
-        spread = np.minimum(self.counts()[last] * 8 // self.shard_tokens + 1, self.n_shards)
-        home, step = ((scramble(ids.view(np.uint64) + 1) >> 2).view(np.int64) for ids in (last, earlier))
-        return ((home + step % spread) % self.n_shards).astype(np.min_scalar_type(self.n_shards))
+    def spread(self, last: np.ndarray) -> np.ndarray:
+        """Over how many shards the n-grams that continue each word lie."""
+        return np.minimum(self.counts()[last] * 8 // self.shard_tokens + 1, self.n_shards)
+
+    def nth_shards(self, last: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
+        return ((_hashed(last) + steps) % self.n_shards).astype(np.min_scalar_type(self.n_shards))
+
+    def shards(self, last: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
+        """Given the word before ``last``, the shard of a trigram; given the one after, that of a bigram."""
+        return self.nth_shards(last, _hashed(neighbour) % self.spread(last))
 
 
 @dataclass(frozen=True)
@@ -110,11 +116,10 @@ def train_language_model(
     lexicon = _Lexicon(f"{folder}/lexicon", n_tokens, n_words, n_shards, shard_tokens)
     vocabulary.where("n > 1").write.parquet(lexicon.uri, compression="zstd")
 
-    written = (
-        texts.mapInArrow(partial(_count_trigrams, lexicon), _PARCELS)
-        .repartitionById(min(lexicon.n_shards, partition_count(docs.sparkSession)), "shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(partial(_write_shard, lexicon, discount, folder), "shard int")
+    trigrams = texts.mapInArrow(partial(_count_trigrams, lexicon, False), _PARCELS)
+    parcels = trigrams.withColumn("kind", F.lit(_TRIGRAMS)).unionByName(_whole_bigrams(texts, lexicon))
+    written = _by_shard(parcels, lexicon).mapInArrow(
+        partial(_write_shard, lexicon, discount, folder), "shard int"
     )
     filled = np.zeros(lexicon.n_shards, bool)
     filled[store(written, "written-shards").toArrow()["shard"].to_numpy()] = True
@@ -162,6 +167,27 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _by_shard(parcels: DataFrame, lexicon: _Lexicon) -> DataFrame:
+    n_tasks = min(lexicon.n_shards, partition_count(parcels.sparkSession))
+    return parcels.repartitionById(n_tasks, "shard").sortWithinPartitions("shard")
+
+
+def _whole_bigrams(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
+    """For the shards of the spread words, those words' bigram counts and totals in the whole corpus."""
+    trigrams = texts.mapInArrow(partial(_count_trigrams, lexicon, True), _PARCELS)
+    shares = _by_shard(trigrams, lexicon).mapInArrow(partial(_count_pairs, lexicon), _PARCELS)
+    summed = _by_shard(shares, lexicon).mapInArrow(partial(_sum_pairs, lexicon), f"{_PARCELS}, kind int")
+    stored = store(summed, "whole-bigrams")
+    heads = _by_shard(stored.where(F.col("kind") == _HEADS), lexicon).mapInArrow(
+        partial(_sum_heads, lexicon), _PARCELS
+    )
+    return stored.where(F.col("kind") == _PAIRS).unionByName(heads.withColumn("kind", F.lit(_HEADS)))
+
+
+def _hashed(ids: np.ndarray) -> np.ndarray:
+    return (scramble(ids.view(np.uint64) + 1) >> 2).view(np.int64)
+
+
 @lru_cache(maxsize=1)
 def _read_words(lexicon: _Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and counts, commonest first. A worker process reads them once for all its tasks."""
@@ -203,11 +229,53 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "n": counts})
 
 
-def _count_trigrams(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_trigrams(
+    lexicon: _Lexicon, only_spread: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     index = lexicon.index()
     for piece in pieces(batches, _TEXT_BYTES_AT_ONCE):
-        keys, places = distinct_keys(_trigrams(index, piece["text"])[0])
-        yield _parcels(lexicon.shards(keys), np.vstack([keys, np.bincount(places)]))
+        keys = _trigrams(index, piece["text"])[0]
+        keys, places = distinct_keys(keys[:, lexicon.spread(keys[0]) > 1] if only_spread else keys)
+        yield _parcels(lexicon.shards(*keys[:2]), np.vstack([keys, np.bincount(places)]))
+
+
+def _count_pairs(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many different words a shard has before each pair. No two shards have the same, so they add up."""
+    for shard, portions in _portions(batches):
+        counted = np.zeros((4, 0), np.int64)
+        for portion in portions:
+            counted = _with_counts(counted, _contents(portion, 4))
+        pairs, places = distinct_keys(counted[[0, 2]])
+        counts = np.bincount(places)
+        yield _parcels(lexicon.shards(*pairs), np.vstack([pairs, counts, np.full_like(counts, shard)]))
+
+
+def _sum_pairs(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each pair's whole count, for its own shard and those that counted it, and sums by first word."""
+    for shard, portions in _portions(batches):
+        shares = np.hstack([_contents(portion, 4) for portion in portions])
+        pairs, places = distinct_keys(shares[:2])
+        whole = np.vstack([pairs, np.bincount(places, shares[2]).astype(np.int64)])
+        lasts, last_of_pair = np.unique(pairs[0], return_inverse=True)
+        elsewhere = shares[3] != shard
+        for kind, shards, numbers in (
+            (_PAIRS, np.full_like(whole[2], shard), whole),
+            (_PAIRS, shares[3, elsewhere], whole[:, places[elsewhere]]),
+            (_HEADS, lexicon.nth_shards(lasts, 0), np.vstack([lasts, list_sums(whole[2], last_of_pair)])),
+        ):
+            parcels = _parcels(shards, numbers)
+            yield parcels.append_column("kind", pa.array(np.full(len(parcels), kind, np.int32)))
+
+
+def _sum_heads(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each spread word's sums for all its shards, as any of them may be asked about an unseen pair."""
+    for _, portions in _portions(batches):
+        shares = np.hstack([_contents(portion, 3) for portion in portions])
+        lasts, places = np.unique(shares[0], return_inverse=True)
+        sums = [np.bincount(places, share).astype(np.int64) for share in shares[1:]]
+        spread = lexicon.spread(lasts)
+        copies = np.repeat([lasts, *sums], spread, axis=1)
+        yield _parcels(lexicon.nth_shards(copies[0], counting_from(0, spread)), copies)
 
 
 def _parcels(shards: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
@@ -259,10 +327,15 @@ def _write_shard(
     lexicon: _Lexicon, discount: float, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for shard, portions in _portions(batches):
-        counted = np.zeros((4, 0), np.int64)
+        counted, pairs, heads = np.zeros((4, 0), np.int64), [], []
         for portion in portions:
-            counted = _with_counts(counted, _contents(portion, 4))
-        trie = build_trie(counted[:3], counted[3], lexicon.unigrams(), discount)
+            kinds = portion["kind"].to_numpy()
+            counted = _with_counts(counted, _contents(portion.filter(kinds == _TRIGRAMS), 4))
+            pairs.append(_contents(portion.filter(kinds == _PAIRS), 3))
+            heads.append(_contents(portion.filter(kinds == _HEADS), 3))
+        trie = build_trie(
+            counted[:3], counted[3], lexicon.unigrams(), discount, np.hstack(pairs), np.hstack(heads)
+        )
         write_trie(trie, _trie_uri(folder, shard))
         yield pa.record_batch({"shard": pa.array([shard], pa.int32())})
 
@@ -292,7 +365,9 @@ def _requests(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for piece in pieces(batches, _TEXT_BYTES_AT_ONCE):
         keys, offsets = _trigrams(index, piece["text"])
         doc_ids = np.repeat(piece["doc_id"].to_numpy(), np.diff(offsets))
-        yield _parcels(lexicon.shards(keys), np.vstack([keys, doc_ids]))
+        of_trigram, of_bigram = (lexicon.shards(keys[0], neighbour) for neighbour in keys[1:])
+        asked, apart = np.vstack([keys, doc_ids]), of_trigram != of_bigram
+        yield _parcels(np.append(of_trigram, of_bigram[apart]), np.hstack([asked, asked[:, apart]]))
 
 
 def _answer(
@@ -304,5 +379,8 @@ def _answer(
         trie, unigrams = open_trie(_trie_uri(folder, shard)), lexicon.unigrams()
         for portion in portions:
             asked = _contents(portion, 4)
-            gains, starts = trie.log_gains(asked[:3], unigrams), run_starts(asked[3])
+            from_last, from_earlier = trie.log_gains_by_word(asked[:3], unigrams)
+            of_trigram, of_bigram = (lexicon.shards(asked[0], neighbour) for neighbour in asked[1:3])
+            gains = from_last * (of_bigram == shard) + from_earlier * (of_trigram == shard)
+            starts = run_starts(asked[3])
             yield pa.record_batch({"doc_id": asked[3, starts], "gain": np.add.reduceat(gains, starts)})

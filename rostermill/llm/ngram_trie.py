@@ -5,7 +5,7 @@ For a trigram ``earlier, last, word`` the levels are::
     heads       last                  back-off weight of (last)
     bigrams     last > word           P(word | last)
     contexts    last > earlier        back-off weight of (earlier, last)
-    trigrams    last > earlier > word P(word | earlier, last)
+    trigrams    last > earlier > word P(word | earlier, last) / P(word | last)
 
 A level lists the children of each node of the level above. Its pointers and its labels are both
 ascending sequences, because a label is stored as its distance from the end of the previous list. A
@@ -28,6 +28,7 @@ from rostermill.storage.paths import file_system
 
 _CODES = 256
 _LEVELS, _SECTIONS_PER_LEVEL = 4, 4
+_NO_COLUMNS = np.zeros((3, 0), np.int64)
 
 
 def trigram_keys(earlier: np.ndarray, last: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -49,22 +50,47 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys.take(order[starts], axis=1), places
 
 
-def build_trie(keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, discount: float) -> np.ndarray:
+def list_sums(counts: np.ndarray, lists: np.ndarray, n_lists: int = 0) -> np.ndarray:
+    """Two rows: the total of each list's counts, and how many they are. ``lists`` has each count's list."""
+    return np.array([np.bincount(lists, counts, n_lists), np.bincount(lists, minlength=n_lists)], np.int64)
+
+
+def build_trie(
+    keys: np.ndarray,
+    counts: np.ndarray,
+    unigrams: np.ndarray,
+    discount: float,
+    whole_pairs: np.ndarray = _NO_COLUMNS,
+    whole_heads: np.ndarray = _NO_COLUMNS,
+) -> np.ndarray:
     """The bytes of a trie of ascending, distinct keys, with interpolated Kneser-Ney smoothing.
 
-    Bigrams are counted by the different words before them, and back off to ``unigrams``.
+    Bigrams are counted by the different words before them, and back off to ``unigrams``. Where the
+    keys are only some of the trigrams around a word, its figures come from the whole corpus instead:
+    ``whole_pairs`` has the rows last, word, count, and ``whole_heads`` last, total, number of pairs.
     """
-    (lasts, words), pair_of_key = distinct_keys(keys[::2])
+    (lasts, words), places = distinct_keys(np.hstack([keys[::2], whole_pairs[:2]]))
+    pair_of_key, given_pairs = np.split(places, [len(counts)])
+    pair_counts = np.bincount(pair_of_key, minlength=len(words))
+    pair_counts[given_pairs] = whole_pairs[2]
+
+    heads, places = np.unique(np.concatenate([lasts, whole_heads[0]]), return_inverse=True)
+    head_of_pair, given_heads = np.split(places, [len(words)])
+    head_sums = list_sums(pair_counts, head_of_pair, len(heads))
+    head_sums[:, given_heads] = whole_heads[1:]
+    bigrams, head_weights = _interpolate(pair_counts, head_of_pair, head_sums, unigrams[words], discount)
+
     contexts, context_of_key = distinct_keys(keys[:2])
-    head_starts, context_starts = run_starts(lasts), run_starts(context_of_key)
-    bigrams, head_weights = _interpolate(np.bincount(pair_of_key), head_starts, unigrams[words], discount)
-    trigrams, context_weights = _interpolate(counts, context_starts, bigrams[pair_of_key], discount)
-    ranks = np.arange(len(words)) - np.repeat(head_starts, np.diff(head_starts, append=len(words)))
+    context_sums, lower = list_sums(counts, context_of_key), bigrams[pair_of_key]
+    trigrams, context_weights = _interpolate(counts, context_of_key, context_sums, lower, discount)
+
+    head_starts = np.searchsorted(lasts, heads)
+    ranks = np.arange(len(words)) - head_starts[head_of_pair]
     sections = [
-        *_encode_level(np.zeros(1, np.int64), lasts[head_starts], head_weights),
+        *_encode_level(np.zeros(1, np.int64), heads, head_weights),
         *_encode_level(head_starts, words, bigrams),
-        *_encode_level(run_starts(contexts[0]), contexts[1], context_weights),
-        *_encode_level(context_starts, ranks[pair_of_key], trigrams),
+        *_encode_level(np.searchsorted(contexts[0], heads), contexts[1], context_weights),
+        *_encode_level(run_starts(context_of_key), ranks[pair_of_key], trigrams / lower),
     ]
     return np.concatenate([np.array([len(part) for part in sections], "<i8").view(np.uint8), *sections])
 
@@ -97,6 +123,10 @@ class Trie:
 
     def log_gains(self, keys: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
         """For each key, the log10 of how much likelier its context makes its word than it is alone."""
+        return np.add(*self.log_gains_by_word(keys, unigrams))
+
+    def log_gains_by_word(self, keys: np.ndarray, unigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's gain from the last word of its context, and its further gain from the earlier one."""
         keys, key_of_input = distinct_keys(keys)
         pairs, pair_of_key = distinct_keys(keys[::2])
         contexts, context_of_key = distinct_keys(keys[:2])
@@ -109,8 +139,8 @@ class Trie:
 
         alone = np.log10(unigrams[pairs[1]])
         after_one = self._bigrams.values(bigrams, alone + self._heads.values(heads, 0.0)[last_of_pair])
-        backed_off = after_one[pair_of_key] + self._contexts.values(nodes, 0.0)[context_of_key]
-        return (self._trigrams.values(trigrams, backed_off) - alone[pair_of_key])[key_of_input]
+        further = self._trigrams.values(trigrams, self._contexts.values(nodes, 0.0)[context_of_key])
+        return (after_one - alone)[pair_of_key][key_of_input], further[key_of_input]
 
 
 class _Level:
@@ -132,24 +162,27 @@ class _Level:
         return nodes, ranks
 
     def values(self, nodes: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
-        return np.where(nodes >= 0, self._book[self._codes[nodes]], otherwise)
+        stored = self._book[self._codes[nodes]] if len(self._codes) else otherwise
+        return np.where(nodes >= 0, stored, otherwise)
 
 
 def _interpolate(
-    counts: np.ndarray, starts: np.ndarray, lower: np.ndarray, discount: float
+    counts: np.ndarray, lists: np.ndarray, sums: np.ndarray, lower: np.ndarray, discount: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probabilities of lists of counted successors, and the weight each list leaves to ``lower``."""
-    totals, sizes = np.add.reduceat(counts, starts), np.diff(starts, append=len(counts))
+    totals, sizes = sums
     weights = discount * sizes / totals
-    return (counts - discount) / np.repeat(totals, sizes) + np.repeat(weights, sizes) * lower, weights
+    return (counts - discount) / totals[lists] + weights[lists] * lower, weights
 
 
 def _encode_level(starts: np.ndarray, labels: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
     pointers = np.append(starts, len(labels))
-    bases = offsets_of(labels[pointers[1:] - 1] + 1)[:-1]
-    ascending = np.concatenate([[0], np.repeat(bases, np.diff(pointers)) + labels + 1])
+    sizes = np.diff(pointers)
+    bases = offsets_of(labels[pointers[1:][sizes > 0] - 1] + 1)[:-1]
+    ascending = np.concatenate([[0], np.repeat(bases, sizes[sizes > 0]) + labels + 1])
     # Logarithms fall into bins of equal width, and a bin stands for the mean of its members.
     logs = np.log10(values)
-    codes = ((logs - logs.min()) * ((_CODES - 1) / max(np.ptp(logs), 1e-12))).round().astype(np.uint8)
+    lowest, span = (logs.min(), np.ptp(logs)) if len(logs) else (0, 0)
+    codes = ((logs - lowest) * ((_CODES - 1) / max(span, 1e-12))).round().astype(np.uint8)
     book = np.bincount(codes, logs, _CODES) / np.maximum(np.bincount(codes, minlength=_CODES), 1)
     return [encode_ascending(pointers), encode_ascending(ascending), codes, book.astype("<f8").view(np.uint8)]

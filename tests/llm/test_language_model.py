@@ -128,6 +128,18 @@ def test_word_order_is_learnt_among_millions_of_words(spark):
     assert model.rare_words.count() == 0
 
 
+@pytest.mark.parametrize("shard_tokens", [24, 600])
+def test_scores_do_not_depend_on_the_size_of_the_shards(spark, at_scale, shard_tokens):
+    random = Random(2)
+    texts = [" the ".join(prose(random, 2, 300) for _ in range(20)) for _ in range(100)]
+    # A frequent word with one neighbour on each side leaves most of its shards without an n-gram of it.
+    texts = [*["up and down"] * 200, *texts, *(f"and {prose(random, 1, 300)}" for _ in range(20)), "the new"]
+    model = train_language_model(corpus(spark, texts[:280]), shard_tokens=shard_tokens)
+    found, plain = by_id(score_texts(corpus(spark, texts), model), "score"), PlainModel(texts[:280])
+    errors = [abs(found[doc_id] - plain.score(text)) / len(tokens(text)) for doc_id, text in enumerate(texts)]
+    assert max(errors) < TOKEN_TOLERANCE
+
+
 def test_empty_tables(spark):
     model = train_language_model(corpus(spark, []))
     assert by_id(score_texts(corpus(spark, ["a b"]), model), "n_tokens", "n_known", "score") == {0: (3, 0, 0)}
